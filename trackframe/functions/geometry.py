@@ -89,14 +89,19 @@ def holds(sides: str, x: str, y: str) -> str:
     return f"coalesce({crossings} % 2 = 1, true)"
 
 
-def distance_to_ring(sides: str, x: str, y: str) -> str:
-    """Metres from a point to the nearest of a ring's :func:`edges`; 0 if the ring holds the point."""
+def distance_to_edges(sides: str, x: str, y: str) -> str:
+    """Metres from a point to the nearest of a ring's :func:`edges`."""
     ex, ey, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", f"({x} - e.x1)", f"({y} - e.y1)"
     to_edge = f"""CASE
         WHEN {ex} * {px} + {ey} * {py} <= 0 THEN {length(px, py)}
         WHEN {ex} * {px} + {ey} * {py} >= {ex} * {ex} + {ey} * {ey} THEN {length(f"{x} - e.x2", f"{y} - e.y2")}
         ELSE abs({ex} * {py} - {ey} * {px}) / {length(ex, ey)} END"""
-    return f"if({holds(sides, x, y)}, 0D, array_min(transform({sides}, e -> {to_edge})))"
+    return f"array_min(transform({sides}, e -> {to_edge}))"
+
+
+def distance_to_ring(sides: str, x: str, y: str) -> str:
+    """Metres from a point to the area within a ring's :func:`edges`; 0 if the ring holds the point."""
+    return f"if({holds(sides, x, y)}, 0D, {distance_to_edges(sides, x, y)})"
 
 
 def signed_area(ring: str) -> str:

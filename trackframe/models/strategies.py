@@ -63,13 +63,13 @@ def movement_strategies(features: DataFrame, k: int = 4) -> Strategies:
 def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(points.features).alias("features"))
 
-    @inheritable_thread_target(points.sparkSession)
     def attempt(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=k, seed=seed, maxIter=50).fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     with ThreadPoolExecutor(STARTS) as pool:
-        return min(pool.map(attempt, range(STARTS)))[1]
+        attempts = [pool.submit(inheritable_thread_target(points.sparkSession)(attempt), seed) for seed in range(STARTS)]
+    return min(done.result() for done in attempts)[1]
 
 
 def _nearest(centres: list[list[float]]) -> str:

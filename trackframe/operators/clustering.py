@@ -104,16 +104,19 @@ def _label_cells(found: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join clusters across tiles and number them: per cell, that of its core points and those of its others."""
     links = found.where(f"core AND inset < {REACH}").selectExpr(f"{_cell_name(by, '_col', '_row')} AS src", "node AS dst")
     members = derive(found.where("inset >= 0").join(connected_components(links), "node", "left"), cluster="nvl(component, node)")
-    clusters = members.where("core").groupBy(*by, "cluster").agg(*named(first_point="min(first_point)"))
+    cells = _number_clusters(members, by).groupBy(*by, "_col", "_row")
+    return cells.agg(*named(_core_c="max(if(core, c, NULL))", _loose="collect_list(if(core, NULL, struct(x, y, c)))"))
+
+
+def _number_clusters(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``c``, null for noise. A group has a few rows per cell at most, so its ground bounds its window."""
     if by:
-        numbered = derive(clusters, c=f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY first_point) - 1")
-    else:
-        numbered = number_rows(clusters, "first_point", "c")
-    return (
-        members.join(numbered.select("cluster", "c"), "cluster", "left")
-        .groupBy(*by, "_col", "_row")
-        .agg(*named(_core_c="max(if(core, c, NULL))", _loose="collect_list(if(core, NULL, struct(x, y, c)))"))
-    )
+        begun = derive(members, begins=f"min(if(core, first_point, NULL)) OVER (PARTITION BY {listed(by)}, cluster)")
+        rank = f"dense_rank() OVER (PARTITION BY {listed(by)} ORDER BY begins NULLS LAST)"
+        return derive(begun, c=f"if(cluster IS NULL, NULL, {rank} - 1)")
+    members = materialize(members)
+    clusters = members.where("core").groupBy("cluster").agg(*named(begins="min(first_point)"))
+    return balanced_join(members, number_rows(clusters, "begins", "c"), ["cluster"], "left", spread_by=["_col", "_row"])
 
 
 def _members(labelled: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:

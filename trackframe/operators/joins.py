@@ -6,30 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, listed
-from trackframe.tuning import HOT_KEY_ROWS
+from trackframe.tuning import HOT_KEY_ROWS, fits_broadcast
 
 # Only this many keys count as hot, which bounds their list. Each other key then holds at most 1/100,000 of the
 # rows and takes the ordinary path.
 MAX_HOT_KEYS = 100_000
 
+# To find the hot keys of a join, it is enough to count about this many rows of each share.
+PROBES_PER_SHARE = 32
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a stored table. It overlooks growth by ``explode``."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """The keys with too many rows for one task, and the number of ``_shares`` that each needs.
-
-    A ``weight`` above 1 counts each row several times, for rows that cause unusually much work.
-    """
-    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) * {weight} / {HOT_KEY_ROWS.of(rows)}) AS _shares"))
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+    """The keys with more than ``rows_per_share`` rows, and the number of ``_shares`` that each needs."""
+    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_share}) AS _shares"))
     return sizes.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
 
 
@@ -48,9 +37,15 @@ def balanced_join(
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str], weight: int = 1
 ) -> DataFrame:
-    """Deal out the rows of each hot key by a hash of ``spread_by``, and copy their partners to every share."""
-    keys = list(on)
-    hot = F.broadcast(hot_keys(rows, keys, weight))
-    dealt = derive(rows.join(hot, keys, "left"), _salt=f"pmod(xxhash64({listed(spread_by)}), nvl(_shares, 1))")
+    """Deal out the rows of each hot key by a hash of ``spread_by``, and copy their partners to every share.
+
+    A ``weight`` above 1 makes the shares smaller, for rows that each cause much work. The key sizes are estimates,
+    which affects only the balance: every row is joined.
+    """
+    keys, spread = list(on), listed(spread_by)
+    rows_per_share = max(HOT_KEY_ROWS.of(rows) // weight, 1)
+    stride = max(rows_per_share // PROBES_PER_SHARE, 1)
+    hot = F.broadcast(hot_keys(rows.where(f"pmod(hash({spread}), {stride}) = 0"), keys, rows_per_share // stride))
+    dealt = derive(rows.join(hot, keys, "left"), _salt=f"pmod(xxhash64({spread}), nvl(_shares, 1))")
     copied = derive(other.join(hot, keys, "left"), _salt="explode(sequence(0L, nvl(_shares, 1) - 1))")
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.operators.joins import balanced_join
+from trackframe.sources.scratch import materialize
+from trackframe.tuning import fits_task
 
 # The sketch misplaces a rank by at most 1/ACCURACY of the group; the bracket allows for three times that.
 ACCURACY = 10_000
@@ -18,6 +20,8 @@ MARGIN = 3 / ACCURACY
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group's non-null values: the mean of the middle two for an even count."""
+    if fits_task(rows):
+        return rows.where(f"{value} IS NOT NULL").groupBy(*by).agg(*named(**{name: f"median({value})"}))
     return _mean_at_ranks(rows, by, value, name, 0.5, "(_n + 1) div 2", "_n div 2 + 1")
 
 
@@ -36,7 +40,7 @@ def _mean_at_ranks(
     brackets = values.groupBy(*by).agg(*named(_n="count(*)", _bracket=f"percentile_approx(_value, {limits}, {ACCURACY})"))
     # Values above the bracket do not affect the ranks. Those below it are only counted, under a null value.
     tallies = (
-        balanced_join(values, brackets, by, spread_by=rows.columns)
+        balanced_join(values, materialize(brackets), by, spread_by=rows.columns)
         .where("_value <= _bracket[1]")
         .groupBy(*by, "_n", *named(_value="if(_value < _bracket[0], NULL, _value)"))
         .count()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from trackframe.functions.calendar import HOUR_US, MINUTE_US, SECOND_US, floored, micros_between
 from trackframe.functions.expressions import derive, listed, named
+from trackframe.operators.sequences import with_neighbours
 from trackframe.settings import DEFAULTS
 
 SLOT_MINUTES = 10
-VALUES = ("lat", "lon", "battery", "cohort", "age", "sunpos")
+VALUES = ("lat", "lon", "battery", "cohort", "age", "sunpos", "x", "y")
 
 _OFFSET_US = f"abs({micros_between('hour_ts', 'fix_ts')})"
 
@@ -20,33 +21,27 @@ def resample_hourly(tracks: DataFrame, limit: int = DEFAULTS.resample_limit) ->
 
 
 def _nearest_fixes(tracks: DataFrame, minutes: int) -> DataFrame:
-    """An as-of join of hours to fixes, as an aggregate: each fix bids for the hours it can reach, the later wins ties.
+    """An as-of join without a join: each fix claims the hours in reach up to halfway to its neighbours.
 
-    Hours before or after a track, whose ends are rounded down to 10 minutes, do not count. Every fix bids for at
-    least one hour, so the ends are known from the bids without a second scan.
+    The later fix wins a tie. A track covers no hour before the 10-minute slot of its first fix or after its last.
     """
-    reach = max(minutes * MINUTE_US, HOUR_US // 2)
-    first, last = floored(f"(_now - {reach} + {HOUR_US - 1})", HOUR_US), floored(f"(_now + {reach})", HOUR_US)
-    bid = f"struct(abs(_now - _hour) AS gap, -_now AS earliness, ts AS fix_ts, {listed(VALUES)}, x, y)"
-    hours = (
-        derive(tracks, _now="unix_micros(ts)")
-        .transform(derive, _hour=f"explode(sequence({first}, {last}, {HOUR_US}))")
-        .groupBy("ind", "_hour")
-        .agg(*named(fix=f"min({bid})", earliest="min(_now)", latest="max(_now)"))
-        .transform(derive, begins="min(earliest) OVER (PARTITION BY ind)", ends="max(latest) OVER (PARTITION BY ind)")
-    )
-    covered = f"_hour BETWEEN {floored('begins', SLOT_MINUTES * MINUTE_US)} AND ends"
-    return (
-        hours.where(f"fix.gap <= {minutes * MINUTE_US} AND {covered}")
-        .selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "fix.*")
-        .drop("gap", "earliness")
+    reach = minutes * MINUTE_US
+    halfway_back, halfway_on = (f"shiftright(__now + unix_micros({other}.ts) + 1, 1)" for other in ("before", "after"))
+    claims = derive(
+        with_neighbours(tracks, ["ts"], {"before": -1, "after": 1}),
+        __now="unix_micros(ts)",
+        __from=f"greatest(__now - {reach}, nvl({halfway_back}, {floored('__now', SLOT_MINUTES * MINUTE_US)}))",
+        _first=f"__from + pmod(-__from, {HOUR_US})",
+        _until=f"least(__now + {reach}, nvl({halfway_on} - 1, __now))",
     )
+    hours = derive(claims, _hour=f"explode(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL))")
+    return hours.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "ts AS fix_ts", *VALUES)
 
 
 def drop_repeats(hourly: DataFrame, by: Sequence[str] = ("ind",)) -> DataFrame:
     """Of an individual's hours with equal values, keep the latest, so that no fix serves twice."""
-    ranked = derive(hourly, _recency=f"row_number() OVER (PARTITION BY {listed([*by, *VALUES])} ORDER BY hour_ts DESC)")
-    return ranked.where("_recency = 1").drop("_recency")
+    latest = hourly.groupBy(*by, *VALUES).agg(*named(hour_ts="max(hour_ts)", fix_ts="max_by(fix_ts, hour_ts)"))
+    return latest.selectExpr(*hourly.columns)
 
 
 def resample_limit_sweep(tracks: DataFrame, limits_minutes: Sequence[int] = (10, 20, 30)) -> DataFrame:

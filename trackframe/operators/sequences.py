@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.operators.joins import balanced_join, hot_keys
-from trackframe.tuning import SLICE_SECONDS
+from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS
 
 ALONG_TRACK = "(PARTITION BY ind ORDER BY ts)"
 IN_SLICE = "(PARTITION BY _slice, ind ORDER BY ts)"
@@ -34,11 +34,14 @@ class SplitTracks:
     @classmethod
     def of(cls, rows: DataFrame) -> "SplitTracks":
         """Divide the rows. This runs a job that counts them per individual."""
-        found = hot_keys(rows, ["ind"]).select("ind").toArrow()
+        found = hot_keys(rows, ["ind"], HOT_KEY_ROWS.of(rows)).select("ind").toArrow()
         if found.num_rows == 0:
             return cls(rows.repartition("ind"))
-        ids = F.broadcast(rows.sparkSession.createDataFrame(found))
-        return cls(rows.join(ids, "ind", "left_anti").repartition("ind"), rows.join(ids, "ind", "left_semi"), ids)
+        spark = rows.sparkSession
+        ids = F.broadcast(spark.createDataFrame(found))
+        # Adaptive execution would give each part half of the cores, whatever their sizes.
+        short = rows.join(ids, "ind", "left_anti").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ind")
+        return cls(short, rows.join(ids, "ind", "left_semi"), ids)
 
     def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> "SplitTracks":
         """Apply a step that does not depend on the order of the rows to both parts."""

@@ -53,7 +53,7 @@ def pairs_within(first: DataFrame, second: DataFrame, radius: float | str, on: S
     probes = _covering(
         packed(second, "b"), "struct(b.x AS west, b.y AS south, b.x AS east, b.y AS north)", f"{reach} * 1.000001D"
     )
-    pairs = salted_join(homes, probes, [*on, *CELL], spread_by=["a"], weight=PAIRING_WEIGHT)
+    pairs = balanced_join(probes, homes, [*on, *CELL], spread_by=["b"], weight=PAIRING_WEIGHT)
     return pairs.selectExpr(*on, "a", "b", f"{geometry.distance_between('a', 'b')} AS dist_m").where(f"dist_m <= {reach}")
 
 
@@ -62,7 +62,8 @@ class AreaIndex:
 
     Each area takes a grid on which it is a few cells wide, or more the more vertices it has, so neither large nor
     detailed areas multiply the work. A cell wholly inside an area needs no test; a cell on its border keeps only
-    the edges that a ray from within the cell can meet. Rings may be concave; unusable ones match nothing.
+    the edges that a ray from within the cell can meet, and a disc inside the area spares most points even those.
+    Rings may be concave; unusable ones match nothing.
     """
 
     def __init__(self, areas: DataFrame, ring: str = "ring") -> None:
@@ -75,6 +76,10 @@ class AreaIndex:
             areas.where(geometry.is_usable(ring)),
             _edges=geometry.edges(ring),
             _box=geometry.bounds(ring),
+            __x="(_box.west + _box.east) / 2",
+            __y="(_box.south + _box.north) / 2",
+            __radius=f"if({geometry.holds('_edges', '__x', '__y')}, {geometry.distance_to_edges('_edges', '__x', '__y')}, 0)",
+            _disc="struct(__x AS x, __y AS y, __radius - 0.001D AS radius)",
             __wanted_side=f"greatest(_box.east - _box.west, _box.north - _box.south) / (2 * sqrt(size({ring})))",
             _side=f"{FINEST_AREA_CELL_M} * pow(4, ceil(log(4, greatest(__wanted_side / {FINEST_AREA_CELL_M}, 1))))",
         ).drop(ring)
@@ -94,10 +99,11 @@ class AreaIndex:
         """One row per point and area that holds it, border included, with the columns of both."""
         probes = _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
         in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
+        in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
         return (
             balanced_join(probes, self._cells, [*CELL, *on], spread_by=spread_by)
-            .where(f"_edges IS NULL OR {in_box} AND {geometry.holds('_edges', 'x', 'y')}")
-            .drop(*CELL, "_edges", "_box")
+            .where(f"_edges IS NULL OR {in_box} AND ({in_disc} OR {geometry.holds('_edges', 'x', 'y')})")
+            .drop(*CELL, "_edges", "_box", "_disc")
         )
 
 

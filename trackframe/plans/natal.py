@@ -126,6 +126,7 @@ def territory_overlaps(spark: SparkSession, input_dir: str, **options) -> DataFr
 def natal_dispersal(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Follow month by month how far from its natal territory each bird sleeps."""
     study = Study(spark, input_dir, **options)
+    study.build(["ranked_candidates", "night_roosts"])
     return territory_reports.natal_dispersal(_territories(study), study.table("night_roosts"), study.settings.cluster_dist_m)
 
 

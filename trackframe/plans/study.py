@@ -4,8 +4,11 @@ import hashlib
 import json
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +19,7 @@ from trackframe.plans.outputs import DEFAULT_TARGETS, OUTPUTS, RESULTS
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources import csv_files, layers
 from trackframe.sources.files import Files
+from trackframe.sources.schemas import INPUTS
 from trackframe.sources.scratch import scratch_folder
 from trackframe.sources.tables import InputError, input_path, read_input, read_stage, require_columns, with_crs, write_stage
 
@@ -47,38 +51,34 @@ class Study:
         self._files = Files(spark)
         self._frames: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, str] = {}
+        self._locks = {name: Lock() for name in (*INPUTS, *OUTPUTS)}
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
     def input(self, name: str, **also_needed: str) -> DataFrame:
         """An input table, checked for its usual columns and for any that only the caller needs."""
-        if name not in self._frames:
-            source = self._source(name)
-            if source.endswith(".csv"):
-                records = csv_files.PARSERS[name](csv_files.read_lines(self.spark, source))
-                self._frames[name], _ = csv_files.store_records(records, self.output_dir, name)
-            else:
-                self._frames[name] = read_input(self.spark, self.input_dir, name)
+        with self._locks[name]:
+            if name not in self._frames:
+                self._frames[name] = self._read(name)
         return require_columns(self._frames[name], also_needed, name)
 
     def table(self, name: str) -> DataFrame:
         """One of the ``OUTPUTS``, read from its stored table, which is built first unless it is current."""
-        if name not in self._frames:
-            record = self.record(name)
-            if record and record["recipe"] == self._recipe(name) and record["files"] == self._content(name):
-                stored = read_stage(self.spark, self.path(name), StructType.fromJson(record["schema"]))
-            else:
-                stored = self._write(name)
-            self._frames[name] = layers.from_wkt(stored) if OUTPUTS[name].is_layer else stored
+        with self._locks[name]:
+            if name not in self._frames:
+                stored = self._current(name) or self._write(name)
+                self._frames[name] = layers.from_wkt(stored) if OUTPUTS[name].is_layer else stored
         return self._frames[name]
 
     def build(self, targets: Sequence[str] = DEFAULT_TARGETS) -> None:
-        """Bring the targets, and only what they depend on, up to date."""
+        """Bring the targets, and only what they depend on, up to date. Independent ones are built side by side."""
         if unknown := [name for name in targets if name not in OUTPUTS]:
             raise ValueError(f"unknown outputs {unknown}; choose from {list(OUTPUTS)}")
-        for name in targets:
-            self.table(name)
+        with ThreadPoolExecutor(len(targets) or 1) as pool:
+            builds = [pool.submit(inheritable_thread_target(self.spark)(self.table), name) for name in targets]
+        for build in builds:
+            build.result()
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table in the study's folder, marked with its coordinate system, and return it as read back."""
@@ -97,6 +97,19 @@ class Study:
         rows = reduce(DataFrame.union, [*parts, blanks])
         return rows.groupBy("output_name").agg(*named(n_rows="sum(n)", n_individuals="count(DISTINCT ind)"))
 
+    def _read(self, name: str) -> DataFrame:
+        source = self._source(name)
+        if not source.endswith(".csv"):
+            return read_input(self.spark, self.input_dir, name)
+        records = csv_files.PARSERS[name](csv_files.read_lines(self.spark, source))
+        return csv_files.store_records(records, self.output_dir, name)[0]
+
+    def _current(self, name: str) -> DataFrame | None:
+        record = self.record(name)
+        if record and record["recipe"] == self._recipe(name) and record["files"] == self._content(name):
+            return read_stage(self.spark, self.path(name), StructType.fromJson(record["schema"]))
+        return None
+
     def _write(self, name: str) -> DataFrame:
         output, recipe = OUTPUTS[name], self._recipe(name)
         sources = [self.table(source) if source in OUTPUTS else self.input(source) for source in output.sources]

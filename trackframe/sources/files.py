@@ -1,8 +1,9 @@
 """Listings and small marker files, through the same file system layer that Spark reads tables with."""
 
 import posixpath
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,12 @@ class Files:
         self.set_aside(path)
         self.move(draft, path)
 
+    def touch_in_order(self, paths: Sequence[str]) -> None:
+        """Give files modification times that rise by a millisecond each, up to now."""
+        for modified_ms, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
+            system, location = self._locate(path)
+            system.setTimes(location, modified_ms, -1)
+
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(target)
         system.mkdirs(location.getParent())

@@ -10,6 +10,7 @@ from trackframe.sources.files import Files
 from trackframe.sources.schemas import INPUTS, Columns
 
 PLANE_COLUMNS = ("x", "y", "hull", "ring")
+RARELY_REPEATED = ("ts", "fix_ts", "shifted_ts", "lat", "lon", "x", "y")
 
 
 class InputError(ValueError):
@@ -66,5 +67,7 @@ def write_stage(
     if sort_by:
         frame = frame.sortWithinPartitions(*partition_by, *sort_by)
     Files(spark).set_aside(path)
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    # Times and coordinates hardly repeat, so Parquet would build dictionaries for them only to discard them.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in RARELY_REPEATED}
+    frame.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
     return read_stage(spark, path, frame.schema)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import ClassVar
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackframe.functions.calendar import DAY_US, floored
+from trackframe.functions.expressions import derive, named
+from trackframe.operators.joins import balanced_join
 from trackframe.operators.loading import featurize, load_tracks, precedence
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.keyed_table import NO_VERSION, KeyedTable
@@ -22,17 +25,29 @@ MAX_TIME_RANGES = 8
 
 @dataclass(frozen=True)
 class Arrivals:
-    """What a view has yet to take in: the ``changed`` fixes, and the live tracks ``before`` and ``after`` them.
-
-    ``nearby`` is a filter on ``ts`` that holds at least within a day of every changed fix, and that Parquet
-    statistics can use to skip the rest of history.
-    """
+    """What a view has yet to take in: the ``changed`` fixes, and the live tracks ``before`` and ``after`` them."""
 
     version: int
     changed: DataFrame
     before: DataFrame
     after: DataFrame
-    nearby: str
+    is_first: bool
+
+    @cached_property
+    def nearby(self) -> str:
+        """A filter on ``ts`` that holds within a day of every changed fix, and lets scans skip the rest of history."""
+        return "true" if self.is_first else _nearby(self.changed)
+
+    def periods(self, **period: str) -> DataFrame:
+        """The individuals and the days or nights, given as a named expression in ``ts``, that have a changed fix."""
+        return self.changed.select("ind", *named(**period)).distinct()
+
+    def fixes_in_periods(self, **period: str) -> DataFrame:
+        """All current fixes of those :meth:`periods`."""
+        if self.is_first:
+            return self.after
+        dated = derive(self.after.where(self.nearby), **period)
+        return balanced_join(dated, self.periods(**period), ["ind", *period], "left_semi", spread_by=["ts"]).drop(*period)
 
 
 class View(ABC):
@@ -96,8 +111,8 @@ class FixFeed:
             seen = view.table.version
             if seen < self.tracks.version:
                 changed = self.tracks.changes(after=seen).drop("_deleted")
-                nearby = "true" if seen == NO_VERSION else _nearby(changed)
-                view.update(Arrivals(self.tracks.version, changed, self.tracks.read(seen), self.tracks.read(), nearby))
+                before, after = self.tracks.read(seen), self.tracks.read()
+                view.update(Arrivals(self.tracks.version, changed, before, after, is_first=seen == NO_VERSION))
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         """The batch's fixes that are new, or that take precedence over the stored fix of their time."""

@@ -1,31 +1,38 @@
 """Backfilling live tables from an archive of fixes, in the order in which the fixes were received."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from trackframe.functions.expressions import double
 from trackframe.sources.files import Files
 from trackframe.sources.schemas import FIX_VALUES
 from trackframe.sources.tables import write_stage
 from trackframe.streaming.feed import FixFeed
+from trackframe.tuning import TASK_BYTES, estimated_bytes
+
+BATCHES = 3
 
-DELIVERIES = 3
+# Cutting a batch into smaller files than this to occupy more cores does not pay.
+MIN_FILE_BYTES = 2**19
 
 
-def replay(fixes: DataFrame, feed: FixFeed, n_deliveries: int = DELIVERIES) -> None:
-    """Hand all fixes to a feed, unchanged, as consecutive deliveries of about equal size.
+def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES) -> None:
+    """Put all fixes into a feed's inbox, unchanged, and stream them in batches of about equal size.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next. The same call continues a
-    replay that was interrupted, and does nothing once it is complete.
+    The same call continues a replay that was interrupted, and adds nothing once it is complete.
     """
-    files, waiting = Files(feed.spark), f"{feed.folder}/undelivered"
-    if not files.exists(f"{waiting}/_SUCCESS"):
-        timed = fixes.selectExpr(*FIX_VALUES, "double(unix_seconds(nvl(received_at, ts))) AS received")
-        cuts = timed.approxQuantile("received", [part / n_deliveries for part in range(1, n_deliveries)], 0.01)
-        delivery = " + ".join(["0", *(f"if(received > {double(cut)}, 1, 0)" for cut in cuts)])
-        write_stage(timed.selectExpr(*FIX_VALUES, f"{delivery} AS delivery"), waiting, partition_by=["delivery"])
-    if files.exists(feed.inbox):
-        feed.start().awaitTermination()
-    for name in sorted(files.names_in(waiting), key=lambda name: (len(name), name)):
-        if name.startswith("delivery="):
-            files.move(f"{waiting}/{name}", f"{feed.inbox}/{name.replace('=', '-')}")
-            feed.start().awaitTermination()
+    files, backfill = Files(feed.spark), f"{feed.inbox}/backfill"
+    is_new = not files.exists(f"{backfill}/_SUCCESS")
+    if is_new:
+        in_order = fixes.repartitionByRange(n_batches * _files_per_batch(fixes, n_batches), "received_at", "ts")
+        write_stage(in_order.selectExpr(*FIX_VALUES), backfill)
+    parts = [f"{backfill}/{name}" for name in files.names_in(backfill) if name.startswith("part-")]
+    if is_new:
+        # A file stream takes files in the order of their modification times.
+        files.touch_in_order(parts)
+    feed.start(max_files_per_batch=math.ceil(len(parts) / n_batches)).awaitTermination()
+
+
+def _files_per_batch(fixes: DataFrame, n_batches: int) -> int:
+    size, cores = estimated_bytes(fixes) / n_batches, fixes.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(size / TASK_BYTES.of(fixes), min(size / MIN_FILE_BYTES, cores), 1))

@@ -6,11 +6,11 @@ After every batch, each equals what the batch operators give for the fixes recei
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.functions.calendar import night_date
+from trackframe.functions.calendar import night_date, utc_date
 from trackframe.functions.expressions import derive, named
 from trackframe.operators.areas import area_presence, presence_days
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.ranges import DAY, daily_summary, days_of, on_days
+from trackframe.operators.ranges import DAY, daily_summary
 from trackframe.operators.roosts import night_roosts
 from trackframe.operators.selections import located
 from trackframe.operators.sequences import of_individuals
@@ -21,7 +21,7 @@ from trackframe.operators.tag_health import as_readings, daily_spells, latest_re
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.keyed_table import KeyedTable
 from trackframe.sources.schemas import TRACKS, columns
-from trackframe.sources.scratch import materialize
+from trackframe.sources.scratch import checkpoint, materialize
 from trackframe.streaming.feed import Arrivals, View
 
 FIX = ["ind", "ts"]
@@ -39,25 +39,32 @@ class CleanTracks(View):
     name, columns, key = "clean_tracks", TRACKS, ("ind", "ts")
 
     def update(self, arrivals: Arrivals) -> None:
-        stored = self.table.read()
-        extents = arrivals.changed.groupBy("ind").agg(*named(first="min(ts)", last="max(ts)"))
+        stale, fixes = self.table.read(), arrivals.after
+        if not arrivals.is_first:
+            stretches = materialize(self._stretches(stale, arrivals.changed))
+            stale, fixes = self._within(stale, stretches), checkpoint(self._within(fixes, stretches))
+        self.table.replace(arrivals.version, stale, drop_spikes(fixes, self.settings.max_kmh, self.settings.max_km))
+
+    @staticmethod
+    def _stretches(clean: DataFrame, changed: DataFrame) -> DataFrame:
+        """The anchors ``_start`` and ``_end`` of each individual with changes; null where its track ends sooner."""
+        extents = changed.groupBy("ind").agg(*named(first="min(ts)", last="max(ts)"))
         outward = "PARTITION BY ind, ts < first ORDER BY abs(unix_micros(ts) - unix_micros(first))"
+        # Spark applies the limit on the row number before the shuffle too, so no history is sorted in one task.
         anchors = (
-            balanced_join(located(stored).select(FIX), extents, ["ind"], spread_by=["ts"])
+            balanced_join(located(clean).select(FIX), extents, ["ind"], spread_by=["ts"])
             .where("ts < first OR ts > last")
             .transform(derive, steps_away=f"row_number() OVER ({outward})")
             .where("steps_away = 3")
             .groupBy("ind")
             .agg(*named(_start="min(if(ts < first, ts, NULL))", _end="min(if(ts > last, ts, NULL))"))
         )
-        stretches = materialize(extents.select("ind").join(anchors, "ind", "left"))
-
-        def affected(tracks: DataFrame) -> DataFrame:
-            bounded = balanced_join(tracks, stretches, ["ind"], spread_by=["ts"])
-            return bounded.where("ts BETWEEN nvl(_start, ts) AND nvl(_end, ts)").drop("_start", "_end")
+        return extents.select("ind").join(anchors, "ind", "left")
 
-        fresh = drop_spikes(affected(arrivals.after), self.settings.max_kmh, self.settings.max_km)
-        self.table.replace(arrivals.version, affected(stored), fresh)
+    @staticmethod
+    def _within(tracks: DataFrame, stretches: DataFrame) -> DataFrame:
+        bounded = balanced_join(tracks, stretches, ["ind"], spread_by=["ts"])
+        return bounded.where("ts BETWEEN nvl(_start, ts) AND nvl(_end, ts)").drop("_start", "_end")
 
 
 class NightRoosts(View):
@@ -70,10 +77,8 @@ class NightRoosts(View):
     )
 
     def update(self, arrivals: Arrivals) -> None:
-        nights = arrivals.changed.selectExpr("ind", f"{night_date('ts')} AS night").distinct()
-        dated = derive(arrivals.after.where(arrivals.nearby), night=night_date("ts"))
-        fixes = balanced_join(dated, nights, self.key, "left_semi", spread_by=["ts"]).drop("night")
-        stale = self.table.read().join(nights, list(self.key), "left_semi")
+        fixes = arrivals.fixes_in_periods(night=night_date("ts"))
+        stale = self.table.read().join(arrivals.periods(night=night_date("ts")), list(self.key), "left_semi")
         self.table.replace(arrivals.version, stale, night_roosts(fixes, self.settings.projection))
 
 
@@ -84,8 +89,7 @@ class DailySummary(View):
     columns = columns("ind string, utc_date date, cohort string, age int, n_fixes bigint, npoints bigint, battery double")
 
     def update(self, arrivals: Arrivals) -> None:
-        fixes = on_days(arrivals.after.where(arrivals.nearby), days_of(arrivals.changed))
-        self.table.upsert(arrivals.version, daily_summary(fixes))
+        self.table.upsert(arrivals.version, daily_summary(arrivals.fixes_in_periods(utc_date=utc_date("ts"))))
 
 
 class TagStatus(View):
@@ -133,8 +137,8 @@ class AreaPresence(View):
         self._days = KeyedTable(spark, f"{folder}/area_presence_days", PRESENCE_DAYS, ["area_id", *DAY])
 
     def update(self, arrivals: Arrivals) -> None:
-        days = days_of(arrivals.changed)
-        present = presence_days(on_days(arrivals.after.where(arrivals.nearby), days), self._areas)
+        days = arrivals.periods(utc_date=utc_date("ts"))
+        present = presence_days(arrivals.fixes_in_periods(utc_date=utc_date("ts")), self._areas)
         self._days.replace(arrivals.version, self._days.read().join(days, list(DAY), "left_semi"), present)
 
         pair = list(self.key)
@@ -152,5 +156,5 @@ class Encounters(View):
     def update(self, arrivals: Arrivals) -> None:
         ends = self.table.read().selectExpr("*", "stack(2, ind_a, ts_a, ind_b, ts_b) AS (ind, ts)")
         stale = ends.join(arrivals.changed.select(FIX), FIX, "left_semi").drop(*FIX).distinct()
-        fresh = encounters(arrivals.after.where(arrivals.nearby), among=arrivals.changed)
+        fresh = encounters(arrivals.after.where(arrivals.nearby), among=None if arrivals.is_first else arrivals.changed)
         self.table.replace(arrivals.version, stale, fresh)

@@ -1,4 +1,4 @@
-"""Session settings that decide how work is divided. None of them changes a result."""
+"""How work is divided: session settings and size checks. None of them changes a result."""
 
 from dataclasses import dataclass
 
@@ -23,5 +23,24 @@ HOT_KEY_ROWS = Knob("spark.trackframe.hotKeyRows", 100_000)
 # The time slices into which the track of such an individual is cut.
 SLICE_SECONDS = Knob("spark.trackframe.sliceSeconds", 86_400)
 
+# As much stored data as one task can hold in memory.
+TASK_BYTES = Knob("spark.trackframe.taskBytes", 128 * 2**20)
+
 # The most graph edges that one task solves in memory.
 GRAPH_EDGES_PER_TASK = Knob("spark.trackframe.graphEdgesPerTask", 1_000_000)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate: the file size for a stored table. It overlooks growth by ``explode``."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
+def fits_task(frame: DataFrame) -> bool:
+    """Whether a frame is so small that none of its groups can be too large for a task."""
+    return estimated_bytes(frame) <= TASK_BYTES.of(frame)
