@@ -22,6 +22,7 @@ from trackframe.operators.joins import balanced_join
 from trackframe.operators.numbering import number_rows
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import fits_task
 
 NOISE = -1
 
@@ -104,19 +105,27 @@ def _label_cells(found: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join clusters across tiles and number them: per cell, that of its core points and those of its others."""
     links = found.where(f"core AND inset < {REACH}").selectExpr(f"{_cell_name(by, '_col', '_row')} AS src", "node AS dst")
     members = derive(found.where("inset >= 0").join(connected_components(links), "node", "left"), cluster="nvl(component, node)")
-    cells = _number_clusters(members, by).groupBy(*by, "_col", "_row")
-    return cells.agg(*named(_core_c="max(if(core, c, NULL))", _loose="collect_list(if(core, NULL, struct(x, y, c)))"))
+    numbered = _number_in_one_window(members, by) if by and fits_task(found) else _number_clusters(members, by)
+    labels = named(_core_c="max(if(core, c, NULL))", _loose="collect_list(if(core, NULL, struct(x, y, c)))")
+    return numbered.groupBy(*by, "_col", "_row").agg(*labels)
 
 
 def _number_clusters(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``c``, null for noise. A group has a few rows per cell at most, so its ground bounds its window."""
-    if by:
-        begun = derive(members, begins=f"min(if(core, first_point, NULL)) OVER (PARTITION BY {listed(by)}, cluster)")
-        rank = f"dense_rank() OVER (PARTITION BY {listed(by)} ORDER BY begins NULLS LAST)"
-        return derive(begun, c=f"if(cluster IS NULL, NULL, {rank} - 1)")
+    """Add each cluster's number ``c``, null for noise. Only one row per cluster is sorted."""
     members = materialize(members)
-    clusters = members.where("core").groupBy("cluster").agg(*named(begins="min(first_point)"))
-    return balanced_join(members, number_rows(clusters, "begins", "c"), ["cluster"], "left", spread_by=["_col", "_row"])
+    clusters = members.where("core").groupBy(*by, "cluster").agg(*named(begins="min(first_point)"))
+    if by:
+        numbers = derive(clusters, c=f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY begins) - 1")
+    else:
+        numbers = number_rows(clusters, "begins", "c")
+    return balanced_join(members, numbers.select("cluster", "c"), ["cluster"], "left", spread_by=["_col", "_row"])
+
+
+def _number_in_one_window(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same with a single shuffle, for groups that are known to be small."""
+    begun = derive(members, begins=f"min(if(core, first_point, NULL)) OVER (PARTITION BY {listed(by)}, cluster)")
+    rank = f"dense_rank() OVER (PARTITION BY {listed(by)} ORDER BY begins NULLS LAST)"
+    return derive(begun, c=f"if(cluster IS NULL, NULL, {rank} - 1)")
 
 
 def _members(labelled: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from trackframe.operators.sequences import with_neighbours
 from trackframe.settings import DEFAULTS
 
 SLOT_MINUTES = 10
-VALUES = ("lat", "lon", "battery", "cohort", "age", "sunpos", "x", "y")
+VALUES = ("lat", "lon", "battery", "cohort", "age", "sunpos")
 
 _OFFSET_US = f"abs({micros_between('hour_ts', 'fix_ts')})"
 
@@ -35,13 +35,13 @@ def _nearest_fixes(tracks: DataFrame, minutes: int) -> DataFrame:
         _until=f"least(__now + {reach}, nvl({halfway_on} - 1, __now))",
     )
     hours = derive(claims, _hour=f"explode(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL))")
-    return hours.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "ts AS fix_ts", *VALUES)
+    return hours.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "ts AS fix_ts", *VALUES, "x", "y")
 
 
 def drop_repeats(hourly: DataFrame, by: Sequence[str] = ("ind",)) -> DataFrame:
     """Of an individual's hours with equal values, keep the latest, so that no fix serves twice."""
-    latest = hourly.groupBy(*by, *VALUES).agg(*named(hour_ts="max(hour_ts)", fix_ts="max_by(fix_ts, hour_ts)"))
-    return latest.selectExpr(*hourly.columns)
+    latest = {name: f"max_by({name}, hour_ts)" for name in hourly.columns if name not in (*by, *VALUES)}
+    return hourly.groupBy(*by, *VALUES).agg(*named(**latest)).selectExpr(*hourly.columns)
 
 
 def resample_limit_sweep(tracks: DataFrame, limits_minutes: Sequence[int] = (10, 20, 30)) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trackframe.functions.expressions import derive
 from trackframe.sources.files import Files
 from trackframe.sources.schemas import INPUTS, Columns
 
 PLANE_COLUMNS = ("x", "y", "hull", "ring")
 RARELY_REPEATED = ("ts", "fix_ts", "shifted_ts", "lat", "lon", "x", "y")
 
+# Other tools choose other widths for numbers: a stored type, and a needed type that it may stand for.
+CONVERTIBLE = {("smallint", "int"), ("bigint", "int"), ("int", "bigint"), ("float", "double")}
+
 
 class InputError(ValueError):
     """An input is missing, or lacks a column or type that the job needs."""
@@ -34,13 +38,19 @@ def input_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, input_dir: str, name: str, **also_needed: str) -> DataFrame:
-    """Read one of the ``INPUTS`` and check its columns, plus any that only the calling job needs."""
+def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read one of the ``INPUTS`` and check its columns. Times without a zone are taken as UTC."""
     try:
         frame = spark.read.parquet(input_path(input_dir, name))
     except AnalysisException as error:
         raise InputError(f"{name}: no Parquet table at {input_path(input_dir, name)}") from error
-    return require_columns(frame, INPUTS[name] | also_needed, name)
+    conversions = {}
+    for column, kind in frame.dtypes:
+        if kind == "timestamp_ntz":
+            conversions[column] = f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970', `{column}`))"
+        elif (kind, INPUTS[name].get(column)) in CONVERTIBLE:
+            conversions[column] = f"cast(`{column}` AS {INPUTS[name][column]})"
+    return require_columns(derive(frame, **conversions) if conversions else frame, INPUTS[name], name)
 
 
 def with_crs(frame: DataFrame, epsg: int) -> DataFrame:
