@@ -75,18 +75,26 @@ def edges(ring: str) -> str:
     )
 
 
-def holds(sides: str, x: str, y: str) -> str:
+def holds(sides: str, x: str, y: str, unrolled: int = 0) -> str:
     """Whether a point lies on one of a ring's :func:`edges` or inside them by the even-odd rule.
 
-    This counts the edges that a ray to the east crosses. An edge through the point contributes null, which
-    carries through the sum. The cross product is exactly 0 at both ends of an edge, so vertices always match.
+    This counts the edges that a ray to the east crosses. An edge through the point counts as null, which carries
+    through the count. The cross product is exactly 0 at both ends of an edge, so vertices always match.
+
+    Spark interprets loops over arrays. The first ``unrolled`` edges are written out instead, and so get compiled.
     """
-    cross = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
-    crossings = f"""aggregate({sides}, 0, (crossed, e) -> CASE
-        WHEN {y} < e.y1 OR {y} > e.y2 OR {x} > e.x1 AND {x} > e.x2 THEN crossed
-        WHEN {x} < e.x1 AND {x} < e.x2 OR {cross} > 0 THEN if({y} < e.y2, crossed + 1, crossed)
-        WHEN {cross} < 0 THEN crossed END)"""
-    return f"coalesce({crossings} % 2 = 1, true)"
+
+    def crossing(e: str) -> str:
+        cross = f"({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1)"
+        is_west = f"get(array(false, NULL, true), int(sign({cross})) + 1)"
+        return f"""CASE WHEN {y} < {e}.y1 OR {y} > {e}.y2 OR {x} > {e}.x1 AND {x} > {e}.x2 THEN 0
+                        ELSE int({x} < {e}.x1 AND {x} < {e}.x2 OR {is_west}) & int({y} < {e}.y2) END"""
+
+    rest = f"slice({sides}, {unrolled + 1}, size({sides}))" if unrolled else sides
+    crossings = f"aggregate({rest}, 0, (crossed, e) -> crossed ^ {crossing('e')})"
+    for index in reversed(range(unrolled)):
+        crossings = f"{crossing(f'get({sides}, {index})')} ^ if(size({sides}) > {index + 1}, {crossings}, 0)"
+    return f"coalesce(({crossings}) = 1, true)"
 
 
 def distance_to_edges(sides: str, x: str, y: str) -> str:

@@ -4,14 +4,18 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import HOUR_US, shifted, utc_date, utc_year
+from trackframe.functions.calendar import HOUR_US, micros_between, utc_date, utc_year
 from trackframe.functions.expressions import derive, named
 from trackframe.functions.geometry import with_centroid
 from trackframe.functions.projection import Projection, project, unproject, valid_position
 from trackframe.operators.selections import located, with_age_class
-from trackframe.operators.sequences import runs, with_neighbours
+from trackframe.operators.sequences import merge_spans, with_position
 from trackframe.operators.spatial import AreaIndex, nearest_site, spatial_join
 from trackframe.settings import DEFAULTS
+from trackframe.sources.scratch import materialize
+
+# As many fixes as a bigint has bits for, with room to add 1 without overflow.
+BLOCK_FIXES = 62
 
 
 def points_in_areas(tracks: DataFrame, areas: DataFrame) -> DataFrame:
@@ -46,10 +50,39 @@ def area_nearest_site(areas: DataFrame, sites: DataFrame, projection: Projection
 
 
 def area_visits(tracks: DataFrame, areas: DataFrame, max_gap_h: int = 24) -> DataFrame:
-    """Runs of consecutive fixes inside one area. A fix outside it, or a gap above ``max_gap_h``, ends a visit."""
-    fixes = with_neighbours(located(tracks).select("ind", "ts", "x", "y"), ["ts"], {"before": -1})
-    inside = spatial_join(fixes, areas.select("area_id", "ring"))
-    return runs(inside, reach=f"greatest(before.ts, {shifted('ts', -max_gap_h * HOUR_US)})", by=["area_id", "ind"])
+    """Runs of consecutive fixes inside one area. A fix outside it, or a gap above ``max_gap_h``, ends a visit.
+
+    Where areas overlap there are many more matches than fixes, so matches are never sorted. They shrink to one bit
+    each in a mask per area and block of consecutive fixes, and a visit is a run of set bits.
+    """
+    block, max_gap_us = ["ind", "block"], max_gap_h * HOUR_US
+    numbered = with_position(located(tracks).select("ind", "ts", "x", "y"))
+    fixes = derive(materialize(numbered), block=f"position div {BLOCK_FIXES}", bit=f"int(position % {BLOCK_FIXES})")
+    follows_soon = f"i > 0 AND {micros_between('times[i - 1]', 'times[i]')} <= {max_gap_us}"
+    clocks = derive(
+        fixes.groupBy(block).agg(*named(times="sort_array(collect_list(ts))")),
+        soon=f"aggregate(sequence(0, size(times) - 1), 0L, (mask, i) -> mask | shiftleft(bigint({follows_soon}), i))",
+    )
+    runs = (
+        spatial_join(fixes, areas.select("area_id", "ring"))
+        .groupBy("area_id", *block)
+        .agg(*named(inside="bit_or(shiftleft(1L, bit))", lowest="min(bit)", highest="max(bit)"))
+        .join(clocks, block)
+        .transform(derive, stays="inside & shiftleft(inside, 1) & soon", bit="explode(sequence(lowest, highest))")
+        .where("getbit(inside & ~stays, bit) = 1")
+        .transform(derive, __onward="shiftright(stays, bit + 1)", n="bit_count(__onward ^ (__onward + 1))")
+        .selectExpr(
+            "area_id",
+            "ind",
+            "times[bit] AS first_ts",
+            "times[bit + n - 1] AS last_ts",
+            "bigint(n) AS n_fixes",
+            f"block * {BLOCK_FIXES} + bit AS position",
+            f"bit = 0 OR bit + n = {BLOCK_FIXES} AS may_go_on",
+        )
+    )
+    across_blocks = merge_spans(runs.where("may_go_on"), ["area_id", "ind"], max_gap_us)
+    return runs.where("NOT may_go_on").drop("may_go_on").unionByName(across_blocks).drop("position")
 
 
 def habitat_use(tracks: DataFrame, areas: DataFrame) -> DataFrame:
@@ -58,19 +91,24 @@ def habitat_use(tracks: DataFrame, areas: DataFrame) -> DataFrame:
     A fix counts once for each distinct habitat around it, and as ``unmapped`` outside all areas.
     """
     habitat = f"nvl(nullif(translate(trim(habitat), '{ascii_uppercase}', '{ascii_lowercase}'), ''), 'unknown')"
-    fix = ["ind", "ts", "age_class", "sunpos"]
-    fixes = with_age_class(located(tracks)).select(*fix, "x", "y")
-    inside = spatial_join(fixes, areas.selectExpr(f"{habitat} AS habitat", "ring")).select(*fix, "habitat")
-    # Each fix also enters without a habitat, so that one aggregate finds the unmapped ones and the totals.
+    user = ["ind", "age_class", "sunpos"]
+    fixes = with_age_class(located(tracks)).select(*user, "ts", "x", "y")
+    # A null habitat first stands for "any". Those fixes are then taken from all fixes, which leaves the unmapped.
+    mapped = (
+        spatial_join(fixes, areas.selectExpr(f"{habitat} AS habitat", "ring"))
+        .selectExpr(*user, "ts", "explode(array(habitat, NULL)) AS habitat")
+        .groupBy(*user, "habitat")
+        .agg(*named(n="count(DISTINCT ts) * if(habitat IS NULL, -1, 1)", total="0L"))
+    )
     uses = (
-        inside.unionByName(fixes.select(*fix), allowMissingColumns=True)
-        .groupBy(*fix)
-        .agg(*named(habitats="collect_set(habitat)"))
-        .selectExpr(*fix, "posexplode(if(size(habitats) = 0, array('unmapped'), habitats)) AS (place, habitat)")
+        mapped.unionByName(fixes.groupBy(user).agg(*named(n="count(*)", total="count(*)")), allowMissingColumns=True)
+        .groupBy(*user, *named(habitat="nvl(habitat, 'unmapped')"))
+        .agg(*named(n="sum(n)", total="sum(total)"))
         .groupBy("habitat", "age_class", "sunpos")
-        .agg(*named(n_fixes="count(*)", n_individuals="count(DISTINCT ind)", n_listed_first="count_if(place = 0)"))
+        .agg(*named(n_fixes="sum(n)", n_individuals="count_if(n > 0)", total="sum(total)"))
     )
-    return derive(uses, fix_share="n_fixes / sum(n_listed_first) OVER (PARTITION BY age_class, sunpos)").drop("n_listed_first")
+    shares = derive(uses, fix_share="n_fixes / sum(total) OVER (PARTITION BY age_class, sunpos)")
+    return shares.where("n_fixes > 0").drop("total")
 
 
 def presence_days(tracks: DataFrame, areas: AreaIndex) -> DataFrame:

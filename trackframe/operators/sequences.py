@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackframe.functions.calendar import micros_between
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.operators.joins import balanced_join, hot_keys
 from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS
@@ -65,13 +66,13 @@ class SplitTracks:
         return whole.unionByName(step(seams_joined, IN_SLICE, True).drop("_slice"))
 
 
-def _with_slice(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"floor(unix_seconds(ts) / {SLICE_SECONDS.of(rows)}) AS _slice")
+def _with_slice(rows: DataFrame, time: str = "ts") -> DataFrame:
+    return rows.selectExpr("*", f"floor(unix_seconds({time}) / {SLICE_SECONDS.of(rows)}) AS _slice")
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
+def _sliced(rows: DataFrame, time: str = "ts") -> DataFrame:
     """Add ``_slice`` and partition by it. Left to itself, Spark would settle for a partitioning by ``ind``."""
-    return _with_slice(rows).repartition("_slice", "ind")
+    return _with_slice(rows, time).repartition("_slice", "ind")
 
 
 def fill_in(rows: DataFrame, /, **expressions: str) -> DataFrame:
@@ -107,27 +108,23 @@ def with_position(rows: DataFrame) -> DataFrame:
     return short.unionByName(long.selectExpr(*rows.columns, f"_start + row_number() OVER {IN_SLICE} - 1 AS position"))
 
 
-def runs(rows: DataFrame, reach: str, by: Sequence[str] = ("ind",)) -> DataFrame:
-    """Collapse rows into unbroken runs, each with ``first_ts``, ``last_ts`` and ``n_fixes``.
+def merge_spans(spans: DataFrame, by: Sequence[str], max_gap_us: int) -> DataFrame:
+    """Join stretches of a track that follow each other directly and at most ``max_gap_us`` apart.
 
-    A row continues the run of the row before it in its group if that row is no earlier than the timestamp
-    expression ``reach``, and starts a new one otherwise. ``by`` must include ``ind``.
+    A stretch has the ``position`` of its first fix, ``n_fixes``, ``first_ts`` and ``last_ts``. ``by`` includes ``ind``.
     """
-    spans = _sliced(rows.selectExpr(*by, "ts", f"{reach} AS _reach")).selectExpr(
-        *by, "_slice", "_reach", "ts AS first_ts", "ts AS last_ts", "1L AS n_fixes"
-    )
     keys = ["_slice", *by]
-    window = f"(PARTITION BY {listed(keys)} ORDER BY first_ts)"
+    window = f"(PARTITION BY {listed(keys)} ORDER BY position)"
+    adjacent = f"lag(position + n_fixes) OVER {window} = position"
+    soon = f"{micros_between(f'lag(last_ts) OVER {window}', 'first_ts')} <= {max_gap_us}"
+    merged = named(position="min(position)", first_ts="min(first_ts)", last_ts="max(last_ts)", n_fixes="sum(n_fixes)")
 
     def merge(parts: DataFrame) -> DataFrame:
-        marked = derive(parts, _starts=f"if(lag(last_ts) OVER {window} >= _reach, 0, 1)")
-        merged = named(
-            _reach="min_by(_reach, first_ts)", first_ts="min(first_ts)", last_ts="max(last_ts)", n_fixes="sum(n_fixes)"
-        )
+        marked = derive(parts, _starts=f"if({adjacent} AND {soon}, 0, 1)")
         return derive(marked, _run=f"sum(_starts) OVER {window}").groupBy(*keys, "_run").agg(*merged).drop("_run")
 
-    inner = f"lag(first_ts) OVER {window} IS NOT NULL AND lead(first_ts) OVER {window} IS NOT NULL"
-    return merge(derive(merge(spans), _slice=f"if({inner}, _slice, NULL)")).drop("_slice", "_reach")
+    inner = f"lag(position) OVER {window} IS NOT NULL AND lead(position) OVER {window} IS NOT NULL"
+    return merge(derive(merge(_sliced(spans, "first_ts")), _slice=f"if({inner}, _slice, NULL)")).drop("_slice")
 
 
 def of_individuals(rows: DataFrame, individuals: DataFrame) -> DataFrame:

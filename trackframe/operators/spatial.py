@@ -9,12 +9,16 @@ from trackframe.functions import geometry
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
 from trackframe.operators.joins import balanced_join, salted_join
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import on_all_cores
 
 CELL = ("_side", "_col", "_row")
 
 # A row that is paired with all its neighbours counts as this many rows when hot cells are split.
 PAIRING_WEIGHT = 100
 
+# Few cells on the border of an area keep more edges than this.
+COMPILED_EDGES = 10
+
 # Cell sides are powers of two, so that cell borders are exact in floating point.
 FINEST_AREA_CELL_M = 64
 OVERLAP_CELL_M = 256
@@ -73,7 +77,7 @@ class AreaIndex:
     @staticmethod
     def _cut(areas: DataFrame, ring: str) -> DataFrame:
         shapes = derive(
-            areas.where(geometry.is_usable(ring)),
+            on_all_cores(areas).where(geometry.is_usable(ring)),
             _edges=geometry.edges(ring),
             _box=geometry.bounds(ring),
             __x="(_box.west + _box.east) / 2",
@@ -100,9 +104,10 @@ class AreaIndex:
         probes = _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
         in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
         in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
+        in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES)
         return (
             balanced_join(probes, self._cells, [*CELL, *on], spread_by=spread_by)
-            .where(f"_edges IS NULL OR {in_box} AND ({in_disc} OR {geometry.holds('_edges', 'x', 'y')})")
+            .where(f"_edges IS NULL OR {in_box} AND ({in_disc} OR {in_ring})")
             .drop(*CELL, "_edges", "_box", "_disc")
         )
 

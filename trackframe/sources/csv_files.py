@@ -15,6 +15,7 @@ from trackframe.operators.numbering import number_rows
 from trackframe.sources.schemas import CSV_LINES
 from trackframe.sources.scratch import materialize
 from trackframe.sources.tables import require_columns, write_stage
+from trackframe.tuning import on_all_cores
 
 Layout = Mapping[str, tuple[str, ValueFormat]]
 
@@ -79,14 +80,15 @@ def parse_lines(lines: DataFrame, layout: Layout, required: Sequence[str] = ())
         )
         .drop("_text")
     )
-    bound = balanced_join(records, materialize(headers), ["file_id"], spread_by=["line_no"]).where("line_no > _header_no")
+    bound = balanced_join(on_all_cores(records), materialize(headers), ["file_id"], spread_by=["line_no"])
+    split = derive(bound.where("line_no > _header_no"), _fields=split_record("_text"))
 
     readable = (
         f"__{name} IS NOT NULL" if name in required else f"(__{name} IS NOT NULL OR {form.is_blank(f'__field_{name}')})"
         for name, (_, form) in layout.items()
     )
     typed = derive(
-        fenced(derive(bound, _fields=split_record("_text")), "_fields"),
+        fenced(split, "_fields"),
         **{f"__field_{name}": f"get(_fields, _at_{name})" for name in layout},
         **{f"__{name}": form.parse(f"__field_{name}") for name, (_, form) in layout.items()},
         status=f"""CASE WHEN ({" AND ".join(f"_at_{name} >= 0" for name in layout)}) IS NOT TRUE THEN 'bad_header'

@@ -24,11 +24,14 @@ HOT_KEY_ROWS = Knob("spark.trackframe.hotKeyRows", 100_000)
 SLICE_SECONDS = Knob("spark.trackframe.sliceSeconds", 86_400)
 
 # As much stored data as one task can hold in memory.
-TASK_BYTES = Knob("spark.trackframe.taskBytes", 128 * 2**20)
+TASK_BYTES = Knob("spark.trackframe.taskBytes", 256 * 2**20)
 
 # The most graph edges that one task solves in memory.
 GRAPH_EDGES_PER_TASK = Knob("spark.trackframe.graphEdgesPerTask", 1_000_000)
 
+# A smaller share of a table than this is not worth a task of its own.
+MIN_SHARE_BYTES = 64 * 2**10
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a stored table. It overlooks growth by ``explode``."""
@@ -44,3 +47,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def fits_task(frame: DataFrame) -> bool:
     """Whether a frame is so small that none of its groups can be too large for a task."""
     return estimated_bytes(frame) <= TASK_BYTES.of(frame)
+
+
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a table that is too small to be read in parallel before a step that does much work on each row."""
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    shares = min(size // MIN_SHARE_BYTES, cores)
+    return frame.repartition(shares) if shares > 1 and size < cores * TASK_BYTES.of(frame) else frame
