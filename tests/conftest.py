@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.flock import write_flock
-from tests.rows import session_settings
-from trackframe import tuning
+from tests.rows import AS_IF_HUGE, session_settings
+from trackframe.plans.outputs import OUTPUTS
 from trackframe.plans.study import Study
 from trackframe.session import build_session
 
@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             # Far from UTC and with summer time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -40,8 +41,10 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def study(spark, data_dir, tmp_path_factory) -> Study:
-    """The medium data set. Jobs run in its folder share their stored stages."""
-    return Study(spark, data_dir / "sf0.01", tmp_path_factory.mktemp("study"))
+    """The medium data set with its outputs built, which the jobs run in its folder then share."""
+    built = Study(spark, data_dir / "sf0.01", tmp_path_factory.mktemp("study"))
+    built.build(list(OUTPUTS))
+    return built
 
 
 @pytest.fixture(scope="session")
@@ -52,12 +55,5 @@ def flock_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for huge ones: no broadcasts, and nearly every key counts as hot."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        tuning.HOT_KEY_ROWS.key: 60,
-        tuning.SLICE_SECONDS.key: 5 * 3600,
-        tuning.TASK_BYTES.key: 1,
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, AS_IF_HUGE):
         yield

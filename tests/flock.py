@@ -94,7 +94,10 @@ def flock_tables(seed: int = 7) -> dict[str, list[dict]]:
         received = (fix["ts"] or FIRST_DAY) + timedelta(hours=rng.choice([1, 1, 1, 1, 60, 2000]))
         fix |= {"event_id": event_id, "hdop": rng.choice([1.0, 2.0, None]), "received_at": received}
     revisions = [
-        _spoiled(rng, fix) | {"raw_id": rng.choice([fix["raw_id"], "A002"]), "event_id": rng.choice([fix["event_id"], -7])}
+        _spoiled(rng, fix) | {
+            "raw_id": rng.choice([fix["raw_id"], "A002"]),
+            "event_id": rng.choice([fix["event_id"], -7]),
+        }
         for fix in rng.choices(rng.sample(fixes, 40), k=80)
     ]
     for revision_id, revision in enumerate(revisions):
@@ -129,12 +132,19 @@ def flock_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "fix_revisions": revisions + revisions[:5],
         "areas": [
-            {"area_id": number, "habitat": habitats[number % 5], "area_year": [2021, None, 2021][number % 3], "ring": shape}
+            {
+                "area_id": number,
+                "habitat": habitats[number % 5],
+                "area_year": [2021, None, 2021][number % 3],
+                "ring": shape,
+            }
             for number, shape in enumerate(rings)
         ],
         "capture_sites": [
             {"site_id": number, "lat": lat, "lon": lon}
-            for number, (lat, lon) in enumerate([(None, 2.0), (48.85, 2.36), (48.85, 2.36), (48.0, 2.0), (-80.0, 170.0)])
+            for number, (lat, lon) in enumerate(
+                [(None, 2.0), (48.85, 2.36), (48.85, 2.36), (48.0, 2.0), (-80.0, 170.0)]
+            )
         ],
         "known_nests": [{"ind": "BUSY", "lat": ROOST[0], "lon": ROOST[1]}, {"ind": None, "lat": 0.0, "lon": 0.0}],
     }

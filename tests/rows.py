@@ -1,20 +1,31 @@
 """Building and reading small frames."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trackframe import tuning
 from trackframe.plans.catalog import JOBS
 from trackframe.plans.study import Study
 from trackframe.sources.schemas import TRACKS, ddl
 
 START = datetime(2021, 6, 1, tzinfo=UTC)
 
+# Small inputs then take the paths meant for huge ones: nothing is broadcast, and nearly every key counts as hot.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    tuning.HOT_KEY_ROWS.key: 60,
+    tuning.SLICE_SECONDS.key: 5 * 3600,
+    tuning.TASK_BYTES.key: 1,
+}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -58,6 +69,13 @@ def run(study: Study, job: str) -> DataFrame:
     return JOBS[job](study.spark, study.input_dir, output_dir=study.output_dir, settings=study.settings)
 
 
+def run_side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], DataFrame]) -> dict[str, Future]:
+    """Compute the ``job`` of every selected test that uses a fixture. Small jobs leave most cores idle on their own."""
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda name: compute(name).toArrow(), job) for job in jobs}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     for key, value in values.items():

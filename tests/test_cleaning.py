@@ -13,7 +13,9 @@ from trackframe.sources.tables import InputError
 
 
 def load(spark, fixes, individuals=()):
-    rows = [{"raw_id": "A001 [1]", "ts": hour(number), "lat": 48.0, "lon": 2.0} | fix for number, fix in enumerate(fixes)]
+    rows = [
+        {"raw_id": "A001 [1]", "ts": hour(number), "lat": 48.0, "lon": 2.0} | fix for number, fix in enumerate(fixes)
+    ]
     return loading.load_tracks(frame(spark, ddl(FIX_VALUES), rows), frame(spark, ddl(REGISTER), individuals))
 
 
@@ -69,7 +71,13 @@ SPIKE_CASES = {
 @pytest.mark.parametrize("slice_hours", [None, 1, 4])
 def test_spikes(spark, slice_hours):
     fixes = [
-        {"ind": name, "ts": hour(number * gap), "x": km and km * 1000.0, "y": None if km is None else 0.0, "age": number}
+        {
+            "ind": name,
+            "ts": hour(number * gap),
+            "x": km and km * 1000.0,
+            "y": None if km is None else 0.0,
+            "age": number,
+        }
         for name, (gap, kms, _) in SPIKE_CASES.items()
         for number, km in enumerate(kms)
     ]
@@ -98,7 +106,9 @@ def test_each_spike_test_can_run_alone(spark):
     ],
 )
 def test_hours_take_their_nearest_fix(spark, limit, times, expected):
-    fixes = [{"ind": "A", "ts": utc(f"2021-06-01 {time}"), "battery": float(number)} for number, time in enumerate(times)]
+    fixes = [
+        {"ind": "A", "ts": utc(f"2021-06-01 {time}"), "battery": float(number)} for number, time in enumerate(times)
+    ]
     hourly = tuples(resample_hourly(tracks(spark, fixes), limit), "hour_ts", "battery")
     assert hourly == [(hour(at), number) for at, number in expected.items()]
 

@@ -37,7 +37,9 @@ def test_pooled_labels_equal_the_textbook_algorithm(spark, min_samples):
 def test_individuals_are_clustered_apart(spark):
     points = {"A": scattered(10)[:900], "B": scattered(11)[:900], "C": np.zeros((1, 2))}
     rows = [(ind, hour(number), *point) for ind in points for number, point in enumerate(points[ind])]
-    found = tuples(dbscan_by(frame(spark, NIGHTS, [*rows, ("D", hour(0), None, None)])), "ind", "shifted_ts", "c", "core")
+    found = tuples(
+        dbscan_by(frame(spark, NIGHTS, [*rows, ("D", hour(0), None, None)])), "ind", "shifted_ts", "c", "core"
+    )
     expected = [label for ind in points for label in zip(*brute_force.dbscan(points[ind], 30, 3), strict=True)]
     assert [row[2:] for row in found] == [*expected, (-1, False)]
 
@@ -45,7 +47,11 @@ def test_individuals_are_clustered_apart(spark):
 def test_a_contested_border_point_joins_the_earlier_cluster(spark):
     rows = [("A", hour(number), float(x), 0.0) for number, x in enumerate([80, 79, 78, 70, 40, 10, 2, 1, 0])]
     labelled = dbscan_by(frame(spark, NIGHTS, rows), min_samples=4)
-    assert tuples(labelled.where("x IN (10, 40, 70)"), "x", "c", "core") == [(10, 1, True), (40, 0, False), (70, 0, True)]
+    assert tuples(labelled.where("x IN (10, 40, 70)"), "x", "c", "core") == [
+        (10, 1, True),
+        (40, 0, False),
+        (70, 0, True),
+    ]
 
 
 def test_areas_need_enough_days_and_core_points_and_outline_only_the_core(spark):

@@ -28,7 +28,8 @@ def test_rectangles_enclose_their_day_and_give_its_range(study, located):
         points = fixes[box["ind"], box["utc_date"]]
         assert box["length_m"] >= box["width_m"] and (len(points) > 2 or box["width_m"] == 0)
         for start, end in brute_force.sides([(corner["x"], corner["y"]) for corner in box["corners"]]):
-            assert brute_force.turn(start, end, (points.x.values, points.y.values)).min() >= -1e-3 * math.dist(start, end)
+            turns = brute_force.turn(start, end, (points.x.values, points.y.values))
+            assert turns.min() >= -1e-3 * math.dist(start, end)
 
 
 def test_simplified_tracks_keep_what_the_textbook_algorithm_keeps(study, located):
@@ -40,8 +41,12 @@ def test_simplified_tracks_keep_what_the_textbook_algorithm_keeps(study, located
 
 def test_pieces_of_a_line_share_their_ends(spark):
     sizes = {"lone": 1, "exact": 4, "longer": 5}
-    fixes = tracks(spark, [{"ind": ind, "ts": hour(n), "x": 10.0 * n, "y": 0.0} for ind in sizes for n in range(sizes[ind])])
-    pieces = tuples(trajectories.trajectories(fixes, piece_steps=3), "ind", "piece_no", "n_points", "start_ts", "length_m")
+    fixes = tracks(
+        spark, [{"ind": ind, "ts": hour(n), "x": 10.0 * n, "y": 0.0} for ind in sizes for n in range(sizes[ind])]
+    )
+    pieces = tuples(
+        trajectories.trajectories(fixes, piece_steps=3), "ind", "piece_no", "n_points", "start_ts", "length_m"
+    )
     assert pieces == [("exact", 0, 4, hour(0), 30), ("longer", 0, 4, hour(0), 30), ("longer", 1, 2, hour(3), 10)]
     thinned = tuples(trajectories.simplify_trajectories(fixes, piece_steps=3), "ind", "x")
     assert thinned == [("exact", 0), ("exact", 30), ("lone", 0), ("longer", 0), ("longer", 30), ("longer", 40)]
@@ -95,13 +100,18 @@ def test_seasonal_means_are_exact_and_their_intervals_repeatable(study):
         means = np.random.default_rng(0).choice(values, (20_000, n)).mean(axis=1)
         bounds = np.percentile(means, [0.5, 6, 94, 99.5]) + [-1e-9, 1e-9, -1e-9, 1e-9]
         assert (n, mean) == (len(values), pytest.approx(values.mean()))
-        assert (low, high) == (None, None) if n == 1 else bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
+        if n == 1:
+            assert (low, high) == (None, None)
+        else:
+            assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
 def test_resampling_in_blocks_gives_the_same_interval(spark):
     values = np.random.default_rng(8).normal(5, 1, 3000)
     rows = [("adult", f"A{number}", 1, value) for number, value in enumerate(values)] + [("adult", "B", 2, 1.0)]
-    monthly = frame(spark, "age_class string, ind string, month_no int, mean_range_km double", [*rows, ("adult", "C", 3, None)])
+    monthly = frame(
+        spark, "age_class string, ind string, month_no int, mean_range_km double", [*rows, ("adult", "C", 3, None)]
+    )
     crowd, single = tuples(ranges.seasonal_profile(monthly, block_size=300), "month_no", "ci_low_km", "ci_high_km")
     assert crowd[2] - crowd[1] == pytest.approx(2 * 1.96 * values.std() / math.sqrt(len(values)), rel=0.1)
     assert single == (2, None, None)
@@ -109,7 +119,9 @@ def test_resampling_in_blocks_gives_the_same_interval(spark):
 
 def true_home_range(points: np.ndarray) -> list[float]:
     xs, ys = (np.arange(axis.min() - 500, axis.max() + 500, 10.0) for axis in points.T)
-    across, along = (np.exp(-0.5 * ((axis[:, None] - grid) / 100) ** 2) for axis, grid in zip(points.T, (xs, ys), strict=True))
+    across, along = (
+        np.exp(-0.5 * ((axis[:, None] - grid) / 100) ** 2) for axis, grid in zip(points.T, (xs, ys), strict=True)
+    )
     mass = np.sort((across.T @ along).ravel())[::-1].cumsum()
     return list(np.searchsorted(mass / mass[-1], [0.5, 0.95]) * 100.0)
 

@@ -60,7 +60,16 @@ def test_filtering_on_a_formula_does_not_inline_it(spark):
 
 def test_centroids(spark):
     ell = ring((0, 0), (4, 0), (4, 1), (1, 1), (1, 3), (0, 3))
-    shapes = [square(0, 0, 10), ell, [*ell[::-1], ell[-1]], ring((0, 0), (4, 2)), ring((3, 4)), ring((1, None)), [], None]
+    shapes = [
+        square(0, 0, 10),
+        ell,
+        [*ell[::-1], ell[-1]],
+        ring((0, 0), (4, 2)),
+        ring((3, 4)),
+        ring((1, None)),
+        [],
+        None,
+    ]
     measured = geometry.with_centroid(frame(spark, f"id int, hull {geometry.RING_TYPE}", enumerate(shapes)))
     assert [row[1:] for row in tuples(measured, "id", "area_m2", "x", "y")] == [
         (100, 5, 5),

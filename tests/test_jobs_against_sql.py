@@ -3,10 +3,11 @@
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import run
-from trackframe.plans import sql
+from tests.rows import AS_IF_HUGE, run, run_side_by_side, session_settings
+from trackframe.plans import maintenance, sql
 from trackframe.plans.catalog import JOBS
 from trackframe.plans.study import Study
 
@@ -15,6 +16,8 @@ LIVE = [name for name in STATED if name.startswith("stream_")]
 
 # Between them, these take every path that only huge or skewed inputs would take.
 SCALE_SENSITIVE = [
+    "refresh_daily_range",
+    "reclean_after_register_edits",
     "clean_tracks",
     "cleaning_audit",
     "spike_runs",
@@ -32,19 +35,34 @@ SCALE_SENSITIVE = [
     "area_centroids",
     "area_nearest_site",
     "dyad_association",
-    "refresh_daily_range",
-    "reclean_after_register_edits",
 ]
 
 
 @pytest.fixture(scope="module")
-def flock(spark, flock_dir, tmp_path_factory) -> Study:
-    return Study(spark, flock_dir, tmp_path_factory.mktemp("flock_study"))
+def study_results(request, study):
+    def compute(job: str) -> DataFrame:
+        updates_tables = JOBS[job].__module__ == maintenance.__name__
+        return JOBS[job](study.spark, study.input_dir) if updates_tables else run(study, job)
+
+    return run_side_by_side(request, compute)
+
+
+@pytest.fixture(scope="module")
+def huge_flock_results(request, spark, flock_dir):
+    with session_settings(spark, AS_IF_HUGE):
+        flock = Study(spark, flock_dir)
+        flock.build(["resample_hourly", "communal_roost_nights", "ranked_candidates"])
+        return run_side_by_side(request, lambda job: run(flock, job))
+
+
+@pytest.fixture(scope="module")
+def live_results(request, spark, flock_dir):
+    return run_side_by_side(request, lambda job: JOBS[job](spark, flock_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in (*LIVE, "ingest_csv_study")])
-def test_job_matches_its_statement(study, name):
-    assert_same_rows(run(study, name), run_sql(name, study.input_dir))
+@pytest.mark.parametrize("job", [name for name in STATED if name not in (*LIVE, "ingest_csv_study")])
+def test_job_matches_its_statement(study, study_results, job):
+    assert_same_rows(study_results[job].result(), run_sql(job, study.input_dir))
 
 
 def test_csv_files_give_the_clean_tracks_of_their_lines(study, tmp_path):
@@ -55,15 +73,15 @@ def test_csv_files_give_the_clean_tracks_of_their_lines(study, tmp_path):
     assert_same_rows(JOBS["ingest_csv_study"](study.spark, tmp_path), run_sql("ingest_csv_study", study.input_dir))
 
 
-@pytest.mark.parametrize("name", SCALE_SENSITIVE)
-def test_job_matches_on_odd_rows_as_if_they_were_huge(flock, as_if_huge, name):
-    expected = run_sql(name, flock.input_dir)
+@pytest.mark.parametrize("job", SCALE_SENSITIVE)
+def test_job_matches_on_odd_rows_as_if_they_were_huge(flock_dir, huge_flock_results, job):
+    expected = run_sql(job, flock_dir)
     assert expected.num_rows > 0
-    assert_same_rows(run(flock, name), expected)
+    assert_same_rows(huge_flock_results[job].result(), expected)
 
 
-@pytest.mark.parametrize("name", LIVE)
-def test_live_table_matches_despite_late_and_replaced_fixes(spark, flock_dir, name):
-    expected = run_sql(name, flock_dir)
+@pytest.mark.parametrize("job", LIVE)
+def test_live_table_matches_despite_late_and_replaced_fixes(flock_dir, live_results, job):
+    expected = run_sql(job, flock_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, flock_dir), expected)
+    assert_same_rows(live_results[job].result(), expected)

@@ -19,7 +19,9 @@ QUICK = settings(deadline=None, database=None, derandomize=True)
 
 
 def as_lists(point_sets: list[list[tuple]]) -> pa.Array:
-    return pa.array([ring(*points) for points in point_sets], pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
+    return pa.array(
+        [ring(*points) for points in point_sets], pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
+    )
 
 
 @QUICK
@@ -51,7 +53,9 @@ def test_simplification():
     rng = np.random.default_rng(1)
     paths = [list(map(tuple, rng.normal(0, 20, (size, 2)).cumsum(axis=0))) for size in (1, 2, 3, 50, 400)]
     paths.append([(0.0, 0.0), (90.0, 0.0), (0.0, 0.0), (0.0, 0.0)])
-    assert lines.needed_vertices(as_lists(paths), 25).to_pylist() == [brute_force.simplified(path, 25) for path in paths]
+    assert lines.needed_vertices(as_lists(paths), 25).to_pylist() == [
+        brute_force.simplified(path, 25) for path in paths
+    ]
 
 
 def in_cells(points: np.ndarray, eps: float) -> pa.Table:

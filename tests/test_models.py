@@ -58,16 +58,25 @@ def test_one_label_in_training_gives_even_scores(spark):
     rows = [("A", True, 1.0), ("B", None, 2.0), ("D", False, 3.0), ("🐤", False, 4.0), ("", False, 5.0)]
     fitted = classify(frame(spark, "ind string, label boolean, size double", rows), "label", ["size"])
     assert fitted.model is None
-    assert tuples(fitted.scores, "ind", "held_out", "score") == sorted((ind, label is False, 0.5) for ind, label, _ in rows)
+    assert tuples(fitted.scores, "ind", "held_out", "score") == sorted(
+        (ind, label is False, 0.5) for ind, label, _ in rows
+    )
 
 
 def test_range_model_equals_a_direct_least_squares_fit(study):
-    days = run_sql("daily_range", study.input_dir).to_pandas().query("range_m > 0 and cohort in ['2020', '2021', '2022', '2024']")
+    days = run_sql("daily_range", study.input_dir).to_pandas().query(
+        "range_m > 0 and cohort in ['2020', '2021', '2022', '2024']"
+    )
     angle = 2 * np.pi * np.array([day.timetuple().tm_yday for day in days.utc_date]) / 365.25
     young, sine, cosine = days.age == 0, np.sin(angle), np.cos(angle)
-    terms = np.column_stack([np.ones(len(days)), np.log(days.npoints), young, sine, cosine, young * sine, young * cosine])
+    terms = np.column_stack(
+        [np.ones(len(days)), np.log(days.npoints), young, sine, cosine, young * sine, young * cosine]
+    )
     coefficients, (squares,), *_ = np.linalg.lstsq(terms, np.log(days.range_m))
-    expected = [(term, value, len(days), math.sqrt(squares / len(days))) for term, value in zip(TERMS, coefficients, strict=True)]
+    expected = [
+        (term, value, len(days), math.sqrt(squares / len(days)))
+        for term, value in zip(TERMS, coefficients, strict=True)
+    ]
     assert tuples(run(study, "daily_range_model")) == [pytest.approx(row, abs=1e-7) for row in sorted(expected)]
 
 
@@ -90,7 +99,9 @@ def test_states_recover_a_simulated_chain(spark):
     assert np.mean((np.array(activities) == "moving") == moving[steps]) > 0.97
 
 
-@pytest.mark.parametrize(("places", "expected"), [([0, 5, 10], ["resting"] * 2), ([0, 5, 10, 910], ["resting", "resting", "moving"])])
+@pytest.mark.parametrize(
+    ("places", "expected"), [([0, 5, 10], ["resting"] * 2), ([0, 5, 10, 910], ["resting", "resting", "moving"])]
+)
 def test_states_of_very_few_steps(spark, places, expected):
     steps = movement_states(frame(spark, HOURLY, [("A", hour(n), float(x), 0.0) for n, x in enumerate(places)])).steps
     assert [activity for _, activity in tuples(steps, "hour_ts", "activity")] == expected
@@ -109,7 +120,9 @@ def least_k_means_cost(points: np.ndarray) -> float:
         centres = rng.choice(points, 4, replace=False)
         for _ in range(20):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[gaps.argmin(axis=1) == group].mean(axis=0) for group in set(gaps.argmin(axis=1))])
+            centres = np.array(
+                [points[gaps.argmin(axis=1) == group].mean(axis=0) for group in set(gaps.argmin(axis=1))]
+            )
         best = min(best, gaps.min(axis=1).sum())
     return best
 
@@ -142,7 +155,9 @@ def test_smoothing_cuts_the_error_and_states_what_is_left(spark):
 
     error_m = smoothing.receiver_error(fixes)
     assert error_m == pytest.approx(5, rel=0.15)
-    smooth = np.array([row[1:] for row in tuples(smoothing.smooth_tracks(fixes, error_m), "ts", "smooth_x", "smooth_y", "sigma_m")])
+    smooth = np.array(
+        [row[1:] for row in tuples(smoothing.smooth_tracks(fixes, error_m), "ts", "smooth_x", "smooth_y", "sigma_m")]
+    )
     errors = np.linalg.norm(smooth[:, :2] - truth, axis=1)
     assert errors.mean() < 0.4 * np.linalg.norm(measured - truth, axis=1).mean()
     assert 0.9 < np.mean(errors <= math.sqrt(-2 * math.log(0.05)) * smooth[:, 2]) < 0.995
@@ -161,7 +176,8 @@ def test_correction_makes_sparsely_and_densely_tagged_districts_comparable(spark
         for bird in range(n_birds):
             for night in range(5):
                 x, y = (70.0 * rng.integers(12), 0.0) if night < 3 else (30.0 * bird, 500.0)
-                roosts.append(("2021", f"{n_birds}-{district}-{bird}", date(2021, 10, 1) + timedelta(night), 5000.0 * district + x, y))
+                ind = f"{n_birds}-{district}-{bird}"
+                roosts.append(("2021", ind, date(2021, 10, 1) + timedelta(night), 5000.0 * district + x, y))
     nights = frame(spark, "cohort string, ind string, night date, x double, y double", roosts)
     fitted = detection.corrected_communal_rate(communal_by_season(nights), nights)
     birds = fitted.rates.toPandas()

@@ -13,7 +13,8 @@ from trackframe import tuning
 from trackframe.operators import cleaning, graphs, quantiles, sequences
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.numbering import number_rows
-from trackframe.sources.scratch import materialize, scratch_root
+from trackframe.sources.files import Files
+from trackframe.sources.scratch import materialize, scratch_root, scratch_scope
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -85,7 +86,8 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_task):
     edges += [(node, node + 1) for node in range(300, 320, 2)] * 2
     expected = {node: node // 100 * 100 if node < 300 else node // 2 * 2 for edge in edges for node in edge}
     with session_settings(spark, {tuning.GRAPH_EDGES_PER_TASK.key: edges_per_task}):
-        assert tuples(graphs.connected_components(frame(spark, "src bigint, dst bigint", edges))) == sorted(expected.items())
+        components = graphs.connected_components(frame(spark, "src bigint, dst bigint", edges))
+    assert tuples(components) == sorted(expected.items())
 
 
 @pytest.mark.parametrize(("edges_per_task", "tolerance"), [(10**6, 1e-10), (10, 1e-3)])
@@ -104,6 +106,9 @@ def test_cleaning_is_one_shuffle_in_the_jvm_over_the_needed_columns(study):
     assert not any(word in plan for word in ("Python", "Arrow", "NestedLoop", "Cartesian", "remarks"))
 
 
-def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
-    stored = materialize(spark.range(3)).inputFiles()
-    assert stored and all(scratch_root(spark).removeprefix("file:") in path for path in stored)
+def test_intermediate_results_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    with scratch_scope():
+        passing = materialize(spark.range(3)).inputFiles()
+    lasting = materialize(spark.range(3)).inputFiles()
+    assert all(scratch_root(spark).removeprefix("file:") in path for path in passing + lasting)
+    assert all(map(Files(spark).exists, lasting)) and not any(map(Files(spark).exists, passing))

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,9 +13,12 @@ from trackframe.functions.geometry import RING_TYPE
 from trackframe.plans import ingest
 from trackframe.sources import csv_files, layers, track_archive
 from trackframe.sources.keyed_table import KeyedTable
-from trackframe.sources.schemas import CSV_LINES, ddl
+from trackframe.sources.schemas import CSV_LINES, REGISTER, ddl
+from trackframe.sources.tables import read_input
 
-HEADER = "individual-local-identifier,timestamp,location-lat,location-long,battery-charge-percent,orn:transmission-protocol"
+HEADER = (
+    "individual-local-identifier,timestamp,location-lat,location-long,battery-charge-percent,orn:transmission-protocol"
+)
 
 # Lines made up and deliberately corrupted for the test, with the status that each must get.
 EXPORT_LINES = {
@@ -41,7 +44,7 @@ EXPORT_LINES = {
 
 
 def test_every_export_line_gets_its_verdict(spark):
-    files = [["\r", f"﻿{HEADER}\r", *EXPORT_LINES, ""], [HEADER.replace("timestamp", "Timestamp"), "A,B"]]
+    files = [["\r", f"\ufeff{HEADER}\r", *EXPORT_LINES, ""], [HEADER.replace("timestamp", "Timestamp"), "A,B"]]
     lines = [(file_id, line_no, text) for file_id, texts in enumerate(files) for line_no, text in enumerate(texts, 1)]
     parsed = tuples(csv_files.parse_fix_exports(frame(spark, ddl(CSV_LINES), lines)))
     assert [row[2] for row in parsed] == [*EXPORT_LINES.values(), "bad_header"]
@@ -54,7 +57,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 301)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
         lines = tuples(csv_files.read_lines(spark, str(tmp_path)), "file_id", "line_no", "line_text")
-    assert lines == [(file_id, n, f"{name} {n}") for file_id, name in ((1, "a.csv"), (2, "b.csv")) for n in range(1, 301)]
+    assert lines == [
+        (file_id, n, f"{name} {n}") for file_id, name in ((1, "a.csv"), (2, "b.csv")) for n in range(1, 301)
+    ]
 
 
 @pytest.fixture
@@ -64,7 +69,8 @@ def csv_study(tmp_path) -> Path:
         "fixes.csv/1.csv": f"{HEADER}\nA001 [1],2021-06-01 12:00:00,48.8,2.3,50,GPRS\nbroken\n",
         "fixes.csv/2.csv": f"{','.join(HEADER.split(',')[::-1])}\r\nGPRS,49,2.3,48.8,2021-06-01 23:00:00,A001 [1]\r\n",
         "individuals.csv/2021.csv": "ind,birthyear,cohort,ringed,tag_lost\nA001,2020,2020,,\n",
-        "individuals.csv/2022.csv": "cohort,ind,birthyear,ringed,tag_lost\n2021,A001,2021,2021-05-20,\n2022,A001,c. 2022,,\n",
+        "individuals.csv/2022.csv": "cohort,ind,birthyear,ringed,tag_lost\n"
+        "2021,A001,2021,2021-05-20,\n2022,A001,c. 2022,,\n",
     }
     for name, text in texts.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -75,9 +81,17 @@ def csv_study(tmp_path) -> Path:
 def test_csv_folders_become_clean_tracks_and_a_quarantine(spark, csv_study, tmp_path):
     for _ in range(2):
         clean = ingest.ingest_csv_study(spark, csv_study, output_dir=tmp_path / "out")
-        assert tuples(clean, "ind", "cohort", "age", "sunpos") == [("A001", "2021", 0, "day"), ("A001", "2021", 0, "night")]
+        assert tuples(clean, "ind", "cohort", "age", "sunpos") == [
+            ("A001", "2021", 0, "day"),
+            ("A001", "2021", 0, "night"),
+        ]
     (bad,) = records(spark.read.parquet(f"{tmp_path}/out/fixes_quarantine"))
-    assert (Path(bad["file_name"]).name, bad["line_no"], bad["status"], bad["line_text"]) == ("1.csv", 3, "bad_shape", "broken")
+    assert (Path(bad["file_name"]).name, bad["line_no"], bad["status"], bad["line_text"]) == (
+        "1.csv",
+        3,
+        "bad_shape",
+        "broken",
+    )
 
 
 def test_csv_readers_take_a_file_or_a_folder(spark, csv_study):
@@ -86,6 +100,14 @@ def test_csv_readers_take_a_file_or_a_folder(spark, csv_study):
     assert tuples(register) == [("A001", 2021, "2021", date(2021, 5, 20), None)]
 
 
+def test_inputs_written_by_other_tools_are_converted(spark, tmp_path):
+    entry = ("A001", 2021, "2021", None, datetime(2022, 3, 13, 2, 30))
+    written = frame(spark, "ind string, birthyear bigint, cohort string, ringed date, tag_lost timestamp_ntz", [entry])
+    written.write.parquet(f"{tmp_path}/individuals.parquet")
+    register = read_input(spark, str(tmp_path), "individuals")
+    assert dict(register.dtypes) == REGISTER and tuples(register, "tag_lost") == [(utc("2022-03-13 02:30"),)]
+
+
 SHAPES = {
     ' "quoted", \\ 🐦': ring((601_805.127_000_000_1, 1.2e7)),
     "line": ring((600_000.1, 1_127_000.2), (600_010.3, 1_127_000.4)),
@@ -101,14 +123,17 @@ def areas(spark):
 def test_a_layer_keeps_every_digit_and_a_rerun_replaces_it(spark, areas, tmp_path):
     layers.export_layer(areas.union(areas), str(tmp_path), "shapes")
     layer = spark.read.parquet(layers.export_layer(areas, str(tmp_path), "shapes"))
-    assert tuples(layer.selectExpr("split(geometry, ' ')[0]", "crs")) == [(kind, "EPSG:27571") for kind in ("LINESTRING", "POINT", "POLYGON")]
+    assert tuples(layer.selectExpr("split(geometry, ' ')[0]", "crs")) == [
+        (kind, "EPSG:27571") for kind in ("LINESTRING", "POINT", "POLYGON")
+    ]
     assert dict(tuples(layers.from_wkt(layer))) == SHAPES
     assert len(list(tmp_path.glob("_superseded/shapes-*"))) == 1
 
 
 def test_text_layers_can_be_read_by_other_tools(spark, areas, tmp_path):
     folder = Path(layers.export_layer(areas, str(tmp_path), "table", "csv"))
-    assert {row["ind"] for part in folder.glob("part-*") for row in csv.DictReader(part.read_text().splitlines())} == set(SHAPES)
+    rows = [row for part in folder.glob("part-*") for row in csv.DictReader(part.read_text().splitlines())]
+    assert {row["ind"] for row in rows} == set(SHAPES)
 
     folder = Path(layers.export_layer(areas, str(tmp_path), "features", "geojson"))
     features = [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
@@ -122,7 +147,9 @@ def test_text_layers_can_be_read_by_other_tools(spark, areas, tmp_path):
 def test_the_archive_opens_only_the_months_asked_for(spark, tmp_path):
     times = ["2021-01-31 23:59:59", "2021-02-01", "2021-03-05 23:59:59.999999", "2021-03-06", "2021-04-01"]
     path = tmp_path / "archive"
-    track_archive.write_archive(tracks(spark, [{"ind": ind, "ts": utc(time)} for ind in "AB" for time in times]), str(path))
+    track_archive.write_archive(
+        tracks(spark, [{"ind": ind, "ts": utc(time)} for ind in "AB" for time in times]), str(path)
+    )
     for part in path.glob("month=2021-04-01/*.parquet"):
         part.write_text("made unreadable for the test")
     found = track_archive.read_archive(spark, str(path), ["A"], start=date(2021, 2, 1), end=date(2021, 3, 5))

@@ -19,7 +19,9 @@ HULLS = f"ind string, c int, area_year int, area_m2 double, hull {RING_TYPE}"
 def holds(polygon, point) -> bool:
     sides = brute_force.sides(polygon)
     on_border = any(brute_force.turn(a, b, point) == 0 and min(a, b) <= point <= max(a, b) for a, b in sides)
-    crossed = sum((a[1] > point[1]) != (b[1] > point[1]) and brute_force.turn(a, b, point) * (b[1] - a[1]) > 0 for a, b in sides)
+    crossed = sum(
+        (a[1] > point[1]) != (b[1] > point[1]) and brute_force.turn(a, b, point) * (b[1] - a[1]) > 0 for a, b in sides
+    )
     return on_border or crossed % 2 == 1
 
 
@@ -48,14 +50,18 @@ def expected_overlaps(hulls: dict) -> dict:
 
 def test_overlaps_of_crossing_nested_touching_and_identical_hulls(spark):
     rng = random.Random(7)
-    hulls = {f"R{n:02}": brute_force.hull([(rng.randint(0, 9) * 70.0, rng.randint(0, 9) * 70.0) for _ in range(4)]) for n in range(14)}
+    hulls = {
+        f"R{n:02}": brute_force.hull([(rng.randint(0, 9) * 70.0, rng.randint(0, 9) * 70.0) for _ in range(4)])
+        for n in range(14)
+    }
     hulls |= {"same": hulls["R00"], "west": [(-9.0, 0.0), (0.0, 0.0), (0.0, 600.0)]}
     hulls = {ind: shape for ind, shape in hulls.items() if len(shape) > 2}
     rows = [(ind, 0, 2021, brute_force.shared_area(shape, shape), ring(*shape)) for ind, shape in hulls.items()]
     found = records(territory_overlaps(frame(spark, HULLS, [*rows, ("line", 0, 2021, 0.0, ring((0, 0), (600, 600)))])))
     assert {(row["ind_a"], row["ind_b"]): row["overlap_m2"] for row in found} == pytest.approx(expected_overlaps(hulls))
     assert len(found) == len(expected_overlaps(hulls))
-    assert [row["overlap_share"] for row in found if (row["ind_a"], row["ind_b"]) == ("R00", "same")] == [pytest.approx(1)]
+    (identical,) = (row for row in found if (row["ind_a"], row["ind_b"]) == ("R00", "same"))
+    assert identical["overlap_share"] == pytest.approx(1)
 
 
 def test_overlaps_of_a_whole_study(study):
@@ -67,7 +73,9 @@ def test_overlaps_of_a_whole_study(study):
 def test_regular_users_are_counted_by_distinct_dates_of_the_areas_year(spark):
     visits = {"owner": [0, 24, 48], "twice": [0, 1, 2, 24], "next year": [8760, 8784, 8808]}
     fixes = tracks(spark, [{"ind": ind, "ts": hour(at), "x": 10.0, "y": 10.0} for ind in visits for at in visits[ind]])
-    areas = frame(spark, HULLS, [("owner", 0, 2021, 100.0, square(0, 0, 10)), ("owner", 1, 2021, 1.0, square(50, 0, 1))])
+    areas = frame(
+        spark, HULLS, [("owner", 0, 2021, 100.0, square(0, 0, 10)), ("owner", 1, 2021, 1.0, square(50, 0, 1))]
+    )
     assert tuples(territories.cooccurrence(areas, fixes), "c", "cooccur") == [(0, 1), (1, 0)]
     assert tuples(territories.cooccurrence(areas, fixes, same_year=False), "c", "cooccur") == [(0, 2), (1, 0)]
 
@@ -101,5 +109,7 @@ def test_communal_roosts(spark):
     for number, (ind, cohort, night, (dx, dy), _) in enumerate(cases):
         roosts += [(f"S{number}", "2021", date(2021, 7, 1), 1000.0 * number, 0.0)]
         roosts += [(ind or f"S{number}", cohort, night, 1000.0 * number + dx, dy)]
-    flagged = communal.communal_by_season(frame(spark, "ind string, cohort string, night date, x double, y double", roosts))
+    flagged = communal.communal_by_season(
+        frame(spark, "ind string, cohort string, night date, x double, y double", roosts)
+    )
     assert tuples(flagged.select("ind", "communal").distinct()) == [(f"S{n}", case[-1]) for n, case in enumerate(cases)]

@@ -37,11 +37,15 @@ def test_clean_tracks_are_right_after_every_batch_and_after_a_stop(spark, flock_
     fixes = flock_tables()["fixes"]
     random.Random(1).shuffle(fixes)
     for start, end in ((0, -60), (-60, -12), (-12, None)):
-        pq.write_table(pa.Table.from_pylist(fixes[start:end], pa.schema(SCHEMAS["fixes"])), inbox / f"from{start}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(fixes[start:end], pa.schema(SCHEMAS["fixes"])), inbox / f"from{start}.parquet"
+        )
         if start == -60:
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 drain(FailingCleanTracks)
-        assert_same_rows(drain(views.CleanTracks), run_sql("clean_tracks", write_flock(tmp_path / "so_far", fixes=fixes[:end])))
+        assert_same_rows(
+            drain(views.CleanTracks), run_sql("clean_tracks", write_flock(tmp_path / "so_far", fixes=fixes[:end]))
+        )
 
 
 def test_a_replay_runs_in_arrival_order_and_only_once(spark, flock_dir, tmp_path):
@@ -58,10 +62,15 @@ def test_a_replay_runs_in_arrival_order_and_only_once(spark, flock_dir, tmp_path
 def states(spark, folder: Path, view_class, batches, *columns) -> list[list[tuple]]:
     """A view's rows after each batch of (hour, latitude, battery) fixes of one bird."""
     view = view_class(spark, str(folder))
-    feed = FixFeed(f"{folder}/inbox", str(folder), frame(spark, ddl(REGISTER), [{"ind": "A", "cohort": "2021"}]), [view])
+    feed = FixFeed(
+        f"{folder}/inbox", str(folder), frame(spark, ddl(REGISTER), [{"ind": "A", "cohort": "2021"}]), [view]
+    )
     seen = []
     for batch_no, batch in enumerate(batches):
-        feed.absorb(frame(spark, ddl(FIX_VALUES), [("A", hour(at), lat, 2.0, battery, None) for at, lat, battery in batch]), batch_no)
+        feed.absorb(
+            frame(spark, ddl(FIX_VALUES), [("A", hour(at), lat, 2.0, battery, None) for at, lat, battery in batch]),
+            batch_no,
+        )
         seen.append(tuples(view.table.read(), *columns))
     return seen
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.flock import SCHEMAS, flock_tables, write_flock
-from tests.rows import run, tuples
+from tests.rows import run, run_side_by_side, tuples
 from trackframe import cli
 from trackframe.plans import builds
 from trackframe.plans.outputs import RESULTS
@@ -22,7 +22,9 @@ def file_times(folder: Path) -> dict[Path, int]:
 
 
 def test_a_build_resumes_rests_and_follows_changed_settings(spark, flock_dir, tmp_path):
-    first = builds.build_study(spark, flock_dir, tmp_path, targets=["daily_range", "territorial_season", "night_roosts"])
+    first = builds.build_study(
+        spark, flock_dir, tmp_path, targets=["daily_range", "territorial_season", "night_roosts"]
+    )
     assert sorted(first.written) == ["clean_tracks", "daily_range", "night_roosts", "territorial_season"]
     (tmp_path / "territorial_season" / RECORD_FILE).unlink()
     next((tmp_path / "night_roosts").glob("part-*")).unlink()
@@ -81,10 +83,18 @@ def test_taking_in_corrections_twice_changes_nothing(spark, flock_dir, tmp_path,
     assert all(spark.read.parquet(str(path)).isEmpty() for path in added)
 
 
+def test_tables_that_are_updated_in_place_refuse_other_settings(spark, flock_dir, tmp_path):
+    for _ in range(2):
+        Study(spark, flock_dir, tmp_path).pinned_path("live")
+    with pytest.raises(SettingsError, match="began with other settings"):
+        run(Study(spark, flock_dir, tmp_path, replace(DEFAULTS, max_kmh=80)), "stream_clean_tracks")
+
+
 @pytest.fixture(scope="module")
-def empty_study(spark, tmp_path_factory) -> Study:
-    folder = write_flock(tmp_path_factory.mktemp("nothing"), **{name: [] for name in SCHEMAS})
-    return Study(spark, folder, tmp_path_factory.mktemp("empty_study"))
+def empty_results(request, spark, tmp_path_factory):
+    study = Study(spark, write_flock(tmp_path_factory.mktemp("nothing"), **{name: [] for name in SCHEMAS}))
+    study.build(RESULTS)
+    return run_side_by_side(request, lambda job: run(study, job))
 
 
 @pytest.mark.parametrize(
@@ -104,8 +114,8 @@ def empty_study(spark, tmp_path_factory) -> Study:
         ("corrected_communal_rate", 0),
     ],
 )
-def test_jobs_cope_with_empty_inputs(empty_study, job, n_rows):
-    assert len(run(empty_study, job).collect()) == n_rows
+def test_jobs_cope_with_empty_inputs(empty_results, job, n_rows):
+    assert empty_results[job].result().num_rows == n_rows
 
 
 @pytest.mark.parametrize(
@@ -137,7 +147,11 @@ def test_a_settings_file_must_state_every_setting(tmp_path, suffix, separator):
     lines = [f"{name}{separator}{json.dumps(value)}" for name, value in asdict(DEFAULTS).items()]
     with pytest.raises(SettingsError, match="no settings file"):
         Settings.from_file(path)
-    for content, complaint in ((lines[1:], "missing settings: epsg"), ([*lines, f"speed{separator}1"], "unknown"), (["{["], "read")):
+    for content, complaint in (
+        (lines[1:], "missing settings: epsg"),
+        ([*lines, f"speed{separator}1"], "unknown"),
+        (["{["], "read"),
+    ):
         path.write_text("\n".join(content))
         with pytest.raises(SettingsError, match=complaint):
             Settings.from_file(path)

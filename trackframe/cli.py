@@ -21,7 +21,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackframe", description="Analytics for GPS telemetry of tagged animals.")
     commands = parser.add_subparsers(dest="command", required=True)
     build = commands.add_parser("build", parents=[study], help="bring a study's outputs up to date")
-    build.add_argument("--target", action="append", choices=[*OUTPUTS, "all"], help=f"default: {', '.join(DEFAULT_TARGETS)}")
+    build.add_argument(
+        "--target", action="append", choices=[*OUTPUTS, "all"], help=f"default: {', '.join(DEFAULT_TARGETS)}"
+    )
     run = commands.add_parser("run", parents=[study], help="run a job and store its result as reports/<job>")
     run.add_argument("job", choices=JOBS, metavar="job", help="one of those that the jobs command lists")
     commands.add_parser("jobs", help="list the jobs")

@@ -21,7 +21,8 @@ def split_record(text: str) -> str:
     """The unquoted fields of a record, with null for an empty one; null as a whole if its quoting is broken."""
     fields = f"regexp_extract_all({text} || ',', r'({_FIELD}),')"
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return rf"if({text} || ',' RLIKE r'\A(?:(?:{_FIELD}),)++\z', transform({fields}, f -> nullif({unquoted}, '')), NULL)"
+    well_formed = rf"{text} || ',' RLIKE r'\A(?:(?:{_FIELD}),)++\z'"
+    return f"if({well_formed}, transform({fields}, f -> nullif({unquoted}, '')), NULL)"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class ValueFormat:
         """The field's value; null if it is empty or unreadable."""
         if self.pattern is None:
             return field
-        return rf"if({field} RLIKE r'\A{self.pattern}\z', try_cast({field} || '{self.suffix}' AS {self.sql_type}), NULL)"
+        value = f"try_cast({field} || '{self.suffix}' AS {self.sql_type})"
+        return rf"if({field} RLIKE r'\A{self.pattern}\z', {value}, NULL)"
 
     def is_blank(self, field: str) -> str:
         """Whether the field says that there is no value."""

@@ -47,7 +47,9 @@ def bounds(ring: str) -> str:
 
 def distance_to_box(box: str, x: str, y: str) -> str:
     """Metres from a point to the nearest point of a bounding box."""
-    return length(f"greatest({box}.west - {x}, {x} - {box}.east, 0)", f"greatest({box}.south - {y}, {y} - {box}.north, 0)")
+    return length(
+        f"greatest({box}.west - {x}, {x} - {box}.east, 0)", f"greatest({box}.south - {y}, {y} - {box}.north, 0)"
+    )
 
 
 def total(values: str) -> str:
@@ -146,7 +148,9 @@ def with_centroid(areas: DataFrame, ring: str = "hull") -> DataFrame:
 
     def centre(axis: str) -> str:
         origin = f"__ring[0].{axis}"
-        moments = _per_side("__ring", f"((p.{axis} - {origin}) + (q.{axis} - {origin})) * {_turn('__ring[0]', 'p', 'q')}")
+        moments = _per_side(
+            "__ring", f"((p.{axis} - {origin}) + (q.{axis} - {origin})) * {_turn('__ring[0]', 'p', 'q')}"
+        )
         middle = f"(array_min(__ring.{axis}) + array_max(__ring.{axis})) / 2"
         return f"if(__flat, {middle}, {origin} + {total(moments)} / (6 * __area))"
 

@@ -31,4 +31,6 @@ def density_levels(tiles: pa.Array) -> pa.Array:
         areas.append(counts[counts > 0] * PIXEL_SIDE**2)
         masses.append(np.bincount(level, density)[counts > 0] * PIXEL_SIDE**2 / (2 * np.pi))
     tallies = [np.concatenate(parts) for parts in (levels, areas, masses)]
-    return pack_lists(np.array([len(part) for part in levels]), pa.StructArray.from_arrays(tallies, ["level", "area", "mass"]))
+    return pack_lists(
+        np.array([len(part) for part in levels]), pa.StructArray.from_arrays(tallies, ["level", "area", "mass"])
+    )

@@ -36,7 +36,11 @@ PREDICTORS = (
 
 def movement_months(tracks: DataFrame) -> DataFrame:
     """One row per individual and month with a located fix: the ``PREDICTORS``, and whether it was a ``juvenile``."""
-    places = {f"{phase}_{axis}": f"median(if(sunpos = '{phase}', {axis}, NULL))" for phase in ("day", "night") for axis in "xy"}
+    places = {
+        f"{phase}_{axis}": f"median(if(sunpos = '{phase}', {axis}, NULL))"
+        for phase in ("day", "night")
+        for axis in "xy"
+    }
     months = (
         located(tracks)
         .groupBy("ind", *named(day=utc_date("ts")))

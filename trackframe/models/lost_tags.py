@@ -10,13 +10,15 @@ from trackframe.models.classifier import Classification, classify
 # A day's spread or displacement beyond this is more than GPS noise.
 STILL_M = 60
 
+BACKWARDS = "(PARTITION BY ind ORDER BY utc_date DESC)"
+
 PREDICTORS = {
     "spread": "ln(1 + spread_m)",
     "shift": "ln(1 + nvl(shift_m, 0))",
     "is_first_day": "double(shift_m IS NULL)",
     "from_last_place": "ln(1 + from_last_m)",
-    "moves_later": f"avg(double(greatest(spread_m, from_last_m) > {STILL_M})) OVER (PARTITION BY ind ORDER BY utc_date DESC)",
-    "days_left": "ln(count(*) OVER (PARTITION BY ind ORDER BY utc_date DESC))",
+    "moves_later": f"avg(double(greatest(spread_m, from_last_m) > {STILL_M})) OVER {BACKWARDS}",
+    "days_left": f"ln(count(*) OVER {BACKWARDS})",
     "sparseness": "1 / n_fixes",
 }
 
@@ -34,8 +36,8 @@ def tag_days(fixes: DataFrame, individuals: DataFrame) -> DataFrame:
         .transform(derive, x="xs[1]", y="ys[1]", spread_m=length("xs[2] - xs[0]", "ys[2] - ys[0]"))
         .transform(
             derive,
-            before="lead(struct(x, y)) OVER (PARTITION BY ind ORDER BY utc_date DESC)",
-            last="first(struct(x, y)) OVER (PARTITION BY ind ORDER BY utc_date DESC)",
+            before=f"lead(struct(x, y)) OVER {BACKWARDS}",
+            last=f"first(struct(x, y)) OVER {BACKWARDS}",
         )
         .transform(derive, shift_m=distance_to("before"), from_last_m=distance_to("last"))
     )

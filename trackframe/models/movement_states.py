@@ -105,9 +105,8 @@ def _fit(sequences: DataFrame, model: TwoStates) -> TwoStates:
         counts = counts[by_mean]
         # Adding one to each count keeps every start and transition possible.
         starts, moves = counts[:, 3] + 1, counts[:, 4:][:, by_mean] + 1
-        previous, model = model, TwoStates(
-            *_emissions(*counts[:, :3].T), (starts / starts.sum()).tolist(), (moves / moves.sum(axis=1)[:, None]).tolist()
-        )
+        initial, transitions = starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True)
+        previous, model = model, TwoStates(*_emissions(*counts[:, :3].T), initial.tolist(), transitions.tolist())
         if max(np.abs(np.subtract(new, old)).max() for new, old in zip(model, previous, strict=True)) < CONVERGED_BELOW:
             break
     return model

@@ -34,6 +34,8 @@ def labelled_candidates(ranked: DataFrame, nests: DataFrame, projection: Project
     return derive(ranked, **PREDICTORS).join(labels, key, "left").select(*key, "natal", *PREDICTORS)
 
 
-def score_candidates(ranked: DataFrame, nests: DataFrame, projection: Projection = DEFAULTS.projection) -> Classification:
+def score_candidates(
+    ranked: DataFrame, nests: DataFrame, projection: Projection = DEFAULTS.projection
+) -> Classification:
     """Score every candidate, also those of birds whose nest nobody saw."""
     return classify(labelled_candidates(ranked, nests, projection), "natal", list(PREDICTORS))

@@ -30,8 +30,8 @@ def daily_range_model(daily: DataFrame, cohorts: Sequence[str] = DEFAULTS.cohort
     one of the many solutions of a singular system.
     """
     days = derive(select_cohorts(daily, cohorts).where("range_m > 0"), **TERMS, response="ln(range_m)")
-    sums = days.selectExpr(*(f"nvl(sum({row} * {column}), 0)" for row in TERMS for column in [*TERMS, "response"])).first()
-    system = np.reshape(sums, (len(TERMS), -1))
+    sums = (f"nvl(sum({row} * {column}), 0)" for row in TERMS for column in [*TERMS, "response"])
+    system = np.reshape(days.selectExpr(*sums).first(), (len(TERMS), -1))
     coefficients = ["double(NULL)"] * len(TERMS)
     if np.linalg.matrix_rank(system[:, :-1], rtol=RANK_TOLERANCE, hermitian=True) == len(TERMS):
         coefficients = [double(value) for value in np.linalg.solve(system[:, :-1], system[:, -1])]

@@ -34,7 +34,8 @@ NOMINAL_ERROR_M = 4.0
 def with_hdop(tracks: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The located clean fixes, with the ``hdop`` that their exported events reported; null if none is usable."""
     event = ["ind", "ts", "lat", "lon"]
-    reported = admit_fixes(fixes, settings).where(f"hdop > 0 AND {is_finite('hdop')}").groupBy(event).agg(*named(hdop="min(hdop)"))
+    usable = admit_fixes(fixes, settings).where(f"hdop > 0 AND {is_finite('hdop')}")
+    reported = usable.groupBy(event).agg(*named(hdop="min(hdop)"))
     return located(tracks).join(reported, event, "left").select("ind", "ts", "sunpos", "x", "y", "hdop")
 
 

@@ -40,13 +40,13 @@ def strategy_features(daily: DataFrame, shifts: DataFrame, mates: DataFrame) ->
 def movement_strategies(features: DataFrame, k: int = 4) -> Strategies:
     """Standardise the features and form ``k`` groups, or one per distinct point, numbered by rising range."""
     stored = materialize(features)
-    moments = (f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), 0D) AS deviation)" for name in FEATURES)
+    moments = (
+        f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), 0D) AS deviation)"
+        for name in FEATURES
+    )
     n, *found = stored.selectExpr("count(*)", *moments).first()
     scaling = {name: row.asDict() for name, row in zip(FEATURES, found, strict=True)}
-    scores = {
-        f"z_{name}": f"({name} - {double(scale['mean'])}) / {double(scale['deviation'])}" if scale["deviation"] else "0D"
-        for name, scale in scaling.items()
-    }
+    scores = {f"z_{name}": _standardised(name, **scale) for name, scale in scaling.items()}
     # The random starts depend on the order of the rows, so that order is made to depend on the data alone.
     ordered = stored.repartition(math.ceil(n / INDIVIDUALS_PER_TASK) or 1, "ind").sortWithinPartitions("ind")
     points = checkpoint(derive(ordered, **scores, features=f"array({listed(SCORES)})").drop(*FEATURES))
@@ -60,6 +60,10 @@ def movement_strategies(features: DataFrame, k: int = 4) -> Strategies:
     return Strategies(individuals, scaling, [centre for centre, _ in in_order])
 
 
+def _standardised(feature: str, mean: float | None, deviation: float) -> str:
+    return f"({feature} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
+
+
 def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(points.features).alias("features"))
 
@@ -68,12 +72,17 @@ def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     with ThreadPoolExecutor(STARTS) as pool:
-        attempts = [pool.submit(inheritable_thread_target(points.sparkSession)(attempt), seed) for seed in range(STARTS)]
+        attempts = [
+            pool.submit(inheritable_thread_target(points.sparkSession)(attempt), seed) for seed in range(STARTS)
+        ]
     return min(done.result() for done in attempts)[1]
 
 
 def _nearest(centres: list[list[float]]) -> str:
     """The index of the centre nearest to a row's scores."""
-    gaps = (" + ".join(f"pow({name} - {double(at)}, 2)" for name, at in zip(SCORES, centre, strict=True)) for centre in centres)
+    gaps = (
+        " + ".join(f"pow({name} - {double(at)}, 2)" for name, at in zip(SCORES, centre, strict=True))
+        for centre in centres
+    )
     choices = listed(f"struct({gap} AS gap, {index} AS index)" for index, gap in enumerate(gaps))
     return f"array_min(array({choices})).index" if centres else "0"

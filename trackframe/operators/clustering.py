@@ -71,7 +71,9 @@ def dbscan_by(
 def _cluster_by_tile(placed: DataFrame, by: Sequence[str], order: Sequence[str], min_samples: int) -> DataFrame:
     """One row per cell with core points and per other point, with the tile's own name for its cluster."""
     slim = placed.selectExpr(*by, *order, "x", "y", "_eps", "_col", "_row")
-    tiled = slim.mapInArrow(partial(thin_batches, keys=list(by), order=list(order), min_samples=min_samples), slim.schema)
+    tiled = slim.mapInArrow(
+        partial(thin_batches, keys=list(by), order=list(order), min_samples=min_samples), slim.schema
+    )
     for axis in ("col", "row"):
         first, last = (f"floor((_{axis} + {margin}) / {TILE_CELLS})" for margin in (-HALO, HALO))
         tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis}")
@@ -103,8 +105,12 @@ def _cell_name(by: Sequence[str], col: str, row: str) -> str:
 
 def _label_cells(found: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join clusters across tiles and number them: per cell, that of its core points and those of its others."""
-    links = found.where(f"core AND inset < {REACH}").selectExpr(f"{_cell_name(by, '_col', '_row')} AS src", "node AS dst")
-    members = derive(found.where("inset >= 0").join(connected_components(links), "node", "left"), cluster="nvl(component, node)")
+    links = found.where(f"core AND inset < {REACH}").selectExpr(
+        f"{_cell_name(by, '_col', '_row')} AS src", "node AS dst"
+    )
+    members = derive(
+        found.where("inset >= 0").join(connected_components(links), "node", "left"), cluster="nvl(component, node)"
+    )
     numbered = _number_in_one_window(members, by) if by and fits_task(found) else _number_clusters(members, by)
     labels = named(_core_c="max(if(core, c, NULL))", _loose="collect_list(if(core, NULL, struct(x, y, c)))")
     return numbered.groupBy(*by, "_col", "_row").agg(*labels)
@@ -157,6 +163,8 @@ def cluster_areas(
     time: str = "shifted_ts",
 ) -> DataFrame:
     """The clusters that :func:`cluster_summary` keeps, with the convex ``hull`` of their core points."""
-    clusters = aggregate_hulls(_members(labelled, time, [*by, "ind", "x", "y"]), [*by, "c"], {"hull": "core"}, **_sizes(by))
+    clusters = aggregate_hulls(
+        _members(labelled, time, [*by, "ind", "x", "y"]), [*by, "c"], {"hull": "core"}, **_sizes(by)
+    )
     regular = clusters.where(f"ndays >= {min_days} AND ncore >= {min_core_points}")
     return regular.selectExpr("* EXCEPT (ncore, hull)", f"{area('hull')} AS area_m2", "hull")

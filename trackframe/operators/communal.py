@@ -35,12 +35,16 @@ def flag_communal(
     placed = derive(placed, _shared="nvl(_first != ind OR _last != ind, false)")
 
     roost = [*by, "ind", "night"]
-    pairs = pairs_within(population.select(*roost, "x", "y"), placed.where("NOT _shared").select(*roost, "x", "y"), radius, by)
+    pairs = pairs_within(
+        population.select(*roost, "x", "y"), placed.where("NOT _shared").select(*roost, "x", "y"), radius, by
+    )
     half_sector = f"(pi() / {BUFFER_SIDES})"
     off_normal = f"pmod(atan2(b.y - a.y, b.x - a.x), 2 * {half_sector}) - {half_sector}"
     near = pairs.where(f"a.ind != b.ind AND dist_m * cos({off_normal}) <= {reach} * cos({half_sector})")
     found = near.selectExpr(*by, "b.ind", "b.night", "true AS _near").distinct()
-    return placed.join(found, roost, "left").selectExpr(*subjects.columns, "int(_shared OR _near IS NOT NULL) AS communal")
+    return placed.join(found, roost, "left").selectExpr(
+        *subjects.columns, "int(_shared OR _near IS NOT NULL) AS communal"
+    )
 
 
 def first_winter_subjects(roosts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.expressions import derive, double, named
+from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.kernels.graphs import label_components, spread_walkers
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import checkpoint, materialize
@@ -31,17 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for depth, leaders in reversed(list(enumerate(merges))):
         above = labels.withColumnRenamed("node", "leader")
         merged = balanced_join(leaders, above, ["leader"], "left", spread_by=["node"])
-        labels = materialize(merged.selectExpr("node", f"nvl(component, struct({depth} AS depth, leader AS id)) AS component"))
+        labels = materialize(
+            merged.selectExpr("node", f"nvl(component, struct({depth} AS depth, leader AS id)) AS component")
+        )
     smallest = labels.groupBy("component").agg(*named(smallest="min(node)"))
-    return balanced_join(labels, smallest, ["component"], spread_by=["node"]).selectExpr("node", "smallest AS component")
+    return balanced_join(labels, smallest, ["component"], spread_by=["node"]).selectExpr(
+        "node", "smallest AS component"
+    )
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one of lowest hash among itself and its neighbours."""
-    choices = edges.selectExpr(
-        "explode(array(src, dst)) AS node",
-        f"least(struct(xxhash64({seed}, src) AS hash, src AS id), struct(xxhash64({seed}, dst) AS hash, dst AS id)) AS choice",
-    )
+    ends = listed(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in ("src", "dst"))
+    choices = edges.selectExpr("explode(array(src, dst)) AS node", f"least({ends}) AS choice")
     return choices.groupBy("node").agg(*named(leader="min(choice).id"))
 
 

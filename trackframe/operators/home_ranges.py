@@ -33,7 +33,9 @@ def home_range_polygons(tracks: DataFrame, percent: int = 95, age_cutoff: str =
     judged = balanced_join(fixes, limits, year, spread_by=["ts"]).selectExpr(
         *year, "x", "y", f"{distance_to('centre')} <= limit_m AS kept"
     )
-    outlines = aggregate_hulls(judged, year, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)")
+    outlines = aggregate_hulls(
+        judged, year, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)"
+    )
     return outlines.selectExpr(
         *year, "n_fixes", "n_kept", f"{area('hull')} AS area_m2", f"{area('full_hull')} AS full_area_m2", "hull"
     )

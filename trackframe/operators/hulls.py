@@ -22,7 +22,9 @@ def aggregate_hulls(points: DataFrame, by: Sequence[str], hulls: Mapping[str, st
     flags = {name: f"_outlines_{name}" for name in hulls}
     flagged = derive(points, **{flags[name]: f"x IS NOT NULL AND ({rule}) IS TRUE" for name, rule in hulls.items()})
     if not fits_task(points):
-        flagged = flagged.mapInArrow(partial(unflag_inner_points, keys=list(by), flags=list(flags.values())), flagged.schema)
+        flagged = flagged.mapInArrow(
+            partial(unflag_inner_points, keys=list(by), flags=list(flags.values())), flagged.schema
+        )
     hull = F.arrow_udf(convex_hulls, RING_TYPE)
     outlines = {name: f"collect_list(if({flag}, struct(x, y), NULL))" for name, flag in flags.items()}
     return flagged.groupBy(*by).agg(*named(**aggregates, **outlines)).withColumns({name: hull(name) for name in hulls})

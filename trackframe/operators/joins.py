@@ -23,7 +23,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataF
 
 
 def balanced_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str], weight: int = 1
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    weight: int = 1,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``other`` (inner, left, semi or anti) without gathering a hot key in one task.
 
@@ -35,7 +41,13 @@ def balanced_join(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str], weight: int = 1
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    weight: int = 1,
 ) -> DataFrame:
     """Deal out the rows of each hot key by a hash of ``spread_by``, and copy their partners to every share.
 

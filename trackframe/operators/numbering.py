@@ -14,4 +14,6 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = f"array({listed(f'{rows_before}L' for rows_before in starts)})[_range]"
-    return ranged.selectExpr(*rows.columns, f"{start} + row_number() OVER (PARTITION BY _range ORDER BY {order}) - 1 AS {name}")
+    return ranged.selectExpr(
+        *rows.columns, f"{start} + row_number() OVER (PARTITION BY _range ORDER BY {order}) - 1 AS {name}"
+    )

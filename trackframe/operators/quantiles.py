@@ -37,7 +37,9 @@ def _mean_at_ranks(
     """Average the values at two adjacent or equal ranks near ``fraction``, given as expressions in the count."""
     values = derive(rows, _value=value).where("_value IS NOT NULL")
     limits = f"array({double(max(fraction - MARGIN, 0))}, {double(min(fraction + MARGIN, 1))})"
-    brackets = values.groupBy(*by).agg(*named(_n="count(*)", _bracket=f"percentile_approx(_value, {limits}, {ACCURACY})"))
+    brackets = values.groupBy(*by).agg(
+        *named(_n="count(*)", _bracket=f"percentile_approx(_value, {limits}, {ACCURACY})")
+    )
     # Values above the bracket do not affect the ranks. Those below it are only counted, under a null value.
     tallies = (
         balanced_join(values, materialize(brackets), by, spread_by=rows.columns)

@@ -34,7 +34,8 @@ def days_of(tracks: DataFrame) -> DataFrame:
 
 def on_days(tracks: DataFrame, days: DataFrame) -> DataFrame:
     """Keep the fixes that fall on the given individuals' dates."""
-    return balanced_join(derive(tracks, utc_date=utc_date("ts")), days, DAY, "left_semi", spread_by=["ts"]).drop("utc_date")
+    dated = derive(tracks, utc_date=utc_date("ts"))
+    return balanced_join(dated, days, DAY, "left_semi", spread_by=["ts"]).drop("utc_date")
 
 
 def daily_summary(tracks: DataFrame) -> DataFrame:

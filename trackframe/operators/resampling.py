@@ -56,7 +56,9 @@ def resample_limit_sweep(tracks: DataFrame, limits_minutes: Sequence[int] = (10,
         .groupBy("ind", "limit_minutes")
         .agg(*named(found="count(*)", mean_offset_s=f"avg({_OFFSET_US} / {SECOND_US})"))
     )
-    trials = derive(tracks.select("ind").distinct(), limit_minutes=limits).join(counts, ["ind", "limit_minutes"], "left")
+    trials = derive(tracks.select("ind").distinct(), limit_minutes=limits).join(
+        counts, ["ind", "limit_minutes"], "left"
+    )
     return trials.selectExpr(
         "ind",
         "limit_minutes",

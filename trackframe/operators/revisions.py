@@ -36,12 +36,15 @@ def register_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The entries ``after`` a change, each with its ``outcome``: ``inserted``, ``updated`` or ``unchanged``."""
     entry = f"struct({listed(REGISTER)})"
     outcome = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {entry} THEN 'unchanged' ELSE 'updated' END"
-    return after.join(before.selectExpr("ind", f"{entry} AS _old"), "ind", "left").selectExpr(*REGISTER, f"{outcome} AS outcome")
+    return after.join(before.selectExpr("ind", f"{entry} AS _old"), "ind", "left").selectExpr(
+        *REGISTER, f"{outcome} AS outcome"
+    )
 
 
 def effective_edits(register: DataFrame, edits: DataFrame) -> DataFrame:
     """The newest edit of each individual, where it differs from the register."""
-    return register_outcomes(register, newest_per(edits, "ind", "edit_id")).where("outcome != 'unchanged'").drop("outcome")
+    outcomes = register_outcomes(register, newest_per(edits, "ind", "edit_id"))
+    return outcomes.where("outcome != 'unchanged'").drop("outcome")
 
 
 def track_differences(old: DataFrame, new: DataFrame) -> DataFrame:

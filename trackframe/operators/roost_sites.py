@@ -22,10 +22,14 @@ def roost_sites(assigned: DataFrame) -> DataFrame:
     """Describe each site: how many roosts, individuals and nights it saw, its busiest night and its centre."""
     nightly = assigned.groupBy("site_no", "night").agg(*named(n="count(*)", x="sum(x)", y="sum(y)"))
     use = nightly.groupBy("site_no").agg(
-        *named(n_roosts="sum(n)", n_nights="count(*)", peak_individuals="max(n)", x="sum(x) / sum(n)", y="sum(y) / sum(n)")
+        *named(
+            n_roosts="sum(n)", n_nights="count(*)", peak_individuals="max(n)", x="sum(x) / sum(n)", y="sum(y) / sum(n)"
+        )
     )
     users = assigned.groupBy("site_no").agg(*named(n_individuals="count(DISTINCT ind)"))
-    return use.join(users, "site_no").select("site_no", "n_roosts", "n_individuals", "n_nights", "peak_individuals", "x", "y")
+    return use.join(users, "site_no").select(
+        "site_no", "n_roosts", "n_individuals", "n_nights", "peak_individuals", "x", "y"
+    )
 
 
 def site_moves(assigned: DataFrame) -> DataFrame:

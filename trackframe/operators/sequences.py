@@ -41,7 +41,9 @@ class SplitTracks:
         spark = rows.sparkSession
         ids = F.broadcast(spark.createDataFrame(found))
         # Adaptive execution would give each part half of the cores, whatever their sizes.
-        short = rows.join(ids, "ind", "left_anti").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ind")
+        short = rows.join(ids, "ind", "left_anti").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), "ind"
+        )
         return cls(short, rows.join(ids, "ind", "left_semi"), ids)
 
     def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> "SplitTracks":
@@ -78,7 +80,9 @@ def _sliced(rows: DataFrame, time: str = "ts") -> DataFrame:
 def fill_in(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add columns or, where they exist already, replace only their nulls."""
     known = set(rows.columns)
-    return derive(rows, **{name: f"nvl({name}, {text})" if name in known else text for name, text in expressions.items()})
+    return derive(
+        rows, **{name: f"nvl({name}, {text})" if name in known else text for name, text in expressions.items()}
+    )
 
 
 def with_neighbours(rows: DataFrame, columns: Sequence[str], offsets: Mapping[str, int]) -> DataFrame:

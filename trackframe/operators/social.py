@@ -37,7 +37,9 @@ def hourly_dyads(hourly: DataFrame, radius: float = TOGETHER_M) -> DataFrame:
 
 def time_together(dyads: DataFrame) -> DataFrame:
     """Count the hours and the dates on which each pair was together."""
-    return dyads.groupBy(*PAIR).agg(*named(hours_together="count(*)", days_together=f"count(DISTINCT {utc_date('hour_ts')})"))
+    return dyads.groupBy(*PAIR).agg(
+        *named(hours_together="count(*)", days_together=f"count(DISTINCT {utc_date('hour_ts')})")
+    )
 
 
 def dyad_association(dyads: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def dyad_association(dyads: DataFrame, hourly: DataFrame) -> DataFrame:
     )
     pairs = time_together(dyads)
     with_first = balanced_join(pairs, masks.toDF("ind_a", "block", "mask_a"), ["ind_a"], spread_by=["ind_b"])
-    with_both = balanced_join(with_first, masks.toDF("ind_b", "block", "mask_b"), ["ind_b", "block"], spread_by=["ind_a"])
+    with_both = balanced_join(
+        with_first, masks.toDF("ind_b", "block", "mask_b"), ["ind_b", "block"], spread_by=["ind_a"]
+    )
     tracked = with_both.groupBy(pairs.columns).agg(*named(hours_both="sum(bit_count(mask_a & mask_b))"))
     return derive(tracked, association="hours_together / hours_both")
 
@@ -69,7 +73,9 @@ def dyad_bouts(dyads: DataFrame) -> DataFrame:
 
 def social_groups(dyads: DataFrame, hourly: DataFrame, min_days: int = LINK_MIN_DAYS) -> DataFrame:
     """Link individuals that met on ``min_days`` dates, and name each connected group after its first member."""
-    links = materialize(time_together(dyads).where(f"days_together >= {min_days}").selectExpr("ind_a AS src", "ind_b AS dst"))
+    links = materialize(
+        time_together(dyads).where(f"days_together >= {min_days}").selectExpr("ind_a AS src", "ind_b AS dst")
+    )
     degrees = links.selectExpr("explode(array(src, dst)) AS ind").groupBy("ind").count()
     members = materialize(
         located(hourly)
@@ -80,7 +86,9 @@ def social_groups(dyads: DataFrame, hourly: DataFrame, min_days: int = LINK_MIN_
         .selectExpr("ind", "nvl(component, ind) AS group_ind", "nvl(count, 0) AS n_links")
     )
     sizes = members.groupBy("group_ind").agg(*named(group_size="count(*)"))
-    return balanced_join(members, sizes, ["group_ind"], spread_by=["ind"]).select("ind", "group_ind", "group_size", "n_links")
+    return balanced_join(members, sizes, ["group_ind"], spread_by=["ind"]).select(
+        "ind", "group_ind", "group_size", "n_links"
+    )
 
 
 def encounters(

@@ -58,7 +58,8 @@ def pairs_within(first: DataFrame, second: DataFrame, radius: float | str, on: S
         packed(second, "b"), "struct(b.x AS west, b.y AS south, b.x AS east, b.y AS north)", f"{reach} * 1.000001D"
     )
     pairs = balanced_join(probes, homes, [*on, *CELL], spread_by=["b"], weight=PAIRING_WEIGHT)
-    return pairs.selectExpr(*on, "a", "b", f"{geometry.distance_between('a', 'b')} AS dist_m").where(f"dist_m <= {reach}")
+    measured = pairs.selectExpr(*on, "a", "b", f"{geometry.distance_between('a', 'b')} AS dist_m")
+    return measured.where(f"dist_m <= {reach}")
 
 
 class AreaIndex:
@@ -82,7 +83,8 @@ class AreaIndex:
             _box=geometry.bounds(ring),
             __x="(_box.west + _box.east) / 2",
             __y="(_box.south + _box.north) / 2",
-            __radius=f"if({geometry.holds('_edges', '__x', '__y')}, {geometry.distance_to_edges('_edges', '__x', '__y')}, 0)",
+            __inside=geometry.holds("_edges", "__x", "__y"),
+            __radius=f"if(__inside, {geometry.distance_to_edges('_edges', '__x', '__y')}, 0)",
             _disc="struct(__x AS x, __y AS y, __radius - 0.001D AS radius)",
             __wanted_side=f"greatest(_box.east - _box.west, _box.north - _box.south) / (2 * sqrt(size({ring})))",
             _side=f"{FINEST_AREA_CELL_M} * pow(4, ceil(log(4, greatest(__wanted_side / {FINEST_AREA_CELL_M}, 1))))",
@@ -101,7 +103,9 @@ class AreaIndex:
 
     def match(self, points: DataFrame, on: Sequence[str] = (), spread_by: Sequence[str] = ("ind", "ts")) -> DataFrame:
         """One row per point and area that holds it, border included, with the columns of both."""
-        probes = _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
+        probes = _in_cells(
+            points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]]
+        )
         in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
         in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
         in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES)
@@ -158,7 +162,9 @@ def nearest_site(areas: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
     width = "greatest(box.east - box.west, box.north - box.south) + 2 * bound"
-    searched = _covering(derive(bounded, _side=f"filter(array({listed(sides)}), s -> 4 * s >= {width})[0]"), "box", "bound")
+    searched = _covering(
+        derive(bounded, _side=f"filter(array({listed(sides)}), s -> 4 * s >= {width})[0]"), "box", "bound"
+    )
     near = balanced_join(searched, materialize(placed), CELL, spread_by=["area_id"])
     return (
         near.where(f"{geometry.distance_to_box('box', 'x', 'y')} <= bound")

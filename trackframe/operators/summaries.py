@@ -33,7 +33,9 @@ def juvenile_phase_timeline(tracks: DataFrame) -> DataFrame:
 def tracking_coverage(tracks: DataFrame) -> DataFrame:
     """For every month from an individual's first fix to its last: fixes, days, the longest gap and the battery."""
     month = ["ind", "month_start"]
-    fixes = tracks.selectExpr("ind", "ts", "x", "battery", f"{utc_date('ts')} AS day", f"{month_start('day')} AS month_start")
+    fixes = tracks.selectExpr(
+        "ind", "ts", "x", "battery", f"{utc_date('ts')} AS day", f"{month_start('day')} AS month_start"
+    )
     counts = fixes.groupBy(*month).agg(*named(n_fixes="count(*)"))
     gaps = (
         with_neighbours(located(fixes).drop("x", "battery"), ["ts"], {"before": -1})
@@ -96,7 +98,9 @@ def approx_cell_individuals(tracks: DataFrame, cell_m: float = 1000.0) -> DataFr
     yearly = (
         _cells(tracks, cell_m, "ind", f"{utc_date('ts')} AS day")
         .groupBy(*cell, *named(year="year(day)"))
-        .agg(*named(n="count(*)", individuals="hll_sketch_agg(xxhash64(ind))", days="hll_sketch_agg(xxhash64(ind, day))"))
+        .agg(
+            *named(n="count(*)", individuals="hll_sketch_agg(xxhash64(ind))", days="hll_sketch_agg(xxhash64(ind, day))")
+        )
     )
     return (
         derive(yearly, span_name="explode(array(string(year), 'all'))")

@@ -10,7 +10,7 @@ SILENT_AFTER_H = 72
 
 
 def daily_spells(tracks: DataFrame) -> DataFrame:
-    """Each individual's days as spells. Fixes of one date are closer than ``SESSION_GAP_H``, so no session ends there."""
+    """Each individual's days as spells. A date has no room for a gap that would end a session."""
     days = tracks.groupBy("ind", *named(day=utc_date("ts")))
     return days.agg(*named(first_ts="min(ts)", last_ts="max(ts)", n_fixes="count(*)")).drop("day")
 

@@ -16,7 +16,10 @@ def _pieces(tracks: DataFrame, steps: int) -> DataFrame:
     """Cut each track into time-ordered arrays of at most ``steps + 1`` fixes; neighbouring pieces share one."""
     numbered = with_position(located(tracks).select("ind", "ts", "x", "y"))
     return (
-        derive(numbered, piece_no=f"explode(sequence(int(greatest(position - 1, 0) div {steps}), int(position div {steps})))")
+        derive(
+            numbered,
+            piece_no=f"explode(sequence(int(greatest(position - 1, 0) div {steps}), int(position div {steps})))",
+        )
         .groupBy("ind", "piece_no")
         .agg(*named(fixes="sort_array(collect_list(struct(ts, x, y)))"))
     )
@@ -39,7 +42,9 @@ def trajectories(tracks: DataFrame, piece_steps: int = PIECE_STEPS) -> DataFrame
     )
 
 
-def simplify_trajectories(tracks: DataFrame, tolerance_m: float = 25.0, piece_steps: int = 10 * PIECE_STEPS) -> DataFrame:
+def simplify_trajectories(
+    tracks: DataFrame, tolerance_m: float = 25.0, piece_steps: int = 10 * PIECE_STEPS
+) -> DataFrame:
     """Keep the fixes needed to draw each track within ``tolerance_m``. The ends of every piece stay as well."""
     needed = F.arrow_udf(lambda paths: needed_vertices(paths, tolerance_m), "array<int>")
     return (

@@ -26,7 +26,9 @@ def build_study(
     The same call resumes a build that stopped and follows a change of settings or inputs. Invalid settings and
     inputs are refused before anything is written.
     """
-    study = Study(spark, input_dir, output_dir, settings if isinstance(settings, Settings) else Settings.from_file(settings))
+    study = Study(
+        spark, input_dir, output_dir, settings if isinstance(settings, Settings) else Settings.from_file(settings)
+    )
     study.build(targets)
     return study
 
@@ -42,7 +44,9 @@ def resume_study_build(spark: SparkSession, input_dir: str, output_dir: str, **o
     return study.inventory().withColumn("reused", ~F.expr("output_name").isin(study.written))
 
 
-def rerun_changed_settings(spark: SparkSession, input_dir: str, changes: dict = STRICTER_SETTINGS, **options) -> DataFrame:
+def rerun_changed_settings(
+    spark: SparkSession, input_dir: str, changes: dict = STRICTER_SETTINGS, **options
+) -> DataFrame:
     """Complete a study, build it again with some settings changed, and tell which results that ``rebuilt``."""
     first = build_study(spark, input_dir, targets=RESULTS, **options)
     second = build_study(spark, input_dir, first.output_dir, replace(first.settings, **changes), RESULTS)

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from trackframe.plans import builds, ingest, land_use, learning, live, maintenance, movement, natal, roosting, sociality, tracks
+from trackframe.plans import (
+    builds,
+    ingest,
+    land_use,
+    learning,
+    live,
+    maintenance,
+    movement,
+    natal,
+    roosting,
+    sociality,
+    tracks,
+)
 
 _MODULES = (ingest, tracks, roosting, natal, movement, land_use, sociality, builds, maintenance, live, learning)
 

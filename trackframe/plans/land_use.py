@@ -15,7 +15,9 @@ def points_in_areas(spark: SparkSession, input_dir: str, **options) -> DataFrame
 def area_cooccurrence(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Store the outlines with their number of regular users, and return those counts."""
     study = Study(spark, input_dir, **options)
-    counted = areas.area_cooccurrence(study.table("clean_tracks"), study.input("areas"), study.settings.cooccur_min_days)
+    counted = areas.area_cooccurrence(
+        study.table("clean_tracks"), study.input("areas"), study.settings.cooccur_min_days
+    )
     return study.save("area_cooccurrence", counted).select("area_id", "area_year", "cooccur_year", "cooccur_all")
 
 

@@ -6,7 +6,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.functions.projection import project
-from trackframe.models import age_classes, detection, lost_tags, natal_candidates, range_regression, smoothing, strategies
+from trackframe.models import (
+    age_classes,
+    detection,
+    lost_tags,
+    natal_candidates,
+    range_regression,
+    smoothing,
+    strategies,
+)
 from trackframe.models import movement_states as states
 from trackframe.models.classifier import Classification
 from trackframe.operators.loading import admit_fixes, one_fix_per_time
@@ -62,7 +70,9 @@ def movement_states(spark: SparkSession, input_dir: str, **options) -> DataFrame
     """Learn resting and moving states from hourly steps, and label every step."""
     study = Study(spark, input_dir, **options)
     fitted = states.movement_states(study.table("resample_hourly"))
-    _save_report(study, "movement_states", {"states": ["resting", "moving"]} | (fitted.model._asdict() if fitted.model else {}))
+    _save_report(
+        study, "movement_states", {"states": ["resting", "moving"]} | (fitted.model._asdict() if fitted.model else {})
+    )
     return fitted.steps
 
 
@@ -72,7 +82,9 @@ def movement_strategies(spark: SparkSession, input_dir: str, **options) -> DataF
     study.build(["daily_range", "night_roosts"])
     roosts = study.table("night_roosts")
     mates = same_night_roost_mates(roosts, study.settings.communal_radius_m)
-    fitted = strategies.movement_strategies(strategies.strategy_features(study.table("daily_range"), roost_shifts(roosts), mates))
+    fitted = strategies.movement_strategies(
+        strategies.strategy_features(study.table("daily_range"), roost_shifts(roosts), mates)
+    )
     _save_report(study, "movement_strategies", {"scaling": fitted.scaling, "centres": fitted.centres})
     return fitted.individuals
 
@@ -90,6 +102,12 @@ def smooth_tracks(spark: SparkSession, input_dir: str, **options) -> DataFrame:
 def corrected_communal_rate(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Correct each young bird's communal roosting rate for the number of tagged birds around it."""
     study = Study(spark, input_dir, **options)
-    fitted = detection.corrected_communal_rate(study.table("communal_roost_nights"), study.table("night_roosts"), study.settings)
-    _save_report(study, "corrected_communal_rate", {"communal_chance": fitted.communal_chance, "reveal_chance": fitted.reveal_chance})
+    fitted = detection.corrected_communal_rate(
+        study.table("communal_roost_nights"), study.table("night_roosts"), study.settings
+    )
+    _save_report(
+        study,
+        "corrected_communal_rate",
+        {"communal_chance": fitted.communal_chance, "reveal_chance": fitted.reveal_chance},
+    )
     return fitted.rates

@@ -14,7 +14,7 @@ from trackframe.streaming.replay import replay
 
 def _stream(study: Study, view_class: type[View] | None = None, **inputs: DataFrame) -> DataFrame:
     """Replay the fixes and return the view's table, or without a view the live tracks."""
-    folder, fixes = study.path("live"), study.input("fixes", received_at="timestamp")
+    folder, fixes = study.pinned_path("live"), study.input("fixes", received_at="timestamp")
     kept = [view_class(study.spark, folder, settings=study.settings, **inputs)] if view_class else []
     feed = FixFeed(f"{folder}/inbox", folder, study.input("individuals"), kept, study.settings)
     replay(fixes, feed)

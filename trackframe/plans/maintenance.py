@@ -14,7 +14,9 @@ from trackframe.sources.keyed_table import NO_VERSION, KeyedTable
 from trackframe.sources.schemas import FIX_ARCHIVE, REGISTER, TRACKS, columns
 from trackframe.sources.scratch import materialize
 
-DAILY_RANGE = columns("ind string, utc_date date, cohort string, age int, battery double, npoints bigint, range_m double")
+DAILY_RANGE = columns(
+    "ind string, utc_date date, cohort string, age int, battery double, npoints bigint, range_m double"
+)
 
 
 def open_archive(study: Study) -> KeyedTable:
@@ -107,8 +109,8 @@ def refresh_daily_range(spark: SparkSession, input_dir: str, **options) -> DataF
     """Store clean tracks and daily ranges, take in the fix revisions, update both, and return the daily ranges."""
     study = Study(spark, input_dir, **options)
     deliveries, register, archive = study.input("fix_revisions"), study.input("individuals"), open_archive(study)
-    clean = KeyedTable(spark, study.path("revised_clean_tracks"), TRACKS, ["ind", "ts"])
-    daily = KeyedTable(spark, study.path("revised_daily_range"), DAILY_RANGE, DAY)
+    clean = KeyedTable(spark, study.pinned_path("revised_clean_tracks"), TRACKS, ["ind", "ts"])
+    daily = KeyedTable(spark, study.pinned_path("revised_daily_range"), DAILY_RANGE, DAY)
 
     def catch_up() -> None:
         follow_archive(clean, archive, register, study.settings)
@@ -124,7 +126,7 @@ def reclean_after_register_edits(spark: SparkSession, input_dir: str, **options)
     """Carry the register edits into the stored clean tracks, and list the fixes that this run changed."""
     study = Study(spark, input_dir, **options)
     fixes, edits, register = study.input("fixes"), study.input("register_edits"), open_register(study)
-    clean = KeyedTable(spark, study.path("edited_clean_tracks"), TRACKS, ["ind", "ts"])
+    clean = KeyedTable(spark, study.pinned_path("edited_clean_tracks"), TRACKS, ["ind", "ts"])
     if clean.version == NO_VERSION:
         clean.upsert(0, clean_tracks(fixes, study.input("individuals"), study.settings))
     before = clean.version

@@ -35,11 +35,15 @@ def natal_territories(spark: SparkSession, input_dir: str, **options) -> DataFra
 
 
 def _own_clusters(study: Study) -> DataFrame:
-    return clustering.dbscan_by(study.table("juvenile_nights"), study.settings.cluster_dist_m, study.settings.cluster_min_days)
+    return clustering.dbscan_by(
+        study.table("juvenile_nights"), study.settings.cluster_dist_m, study.settings.cluster_min_days
+    )
 
 
 def _pooled_clusters(study: Study) -> DataFrame:
-    return clustering.dbscan(study.table("juvenile_nights"), study.settings.cluster_dist_m, study.settings.cluster_min_days)
+    return clustering.dbscan(
+        study.table("juvenile_nights"), study.settings.cluster_dist_m, study.settings.cluster_min_days
+    )
 
 
 def night_cluster_labels(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -67,7 +71,7 @@ def pooled_cluster_areas(spark: SparkSession, input_dir: str, **options) -> Data
 
 
 def label_night_fixes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Tag each juvenile night fix with the bird's own candidate that holds it, and with the days it has been tracked."""
+    """Tag each juvenile night fix with the bird's own candidate that holds it, and its days of tracking so far."""
     study = Study(spark, input_dir, **options)
     nights = territory_reports.days_since_first(study.table("juvenile_nights"))
     labelled = territory_reports.label_points(nights, study.table("ranked_candidates"))
@@ -97,7 +101,9 @@ def candidate_counts(spark: SparkSession, input_dir: str, **options) -> DataFram
 def territory_report(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """List where each natal territory lies and how far it is from the capture site."""
     study = Study(spark, input_dir, **options)
-    return territory_reports.territory_report(territories.best_candidates(study.table("ranked_candidates")), study.settings)
+    return territory_reports.territory_report(
+        territories.best_candidates(study.table("ranked_candidates")), study.settings
+    )
 
 
 def distance_density(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -110,7 +116,7 @@ def _territories(study: Study) -> DataFrame:
 
 
 def export_territory_layer(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Write the territories as GeoJSON lines to ``geojson/natal_territories``, and return their vertices as read back."""
+    """Write the territories as GeoJSON lines to ``geojson/natal_territories``, and read their vertices back."""
     study = Study(spark, input_dir, **options)
     features = _territories(study).select("ind", "area_year", "npoints", "ndays", "cooccur", "hull")
     path = export_layer(features, study.path("geojson"), "natal_territories", "geojson", study.settings.epsg)
@@ -127,7 +133,9 @@ def natal_dispersal(spark: SparkSession, input_dir: str, **options) -> DataFrame
     """Follow month by month how far from its natal territory each bird sleeps."""
     study = Study(spark, input_dir, **options)
     study.build(["ranked_candidates", "night_roosts"])
-    return territory_reports.natal_dispersal(_territories(study), study.table("night_roosts"), study.settings.cluster_dist_m)
+    return territory_reports.natal_dispersal(
+        _territories(study), study.table("night_roosts"), study.settings.cluster_dist_m
+    )
 
 
 def territory_distance_sweep(spark: SparkSession, input_dir: str, **options) -> DataFrame:

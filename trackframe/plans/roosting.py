@@ -47,7 +47,9 @@ def roost_commutes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
 
 
 def _roosts_at_sites(study: Study) -> DataFrame:
-    return sites.assign_sites(study.table("night_roosts"), study.settings.cluster_dist_m, study.settings.cluster_min_days)
+    return sites.assign_sites(
+        study.table("night_roosts"), study.settings.cluster_dist_m, study.settings.cluster_min_days
+    )
 
 
 def roost_sites(spark: SparkSession, input_dir: str, **options) -> DataFrame:

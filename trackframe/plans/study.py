@@ -16,16 +16,25 @@ from pyspark.sql.types import StructType
 from trackframe.functions.expressions import named
 from trackframe.operators.loading import kept
 from trackframe.plans.outputs import DEFAULT_TARGETS, OUTPUTS, RESULTS
-from trackframe.settings import DEFAULTS, Settings
+from trackframe.settings import DEFAULTS, Settings, SettingsError
 from trackframe.sources import csv_files, layers
 from trackframe.sources.files import Files
 from trackframe.sources.schemas import INPUTS
 from trackframe.sources.scratch import scratch_folder
-from trackframe.sources.tables import InputError, input_path, read_input, read_stage, require_columns, with_crs, write_stage
+from trackframe.sources.tables import (
+    InputError,
+    input_path,
+    read_input,
+    read_stage,
+    require_columns,
+    with_crs,
+    write_stage,
+)
 
 log = logging.getLogger(__name__)
 
 RECORD_FILE = "_built_with.json"
+SETTINGS_FILE = "_settings.json"
 
 # How many input rows each rule removed, from a table with the columns ``removed_by`` and ``copies``.
 REMOVALS = {
@@ -56,6 +65,15 @@ class Study:
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
+    def pinned_path(self, name: str) -> str:
+        """The path of a table that is updated bit by bit, and must therefore keep the settings it began with."""
+        pin = f"{self.path(name)}/{SETTINGS_FILE}"
+        if not self._files.exists(pin):
+            self._files.write_text(pin, self.settings.to_json())
+        elif Settings(**json.loads(self._files.read_text(pin))) != self.settings:
+            raise SettingsError(f"{self.path(name)} began with other settings; use those in {pin}, or another folder")
+        return self.path(name)
+
     def input(self, name: str, **also_needed: str) -> DataFrame:
         """An input table, checked for its usual columns and for any that only the caller needs."""
         with self._locks[name]:
@@ -119,7 +137,12 @@ class Study:
             frame = kept(frame.observe(removals, *named(**REMOVALS)))
         stored = self.save(name, layers.to_wkt(frame, self.settings.epsg) if output.is_layer else frame)
         removed = removals.get if removals else {}
-        record = {"recipe": recipe, "removed": removed, "files": self._content(name), "schema": stored.schema.jsonValue()}
+        record = {
+            "recipe": recipe,
+            "removed": removed,
+            "files": self._content(name),
+            "schema": stored.schema.jsonValue(),
+        }
         self._files.write_text(f"{self.path(name)}/{RECORD_FILE}", json.dumps(record, indent=2))
         self.written.append(name)
         log.info("wrote %s%s", self.path(name), f"; fixes removed: {removed}" if removed else "")
@@ -140,7 +163,10 @@ class Study:
         return _digest((entry.name, entry.size) for entry in entries if not entry.name.startswith(("_", ".")))
 
     def _source(self, name: str) -> str:
-        choices = [input_path(self.input_dir, name), *([f"{self.input_dir}/{name}.csv"] if name in csv_files.PARSERS else [])]
+        choices = [
+            input_path(self.input_dir, name),
+            *([f"{self.input_dir}/{name}.csv"] if name in csv_files.PARSERS else []),
+        ]
         for path in choices:
             if self._files.exists(path):
                 return path

@@ -54,7 +54,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy(*split).agg(*named(n="count(*)", first_serial="min(serial)"))
     files = number_rows(lines.select("file_name").distinct(), "file_name", "file_no")
-    starts = derive(splits.join(files, "file_name"), before="sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n")
+    starts = derive(
+        splits.join(files, "file_name"), before="sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n"
+    )
     return balanced_join(lines, materialize(starts), split, spread_by=["serial"]).selectExpr(
         "file_no + 1 AS file_id", "before + serial - first_serial + 1 AS line_no", "file_name", "line_text"
     )
@@ -97,7 +99,9 @@ def parse_lines(lines: DataFrame, layout: Layout, required: Sequence[str] = ())
                         ELSE 'bad_value' END""",
         **{name: f"if(status = 'ok', __{name}, NULL)" for name in layout},
     )
-    return fenced(typed, "status").selectExpr(*origin, "status", *layout, "if(status = 'ok', NULL, line_text) AS line_text")
+    return fenced(typed, "status").selectExpr(
+        *origin, "status", *layout, "if(status = 'ok', NULL, line_text) AS line_text"
+    )
 
 
 def parse_fix_exports(lines: DataFrame) -> DataFrame:
@@ -110,7 +114,8 @@ def parse_register_sheets(lines: DataFrame) -> DataFrame:
     entries = materialize(parse_lines(lines, REGISTER_SHEET, required=["ind"]))
     newest = entries.where("status = 'ok'").groupBy("ind").agg(*named(_newest="max(struct(file_id, line_no))"))
     compared = balanced_join(entries, newest, ["ind"], "left", spread_by=["file_id", "line_no"])
-    return derive(compared, status="if(struct(file_id, line_no) < _newest, 'superseded', status)").select(entries.columns)
+    status = "if(struct(file_id, line_no) < _newest, 'superseded', status)"
+    return derive(compared, status=status).select(entries.columns)
 
 
 PARSERS = {"fixes": parse_fix_exports, "individuals": parse_register_sheets}

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUPERSEDED = "_superseded"
@@ -24,24 +25,25 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that holds a path, and the path as a Hadoop object."""
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def walk(self, path: str, prefix: str = "") -> Iterator[FileEntry]:
         """The file at ``path``, or all files below it, named relative to it."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         for entry in system.listStatus(location):
             name = entry.getPath().getName()
             if entry.isDirectory():
@@ -50,7 +52,7 @@ class Files:
                 yield FileEntry(prefix + name, entry.getLen(), entry.getModificationTime())
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -60,7 +62,7 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Write a small file that is either complete or absent, by renaming it into place."""
         draft = f"{path}.{uuid.uuid4().hex}"
-        system, location = self._locate(draft)
+        system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -72,11 +74,11 @@ class Files:
     def touch_in_order(self, paths: Sequence[str]) -> None:
         """Give files modification times that rise by a millisecond each, up to now."""
         for modified_ms, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
-            system, location = self._locate(path)
+            system, location = self.locate(path)
             system.setTimes(location, modified_ms, -1)
 
     def move(self, source: str, target: str) -> None:
-        system, location = self._locate(target)
+        system, location = self.locate(target)
         system.mkdirs(location.getParent())
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not move {source} to {target}")

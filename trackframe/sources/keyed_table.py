@@ -69,7 +69,9 @@ class KeyedTable:
             self.upsert(version, fresh)
             return
         row = f"struct({listed(self.columns)})"
-        sides = stale.selectExpr(*self.key, f"{row} AS _old").join(fresh.selectExpr(*self.key, f"{row} AS _new"), self.key, "full")
+        sides = stale.selectExpr(*self.key, f"{row} AS _old").join(
+            fresh.selectExpr(*self.key, f"{row} AS _new"), self.key, "full"
+        )
         changed = sides.where("NOT _old <=> _new").selectExpr("nvl(_new, _old) AS _row", "_new IS NULL AS _deleted")
         self._commit(version, changed.select("_row.*", "_deleted"))
 
@@ -93,7 +95,9 @@ class KeyedTable:
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         stored = self.columns | {"_deleted": "boolean", "_version": "bigint"}
         if not versions:
-            return self.spark.range(0).limit(0).selectExpr(*(f"cast(NULL AS {stored[name]}) AS {name}" for name in stored))
+            return self.spark.range(0).limit(0).selectExpr(
+                *(f"cast(NULL AS {stored[name]}) AS {name}" for name in stored)
+            )
         return self.spark.read.schema(ddl(stored)).parquet(*(self._folder(kind, version) for version in versions))
 
     def _newest(self, changes: DataFrame) -> DataFrame:

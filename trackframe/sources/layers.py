@@ -20,7 +20,8 @@ def _by_shape(ring: str, point: str, line: str, polygon: str) -> str:
 
 def _coordinates(ring: str, vertex: str) -> str:
     """The text ``vertex`` of each vertex ``v``, joined by commas."""
-    return f"array_join(transform(if(size({ring}) > 2, concat({ring}, slice({ring}, 1, 1)), {ring}), v -> {vertex}), ', ')"
+    closed = f"if(size({ring}) > 2, concat({ring}, slice({ring}, 1, 1)), {ring})"
+    return f"array_join(transform({closed}, v -> {vertex}), ', ')"
 
 
 def to_wkt(areas: DataFrame, epsg: int = DEFAULT_EPSG, ring: str = "hull") -> DataFrame:
@@ -36,7 +37,8 @@ def from_wkt(layer: DataFrame, ring: str = "hull") -> DataFrame:
         layer,
         __pairs=r"split(regexp_extract(geometry, r'\(+([^)]*)'), ', ')",
         __open="slice(__pairs, 1, size(__pairs) - int(startswith(geometry, 'POLYGON')))",
-        **{ring: "transform(__open, v -> struct(double(split_part(v, ' ', 1)) AS x, double(split_part(v, ' ', 2)) AS y))"},
+        __numbers="transform(__open, pair -> split(pair, ' '))",
+        **{ring: "transform(__numbers, v -> struct(double(v[0]) AS x, double(v[1]) AS y))"},
     ).drop("geometry", "crs")
 
 
@@ -58,7 +60,9 @@ def to_geojson(areas: DataFrame, epsg: int = DEFAULT_EPSG, ring: str = "hull") -
     )
     coordinates = _coordinates("ring", "format_string('[%.12f, %.12f]', v.lon, v.lat)")
     feature = """'{"type": "Feature", "properties": %s, "geometry": %s}'"""
-    return outlines.selectExpr(f"format_string({feature}, properties, format_string({geometry}, {coordinates})) AS feature")
+    return outlines.selectExpr(
+        f"format_string({feature}, properties, format_string({geometry}, {coordinates})) AS feature"
+    )
 
 
 def export_layer(areas: DataFrame, folder: str, layer: str, format: str = "parquet", epsg: int = DEFAULT_EPSG) -> str:
@@ -81,7 +85,9 @@ def export_layer(areas: DataFrame, folder: str, layer: str, format: str = "parqu
 def read_geojson_vertices(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
     """Read a GeoJSON layer as one row per coordinate pair, with the given properties of its feature."""
     # The nesting of the coordinates depends on the type, so they are read as text and parsed afterwards.
-    schema = StructType().add("properties", properties).add("geometry", StructType().add("type", "string").add("coordinates", "string"))
+    schema = StructType().add("properties", properties).add(
+        "geometry", StructType().add("type", "string").add("coordinates", "string")
+    )
     pairs = """CASE geometry.type
         WHEN 'Point' THEN array(from_json(geometry.coordinates, 'array<double>'))
         WHEN 'LineString' THEN from_json(geometry.coordinates, 'array<array<double>>')

@@ -5,13 +5,19 @@ Nothing is kept on executors, so losing one never loses a result.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackframe.sources.files import Files
 from trackframe.sources.tables import write_stage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below the checkpoint folder. Only a local session may go without the setting."""
@@ -30,11 +36,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table.
+    """Compute a frame once, into a scratch table that lasts as long as the application.
 
     Later plans can prune its columns and know its true size, which decides whether it may be broadcast.
     """
-    return write_stage(frame, scratch_folder(frame.sparkSession, "table"))
+    path = scratch_folder(frame.sparkSession, "table")
+    stored = write_stage(frame, path)
+    system, location = Files(frame.sparkSession).locate(path)
+    if (scope := _scope.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        scope.callback(system.delete, location, True)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block at its end, as an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

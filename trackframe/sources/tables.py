@@ -47,7 +47,7 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     conversions = {}
     for column, kind in frame.dtypes:
         if kind == "timestamp_ntz":
-            conversions[column] = f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970', `{column}`))"
+            conversions[column] = f"cast(string(`{column}`) || 'Z' AS timestamp_ltz)"
         elif (kind, INPUTS[name].get(column)) in CONVERTIBLE:
             conversions[column] = f"cast(`{column}` AS {INPUTS[name][column]})"
     return require_columns(derive(frame, **conversions) if conversions else frame, INPUTS[name], name)

@@ -18,6 +18,7 @@ from trackframe.operators.loading import featurize, load_tracks, precedence
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.keyed_table import NO_VERSION, KeyedTable
 from trackframe.sources.schemas import FIX_VALUES, TRACKS, Columns, ddl
+from trackframe.sources.scratch import scratch_scope
 
 # A time filter has at most this many ranges; closer dates share one.
 MAX_TIME_RANGES = 8
@@ -47,7 +48,8 @@ class Arrivals:
         if self.is_first:
             return self.after
         dated = derive(self.after.where(self.nearby), **period)
-        return balanced_join(dated, self.periods(**period), ["ind", *period], "left_semi", spread_by=["ts"]).drop(*period)
+        touched = balanced_join(dated, self.periods(**period), ["ind", *period], "left_semi", spread_by=["ts"])
+        return touched.drop(*period)
 
 
 class View(ABC):
@@ -86,12 +88,16 @@ class FixFeed:
     def __init__(
         self, inbox: str, folder: str, individuals: DataFrame, views: Sequence[View] = (), settings: Settings = DEFAULTS
     ) -> None:
-        self.inbox, self.folder, self.individuals, self.views, self.settings = inbox, folder, individuals, views, settings
+        self.inbox = inbox
+        self.folder = folder
+        self.individuals = individuals
+        self.views = views
+        self.settings = settings
         self.spark = individuals.sparkSession
         self.tracks = KeyedTable(self.spark, f"{folder}/tracks", TRACKS, ["ind", "ts"])
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Read the Parquet files that have arrived and stop, or, with an interval such as ``5 minutes``, keep reading."""
+        """Read the Parquet files that have arrived and stop; with an interval such as ``5 minutes``, keep reading."""
         reader = self.spark.readStream.schema(ddl(FIX_VALUES)).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -112,7 +118,8 @@ class FixFeed:
             if seen < self.tracks.version:
                 changed = self.tracks.changes(after=seen).drop("_deleted")
                 before, after = self.tracks.read(seen), self.tracks.read()
-                view.update(Arrivals(self.tracks.version, changed, before, after, is_first=seen == NO_VERSION))
+                with scratch_scope():
+                    view.update(Arrivals(self.tracks.version, changed, before, after, is_first=seen == NO_VERSION))
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         """The batch's fixes that are new, or that take precedence over the stored fix of their time."""

@@ -21,7 +21,7 @@ from trackframe.operators.tag_health import as_readings, daily_spells, latest_re
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.keyed_table import KeyedTable
 from trackframe.sources.schemas import TRACKS, columns
-from trackframe.sources.scratch import checkpoint, materialize
+from trackframe.sources.scratch import materialize
 from trackframe.streaming.feed import Arrivals, View
 
 FIX = ["ind", "ts"]
@@ -42,7 +42,7 @@ class CleanTracks(View):
         stale, fixes = self.table.read(), arrivals.after
         if not arrivals.is_first:
             stretches = materialize(self._stretches(stale, arrivals.changed))
-            stale, fixes = self._within(stale, stretches), checkpoint(self._within(fixes, stretches))
+            stale, fixes = self._within(stale, stretches), materialize(self._within(fixes, stretches))
         self.table.replace(arrivals.version, stale, drop_spikes(fixes, self.settings.max_kmh, self.settings.max_km))
 
     @staticmethod
@@ -86,7 +86,9 @@ class DailySummary(View):
     """Each individual's daily fix counts and median battery level."""
 
     name, key = "daily_summary", DAY
-    columns = columns("ind string, utc_date date, cohort string, age int, n_fixes bigint, npoints bigint, battery double")
+    columns = columns(
+        "ind string, utc_date date, cohort string, age int, n_fixes bigint, npoints bigint, battery double"
+    )
 
     def update(self, arrivals: Arrivals) -> None:
         self.table.upsert(arrivals.version, daily_summary(arrivals.fixes_in_periods(utc_date=utc_date("ts"))))
@@ -129,7 +131,9 @@ class AreaPresence(View):
     """Who was in which area in its year, and since when regularly. It rests on a second table of days present."""
 
     name, key = "area_presence", ("area_id", "ind")
-    columns = columns("area_id bigint, ind string, first_ts timestamp, last_ts timestamp, n_days bigint, regular_since date")
+    columns = columns(
+        "area_id bigint, ind string, first_ts timestamp, last_ts timestamp, n_days bigint, regular_since date"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, areas: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
