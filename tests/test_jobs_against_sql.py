@@ -25,6 +25,7 @@ SCALE_SENSITIVE = [
     "tracking_coverage",
     "trajectories",
     "communal_roost_nights",
+    "roost_commutes",
     "ranked_candidates",
     "pooled_cluster_areas",
     "export_territory_layer",

@@ -68,10 +68,13 @@ def test_order_statistics_are_exact_beyond_the_accuracy_of_their_sketch(spark, a
         "CASE WHEN id < 7 THEN int(log2(id + 1)) ELSE 3 + id % 2 END AS g",
         "CASE WHEN id % 1001 = 1000 THEN NULL WHEN g = 3 THEN round(sin(id) * 3) ELSE sin(id) END AS value",
     )
-    groups = rows.dropna().toPandas().groupby("g")["value"]
-    assert dict(tuples(quantiles.exact_median(rows, ["g"], "value", "m"))) == groups.median().to_dict()
-    expected = groups.agg(lambda values: np.quantile(values, 0.95, method="inverted_cdf")).to_dict()
-    assert dict(tuples(quantiles.exact_percentile(rows, ["g"], "value", "p", 95))) == expected
+    found = quantiles.aggregate_quantiles(
+        rows, ["g"], n="count(value)", middle=quantiles.median("value"), high=quantiles.percentile("value", 95)
+    )
+    assert tuples(found) == [
+        (g, len(values), values.median(), np.quantile(values, 0.95, method="inverted_cdf"))
+        for g, values in rows.dropna().toPandas().groupby("g")["value"]
+    ]
 
 
 def test_rows_are_numbered_across_partitions(spark):

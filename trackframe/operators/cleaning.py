@@ -18,7 +18,7 @@ from trackframe.operators.loading import (
     sent_by,
     short_id,
 )
-from trackframe.operators.quantiles import exact_median
+from trackframe.operators.quantiles import aggregate_quantiles, median
 from trackframe.operators.sequences import SplitTracks
 from trackframe.operators.spikes import flag_spikes
 from trackframe.settings import DEFAULTS, Settings
@@ -82,9 +82,6 @@ def sms_resend_audit(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             )
         )
         .where("has_sms")
-        .transform(materialize)
     )
-    counts = fallbacks.groupBy("ind").agg(
-        *named(n_sms="count(*)", n_resent="count_if(resent)", n_lost="count_if(NOT resent)")
-    )
-    return counts.join(exact_median(fallbacks, ["ind"], "delay_h", "median_delay_h"), "ind", "left")
+    counts = {"n_sms": "count(*)", "n_resent": "count_if(resent)", "n_lost": "count_if(NOT resent)"}
+    return aggregate_quantiles(materialize(fallbacks), ["ind"], **counts, median_delay_h=median("delay_h"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, listed, named, number_or_column
+from trackframe.operators.clustering import dbscan_by
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.selections import select_cohorts
 from trackframe.operators.spatial import pairs_within
 from trackframe.settings import DEFAULTS, Settings
+from trackframe.sources.scratch import materialize
 
 # A winter runs from the start of September to the end of March.
 WINTER_FIRST_MONTH = 9
@@ -75,6 +77,19 @@ def communal_rate(flagged: DataFrame, by: Sequence[str] = ("cohort", "ind")) ->
     return flagged.groupBy(*by).agg(*rate)
 
 
+def regular_communal_rate(roosts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Communal rates in which another individual counts only where it slept regularly that winter.
+
+    One stray night by a stranger would otherwise make a bird's own territory communal for the whole winter. A roost
+    is regular if it is a core point among its individual's roosts of that winter.
+    """
+    population = winter_population(roosts, settings).select("winter", "ind", "night", "x", "y")
+    labelled = dbscan_by(population, settings.cluster_dist_m, settings.cluster_min_days, ["ind", "winter"], "night")
+    regular = materialize(labelled.where("core"))
+    subjects = first_winter_subjects(roosts, settings)
+    return communal_rate(flag_communal(subjects, regular, settings.communal_radius_m, by=["winter"]))
+
+
 def communal_radius_sweep(
     roosts: DataFrame, radii_m: Sequence[int] = (10, 25, 50, 100), settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import life_year, utc_date
 from trackframe.functions.expressions import derive, double, named
-from trackframe.functions.geometry import area, distance_to
+from trackframe.functions.geometry import area, length
 from trackframe.kernels.surfaces import KERNEL_REACH, TILE_SIDE, density_levels
 from trackframe.operators.hulls import aggregate_hulls
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.quantiles import exact_median, exact_percentile
+from trackframe.operators.quantiles import aggregate_quantiles, median, percentile
 from trackframe.operators.selections import located
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
@@ -22,17 +22,14 @@ def home_range_polygons(tracks: DataFrame, percent: int = 95, age_cutoff: str =
     """Per individual and year of life, the convex polygon around the ``percent`` of fixes nearest their median."""
     year = ["ind", "life_year"]
     fixes = located(tracks).selectExpr("ind", f"{life_year(utc_date('ts'), age_cutoff)} AS life_year", "ts", "x", "y")
-    coordinates = fixes.selectExpr(*year, "ts", "posexplode(array(x, y)) AS (axis, metres)")
-    centres = (
-        exact_median(coordinates, [*year, "axis"], "metres", "middle")
-        .groupBy(*year)
-        .agg(*named(centre="struct(min_by(middle, axis) AS x, max_by(middle, axis) AS y)"))
-    )
-    centred = derive(balanced_join(fixes, materialize(centres), year, spread_by=["ts"]), dist_m=distance_to("centre"))
-    limits = materialize(exact_percentile(centred, [*year, "centre"], "dist_m", "limit_m", percent))
-    judged = balanced_join(fixes, limits, year, spread_by=["ts"]).selectExpr(
-        *year, "x", "y", f"{distance_to('centre')} <= limit_m AS kept"
-    )
+
+    def centred(centres: DataFrame) -> DataFrame:
+        joined = balanced_join(fixes, materialize(centres), year, spread_by=["ts"])
+        return derive(joined, dist_m=length("x - centre_x", "y - centre_y"))
+
+    centres = aggregate_quantiles(fixes, year, centre_x=median("x"), centre_y=median("y"))
+    limits = aggregate_quantiles(centred(centres), centres.columns, limit_m=percentile("dist_m", percent))
+    judged = centred(limits).selectExpr(*year, "x", "y", "dist_m <= limit_m AS kept")
     outlines = aggregate_hulls(
         judged, year, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)"
     )

@@ -16,20 +16,20 @@ MAX_HOT_KEYS = 100_000
 PROBES_PER_SHARE = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
     """The keys with more than ``rows_per_share`` rows, and the number of ``_shares`` that each needs."""
     sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_share}) AS _shares"))
     return sizes.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Count the rows per key now, and return the hot keys ready for broadcast; None if there are none."""
+    found = _hot_keys(rows, keys, HOT_KEY_ROWS.of(rows)).drop("_shares").toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
 def balanced_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-    weight: int = 1,
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join skewed ``rows`` to ``other`` (inner, left, semi or anti) without gathering a hot key in one task.
 
@@ -37,7 +37,7 @@ def balanced_join(
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(on), how)
-    return salted_join(rows, other, on, how, spread_by=spread_by, weight=weight)
+    return salted_join(rows, other, on, how, spread_by=spread_by)
 
 
 def salted_join(
@@ -57,7 +57,7 @@ def salted_join(
     keys, spread = list(on), listed(spread_by)
     rows_per_share = max(HOT_KEY_ROWS.of(rows) // weight, 1)
     stride = max(rows_per_share // PROBES_PER_SHARE, 1)
-    hot = F.broadcast(hot_keys(rows.where(f"pmod(hash({spread}), {stride}) = 0"), keys, rows_per_share // stride))
+    hot = F.broadcast(_hot_keys(rows.where(f"pmod(hash({spread}), {stride}) = 0"), keys, rows_per_share // stride))
     dealt = derive(rows.join(hot, keys, "left"), _salt=f"pmod(xxhash64({spread}), nvl(_shares, 1))")
     copied = derive(other.join(hot, keys, "left"), _salt="explode(sequence(0L, nvl(_shares, 1) - 1))")
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")

@@ -1,16 +1,17 @@
-"""Exact order statistics of groups that may be too large for one task.
+"""Exact medians and percentiles of groups that may be too large for one task.
 
-Spark's ``median`` keeps all distinct values of a group in memory. That suits one day of one individual, but not
-its whole year. Here a sketch first brackets the answer, and only the values inside the bracket are sorted.
+Spark's own ``median`` keeps a group's values in memory, which suits all but the hot groups. For those, a sketch
+first brackets the answer, and only the values inside the bracket are sorted.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, double, listed, named
-from trackframe.operators.joins import balanced_join
-from trackframe.sources.scratch import materialize
+from trackframe.operators.joins import find_hot_keys
 from trackframe.tuning import fits_task
 
 # The sketch misplaces a rank by at most 1/ACCURACY of the group; the bracket allows for three times that.
@@ -18,39 +19,63 @@ ACCURACY = 10_000
 MARGIN = 3 / ACCURACY
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each group's non-null values: the mean of the middle two for an even count."""
-    if fits_task(rows):
-        return rows.where(f"{value} IS NOT NULL").groupBy(*by).agg(*named(**{name: f"median({value})"}))
-    return _mean_at_ranks(rows, by, value, name, 0.5, "(_n + 1) div 2", "_n div 2 + 1")
+@dataclass(frozen=True)
+class Quantile:
+    """The mean of a column's non-null values at two equal or adjacent ranks, given in terms of their count ``_n``."""
 
+    column: str
+    fraction: float
+    low_rank: str
+    high_rank: str
+    in_memory: str
 
-def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, name: str, percent: int) -> DataFrame:
-    """The smallest value of each group that at least ``percent`` of its non-null values do not exceed."""
-    rank = f"greatest((_n * {percent} + 99) div 100, 1)"
-    return _mean_at_ranks(rows, by, value, name, percent / 100, rank, rank)
 
+def median(column: str) -> Quantile:
+    """The middle value, or the mean of the middle two."""
+    return Quantile(column, 0.5, "(_n + 1) div 2", "_n div 2 + 1", in_memory="median({0})")
 
-def _mean_at_ranks(
-    rows: DataFrame, by: Sequence[str], value: str, name: str, fraction: float, low_rank: str, high_rank: str
-) -> DataFrame:
-    """Average the values at two adjacent or equal ranks near ``fraction``, given as expressions in the count."""
-    values = derive(rows, _value=value).where("_value IS NOT NULL")
-    limits = f"array({double(max(fraction - MARGIN, 0))}, {double(min(fraction + MARGIN, 1))})"
-    brackets = values.groupBy(*by).agg(
-        *named(_n="count(*)", _bracket=f"percentile_approx(_value, {limits}, {ACCURACY})")
-    )
+
+def percentile(column: str, percent: int) -> Quantile:
+    """The smallest value that at least ``percent`` of the values do not exceed."""
+
+    def rank(count: str) -> str:
+        return f"greatest(({count} * {percent} + 99) div 100, 1)"
+
+    in_memory = "get(sort_array(collect_list({0})), int(" + rank("count({0})") + ") - 1)"
+    return Quantile(column, percent / 100, rank("_n"), rank("_n"), in_memory)
+
+
+def aggregate_quantiles(rows: DataFrame, by: Sequence[str], /, **aggregates: str | Quantile) -> DataFrame:
+    """Group rows, computing SQL aggregates and quantiles. A job first finds the hot groups of a large table."""
+    hot = None if fits_task(rows) else find_hot_keys(rows, by)
+    quantiles = {name: wanted for name, wanted in aggregates.items() if isinstance(wanted, Quantile)}
+    if hot is None:
+        plain = {name: wanted.in_memory.format(wanted.column) for name, wanted in quantiles.items()}
+        return rows.groupBy(*by).agg(*named(**aggregates | plain))
+
+    cold = {name: wanted.in_memory.format(f"if(_hot, NULL, {wanted.column})") for name, wanted in quantiles.items()}
+    groups = rows.join(derive(hot, _hot="true"), list(by), "left").groupBy(*by).agg(*named(**aggregates | cold))
+    for name, wanted in quantiles.items():
+        selected = F.broadcast(_select(rows.join(hot, list(by), "left_semi"), by, wanted))
+        groups = derive(groups.join(selected, list(by), "left"), **{name: f"nvl({name}, _found)"}).drop("_found")
+    return groups
+
+
+def _select(rows: DataFrame, by: Sequence[str], wanted: Quantile) -> DataFrame:
+    """The quantile of each hot group, as ``_found``. Their number is bounded, so one row each may be broadcast."""
+    values = rows.selectExpr(*by, f"{wanted.column} AS _value").where("_value IS NOT NULL")
+    limits = f"array({double(max(wanted.fraction - MARGIN, 0))}, {double(min(wanted.fraction + MARGIN, 1))})"
+    sketch = named(_n="count(*)", _bracket=f"percentile_approx(_value, {limits}, {ACCURACY})")
     # Values above the bracket do not affect the ranks. Those below it are only counted, under a null value.
     tallies = (
-        balanced_join(values, materialize(brackets), by, spread_by=rows.columns)
+        values.join(F.broadcast(values.groupBy(*by).agg(*sketch)), list(by))
         .where("_value <= _bracket[1]")
         .groupBy(*by, "_n", *named(_value="if(_value < _bracket[0], NULL, _value)"))
         .count()
     )
     ranked = derive(tallies, _rank=f"sum(count) OVER (PARTITION BY {listed(by)} ORDER BY _value NULLS FIRST)")
-    found = "nvl(_value, raise_error('the quantile sketch exceeded its error bound'))"
     return (
-        ranked.where(f"_rank >= {low_rank} AND _rank - count < {high_rank}")
+        ranked.where(f"_rank >= {wanted.low_rank} AND _rank - count < {wanted.high_rank}")
         .groupBy(*by)
-        .agg(*named(**{name: f"avg({found})"}))
+        .agg(*named(_found="avg(nvl(_value, raise_error('the quantile sketch exceeded its error bound')))"))
     )

@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import night_date, utc_date
+from trackframe.functions.calendar import HOUR_US, MINUTE_US, micros_between, night_date, shifted, utc_date
 from trackframe.functions.expressions import derive, double, named
 from trackframe.functions.geometry import distance_to
 from trackframe.functions.projection import Projection, project
+from trackframe.functions.solar import SUN_TIMES, with_sun_times
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.selections import in_phase
+from trackframe.operators.quantiles import aggregate_quantiles, median
+from trackframe.operators.selections import in_phase, located
 from trackframe.operators.spatial import pairs_within
 from trackframe.settings import DEFAULTS
+from trackframe.sources.scratch import materialize
 
 NIGHT_BY_NIGHT = "(PARTITION BY ind ORDER BY night)"
 
+# Well beyond GPS noise, so that a poor fix does not count as a departure.
+AT_ROOST_M = 150.0
+
 
 def night_roosts(tracks: DataFrame, projection: Projection = DEFAULTS.projection) -> DataFrame:
     """Estimate each night's roost as the median position of its fixes, with their number and scatter in metres.
@@ -21,14 +27,12 @@ def night_roosts(tracks: DataFrame, projection: Projection = DEFAULTS.projection
     """
     # Merging partial variances can leave a rounding error where identical positions should give exactly 0.
     scatter = "if(count(*) > 1 AND min(x) = max(x) AND min(y) = max(y), 0D, sqrt(var_samp(x) + var_samp(y)))"
-    return (
-        in_phase(tracks, "night")
-        .where("cohort IS NOT NULL")
-        .groupBy("ind", *named(night=night_date("ts")), "cohort")
-        .agg(*named(lat="median(lat)", lon="median(lon)", n="count(*)", std_m=scatter))
-        .selectExpr("cohort", "ind", "night", "lat", "lon", "'night' AS sunpos", "n", "std_m")
-        .transform(project, projection)
+    fixes = derive(in_phase(tracks, "night").where("cohort IS NOT NULL"), night=night_date("ts"))
+    roosts = aggregate_quantiles(
+        fixes, ["ind", "night", "cohort"], lat=median("lat"), lon=median("lon"), n="count(*)", std_m=scatter
     )
+    ordered = roosts.selectExpr("cohort", "ind", "night", "lat", "lon", "'night' AS sunpos", "n", "std_m")
+    return project(ordered, projection)
 
 
 def same_night_roost_mates(roosts: DataFrame, radius: float = DEFAULTS.communal_radius_m) -> DataFrame:
@@ -57,15 +61,50 @@ def roost_commutes(roosts: DataFrame, tracks: DataFrame) -> DataFrame:
     """Measure how far from each roost the daylight fixes of the next day lie."""
     daylight = in_phase(tracks, "day").selectExpr("ind", f"date_sub({utc_date('ts')}, 1) AS night", "ts", "x", "y")
     starts = roosts.selectExpr("ind", "night", "struct(x, y) AS roost")
-    return (
-        derive(balanced_join(daylight, starts, ["ind", "night"], spread_by=["ts"]), dist_m=distance_to("roost"))
-        .groupBy("ind", "night")
-        .agg(
-            *named(
-                n_day_fixes="count(*)",
-                median_dist_m="median(dist_m)",
-                max_dist_m="max(dist_m)",
-                farthest_ts="min(struct(-dist_m, ts)).ts",
-            )
-        )
+    return aggregate_quantiles(
+        derive(balanced_join(daylight, starts, ["ind", "night"], spread_by=["ts"]), dist_m=distance_to("roost")),
+        ["ind", "night"],
+        n_day_fixes="count(*)",
+        median_dist_m=median("dist_m"),
+        max_dist_m="max(dist_m)",
+        farthest_ts="min(struct(-dist_m, ts)).ts",
+    )
+
+
+def roost_times(roosts: DataFrame, tracks: DataFrame, reach_m: float = AT_ROOST_M) -> DataFrame:
+    """Estimate when each bird came to its roost and left it, also in minutes after sunset and sunrise.
+
+    The stay is the unbroken run of fixes within ``reach_m`` of the roost around solar midnight. It began halfway
+    between the last fix elsewhere and the first at the roost, and ended likewise; half that gap is the error.
+    """
+    night = ["ind", "night"]
+    midnight = "timestamp_seconds((unix_date(night) + 1L) * 86400 - floor(lon * 240))"
+    places = roosts.selectExpr(*night, "struct(x, y) AS roost", f"{midnight} AS midnight")
+    dated = located(tracks).selectExpr("ind", f"{night_date('ts')} AS night", "ts", "x", "y")
+    fixes = derive(
+        balanced_join(dated, places, night, spread_by=["ts"]), away=f"{distance_to('roost')} > {double(reach_m)}"
+    )
+    absences = fixes.groupBy(night).agg(
+        *named(before="max(if(away AND ts < midnight, ts, NULL))", after="min(if(away AND ts >= midnight, ts, NULL))")
+    )
+    stays = (
+        balanced_join(dated, materialize(absences), night, spread_by=["ts"])
+        .where("nvl(ts > before, true) AND nvl(ts < after, true)")
+        .groupBy(*night, "before", "after")
+        .agg(*named(first="min(ts)", last="max(ts)"))
+        .join(roosts.select(*night, "lat", "lon"), night)
+    )
+    events = (
+        ("arrival", "before", "first", -12, "sunset_start_s"),
+        ("departure", "last", "after", 12, "sunrise_end_s"),
     )
+    for event, start, end, hours_to_noon, sun_time in events:
+        stays = derive(
+            with_sun_times(derive(stays, ts=shifted(midnight, hours_to_noon * HOUR_US))),
+            **{
+                f"{event}_ts": f"timestamp_micros(unix_micros({start}) + {micros_between(start, end)} div 2)",
+                f"{event}_sun_min": f"(unix_micros({event}_ts) / 1e6 - {sun_time}) / 60",
+                f"{event}_error_min": f"{micros_between(start, end)} / {2 * MINUTE_US}",
+            },
+        ).drop("ts", start, end, *SUN_TIMES)
+    return stays.drop("lat", "lon")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import micros_between
 from trackframe.functions.expressions import derive, listed, named
-from trackframe.operators.joins import balanced_join, hot_keys
-from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS
+from trackframe.operators.joins import balanced_join, find_hot_keys
+from trackframe.tuning import SLICE_SECONDS
 
 ALONG_TRACK = "(PARTITION BY ind ORDER BY ts)"
 IN_SLICE = "(PARTITION BY _slice, ind ORDER BY ts)"
@@ -35,15 +35,12 @@ class SplitTracks:
     @classmethod
     def of(cls, rows: DataFrame) -> "SplitTracks":
         """Divide the rows. This runs a job that counts them per individual."""
-        found = hot_keys(rows, ["ind"], HOT_KEY_ROWS.of(rows)).select("ind").toArrow()
-        if found.num_rows == 0:
+        ids = find_hot_keys(rows, ["ind"])
+        if ids is None:
             return cls(rows.repartition("ind"))
-        spark = rows.sparkSession
-        ids = F.broadcast(spark.createDataFrame(found))
-        # Adaptive execution would give each part half of the cores, whatever their sizes.
-        short = rows.join(ids, "ind", "left_anti").repartition(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), "ind"
-        )
+        # Without a fixed number, adaptive execution would give each part half of the cores, whatever their sizes.
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        short = rows.join(ids, "ind", "left_anti").repartition(n_partitions, "ind")
         return cls(short, rows.join(ids, "ind", "left_semi"), ids)
 
     def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> "SplitTracks":

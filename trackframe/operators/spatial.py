@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackframe.functions import geometry
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
 from trackframe.operators.joins import balanced_join, salted_join
 from trackframe.sources.scratch import materialize
-from trackframe.tuning import on_all_cores
+from trackframe.tuning import fits_broadcast, on_all_cores
 
 CELL = ("_side", "_col", "_row")
 
@@ -57,7 +58,10 @@ def pairs_within(first: DataFrame, second: DataFrame, radius: float | str, on: S
     probes = _covering(
         packed(second, "b"), "struct(b.x AS west, b.y AS south, b.x AS east, b.y AS north)", f"{reach} * 1.000001D"
     )
-    pairs = balanced_join(probes, homes, [*on, *CELL], spread_by=["b"], weight=PAIRING_WEIGHT)
+    if fits_broadcast(homes):
+        pairs = probes.join(F.broadcast(homes), [*on, *CELL])
+    else:
+        pairs = salted_join(homes, probes, [*on, *CELL], spread_by=["a"], weight=PAIRING_WEIGHT)
     measured = pairs.selectExpr(*on, "a", "b", f"{geometry.distance_between('a', 'b')} AS dist_m")
     return measured.where(f"dist_m <= {reach}")
 
@@ -103,9 +107,8 @@ class AreaIndex:
 
     def match(self, points: DataFrame, on: Sequence[str] = (), spread_by: Sequence[str] = ("ind", "ts")) -> DataFrame:
         """One row per point and area that holds it, border included, with the columns of both."""
-        probes = _in_cells(
-            points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]]
-        )
+        sides = [double(side) for side in self._sides or [FINEST_AREA_CELL_M]]
+        probes = _in_cells(points.where("x IS NOT NULL"), sides)
         in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
         in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
         in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES)

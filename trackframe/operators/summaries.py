@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from trackframe.functions.calendar import hours_between, month_start, utc_date
 from trackframe.functions.expressions import derive, double, named
-from trackframe.operators.quantiles import exact_median
+from trackframe.operators.quantiles import aggregate_quantiles, median
 from trackframe.operators.selections import located, with_age_class
 from trackframe.operators.sequences import with_neighbours
 from trackframe.operators.spikes import step_metrics
@@ -36,7 +36,7 @@ def tracking_coverage(tracks: DataFrame) -> DataFrame:
     fixes = tracks.selectExpr(
         "ind", "ts", "x", "battery", f"{utc_date('ts')} AS day", f"{month_start('day')} AS month_start"
     )
-    counts = fixes.groupBy(*month).agg(*named(n_fixes="count(*)"))
+    counts = aggregate_quantiles(fixes, month, n_fixes="count(*)", battery=median("battery"))
     gaps = (
         with_neighbours(located(fixes).drop("x", "battery"), ["ts"], {"before": -1})
         .groupBy(*month, "day")
@@ -45,7 +45,7 @@ def tracking_coverage(tracks: DataFrame) -> DataFrame:
         .agg(*named(n_located="sum(n)", n_days="count(*)", longest_gap_h="max(gap_h)"))
     )
     calendar = (
-        counts.groupBy("ind")
+        fixes.groupBy("ind")
         .agg(*named(first="min(month_start)", last="max(month_start)"))
         .selectExpr("ind", "first", "explode(sequence(0, int(months_between(last, first)))) AS later")
         .selectExpr("ind", "add_months(first, later) AS month_start")
@@ -53,7 +53,7 @@ def tracking_coverage(tracks: DataFrame) -> DataFrame:
     return (
         calendar.join(counts, month, "left")
         .join(gaps, month, "left")
-        .join(exact_median(fixes, month, "battery", "battery"), month, "left")
+        .select(*month, "n_fixes", "n_located", "n_days", "longest_gap_h", "battery")
         .fillna(0, ["n_fixes", "n_located", "n_days"])
     )
 

@@ -28,6 +28,12 @@ def communal_radius_sweep(spark: SparkSession, input_dir: str, **options) -> Dat
     return communal.communal_radius_sweep(study.table("night_roosts"), settings=study.settings)
 
 
+def regular_communal_rate(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Give each young bird's communal rate without the places that others visited only once or twice."""
+    study = Study(spark, input_dir, **options)
+    return communal.regular_communal_rate(study.table("night_roosts"), study.settings)
+
+
 def same_night_roost_mates(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Count the individuals that slept beside each roost on that very night."""
     study = Study(spark, input_dir, **options)
@@ -46,6 +52,12 @@ def roost_commutes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     return roosts.roost_commutes(study.table("night_roosts"), study.table("clean_tracks"))
 
 
+def roost_times(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Estimate when birds come to their roosts and leave them, relative to sunset and sunrise."""
+    study = Study(spark, input_dir, **options)
+    return roosts.roost_times(study.table("night_roosts"), study.table("clean_tracks"))
+
+
 def _roosts_at_sites(study: Study) -> DataFrame:
     return sites.assign_sites(
         study.table("night_roosts"), study.settings.cluster_dist_m, study.settings.cluster_min_days

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.operators import social
-from trackframe.plans.tracks import resample_hourly
+from trackframe.plans.tracks import clean_tracks, resample_hourly
+
+
+def encounters(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Find the pairs of clean fixes of different individuals within 25 m and 10 minutes of each other."""
+    return social.encounters(clean_tracks(spark, input_dir, **options))
 
 
 def hourly_dyads(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.functions.solar import SUN_TIMES, with_sun_times
-from trackframe.operators import cleaning, loading, ranges, resampling, spikes, summaries
+from trackframe.operators import cleaning, loading, ranges, resampling, spikes, summaries, tag_health
 from trackframe.operators import trajectories as lines
 from trackframe.plans.study import Study
 from trackframe.sources.track_archive import read_archive, write_archive
@@ -88,6 +88,11 @@ def tracking_coverage(spark: SparkSession, input_dir: str, **options) -> DataFra
     return summaries.tracking_coverage(clean_tracks(spark, input_dir, **options))
 
 
+def tracking_sessions(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """List each individual's spells of clean fixes without a gap of 24 hours."""
+    return tag_health.merge_spells(tag_health.daily_spells(clean_tracks(spark, input_dir, **options)))
+
+
 def juvenile_phase_timeline(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Show how each day of a bird's first year is covered by day, twilight and night fixes."""
     return summaries.juvenile_phase_timeline(clean_tracks(spark, input_dir, **options))
