@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import AS_IF_HUGE, run, run_side_by_side, session_settings
-from trackframe.plans import maintenance, sql
+from trackframe.plans import ingest, maintenance, sql
 from trackframe.plans.catalog import JOBS
 from trackframe.plans.study import Study
 
@@ -42,8 +42,8 @@ SCALE_SENSITIVE = [
 @pytest.fixture(scope="module")
 def study_results(request, study):
     def compute(job: str) -> DataFrame:
-        updates_tables = JOBS[job].__module__ == maintenance.__name__
-        return JOBS[job](study.spark, study.input_dir) if updates_tables else run(study, job)
+        needs_own_folder = JOBS[job].__module__ in (ingest.__name__, maintenance.__name__)
+        return JOBS[job](study.spark, study.input_dir) if needs_own_folder else run(study, job)
 
     return run_side_by_side(request, compute)
 
@@ -61,7 +61,7 @@ def live_results(request, spark, flock_dir):
     return run_side_by_side(request, lambda job: JOBS[job](spark, flock_dir))
 
 
-@pytest.mark.parametrize("job", [name for name in STATED if name not in (*LIVE, "ingest_csv_study")])
+@pytest.mark.parametrize("job", [name for name in STATED if name not in LIVE])
 def test_job_matches_its_statement(study, study_results, job):
     assert_same_rows(study_results[job].result(), run_sql(job, study.input_dir))
 

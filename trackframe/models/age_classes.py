@@ -36,8 +36,9 @@ PREDICTORS = (
 
 def movement_months(tracks: DataFrame) -> DataFrame:
     """One row per individual and month with a located fix: the ``PREDICTORS``, and whether it was a ``juvenile``."""
+    # Whole metres leave few distinct values to hold, however many fixes a day has.
     places = {
-        f"{phase}_{axis}": f"median(if(sunpos = '{phase}', {axis}, NULL))"
+        f"{phase}_{axis}": f"median(if(sunpos = '{phase}', floor({axis}), NULL))"
         for phase in ("day", "night")
         for axis in "xy"
     }

@@ -28,7 +28,8 @@ def tag_days(fixes: DataFrame, individuals: DataFrame) -> DataFrame:
 
     ``fixes`` must still include those sent after a loss.
     """
-    quartiles = {f"{axis}s": f"percentile({axis}, array(0.25D, 0.5D, 0.75D))" for axis in "xy"}
+    # Whole metres leave few distinct values to hold, however many fixes a day has.
+    quartiles = {f"{axis}s": f"percentile(floor({axis}), array(0.25D, 0.5D, 0.75D))" for axis in "xy"}
     days = (
         fixes.where("x IS NOT NULL")
         .groupBy("ind", *named(utc_date=utc_date("ts")))

@@ -6,10 +6,11 @@ from, each weighted by its precision. A fix taken in flight has no such neighbou
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import hours_between
+from trackframe.functions.calendar import HOUR_US, hours_between
 from trackframe.functions.expressions import derive, double, named
 from trackframe.functions.geometry import distance_to, is_finite
 from trackframe.operators.loading import admit_fixes
@@ -49,35 +50,45 @@ def receiver_error(tracks: DataFrame) -> float:
     return median_cm / 100 / math.sqrt(math.log(4)) if median_cm else NOMINAL_ERROR_M
 
 
+def _neighbour_weights(outward: Sequence[str]) -> dict[str, str]:
+    """Steps for the offset and the weight of each neighbour on one side, the nearest first."""
+    steps, unbroken, nearer_dx, nearer_dy = {}, "true", "0", "0"
+    for other in outward:
+        gap, dx, dy, spread, stays = (f"__{name}_{other}" for name in ("gap", "dx", "dy", "spread", "stays"))
+        is_near = f"{dx} * {dx} + {dy} * {dy} <= {double(SAME_PLACE_SIGMAS**2)} * (variance + {spread})"
+        steps |= {
+            gap: f"abs(nvl({other}.hours - hours, double('inf')))",
+            dx: f"nvl({other}.x - x, 0)",
+            dy: f"nvl({other}.y - y, 0)",
+            spread: f"nvl({other}.variance, 0) + {double(DRIFT_M2_PER_H)} * {gap}",
+            stays: f"{unbroken} AND {gap} <= {MAX_GAP_H} AND ({is_near}) IS TRUE",
+            # A stuck receiver repeats one reading, which is no further evidence.
+            f"__weight_{other}": f"if({stays} AND ({dx} != {nearer_dx} OR {dy} != {nearer_dy}), 1 / {spread}, 0D)",
+        }
+        unbroken, nearer_dx, nearer_dy = stays, dx, dy
+    return steps
+
+
 def smooth_tracks(tracks: DataFrame, error_m: float) -> DataFrame:
     """Add the estimate ``smooth_x``, ``smooth_y``, its standard error per axis ``sigma_m``, and ``n_used`` fixes."""
-    measured = derive(tracks, variance=f"pow({double(error_m)} * nvl(hdop, {double(UNKNOWN_HDOP)}), 2)")
-    steps = range(1, NEIGHBOURS_EACH_WAY + 1)
-    offsets = {f"{side}_{step}": sign * step for side, sign in (("before", -1), ("after", 1)) for step in steps}
-
-    weights = {}
-    for side in ("before", "after"):
-        unbroken, nearer = "true", "struct(x, y)"
-        for other in (f"{side}_{step}" for step in steps):
-            gap_h = f"abs({hours_between('ts', f'{other}.ts')})"
-            reach = f"{double(SAME_PLACE_SIGMAS)} * sqrt(variance + __spread_{other})"
-            weights[f"__spread_{other}"] = f"{other}.variance + {double(DRIFT_M2_PER_H)} * {gap_h}"
-            weights[f"__stays_{other}"] = f"{unbroken} AND {gap_h} <= {MAX_GAP_H} AND {distance_to(other)} <= {reach}"
-            # A stuck receiver repeats one reading, which is no further evidence.
-            repeated = f"{other}.x = {nearer}.x AND {other}.y = {nearer}.y"
-            weights[f"__weight_{other}"] = f"if(__stays_{other} AND NOT ({repeated}), 1 / __spread_{other}, 0D)"
-            unbroken, nearer = f"__stays_{other}", other
+    measured = derive(
+        tracks,
+        hours=f"unix_micros(ts) / {HOUR_US}",
+        variance=f"pow({double(error_m)} * nvl(hdop, {double(UNKNOWN_HDOP)}), 2)",
+    )
+    earlier = {f"before_{step}": -step for step in range(1, NEIGHBOURS_EACH_WAY + 1)}
+    later = {f"after_{step}": step for step in range(1, NEIGHBOURS_EACH_WAY + 1)}
 
-    def estimate(axis: str) -> str:
-        pulls = " + ".join(f"nvl(__weight_{other} * ({other}.{axis} - {axis}), 0)" for other in offsets)
-        return f"{axis} + ({pulls}) / __precision"
+    def summed(own: str, term: str) -> str:
+        return " + ".join([own, *(term.format(other) for other in earlier | later)])
 
     return derive(
-        with_neighbours(measured, ["ts", "x", "y", "variance"], offsets),
-        **weights,
-        __precision=" + ".join(["1 / variance", *(f"__weight_{other}" for other in offsets)]),
-        smooth_x=estimate("x"),
-        smooth_y=estimate("y"),
+        with_neighbours(measured, ["hours", "x", "y", "variance"], earlier | later),
+        **_neighbour_weights(list(earlier)),
+        **_neighbour_weights(list(later)),
+        __precision=summed("1 / variance", "__weight_{0}"),
+        smooth_x=f"x + ({summed('0', '__weight_{0} * __dx_{0}')}) / __precision",
+        smooth_y=f"y + ({summed('0', '__weight_{0} * __dy_{0}')}) / __precision",
         sigma_m="sqrt(1 / __precision)",
-        n_used=" + ".join(["1", *(f"int(__weight_{other} > 0)" for other in offsets)]),
-    ).drop("variance", *offsets)
+        n_used=summed("1", "int(__weight_{0} > 0)"),
+    ).drop("hours", "variance", *earlier, *later)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from trackframe.functions.calendar import hours_between
-from trackframe.functions.expressions import derive, double
+from trackframe.functions.expressions import derive, double, fenced, listed
 from trackframe.functions.geometry import distance_between
 from trackframe.operators.sequences import SplitTracks, fill_in, with_neighbours
 from trackframe.settings import DEFAULTS
@@ -89,24 +89,23 @@ def spike_runs(
     def is_cut(start: str, end: str) -> str:
         return f"({_kmh(start, end)} >= {double(max_kmh)} OR {_km(start, end)} >= {double(max_km)})"
 
-    ahead = {f"fix_{offset}": offset for offset in range(1, max_fixes + 1)}
-    located = tracks.where("x IS NOT NULL").select("ind", *_FIX)
-    around = derive(with_neighbours(located, _FIX, {"before": -1} | ahead), fix_0="struct(ts, x, y)")
-    endings = " ".join(
-        f"WHEN {is_cut(f'fix_{size - 1}', f'fix_{size}')} "
-        f"THEN struct({size}L AS n_fixes, fix_{size - 1} AS last, fix_{size} AS after)"
-        for size in ahead.values()
+    ahead = {f"ahead_{offset}": offset for offset in range(1, max_fixes + 1)}
+    around = with_neighbours(tracks.where("x IS NOT NULL").select("ind", *_FIX), _FIX, {"before": -1} | ahead)
+    entered = derive(
+        around.where(is_cut("before", "struct(ts, x, y)")),
+        fixes=f"array(struct(ts, x, y), {listed(ahead)})",
+        n=f"int(array_position(transform(sequence(1, {max_fixes}), i -> {is_cut('fixes[i - 1]', 'fixes[i]')}), true))",
     )
     return (
-        derive(around.where(is_cut("before", "fix_0")), run=f"CASE {endings} END")
-        .where("run IS NOT NULL")
+        fenced(entered, "n")
+        .where("n > 0")
         .selectExpr(
             "ind",
             "ts AS first_ts",
-            "run.last.ts AS last_ts",
-            "run.n_fixes",
-            f"{_km('before', 'fix_0')} AS in_km",
-            f"{_km('run.last', 'run.after')} AS out_km",
-            f"{_km('before', 'run.after')} AS bridge_km",
+            "fixes[n - 1].ts AS last_ts",
+            "bigint(n) AS n_fixes",
+            f"{_km('before', 'fixes[0]')} AS in_km",
+            f"{_km('fixes[n - 1]', 'fixes[n]')} AS out_km",
+            f"{_km('before', 'fixes[n]')} AS bridge_km",
         )
     )

@@ -1,36 +1,38 @@
-"""Jobs that read a study's raw CSV files."""
+"""Jobs that read a study's raw CSV text.
+
+They take the exports from ``fixes.csv`` and the register sheets from ``individuals.csv`` in the input folder, each
+a file or a folder of files. Where these are missing, they take the tables ``export_lines`` and ``register_lines``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.plans.study import Study
-from trackframe.sources import csv_files
+from trackframe.plans.study import CsvStudy
 
 
-def _read_records(study: Study, name: str, lines_table: str, csv_path: str | None) -> DataFrame:
-    lines = csv_files.read_lines(study.spark, csv_path) if csv_path else study.input(lines_table)
-    accepted, quarantined = csv_files.store_records(csv_files.PARSERS[name](lines), study.output_dir, name)
+def _all_records(study: CsvStudy, name: str) -> DataFrame:
+    accepted, quarantined = study.parse_csv(name)
     return accepted.unionByName(quarantined.drop("line_text"))
 
 
-def read_fix_exports(spark: SparkSession, input_dir: str, csv_path: str | None = None, **options) -> DataFrame:
-    """Type the lines of fix exports, from the table ``export_lines`` or else from the files at ``csv_path``.
+def read_fix_exports(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Type the lines of fix exports by each file's header, and give every line a status.
 
-    Readable fixes are stored as ``fixes``, and the other lines as ``fixes_quarantine`` with their text and status.
+    Readable fixes are stored as ``fixes``, and the other lines as ``fixes_quarantine`` with their text.
     """
-    return _read_records(Study(spark, input_dir, **options), "fixes", "export_lines", csv_path)
+    return _all_records(CsvStudy(spark, input_dir, **options), "fixes")
 
 
-def read_register_sheets(spark: SparkSession, input_dir: str, csv_path: str | None = None, **options) -> DataFrame:
-    """Type the lines of register sheets, from the table ``register_lines`` or else from the files at ``csv_path``.
+def read_register_sheets(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Type the lines of register sheets by each sheet's header, and give every line a status.
 
     Each individual's newest readable entry is stored in ``individuals``, and the rest in ``individuals_quarantine``.
     """
-    return _read_records(Study(spark, input_dir, **options), "individuals", "register_lines", csv_path)
+    return _all_records(CsvStudy(spark, input_dir, **options), "individuals")
 
 
 def ingest_csv_study(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Take ``fixes.csv`` and ``individuals.csv``, each a file or a folder of files, to the stored clean table.
+    """Take both kinds of CSV files to the stored clean table in one run.
 
     Unreadable lines are quarantined with their file, line number and reason, and never stop the job.
     """
-    return Study(spark, input_dir, **options).table("clean_tracks")
+    return CsvStudy(spark, input_dir, **options).table("clean_tracks")

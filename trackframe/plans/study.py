@@ -19,7 +19,7 @@ from trackframe.plans.outputs import DEFAULT_TARGETS, OUTPUTS, RESULTS
 from trackframe.settings import DEFAULTS, Settings, SettingsError
 from trackframe.sources import csv_files, layers
 from trackframe.sources.files import Files
-from trackframe.sources.schemas import INPUTS
+from trackframe.sources.schemas import INPUTS, LINE_TABLES
 from trackframe.sources.scratch import scratch_folder
 from trackframe.sources.tables import (
     InputError,
@@ -115,12 +115,16 @@ class Study:
         rows = reduce(DataFrame.union, [*parts, blanks])
         return rows.groupBy("output_name").agg(*named(n_rows="sum(n)", n_individuals="count(DISTINCT ind)"))
 
-    def _read(self, name: str) -> DataFrame:
+    def parse_csv(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """Store an input that is CSV text as a typed table and a quarantine of its other lines, and return both."""
         source = self._source(name)
-        if not source.endswith(".csv"):
+        lines = csv_files.read_lines(self.spark, source) if source.endswith(".csv") else self.input(LINE_TABLES[name])
+        return csv_files.store_records(csv_files.PARSERS[name](lines), self.output_dir, name)
+
+    def _read(self, name: str) -> DataFrame:
+        if self._source(name) == input_path(self.input_dir, name):
             return read_input(self.spark, self.input_dir, name)
-        records = csv_files.PARSERS[name](csv_files.read_lines(self.spark, source))
-        return csv_files.store_records(records, self.output_dir, name)[0]
+        return self.parse_csv(name)[0]
 
     def _current(self, name: str) -> DataFrame | None:
         record = self.record(name)
@@ -162,15 +166,25 @@ class Study:
         entries = self._files.walk(self.path(name))
         return _digest((entry.name, entry.size) for entry in entries if not entry.name.startswith(("_", ".")))
 
+    def _places(self, name: str) -> list[str]:
+        """Where an input may lie, in order of preference."""
+        as_csv = [f"{self.input_dir}/{name}.csv"] if name in csv_files.PARSERS else []
+        return [input_path(self.input_dir, name), *as_csv]
+
     def _source(self, name: str) -> str:
-        choices = [
-            input_path(self.input_dir, name),
-            *([f"{self.input_dir}/{name}.csv"] if name in csv_files.PARSERS else []),
-        ]
-        for path in choices:
+        for path in self._places(name):
             if self._files.exists(path):
                 return path
-        raise InputError(f"{name}: there is no {' and no '.join(choices)}")
+        raise InputError(f"{name}: there is no {' and no '.join(self._places(name))}")
+
+
+class CsvStudy(Study):
+    """A study whose fixes and individuals are always CSV text: in files, or else in the ``LINE_TABLES``."""
+
+    def _places(self, name: str) -> list[str]:
+        if name not in LINE_TABLES:
+            return super()._places(name)
+        return [f"{self.input_dir}/{name}.csv", input_path(self.input_dir, LINE_TABLES[name])]
 
 
 def _digest(entries: Iterable[tuple]) -> str:

@@ -28,7 +28,10 @@ INPUTS: dict[str, Columns] = {
     "known_nests": {"ind": "string", "lat": "double", "lon": "double"},
 }
 
-LOADED_TRACKS: Columns = {
+# The tables that hold an input's CSV files line by line.
+LINE_TABLES = {"fixes": "export_lines", "individuals": "register_lines"}
+
+TRACKS: Columns = {
     "ind": "string",
     "ts": "timestamp",
     "lat": "double",
@@ -36,8 +39,10 @@ LOADED_TRACKS: Columns = {
     "battery": "double",
     "cohort": "string",
     "age": "int",
+    "sunpos": "string",
+    "x": "double",
+    "y": "double",
 }
-TRACKS: Columns = LOADED_TRACKS | {"sunpos": "string", "x": "double", "y": "double"}
 FIX_ARCHIVE: Columns = {"event_id": "bigint"} | FIX_VALUES | {"revision_id": "bigint", "withdrawn": "boolean"}
 
 

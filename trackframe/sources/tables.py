@@ -11,7 +11,13 @@ from trackframe.sources.files import Files
 from trackframe.sources.schemas import INPUTS, Columns
 
 PLANE_COLUMNS = ("x", "y", "hull", "ring")
-RARELY_REPEATED = ("ts", "fix_ts", "shifted_ts", "lat", "lon", "x", "y")
+
+WRITE_OPTIONS = {
+    # Readers rely on the _SUCCESS marker, which some clusters turn off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Times and coordinates hardly repeat, so Parquet would build dictionaries for them only to discard them.
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("ts", "fix_ts", "shifted_ts", "lat", "lon", "x", "y")},
+}
 
 # Other tools choose other widths for numbers: a stored type, and a needed type that it may stand for.
 CONVERTIBLE = {("smallint", "int"), ("bigint", "int"), ("int", "bigint"), ("float", "double")}
@@ -77,7 +83,5 @@ def write_stage(
     if sort_by:
         frame = frame.sortWithinPartitions(*partition_by, *sort_by)
     Files(spark).set_aside(path)
-    # Times and coordinates hardly repeat, so Parquet would build dictionaries for them only to discard them.
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name in RARELY_REPEATED}
-    frame.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
+    frame.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
     return read_stage(spark, path, frame.schema)
