@@ -19,6 +19,9 @@ HELD_OUT = "aggregate(split(ind, ''), 0, (total, letter) -> total + ascii(letter
 # A light ridge penalty keeps the fit unique and finite when the classes are separable.
 RIDGE = 1e-3
 
+# Later digits depend on the order in which tasks finish, and would make reruns differ.
+DECIMALS = 7
+
 
 @dataclass(frozen=True)
 class Classification:
@@ -44,10 +47,13 @@ def classify(examples: DataFrame, label: str, predictors: Sequence[str]) -> Clas
         ]
         model = Pipeline(stages=stages).fit(rows.where("NOT held_out AND _label IS NOT NULL"))
         regression = model.stages[-1]
-        report["weights"] = dict(zip(predictors, regression.coefficients.toArray().tolist(), strict=True))
+        intercept, *weights = (
+            round(float(value), DECIMALS) for value in (regression.intercept, *regression.coefficients)
+        )
+        report["weights"] = dict(zip(predictors, weights, strict=True))
         # The same as model.transform, but in generated code and without shipping the model to the tasks.
-        terms = (f"{double(weight)} * {name}" for name, weight in report["weights"].items())
-        scored = derive(rows, score=f"1 / (1 + exp(-({' + '.join([double(regression.intercept), *terms])})))")
+        logit = " + ".join([double(intercept), *(f"{double(w)} * {name}" for name, w in report["weights"].items())])
+        scored = derive(rows, score=f"round(1 / (1 + exp(-({logit}))), {DECIMALS})")
     if all(n_held_out):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="_label")
         report["held_out_auc"] = evaluator.evaluate(scored.where("held_out AND _label IS NOT NULL"))

@@ -109,4 +109,5 @@ def _fit(sequences: DataFrame, model: TwoStates) -> TwoStates:
         previous, model = model, TwoStates(*_emissions(*counts[:, :3].T), initial.tolist(), transitions.tolist())
         if max(np.abs(np.subtract(new, old)).max() for new, old in zip(model, previous, strict=True)) < CONVERGED_BELOW:
             break
-    return model
+    # Later digits depend on the order in which the counts were added, and would make reruns differ.
+    return TwoStates(*(np.vectorize(lambda value: float(f"{value:.7g}"))(part).tolist() for part in model))

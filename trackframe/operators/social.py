@@ -99,11 +99,12 @@ def encounters(
     With ``among``, a part of ``tracks``, only the pairs that involve one of its fixes are found.
     """
     reach = minutes * MINUTE_US
-    first, last = (floored(f"(unix_micros(ts) + {margin})", 2 * reach) for margin in (-reach, reach))
+    period = 4 * reach
+    first, last = (floored(f"(unix_micros(ts) + {margin})", period) for margin in (-reach, reach))
     fix = ("ind", "ts", "x", "y")
-    everyone = located(tracks).selectExpr(*fix, f"{floored('unix_micros(ts)', 2 * reach)} AS period")
+    everyone = located(tracks).selectExpr(*fix, f"{floored('unix_micros(ts)', period)} AS period")
     probes = located(tracks if among is None else among).selectExpr(
-        *fix, f"explode(sequence({first}, {last}, {2 * reach}L)) AS period"
+        *fix, f"explode(sequence({first}, {last}, {period}L)) AS period"
     )
     pairs = (
         pairs_within(everyone, probes, radius, on=["period"])

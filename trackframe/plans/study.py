@@ -55,7 +55,7 @@ class Study:
         self, spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
     ) -> None:
         self.spark, self.input_dir, self.settings = spark, str(input_dir), settings
-        self.output_dir = str(output_dir or scratch_folder(spark, "study"))
+        self.output_dir = str(output_dir or scratch_folder(spark, "study")).rstrip("/")
         self.written: list[str] = []
         self._files = Files(spark)
         self._frames: dict[str, DataFrame] = {}

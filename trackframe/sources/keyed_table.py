@@ -5,7 +5,7 @@ folder counts once Spark has put its ``_SUCCESS`` marker there, so a stop leaves
 so many versions a snapshot folds the changes together. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ from trackframe.sources.tables import write_stage
 NO_VERSION = -1
 SNAPSHOT_EVERY = 16
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A stored table with one row per ``key``. The caller numbers its versions, which makes retries harmless."""
@@ -38,17 +40,20 @@ class KeyedTable:
         """The newest complete version, or ``NO_VERSION``."""
         return max(self._complete["changes"] + self._complete["snapshot"], default=NO_VERSION)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest. The bulk of them is not shuffled while changes are few."""
+    def read(self, version: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The rows as of a version, by default the newest. The bulk of them is not shuffled while changes are few.
+
+        ``only`` selects rows by their key alone. It is applied before the versions are merged, which saves that work.
+        """
         upto = self.version if version is None else version
         snapshot = max((number for number in self._complete["snapshot"] if number <= upto), default=NO_VERSION)
         later = [number for number in self._complete["changes"] if snapshot < number <= upto]
         if snapshot == NO_VERSION:
-            rows, later = self._scan("changes", later[:1]), later[1:]
+            rows, later = only(self._scan("changes", later[:1])), later[1:]
         else:
-            rows = self._scan("snapshot", [snapshot])
+            rows = only(self._scan("snapshot", [snapshot]))
         if later:
-            changes = self._scan("changes", later)
+            changes = only(self._scan("changes", later))
             newest = changes if len(later) == 1 else self._newest(changes)
             rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
         return rows.where("NOT _deleted").selectExpr(*self.columns)

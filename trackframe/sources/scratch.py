@@ -20,14 +20,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder below the checkpoint folder. Only a local session may go without the setting."""
+    """This application's folder below the checkpoint folder. Only a local session may go without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_DIR, None)
-        if not shared and not context.master.startswith("local"):
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="trackframe-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="trackframe-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return f"{shared}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

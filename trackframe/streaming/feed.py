@@ -26,13 +26,23 @@ MAX_TIME_RANGES = 8
 
 @dataclass(frozen=True)
 class Arrivals:
-    """What a view has yet to take in: the ``changed`` fixes, and the live tracks ``before`` and ``after`` them."""
+    """What has happened to the live ``tracks`` since the version that a view has ``seen``."""
 
-    version: int
-    changed: DataFrame
-    before: DataFrame
-    after: DataFrame
-    is_first: bool
+    tracks: KeyedTable
+    seen: int
+
+    @property
+    def version(self) -> int:
+        return self.tracks.version
+
+    @property
+    def is_first(self) -> bool:
+        return self.seen == NO_VERSION
+
+    @cached_property
+    def changed(self) -> DataFrame:
+        """The fixes that were added or replaced. None is ever removed."""
+        return self.tracks.changes(after=self.seen).drop("_deleted")
 
     @cached_property
     def nearby(self) -> str:
@@ -46,8 +56,8 @@ class Arrivals:
     def fixes_in_periods(self, **period: str) -> DataFrame:
         """All current fixes of those :meth:`periods`."""
         if self.is_first:
-            return self.after
-        dated = derive(self.after.where(self.nearby), **period)
+            return self.changed
+        dated = derive(self.tracks.read().where(self.nearby), **period)
         touched = balanced_join(dated, self.periods(**period), ["ind", *period], "left_semi", spread_by=["ts"])
         return touched.drop(*period)
 
@@ -114,12 +124,9 @@ class FixFeed:
     def update_views(self) -> None:
         """Bring each view up to the live tracks, however far behind it is. A view may so be added at any time."""
         for view in self.views:
-            seen = view.table.version
-            if seen < self.tracks.version:
-                changed = self.tracks.changes(after=seen).drop("_deleted")
-                before, after = self.tracks.read(seen), self.tracks.read()
+            if view.table.version < self.tracks.version:
                 with scratch_scope():
-                    view.update(Arrivals(self.tracks.version, changed, before, after, is_first=seen == NO_VERSION))
+                    view.update(Arrivals(self.tracks, seen=view.table.version))
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         """The batch's fixes that are new, or that take precedence over the stored fix of their time."""

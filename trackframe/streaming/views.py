@@ -4,6 +4,8 @@ After every batch, each equals what the batch operators give for the fixes recei
 :class:`CleanTracks` removes spikes; the others show fixes as soon as they arrive.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.functions.calendar import night_date, utc_date
@@ -39,10 +41,11 @@ class CleanTracks(View):
     name, columns, key = "clean_tracks", TRACKS, ("ind", "ts")
 
     def update(self, arrivals: Arrivals) -> None:
-        stale, fixes = self.table.read(), arrivals.after
-        if not arrivals.is_first:
-            stretches = materialize(self._stretches(stale, arrivals.changed))
-            stale, fixes = self._within(stale, stretches), materialize(self._within(fixes, stretches))
+        if arrivals.is_first:
+            stale, fixes = self.table.read(), arrivals.changed
+        else:
+            affected = partial(self._within, materialize(self._stretches(self.table.read(), arrivals.changed)))
+            stale, fixes = self.table.read(only=affected), materialize(arrivals.tracks.read(only=affected))
         self.table.replace(arrivals.version, stale, drop_spikes(fixes, self.settings.max_kmh, self.settings.max_km))
 
     @staticmethod
@@ -62,7 +65,7 @@ class CleanTracks(View):
         return extents.select("ind").join(anchors, "ind", "left")
 
     @staticmethod
-    def _within(tracks: DataFrame, stretches: DataFrame) -> DataFrame:
+    def _within(stretches: DataFrame, tracks: DataFrame) -> DataFrame:
         bounded = balanced_join(tracks, stretches, ["ind"], spread_by=["ts"])
         return bounded.where("ts BETWEEN nvl(_start, ts) AND nvl(_end, ts)").drop("_start", "_end")
 
@@ -111,7 +114,7 @@ class TagStatus(View):
         outdated = materialize(arrivals.changed.join(shown, FIX, "left_semi").select("ind"))
         readings = as_readings(arrivals.changed).unionByName(stored.join(outdated, "ind", "left_anti").drop("silent"))
         if not outdated.isEmpty():
-            readings = readings.unionByName(as_readings(of_individuals(arrivals.after, outdated)))
+            readings = readings.unionByName(as_readings(of_individuals(arrivals.tracks.read(), outdated)))
         self.table.replace(arrivals.version, stored, mark_silent(materialize(latest_readings(readings))))
 
 
@@ -122,7 +125,8 @@ class TrackingSessions(View):
     columns = columns("ind string, first_ts timestamp, last_ts timestamp, n_fixes bigint")
 
     def update(self, arrivals: Arrivals) -> None:
-        added = arrivals.changed.select(FIX).join(arrivals.before.where(arrivals.nearby), FIX, "left_anti")
+        known = arrivals.tracks.read(arrivals.seen).where(arrivals.nearby)
+        added = arrivals.changed.select(FIX).join(known, FIX, "left_anti")
         stale = self.table.read().join(arrivals.changed.select("ind").distinct(), "ind", "left_semi")
         self.table.replace(arrivals.version, stale, merge_spells(stale.unionByName(daily_spells(added))))
 
@@ -160,5 +164,6 @@ class Encounters(View):
     def update(self, arrivals: Arrivals) -> None:
         ends = self.table.read().selectExpr("*", "stack(2, ind_a, ts_a, ind_b, ts_b) AS (ind, ts)")
         stale = ends.join(arrivals.changed.select(FIX), FIX, "left_semi").drop(*FIX).distinct()
-        fresh = encounters(arrivals.after.where(arrivals.nearby), among=None if arrivals.is_first else arrivals.changed)
+        around = arrivals.tracks.read().where(arrivals.nearby)
+        fresh = encounters(around, among=None if arrivals.is_first else arrivals.changed)
         self.table.replace(arrivals.version, stale, fresh)
