@@ -20,7 +20,7 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def largest_partition_share(rows) -> float:
-    sizes = Counter(rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())
+    sizes = Counter(row.task for row in rows.selectExpr("spark_partition_id() AS task", "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -44,10 +44,13 @@ def test_positions_of_a_sliced_track_equal_those_of_one_window(as_if_huge, uneve
     assert_same_rows(sequences.with_position(uneven), plain)
 
 
-def test_a_dense_track_is_spread_over_tasks(spark):
-    dense = spark.range(20_000).selectExpr("'A' AS ind", "timestamp_seconds(id * 300) AS ts")
-    with session_settings(spark, KEEP_PARTITIONS | {tuning.HOT_KEY_ROWS.key: 1000}):
-        assert largest_partition_share(sequences.with_neighbours(dense, ["ts"], {"before": -1})) < 0.3
+@pytest.mark.parametrize("step_ms", [300_000, 1])
+def test_a_long_track_is_spread_over_tasks_even_if_it_is_one_burst(spark, step_ms):
+    dense = spark.range(20_000).selectExpr("'A' AS ind", f"timestamp_millis(id * {step_ms}) AS ts", "id")
+    with session_settings(spark, KEEP_PARTITIONS | {tuning.HOT_KEY_ROWS.key: 400}):
+        found = sequences.with_neighbours(dense, ["id"], {"before": -1})
+        assert largest_partition_share(found) < 0.3
+        assert tuples(found.where("NOT before.id <=> id - 1"), "id") == [(0,)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

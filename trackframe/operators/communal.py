@@ -16,6 +16,8 @@ from trackframe.sources.scratch import materialize
 # A winter runs from the start of September to the end of March.
 WINTER_FIRST_MONTH = 9
 WINTER_LAST_MONTH = 3
+WINTER_OF_NIGHT = f"""CASE WHEN month(night) >= {WINTER_FIRST_MONTH} THEN year(night)
+                           WHEN month(night) <= {WINTER_LAST_MONTH} THEN year(night) - 1 END"""
 
 # The buffer around a roost is the regular polygon that GIS tools draw for a circle, with a vertex due east.
 BUFFER_SIDES = 64
@@ -59,9 +61,7 @@ def first_winter_subjects(roosts: DataFrame, settings: Settings = DEFAULTS) -> D
 
 def winter_population(roosts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The roosts that subjects are compared with, and the ``winter`` in which each falls."""
-    winter = f"""CASE WHEN month(night) >= {WINTER_FIRST_MONTH} THEN year(night)
-                      WHEN month(night) <= {WINTER_LAST_MONTH} THEN year(night) - 1 END"""
-    dated = derive(select_cohorts(roosts, exclude=settings.excluded_cohorts), winter=winter)
+    dated = derive(select_cohorts(roosts, exclude=settings.excluded_cohorts), winter=WINTER_OF_NIGHT)
     return dated.where(F.expr("winter").isin(list(settings.winters)))
 
 
@@ -98,3 +98,19 @@ def communal_radius_sweep(
     subjects, population = first_winter_subjects(trials, settings), winter_population(trials, settings)
     flagged = flag_communal(subjects, population, "radius_m", by=["winter", "radius_m"])
     return communal_rate(flagged, by=["ind", "radius_m", "cohort"])
+
+
+def winter_site_fidelity(roosts: DataFrame, same_place_m: float = DEFAULTS.cluster_dist_m) -> DataFrame:
+    """For birds tracked in consecutive winters, the share of nights spent where they had slept the winter before."""
+    season = ["ind", "winter"]
+    now = derive(roosts, winter=WINTER_OF_NIGHT).where("winter IS NOT NULL").select(*season, "night", "x", "y")
+    before = derive(now, winter="winter + 1")
+    pairs = pairs_within(before, now, same_place_m, on=season)
+    return (
+        now.groupBy(season)
+        .agg(*named(n_nights="count(*)"))
+        .join(before.groupBy(season).agg(*named(n_nights_before="count(*)")), season)
+        .join(pairs.groupBy(season).agg(*named(n_returned="count(DISTINCT b.night)")), season, "left")
+        .fillna(0, ["n_returned"])
+        .transform(derive, fidelity="n_returned / n_nights")
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.expressions import derive, listed
+from trackframe.functions.expressions import derive, listed, named
 from trackframe.tuning import HOT_KEY_ROWS, fits_broadcast
 
 # Only this many keys count as hot, which bounds their list. Each other key then holds at most 1/100,000 of the
@@ -16,15 +16,18 @@ MAX_HOT_KEYS = 100_000
 PROBES_PER_SHARE = 32
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int, **details: str) -> DataFrame:
     """The keys with more than ``rows_per_share`` rows, and the number of ``_shares`` that each needs."""
-    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_share}) AS _shares"))
+    sizes = rows.groupBy(*keys).agg(*named(_shares=f"ceil(count(*) / {rows_per_share})", **details))
     return sizes.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Count the rows per key now, and return the hot keys ready for broadcast; None if there are none."""
-    found = _hot_keys(rows, keys, HOT_KEY_ROWS.of(rows)).drop("_shares").toArrow()
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], **details: str) -> DataFrame | None:
+    """Count the rows per key now, and return the hot keys ready for broadcast; None if there are none.
+
+    ``details`` are further aggregates to compute for each of them.
+    """
+    found = _hot_keys(rows, keys, HOT_KEY_ROWS.of(rows), **details).drop("_shares").toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 

@@ -10,7 +10,7 @@ from trackframe.functions.expressions import derive, listed, named
 from trackframe.kernels.resamples import resampled_sums
 from trackframe.operators.hulls import aggregate_hulls, smallest_rectangle
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.selections import select_cohorts, with_age_class
+from trackframe.operators.selections import located, select_cohorts, with_age_class
 from trackframe.settings import DEFAULTS
 
 DAY = ("ind", "utc_date")
@@ -76,6 +76,26 @@ def daytime_range(tracks: DataFrame, min_points: int = DEFAULTS.range_min_points
     )
 
 
+def range_interval_sweep(
+    tracks: DataFrame, daily: DataFrame, intervals_h: Sequence[int] = (1, 2, 4, 6), min_fixes: int = 12
+) -> DataFrame:
+    """How much of its daily range each individual would have shown had its tag fixed less often.
+
+    Each day with at least ``min_fixes`` and some movement is measured again from the first fix of every interval.
+    """
+    trial = [*DAY, "range_m", "interval_h"]
+    well_tracked = daily.where(f"npoints >= {min_fixes} AND range_m > 0").select(*DAY, "range_m")
+    thinned = (
+        balanced_join(_by_day(located(tracks), "ts"), well_tracked, DAY, spread_by=["ts"])
+        .transform(derive, interval_h=f"explode(array({listed(map(str, intervals_h))}))")
+        .groupBy(*trial, *named(slot="floor(unix_seconds(ts) / (3600 * interval_h))"))
+        .agg(*named(x="min_by(x, ts)", y="min_by(y, ts)"))
+    )
+    days = aggregate_hulls(thinned, trial, {"hull": "true"}, n="count(*)").withColumn("box", smallest_rectangle("hull"))
+    share = f"avg({_diagonal('box', 'n', 1)} / range_m)"
+    return days.groupBy("ind", "interval_h").agg(*named(n_days="count(*)", mean_fixes="avg(n)", range_share=share))
+
+
 def monthly_range(daily: DataFrame, cohorts: Sequence[str] = DEFAULTS.cohorts) -> DataFrame:
     """Each individual's mean daily range in kilometres, by age class and month of the year."""
     return (

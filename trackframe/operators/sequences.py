@@ -1,17 +1,17 @@
 """Neighbours, positions and runs along each track, without sorting a long track in one task.
 
-A short track is one window partition. A long one is cut into time slices, inside which the same windows do
-nearly all the work. Only the few rows at the ends of its slices, the seams, then meet in one partition to settle
-what crosses a cut.
+A short track is one window partition. A long one is cut into time slices: days, or parts of a day where that is
+still too much. Inside the slices the same windows do nearly all the work. Only the few rows at their ends, the
+seams, then meet in one partition to settle what crosses a cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.calendar import micros_between
+from trackframe.functions.calendar import SECOND_US, floored, micros_between
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.operators.joins import balanced_join, find_hot_keys
 from trackframe.tuning import SLICE_SECONDS
@@ -31,47 +31,60 @@ class SplitTracks:
     short: DataFrame
     long: DataFrame | None = None
     long_ids: DataFrame | None = None
+    busy_slices: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SplitTracks":
-        """Divide the rows. This runs a job that counts them per individual."""
+        """Divide the rows. This runs a job that counts them per individual, and one more if a track is long."""
         ids = find_hot_keys(rows, ["ind"])
         if ids is None:
             return cls(rows.repartition("ind"))
         # Without a fixed number, adaptive execution would give each part half of the cores, whatever their sizes.
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         short = rows.join(ids, "ind", "left_anti").repartition(n_partitions, "ind")
-        return cls(short, rows.join(ids, "ind", "left_semi"), ids)
+        long = rows.join(ids, "ind", "left_semi")
+        part_us = f"{micros_between('min(ts)', 'max(ts)')} div _shares + 1"
+        return cls(short, long, ids, find_hot_keys(_with_slice(long), ["ind", "_slice"], _part_us=part_us))
 
     def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> "SplitTracks":
         """Apply a step that does not depend on the order of the rows to both parts."""
         long = None if self.long is None else step(self.long, *args, **kwargs)
-        return SplitTracks(step(self.short, *args, **kwargs), long, self.long_ids)
+        return replace(self, short=step(self.short, *args, **kwargs), long=long)
 
     def left_join(self, per_individual: DataFrame) -> "SplitTracks":
         """Join a table with one row per individual without moving either part."""
         short = self.short.join(per_individual, "ind", "left")
         if self.long is None:
-            return SplitTracks(short)
+            return replace(self, short=short)
         of_long_tracks = F.broadcast(per_individual.join(self.long_ids, "ind", "left_semi"))
-        return SplitTracks(short, self.long.join(of_long_tracks, "ind", "left"), self.long_ids)
+        return replace(self, short=short, long=self.long.join(of_long_tracks, "ind", "left"))
+
+    def long_in_slices(self) -> DataFrame:
+        """The long tracks with ``_slice``, a number that rises with time."""
+        sliced = _with_slice(self.long)
+        if self.busy_slices is None:
+            return sliced
+        finer = "_slice + nvl((unix_micros(ts) - _slice) div _part_us, 0)"
+        return derive(sliced.join(self.busy_slices, ["ind", "_slice"], "left"), _slice=finer).drop("_part_us")
 
     def window(self, step: WindowStep, settled: str) -> DataFrame:
         """Apply a window step to whole tracks. ``settled`` tells the rows that other slices cannot affect or need."""
         whole = step(self.short, ALONG_TRACK, True)
         if self.long is None:
             return whole
-        seams_joined = derive(step(_sliced(self.long), IN_SLICE, False), _slice=f"if({settled}, _slice, NULL)")
+        in_slices = step(_by_slice(self.long_in_slices()), IN_SLICE, False)
+        seams_joined = derive(in_slices, _slice=f"if({settled}, _slice, NULL)")
         return whole.unionByName(step(seams_joined, IN_SLICE, True).drop("_slice"))
 
 
 def _with_slice(rows: DataFrame, time: str = "ts") -> DataFrame:
-    return rows.selectExpr("*", f"floor(unix_seconds({time}) / {SLICE_SECONDS.of(rows)}) AS _slice")
+    """Add ``_slice``: the start of the row's time slice in microseconds."""
+    return derive(rows, _slice=floored(f"unix_micros({time})", SLICE_SECONDS.of(rows) * SECOND_US))
 
 
-def _sliced(rows: DataFrame, time: str = "ts") -> DataFrame:
-    """Add ``_slice`` and partition by it. Left to itself, Spark would settle for a partitioning by ``ind``."""
-    return _with_slice(rows, time).repartition("_slice", "ind")
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """Partition by slice. Left to itself, Spark would settle for an existing partitioning by ``ind``."""
+    return rows.repartition("_slice", "ind")
 
 
 def fill_in(rows: DataFrame, /, **expressions: str) -> DataFrame:
@@ -103,9 +116,10 @@ def with_position(rows: DataFrame) -> DataFrame:
     short = derive(tracks.short, position=f"row_number() OVER {ALONG_TRACK} - 1L")
     if tracks.long is None:
         return short
-    sizes = _with_slice(tracks.long).groupBy("_slice", "ind").count()
+    sliced = tracks.long_in_slices()
+    sizes = sliced.groupBy("_slice", "ind").count()
     starts = sizes.selectExpr("_slice", "ind", "sum(count) OVER (PARTITION BY ind ORDER BY _slice) - count AS _start")
-    long = _sliced(tracks.long).join(starts, ["_slice", "ind"])
+    long = _by_slice(sliced).join(starts, ["_slice", "ind"])
     return short.unionByName(long.selectExpr(*rows.columns, f"_start + row_number() OVER {IN_SLICE} - 1 AS position"))
 
 
@@ -125,7 +139,8 @@ def merge_spans(spans: DataFrame, by: Sequence[str], max_gap_us: int) -> DataFra
         return derive(marked, _run=f"sum(_starts) OVER {window}").groupBy(*keys, "_run").agg(*merged).drop("_run")
 
     inner = f"lag(position) OVER {window} IS NOT NULL AND lead(position) OVER {window} IS NOT NULL"
-    return merge(derive(merge(_sliced(spans, "first_ts")), _slice=f"if({inner}, _slice, NULL)")).drop("_slice")
+    in_slices = merge(_by_slice(_with_slice(spans, "first_ts")))
+    return merge(derive(in_slices, _slice=f"if({inner}, _slice, NULL)")).drop("_slice")
 
 
 def of_individuals(rows: DataFrame, individuals: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
-"""How well tags are working: their spells of unbroken tracking, and their latest signs of life."""
+"""How well tags are working: their spells of unbroken tracking, their latest signs of life, and how long they last."""
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import HOUR_US, hours_between, utc_date
+from trackframe.functions.calendar import DAY_US, HOUR_US, hours_between, utc_date
 from trackframe.functions.expressions import derive, named
+from trackframe.sources.scratch import materialize
 
 SESSION_GAP_H = 24
 SILENT_AFTER_H = 72
 
+# A solar tag can sleep through a whole winter and wake again.
+ENDED_AFTER_DAYS = 180
+
 
 def daily_spells(tracks: DataFrame) -> DataFrame:
     """Each individual's days as spells. A date has no room for a gap that would end a session."""
@@ -59,3 +63,24 @@ def mark_silent(board: DataFrame, hours: int = SILENT_AFTER_H) -> DataFrame:
     """Add ``silent`` for tags last heard more than ``hours`` before the newest fix of all. ``board`` is read twice."""
     (newest,) = board.selectExpr("nvl(max(unix_micros(last_ts)), 0)").first()
     return derive(board, silent=f"unix_micros(last_ts) < {newest - hours * HOUR_US}")
+
+
+def tag_survival(tracks: DataFrame, ended_after_days: int = ENDED_AFTER_DAYS) -> DataFrame:
+    """The Kaplan-Meier curve of each cohort: the share still tracked, in every week in which a track stops.
+
+    A track has ended if it stops more than ``ended_after_days`` before the newest fix of all, and is otherwise
+    censored, since its tag may yet report again.
+    """
+    spans = materialize(
+        tracks.groupBy("ind", "cohort").agg(*named(first="unix_micros(min(ts))", last="unix_micros(max(ts))"))
+    )
+    (newest,) = spans.selectExpr("nvl(max(last), 0)").first()
+    ended = f"last < {newest - ended_after_days * DAY_US}"
+    kept = "exp(sum(ln(1 - n_ended / n_at_risk)) OVER (PARTITION BY cohort ORDER BY week))"
+    return (
+        spans.where("cohort IS NOT NULL")
+        .groupBy("cohort", *named(week=f"(last - first) div {7 * DAY_US}"))
+        .agg(*named(n_ended=f"count_if({ended})", n_censored=f"count_if(NOT {ended})"))
+        .transform(derive, n_at_risk="sum(n_ended + n_censored) OVER (PARTITION BY cohort ORDER BY week DESC)")
+        .transform(derive, survival=f"if(n_ended = n_at_risk, 0D, {kept})")
+    )

@@ -25,6 +25,12 @@ def daytime_range(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     return ranges.daytime_range(study.table("clean_tracks"), study.settings.range_min_points)
 
 
+def range_interval_sweep(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Show how much daily range is lost at one fix every 1, 2, 4 and 6 hours."""
+    study = Study(spark, input_dir, **options)
+    return ranges.range_interval_sweep(study.table("clean_tracks"), study.table("daily_range"))
+
+
 def monthly_range(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Average each study bird's daily range by month of the year, as a juvenile and as an adult."""
     study = Study(spark, input_dir, **options)

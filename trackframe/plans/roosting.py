@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.operators import communal, roosts
+from trackframe.operators import communal, night_activity, roosts
 from trackframe.operators import roost_sites as sites
 from trackframe.plans.study import Study
 
@@ -55,7 +55,19 @@ def roost_commutes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
 def roost_times(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Estimate when birds come to their roosts and leave them, relative to sunset and sunrise."""
     study = Study(spark, input_dir, **options)
-    return roosts.roost_times(study.table("night_roosts"), study.table("clean_tracks"))
+    return night_activity.roost_times(study.table("night_roosts"), study.table("clean_tracks"))
+
+
+def night_movements(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Find the nights on which a bird changed its roost in the dark, whose single roost estimate misleads."""
+    study = Study(spark, input_dir, **options)
+    return night_activity.night_movements(study.table("night_roosts"), study.table("clean_tracks"))
+
+
+def winter_site_fidelity(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Measure how much birds return to their roosts of the winter before."""
+    study = Study(spark, input_dir, **options)
+    return communal.winter_site_fidelity(study.table("night_roosts"), study.settings.cluster_dist_m)
 
 
 def _roosts_at_sites(study: Study) -> DataFrame:

@@ -93,6 +93,11 @@ def tracking_sessions(spark: SparkSession, input_dir: str, **options) -> DataFra
     return tag_health.merge_spells(tag_health.daily_spells(clean_tracks(spark, input_dir, **options)))
 
 
+def tag_survival(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Show how fast each cohort drops out of tracking."""
+    return tag_health.tag_survival(clean_tracks(spark, input_dir, **options))
+
+
 def juvenile_phase_timeline(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Show how each day of a bird's first year is covered by day, twilight and night fixes."""
     return summaries.juvenile_phase_timeline(clean_tracks(spark, input_dir, **options))

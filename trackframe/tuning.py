@@ -20,7 +20,7 @@ class Knob:
 # An individual or join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Knob("spark.trackframe.hotKeyRows", 100_000)
 
-# The time slices into which the track of such an individual is cut.
+# The time slices into which the track of such an individual is cut. A slice that is still too full is cut again.
 SLICE_SECONDS = Knob("spark.trackframe.sliceSeconds", 86_400)
 
 # As much stored data as one task can hold in memory.
