@@ -8,9 +8,10 @@ from itertools import combinations, product
 import pytest
 
 from tests import brute_force
-from tests.rows import frame, hour, records, ring, run, square, tracks, tuples
+from tests.rows import AS_IF_HUGE, frame, hour, records, ring, run, session_settings, square, tracks, tuples
 from trackframe.functions.geometry import RING_TYPE
 from trackframe.operators import communal, spatial, territories
+from trackframe.operators.crowds import count_neighbours
 from trackframe.operators.territory_reports import territory_overlaps
 
 HULLS = f"ind string, c int, area_year int, area_m2 double, hull {RING_TYPE}"
@@ -43,6 +44,22 @@ def test_pairs_include_those_at_exactly_the_radius(spark):
     assert tuples(spatial.pairs_within(rows, rows, 25, on=["g"]).selectExpr("a.id AS a", "b.id AS b")) == expected
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["whole tiles", "tiles in shares"])
+def test_neighbours_in_a_crowd_with_equal_places_and_distances(spark, limits):
+    rng = random.Random(8)
+    places = [(5.0 * rng.randint(-8, 8), 5.0 * rng.randint(-8, 8)) for _ in range(300)]
+    places += [(rng.gauss(400, 15), rng.gauss(90, 15)) for _ in range(200)] + [(900.0, 900.0)] * 80 + [(-3e3, 0.0)]
+    points = {f"{rng.choice('Aé🐦ｚ')}{number}": place for number, place in enumerate(places)}
+    rows = [(0, ind, *place) for ind, place in points.items()] + [(1, "other night", 0.0, 0.0), (0, "lost", None, None)]
+    with session_settings(spark, limits):
+        found = tuples(count_neighbours(frame(spark, "night int, ind string, x double, y double", rows), 25, ["night"]))
+    assert len(found) == len(points) + 1 and found[-1] == (1, "other night", 0, None, None)
+    for _, ind, n_near, nearest, metres in found[:-1]:
+        gaps = sorted((math.dist(points[ind], place), other) for other, place in points.items() if other != ind)
+        near = [gap for gap in gaps if gap[0] <= 25]
+        assert (n_near, metres, nearest) == pytest.approx((len(near), *near[0]) if near else (0, None, None))
+
+
 def expected_overlaps(hulls: dict) -> dict:
     shared = {(a, b): brute_force.shared_area(hulls[a], hulls[b]) for a, b in combinations(sorted(hulls), 2)}
     return {pair: area for pair, area in shared.items() if area > 0.01}

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from trackframe.functions.calendar import night_date, utc_date
-from trackframe.functions.expressions import derive, double, named
+from trackframe.functions.expressions import derive, double
 from trackframe.functions.geometry import distance_to
 from trackframe.functions.projection import Projection, project
+from trackframe.operators.crowds import count_neighbours
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.quantiles import aggregate_quantiles, median
 from trackframe.operators.selections import in_phase
-from trackframe.operators.spatial import pairs_within
 from trackframe.settings import DEFAULTS
 
 NIGHT_BY_NIGHT = "(PARTITION BY ind ORDER BY night)"
@@ -32,14 +32,8 @@ def night_roosts(tracks: DataFrame, projection: Projection = DEFAULTS.projection
 
 def same_night_roost_mates(roosts: DataFrame, radius: float = DEFAULTS.communal_radius_m) -> DataFrame:
     """For each roost, count the other individuals within ``radius`` on that night, and name the nearest."""
-    places = roosts.select("night", "ind", "x", "y")
-    # Every roost pairs with itself, which keeps those without mates in the result.
-    return (
-        pairs_within(places, places, radius, on=["night"])
-        .groupBy(*named(ind="a.ind"), "night")
-        .agg(*named(n_mates="count(*) - 1", nearest="min(if(a.ind = b.ind, NULL, struct(dist_m, b.ind)))"))
-        .selectExpr("ind", "night", "n_mates", "nearest.ind AS nearest_ind", "nearest.dist_m AS nearest_m")
-    )
+    mates = count_neighbours(roosts, radius, by=["night"])
+    return mates.selectExpr("ind", "night", "n_near AS n_mates", "nearest AS nearest_ind", "nearest_m")
 
 
 def roost_shifts(roosts: DataFrame, same_place_m: float = DEFAULTS.cluster_dist_m) -> DataFrame:

@@ -5,4 +5,5 @@ WITH tracks AS MATERIALIZED (
     SELECT area_id, ind, ts, tick - row_number() OVER (PARTITION BY area_id, ind ORDER BY ts) AS visit
     FROM $tracks_in_areas JOIN tracks USING (ind, ts)
 )
-SELECT area_id, ind, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_fixes FROM inside GROUP BY area_id, ind, visit
+SELECT area_id, ind, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_fixes
+FROM inside GROUP BY area_id, ind, visit

@@ -3,7 +3,8 @@ WITH tracks AS MATERIALIZED (
     FROM $clean_tracks WHERE x IS NOT NULL
 ), habitats AS (
     SELECT DISTINCT ind, ts, coalesce(nullif(
-        translate(trim(habitat, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), 'unknown') AS kind
+        translate(trim(habitat, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''),
+               'unknown') AS kind
     FROM $tracks_in_areas JOIN areas USING (area_id)
 )
 SELECT coalesce(kind, 'unmapped') AS habitat, age_class, sunpos, count(*) AS n_fixes,

@@ -12,4 +12,5 @@ WITH centred AS (
     WITH points AS (FROM judged) SELECT g, area_m2 AS full_area_m2 FROM $convex_hulls
 )
 SELECT g.ind, g.life_year, n_fixes, n_kept, area_m2, full_area_m2, hull
-FROM (SELECT g, n_fixes, count(*) AS n_kept FROM judged WHERE kept GROUP BY ALL) JOIN central USING (g) JOIN whole USING (g)
+FROM (SELECT g, n_fixes, count(*) AS n_kept FROM judged WHERE kept GROUP BY ALL) JOIN central USING (g)
+JOIN whole USING (g)

@@ -1,5 +1,6 @@
 WITH clean AS MATERIALIZED $clean_tracks, slots AS (
-    SELECT ind, unnest(generate_series(time_bucket(INTERVAL 10 MINUTE, min(ts)), max(ts), INTERVAL 10 MINUTE)) AS hour_ts
+    SELECT ind,
+           unnest(generate_series(time_bucket(INTERVAL 10 MINUTE, min(ts)), max(ts), INTERVAL 10 MINUTE)) AS hour_ts
     FROM clean GROUP BY ind
 ), around AS (
     SELECT *, date_trunc('hour', ts) + to_hours(unnest([0, 1])) AS hour_ts FROM clean
@@ -11,4 +12,5 @@ WITH clean AS MATERIALIZED $clean_tracks, slots AS (
     QUALIFY row_number() OVER (
         PARTITION BY limit_minutes, ind, hour_ts ORDER BY abs(epoch_us(ts) - epoch_us(hour_ts)), ts DESC) = 1
 )
-FROM nearest QUALIFY hour_ts = max(hour_ts) OVER (PARTITION BY limit_minutes, ind, lat, lon, battery, cohort, age, sunpos)
+FROM nearest
+QUALIFY hour_ts = max(hour_ts) OVER (PARTITION BY limit_minutes, ind, lat, lon, battery, cohort, age, sunpos)

@@ -1,5 +1,6 @@
 WITH nights AS MATERIALIZED (
-    SELECT *, ((epoch_us(shifted_ts) - epoch_us(min(shifted_ts) OVER (PARTITION BY ind))) // 86400000000)::INT AS elapsed
+    SELECT *, ((epoch_us(shifted_ts) - epoch_us(min(shifted_ts) OVER (PARTITION BY ind))) // 86400000000)::INT
+           AS elapsed
     FROM $juvenile_nights
 ), rings AS MATERIALIZED (
     SELECT {ind: ind, c: c} AS g, ind, area_rank, hull AS ring FROM $ranked_candidates

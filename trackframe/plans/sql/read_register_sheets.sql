@@ -1,5 +1,6 @@
 WITH lines AS (FROM register_lines), bound AS (
-    SELECT *, [list_position(header, title) FOR title IN ['ind', 'birthyear', 'cohort', 'ringed', 'tag_lost']] AS places,
+    SELECT *, [list_position(header, title) FOR title IN ['ind', 'birthyear', 'cohort', 'ringed', 'tag_lost']]
+           AS places,
            [fields[place] FOR place IN places] AS f
     FROM $csv_records
 ), judged AS (

@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT *, count(*) FILTER (speed_kmh >= 65 OR step_km >= 60) OVER (PARTITION BY ind ORDER BY ts) AS piece FROM $steps
+    SELECT *, count(*) FILTER (speed_kmh >= 65 OR step_km >= 60) OVER (PARTITION BY ind ORDER BY ts) AS piece
+    FROM $steps
 ), pieces AS MATERIALIZED (
     SELECT ind, piece, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_fixes, arg_min(cut, ts) AS head
     FROM cut GROUP BY ALL

@@ -7,7 +7,8 @@ WITH featurized AS MATERIALIZED $featurize_tracks, too_fast AS MATERIALIZED (
 ), too_far AS (
     SELECT ind, ts, 'distance' AS removed_by FROM (
         SELECT ind, ts, sqrt((x - lag(x) OVER v) ** 2 + (y - lag(y) OVER v) ** 2) / 1000 AS km
-        FROM featurized ANTI JOIN too_fast USING (ind, ts) WHERE x IS NOT NULL WINDOW v AS (PARTITION BY ind ORDER BY ts)
+        FROM featurized ANTI JOIN too_fast USING (ind, ts) WHERE x IS NOT NULL
+        WINDOW v AS (PARTITION BY ind ORDER BY ts)
     ) QUALIFY km >= 60 AND lead(km) OVER (PARTITION BY ind ORDER BY ts) >= 60
 )
 FROM featurized LEFT JOIN (FROM too_fast UNION ALL FROM too_far) USING (ind, ts)
