@@ -24,6 +24,7 @@ AS_IF_HUGE = {
     tuning.HOT_KEY_ROWS.key: 60,
     tuning.SLICE_SECONDS.key: 5 * 3600,
     tuning.TASK_BYTES.key: 1,
+    tuning.COMPILE_FROM_BYTES.key: 1,
 }
 
 

@@ -26,14 +26,16 @@ def holds(polygon, point) -> bool:
     return on_border or crossed % 2 == 1
 
 
-def test_points_on_vertices_edges_and_cell_borders(spark):
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["interpreted", "compiled"])
+def test_points_on_vertices_edges_and_cell_borders(spark, limits):
     rng = random.Random(5)
     lattice = [(32.0 * col, 32.0 * row) for col, row in product(range(-12, 13), repeat=2)]
     polygons = [rng.choices(lattice, k=size) for size in (1, 2, 2, 3, 3, 4, 5, 6, 9, 40)]
     points = tracks(spark, [{"ind": "A", "ts": hour(0), "x": x, "y": y} for x, y in lattice])
     areas = frame(spark, f"id int, ring {RING_TYPE}", [(number, ring(*shape)) for number, shape in enumerate(polygons)])
     expected = [(number, *point) for number, shape in enumerate(polygons) for point in lattice if holds(shape, point)]
-    assert tuples(spatial.spatial_join(points, areas), "id", "x", "y") == expected
+    with session_settings(spark, limits):
+        assert tuples(spatial.spatial_join(points, areas), "id", "x", "y") == expected
 
 
 def test_pairs_include_those_at_exactly_the_radius(spark):

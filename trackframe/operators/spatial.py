@@ -10,7 +10,7 @@ from trackframe.functions import geometry
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
 from trackframe.operators.joins import balanced_join, salted_join
 from trackframe.sources.scratch import materialize
-from trackframe.tuning import fits_broadcast, on_all_cores
+from trackframe.tuning import COMPILE_FROM_BYTES, estimated_bytes, fits_broadcast, on_all_cores
 
 CELL = ("_side", "_col", "_row")
 
@@ -111,7 +111,8 @@ class AreaIndex:
         probes = _in_cells(points.where("x IS NOT NULL"), sides)
         in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
         in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
-        in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES)
+        worth_compiling = estimated_bytes(points) >= COMPILE_FROM_BYTES.of(points)
+        in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES if worth_compiling else 0)
         return (
             balanced_join(probes, self._cells, [*CELL, *on], spread_by=spread_by)
             .where(f"_edges IS NULL OR {in_box} AND ({in_disc} OR {in_ring})")

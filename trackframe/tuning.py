@@ -26,6 +26,9 @@ SLICE_SECONDS = Knob("spark.trackframe.sliceSeconds", 86_400)
 # As much stored data as one task can hold in memory.
 TASK_BYTES = Knob("spark.trackframe.taskBytes", 256 * 2**20)
 
+# Compiling the point-in-area test takes about a second, which fewer points than this do not win back.
+COMPILE_FROM_BYTES = Knob("spark.trackframe.compileFromBytes", 16 * 2**20)
+
 # The most graph edges that one task solves in memory.
 GRAPH_EDGES_PER_TASK = Knob("spark.trackframe.graphEdgesPerTask", 1_000_000)
 
