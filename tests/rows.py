@@ -79,10 +79,14 @@ def run_side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], Da
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    before = spark.conf.getAll
     for key, value in values.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
         for key in values:
-            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
