@@ -1,6 +1,10 @@
 """A Spark session set up for these jobs. Any other session works too."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -20,3 +24,21 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start or fetch a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("trackframe").config(map=RECOMMENDED_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def in_side_session(frame: DataFrame) -> Iterator[DataFrame]:
+    """The same frame in a new session with the same settings, for work that would leave marks on the user's.
+
+    A session that has used an ``Observation`` can no longer be serialised, which breaks freshly fitted ML models.
+    """
+    spark, view = frame.sparkSession, f"trackframe_{uuid.uuid4().hex}"
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.trackframe.") or spark.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
+    frame.createGlobalTempView(view)
+    try:
+        yield side.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

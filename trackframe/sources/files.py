@@ -4,6 +4,7 @@ import posixpath
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -83,6 +84,22 @@ class Files:
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Yield the place to write a new result for ``path``. An earlier one stays there until the block succeeds."""
+        if not self.exists(path):
+            yield path
+            return
+        draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+        except BaseException:
+            system, location = self.locate(draft)
+            system.delete(location, True)
+            raise
+        self.set_aside(path)
+        self.move(draft, path)
+
     def set_aside(self, path: str) -> None:
         """Free a path for a new result. What was there is kept in ``_superseded`` beside it, never deleted."""
         if self.exists(path):

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Nothing is kept on executors, so losing one never loses a result.
+Nothing is kept on executors, so losing one never loses a result. An application makes one folder of its own there,
+which is removed when the application ends.
 """
 
 import tempfile
@@ -8,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +20,26 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+_roots: dict[tuple[str, str | None], str] = {}
+_roots_lock = Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder below the checkpoint folder. Only a local session may go without one."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="trackframe-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared)
-    return f"{shared}/{context.applicationId}"
+    """This application's folder below the checkpoint folder. Only a session in a single process may go without one."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    with _roots_lock:
+        if (key := (context.applicationId, configured)) not in _roots:
+            shared = configured or context.getCheckpointDir()
+            if not shared and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+            root = f"{shared or tempfile.gettempdir()}/trackframe-{uuid.uuid4().hex}"
+            system, location = Files(spark).locate(root)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            if context.getCheckpointDir() is None:
+                context.setCheckpointDir(root)
+            _roots[key] = root
+        return _roots[key]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -44,10 +54,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "table")
     stored = write_stage(frame, path)
-    system, location = Files(frame.sparkSession).locate(path)
-    if (scope := _scope.get()) is None:
-        system.deleteOnExit(location)
-    else:
+    if (scope := _scope.get()) is not None:
+        system, location = Files(frame.sparkSession).locate(path)
         scope.callback(system.delete, location, True)
     return stored
 

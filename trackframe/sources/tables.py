@@ -1,6 +1,9 @@
 """Parquet tables: checked inputs and the stages that one job leaves for the next."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,12 @@ WRITE_OPTIONS = {
     **{f"parquet.enable.dictionary#{name}": "false" for name in ("ts", "fix_ts", "shifted_ts", "lat", "lon", "x", "y")},
 }
 
+# The default INT96 timestamps carry no statistics, so time filters could not skip anything.
+TIMESTAMP_FORMAT = "spark.sql.parquet.outputTimestampType"
+
+_writers: Counter[str] = Counter()
+_writers_lock = Lock()
+
 # Other tools choose other widths for numbers: a stored type, and a needed type that it may stand for.
 CONVERTIBLE = {("smallint", "int"), ("bigint", "int"), ("int", "bigint"), ("float", "double")}
 
@@ -44,12 +53,17 @@ def input_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read one of the ``INPUTS`` and check its columns. Times without a zone are taken as UTC."""
+def read_input(spark: SparkSession, input_dir: str, name: str, parts: Sequence[str] = ()) -> DataFrame:
+    """Read one of the ``INPUTS``, or only some files of its folder, and check its columns.
+
+    Times without a zone are taken as UTC.
+    """
+    path = input_path(input_dir, name)
     try:
-        frame = spark.read.parquet(input_path(input_dir, name))
+        reader = spark.read.option("basePath", path) if parts else spark.read
+        frame = reader.parquet(*[f"{path}/{part}" for part in parts] or [path])
     except AnalysisException as error:
-        raise InputError(f"{name}: no Parquet table at {input_path(input_dir, name)}") from error
+        raise InputError(f"{name}: no Parquet table at {path}") from error
     conversions = {}
     for column, kind in frame.dtypes:
         if kind == "timestamp_ntz":
@@ -75,13 +89,32 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | str | None =
 def write_stage(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store a table in place of an earlier one, with its schema even if it is empty, and return it as read back."""
+    """Store a table, with its schema even if it is empty, and return it as read back.
+
+    An earlier table at the path stays readable until the new one is complete.
+    """
     spark = frame.sparkSession
-    # The default INT96 timestamps carry no statistics, so time filters could not skip anything. Spark offers
-    # this choice only as a session setting.
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if sort_by:
         frame = frame.sortWithinPartitions(*partition_by, *sort_by)
-    Files(spark).set_aside(path)
-    frame.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+    with Files(spark).replacing(path) as target, _timestamps_in_micros(spark):
+        frame.write.options(**WRITE_OPTIONS).parquet(target, partitionBy=list(partition_by) or None)
     return read_stage(spark, path, frame.schema)
+
+
+@contextmanager
+def _timestamps_in_micros(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this choice only as a session setting. Unless the user made it, it lasts while any thread writes."""
+    session = spark._jsparkSession.sessionUUID()
+    with _writers_lock:
+        if is_ours := session in _writers or spark.conf.get(TIMESTAMP_FORMAT, None) is None:
+            spark.conf.set(TIMESTAMP_FORMAT, "TIMESTAMP_MICROS")
+            _writers[session] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if is_ours:
+                _writers[session] -= 1
+                if not _writers[session]:
+                    del _writers[session]
+                    spark.conf.unset(TIMESTAMP_FORMAT)
