@@ -1,8 +1,10 @@
 """The command line: build a study, run one job, or print the default settings."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from trackframe.plans.builds import build_study
 from trackframe.plans.catalog import JOBS
@@ -11,6 +13,14 @@ from trackframe.session import build_session
 from trackframe.settings import DEFAULTS, Settings, SettingsError
 from trackframe.sources.tables import InputError, write_stage
 
+# The parameters that some jobs take, as options of the run command.
+JOB_PARAMETERS = {
+    "individuals": {"nargs": "+", "metavar": "ID", "help": "only these individuals"},
+    "cohorts": {"nargs": "+", "metavar": "COHORT", "help": "only these cohorts"},
+    "start": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the first UTC date"},
+    "end": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the last UTC date, which is included"},
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     study = argparse.ArgumentParser(add_help=False)
@@ -26,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     run = commands.add_parser("run", parents=[study], help="run a job and store its result as reports/<job>")
     run.add_argument("job", choices=JOBS, metavar="job", help="one of those that the jobs command lists")
+    for name, details in JOB_PARAMETERS.items():
+        run.add_argument(f"--{name}", default=argparse.SUPPRESS, **details)
     commands.add_parser("jobs", help="list the jobs")
     commands.add_parser("settings", help="print the default settings as a JSON file")
     return parser
@@ -55,6 +67,9 @@ def _work(args: argparse.Namespace, settings: Settings) -> None:
         targets = RESULTS if "all" in (args.target or ()) else args.target or DEFAULT_TARGETS
         result = build_study(spark, args.input_dir, args.output_dir, settings, targets).inventory(targets)
     else:
-        report = JOBS[args.job](spark, args.input_dir, output_dir=args.output_dir, settings=settings)
+        job, parameters = JOBS[args.job], {name: getattr(args, name) for name in JOB_PARAMETERS if name in args}
+        if unknown := sorted(parameters.keys() - inspect.signature(job).parameters.keys()):
+            raise SettingsError(f"{args.job} takes no --{' or --'.join(unknown)}")
+        report = job(spark, args.input_dir, output_dir=args.output_dir, settings=settings, **parameters)
         result = write_stage(report, f"{args.output_dir}/reports/{args.job}")
     result.show(truncate=40)

@@ -1,4 +1,8 @@
-"""Jobs that carry revised fixes and register edits into stored tables, recomputing only what they touch."""
+"""Jobs that carry revised fixes and register edits into stored tables, recomputing only what they touch.
+
+The stored tables start from ``fixes`` and ``individuals``, and from then on change only through revisions and edits.
+If either input itself changes, the jobs refuse to go on in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +25,19 @@ DAILY_RANGE = columns(
 
 def open_archive(study: Study) -> KeyedTable:
     """The study's fix archive, which starts as a copy of its fixes."""
-    archive = KeyedTable(study.spark, study.path("fix_archive"), FIX_ARCHIVE, ["event_id"])
+    fixes = study.input("fixes", event_id="bigint")
+    archive = KeyedTable(study.spark, study.path_for_inputs("fix_archive", "fixes"), FIX_ARCHIVE, ["event_id"])
     if archive.version == NO_VERSION:
-        archive.upsert(0, revisions.unrevised_events(study.input("fixes", event_id="bigint")))
+        archive.upsert(0, revisions.unrevised_events(fixes))
     return archive
 
 
 def open_register(study: Study) -> KeyedTable:
     """The study's stored register, which starts as a copy of its individuals."""
-    register = KeyedTable(study.spark, study.path("register"), REGISTER, ["ind"])
+    individuals = study.input("individuals")
+    register = KeyedTable(study.spark, study.path_for_inputs("register", "individuals"), REGISTER, ["ind"])
     if register.version == NO_VERSION:
-        register.upsert(0, study.input("individuals"))
+        register.upsert(0, individuals)
     return register
 
 
@@ -109,7 +115,7 @@ def refresh_daily_range(spark: SparkSession, input_dir: str, **options) -> DataF
     """Store clean tracks and daily ranges, take in the fix revisions, update both, and return the daily ranges."""
     study = Study(spark, input_dir, **options)
     deliveries, register, archive = study.input("fix_revisions"), study.input("individuals"), open_archive(study)
-    clean = KeyedTable(spark, study.pinned_path("revised_clean_tracks"), TRACKS, ["ind", "ts"])
+    clean = KeyedTable(spark, study.pinned_path("revised_clean_tracks", "individuals"), TRACKS, ["ind", "ts"])
     daily = KeyedTable(spark, study.pinned_path("revised_daily_range"), DAILY_RANGE, DAY)
 
     def catch_up() -> None:
@@ -126,7 +132,7 @@ def reclean_after_register_edits(spark: SparkSession, input_dir: str, **options)
     """Carry the register edits into the stored clean tracks, and list the fixes that this run changed."""
     study = Study(spark, input_dir, **options)
     fixes, edits, register = study.input("fixes"), study.input("register_edits"), open_register(study)
-    clean = KeyedTable(spark, study.pinned_path("edited_clean_tracks"), TRACKS, ["ind", "ts"])
+    clean = KeyedTable(spark, study.pinned_path("edited_clean_tracks", "fixes"), TRACKS, ["ind", "ts"])
     if clean.version == NO_VERSION:
         clean.upsert(0, clean_tracks(fixes, study.input("individuals"), study.settings))
     before = clean.version

@@ -1,11 +1,12 @@
 """The tables of a study: what each is made from, and which settings it depends on."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from trackframe.operators import cleaning, communal, loading, ranges, resampling, roosts, selections, territories
+from trackframe.sources import track_archive
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,7 @@ class Output:
     settings: tuple[str, ...]
     compute: Callable[..., DataFrame]
     is_layer: bool = False
+    layout: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
 _LOADING = ("id_width", "excluded_ids", "fallback_protocol", "age_cutoff")
@@ -38,6 +40,12 @@ OUTPUTS = {
         settings=(*_LOADING, "epsg", "max_kmh", "max_km"),
         compute=lambda settings, fixes, individuals: cleaning.judge_fixes(fixes, individuals, settings),
     ),
+    "track_archive": Output(
+        sources=("clean_tracks",),
+        settings=(),
+        compute=lambda _, tracks: track_archive.by_month(tracks),
+        layout=track_archive.LAYOUT,
+    ),
     "resample_hourly": Output(
         sources=("clean_tracks",),
         settings=("resample_limit",),
@@ -94,4 +102,6 @@ OUTPUTS = {
 DEFAULT_TARGETS = ("daily_range", "natal_territories")
 
 # What a finished study hands over; the other outputs are steps on the way.
-RESULTS = tuple(name for name in OUTPUTS if name not in ("load_tracks", "featurize_tracks", "candidate_areas"))
+RESULTS = tuple(
+    name for name in OUTPUTS if name not in ("load_tracks", "featurize_tracks", "track_archive", "candidate_areas")
+)

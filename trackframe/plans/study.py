@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from trackframe.functions.expressions import named
 from trackframe.operators.loading import kept
 from trackframe.plans.outputs import DEFAULT_TARGETS, OUTPUTS, RESULTS
+from trackframe.session import in_side_session
 from trackframe.settings import DEFAULTS, Settings, SettingsError
 from trackframe.sources import csv_files, layers
-from trackframe.sources.files import Files
+from trackframe.sources.files import FileEntry, Files
 from trackframe.sources.schemas import INPUTS, LINE_TABLES
 from trackframe.sources.scratch import scratch_folder
 from trackframe.sources.tables import (
@@ -35,6 +36,7 @@ log = logging.getLogger(__name__)
 
 RECORD_FILE = "_built_with.json"
 SETTINGS_FILE = "_settings.json"
+INPUTS_FILE = "_inputs.json"
 
 # How many input rows each rule removed, from a table with the columns ``removed_by`` and ``copies``.
 REMOVALS = {
@@ -65,13 +67,20 @@ class Study:
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def pinned_path(self, name: str) -> str:
-        """The path of a table that is updated bit by bit, and must therefore keep the settings it began with."""
-        pin = f"{self.path(name)}/{SETTINGS_FILE}"
-        if not self._files.exists(pin):
-            self._files.write_text(pin, self.settings.to_json())
-        elif Settings(**json.loads(self._files.read_text(pin))) != self.settings:
-            raise SettingsError(f"{self.path(name)} began with other settings; use those in {pin}, or another folder")
+    def pinned_path(self, name: str, *inputs: str) -> str:
+        """The path of a table that is updated bit by bit, and must keep the settings and ``inputs`` it began with."""
+        if Settings(**self._pin(name, SETTINGS_FILE, self.settings.to_json())) != self.settings:
+            raise SettingsError(
+                f"{self.path(name)} began with other settings; use those in its {SETTINGS_FILE}, or another folder"
+            )
+        return self.path_for_inputs(name, *inputs)
+
+    def path_for_inputs(self, name: str, *inputs: str) -> str:
+        """The path of a table that rests on some inputs and cannot follow a change in them, which is refused."""
+        now = {source: self._recipe(source) for source in inputs}
+        pinned = self._pin(name, INPUTS_FILE, json.dumps(now)) if inputs else {}
+        if changed := [source for source in inputs if pinned.get(source) != now[source]]:
+            raise InputError(f"{' and '.join(changed)} changed since {self.path(name)} began; use another folder")
         return self.path(name)
 
     def input(self, name: str, **also_needed: str) -> DataFrame:
@@ -81,6 +90,11 @@ class Study:
                 self._frames[name] = self._read(name)
         return require_columns(self._frames[name], also_needed, name)
 
+    def input_files(self, name: str) -> set[FileEntry]:
+        """The data files of an input, named relative to it."""
+        entries = self._files.walk(self._source(name))
+        return {entry for entry in entries if not any(part.startswith(("_", ".")) for part in entry.name.split("/"))}
+
     def table(self, name: str) -> DataFrame:
         """One of the ``OUTPUTS``, read from its stored table, which is built first unless it is current."""
         with self._locks[name]:
@@ -98,9 +112,9 @@ class Study:
         for build in builds:
             build.result()
 
-    def save(self, name: str, frame: DataFrame) -> DataFrame:
+    def save(self, name: str, frame: DataFrame, **layout: Sequence[str]) -> DataFrame:
         """Store a table in the study's folder, marked with its coordinate system, and return it as read back."""
-        return write_stage(with_crs(frame, self.settings.epsg), self.path(name))
+        return write_stage(with_crs(frame, self.settings.epsg), self.path(name), **layout)
 
     def record(self, name: str) -> dict | None:
         """What an output was built with and how many fixes its rules ``removed``; None if it never finished."""
@@ -121,6 +135,20 @@ class Study:
         lines = csv_files.read_lines(self.spark, source) if source.endswith(".csv") else self.input(LINE_TABLES[name])
         return csv_files.store_records(csv_files.PARSERS[name](lines), self.output_dir, name)
 
+    def _pin(self, name: str, file: str, text: str) -> dict:
+        """The JSON that was first written to a file of a table."""
+        if not self._files.exists(pin := f"{self.path(name)}/{file}"):
+            self._files.write_text(pin, text)
+        return json.loads(self._files.read_text(pin))
+
+    def _check_inputs(self, names: Sequence[str]) -> None:
+        """Refuse a missing or invalid input before another, being CSV text, is parsed and stored."""
+        for name in names:
+            if (source := self._source(name)) == input_path(self.input_dir, name):
+                self.input(name)
+            elif not source.endswith(".csv"):
+                self.input(LINE_TABLES[name])
+
     def _read(self, name: str) -> DataFrame:
         if self._source(name) == input_path(self.input_dir, name):
             return read_input(self.spark, self.input_dir, name)
@@ -134,13 +162,17 @@ class Study:
 
     def _write(self, name: str) -> DataFrame:
         output, recipe = OUTPUTS[name], self._recipe(name)
+        self._check_inputs([source for source in output.sources if source not in OUTPUTS])
         sources = [self.table(source) if source in OUTPUTS else self.input(source) for source in output.sources]
-        frame, removals = output.compute(self.settings, *sources), None
+        frame, removed = output.compute(self.settings, *sources), {}
         if "removed_by" in frame.columns:
-            removals = Observation()
-            frame = kept(frame.observe(removals, *named(**REMOVALS)))
-        stored = self.save(name, layers.to_wkt(frame, self.settings.epsg) if output.is_layer else frame)
-        removed = removals.get if removals else {}
+            with in_side_session(frame) as judged:
+                removals = Observation()
+                schema = self.save(name, kept(judged.observe(removals, *named(**REMOVALS)))).schema
+                stored, removed = read_stage(self.spark, self.path(name), schema), removals.get
+        else:
+            frame = layers.to_wkt(frame, self.settings.epsg) if output.is_layer else frame
+            stored = self.save(name, frame, **output.layout)
         record = {
             "recipe": recipe,
             "removed": removed,
@@ -156,7 +188,7 @@ class Study:
         """The settings and the state of the inputs that an output depends on, directly or through its sources."""
         if name not in OUTPUTS:
             if name not in self._fingerprints:
-                self._fingerprints[name] = _digest(self._files.walk(self._source(name)))
+                self._fingerprints[name] = _digest(self.input_files(name))
             return {f"input:{name}": self._fingerprints[name]}
         own = {setting: getattr(self.settings, setting) for setting in OUTPUTS[name].settings}
         return reduce(dict.__or__, map(self._recipe, OUTPUTS[name].sources), json.loads(json.dumps(own)))

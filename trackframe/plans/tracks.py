@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.functions.solar import SUN_TIMES, with_sun_times
 from trackframe.operators import cleaning, loading, ranges, resampling, spikes, summaries, tag_health
+from trackframe.operators import register_audit as auditing
 from trackframe.operators import trajectories as lines
 from trackframe.plans.study import Study
-from trackframe.sources.track_archive import read_archive, write_archive
+from trackframe.sources.track_archive import read_archive
+
+DEFAULT_SLICE = {"cohorts": ("2020",), "start": date(2020, 9, 1), "end": date(2021, 3, 31)}
 
 
 def load_tracks(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -93,6 +96,13 @@ def tracking_sessions(spark: SparkSession, input_dir: str, **options) -> DataFra
     return tag_health.merge_spells(tag_health.daily_spells(clean_tracks(spark, input_dir, **options)))
 
 
+def register_audit(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Expose unregistered or mistyped ids, untracked birds, and fixes that contradict a bird's dates."""
+    study = Study(spark, input_dir, **options)
+    fixes = study.input("fixes", event_id="bigint", tag_id="bigint")
+    return auditing.register_audit(fixes, study.input("individuals"), study.settings)
+
+
 def tag_survival(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Show how fast each cohort drops out of tracking."""
     return tag_health.tag_survival(clean_tracks(spark, input_dir, **options))
@@ -107,15 +117,20 @@ def slice_tracks(
     spark: SparkSession,
     input_dir: str,
     individuals: Sequence[str] | None = None,
-    cohorts: Sequence[str] | None = ("2020",),
-    start: date | None = date(2020, 9, 1),
-    end: date | None = date(2021, 3, 31),
+    cohorts: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
     **options,
 ) -> DataFrame:
-    """Archive the clean tracks by month and fetch a part of them: by default the 2020 cohort's first winter."""
+    """Fetch some individuals, cohorts or dates from the study's monthly archive of clean tracks.
+
+    Only what is given restricts the result. With nothing given, it is the 2020 cohort's first winter.
+    """
     study = Study(spark, input_dir, **options)
-    write_archive(study.table("clean_tracks"), study.path("track_archive"))
-    return read_archive(spark, study.path("track_archive"), individuals, cohorts, start, end)
+    study.build(["track_archive"])
+    choice = {"individuals": individuals, "cohorts": cohorts, "start": start, "end": end}
+    given = {name: value for name, value in choice.items() if value is not None}
+    return read_archive(spark, study.path("track_archive"), **(given or DEFAULT_SLICE))
 
 
 def trajectories(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -11,11 +11,17 @@ from trackframe.operators.selections import slice_tracks
 from trackframe.sources.schemas import TRACKS, ddl
 from trackframe.sources.tables import read_stage, write_stage
 
+LAYOUT = {"partition_by": ("month",), "sort_by": ("ind", "ts")}
+
+
+def by_month(tracks: DataFrame) -> DataFrame:
+    """Gather the fixes of each UTC ``month``, and those of a busy one in several partitions."""
+    return derive(tracks, month=month_start(utc_date("ts"))).hint("rebalance", "month")
+
 
 def write_archive(tracks: DataFrame, path: str) -> None:
-    """Store tracks in one folder per UTC month. A busy month is split over several files, each sorted by track."""
-    monthly = derive(tracks, month=month_start(utc_date("ts"))).hint("rebalance", "month")
-    write_stage(monthly, path, partition_by=["month"], sort_by=["ind", "ts"])
+    """Store tracks in one folder per month, in files that are each sorted by track."""
+    write_stage(by_month(tracks), path, **LAYOUT)
 
 
 def read_archive(
