@@ -6,6 +6,7 @@ from trackframe.functions.calendar import month_start, utc_date
 from trackframe.functions.expressions import derive, named
 from trackframe.functions.geometry import length
 from trackframe.models.classifier import Classification, classify
+from trackframe.operators.quantiles import aggregate_quantiles, median
 from trackframe.operators.selections import located
 
 # The month in which the year of life begins.
@@ -36,16 +37,14 @@ PREDICTORS = (
 
 def movement_months(tracks: DataFrame) -> DataFrame:
     """One row per individual and month with a located fix: the ``PREDICTORS``, and whether it was a ``juvenile``."""
-    # Whole metres leave few distinct values to hold, however many fixes a day has.
     places = {
-        f"{phase}_{axis}": f"median(if(sunpos = '{phase}', floor({axis}), NULL))"
+        f"{phase}_{axis}": median(f"if(sunpos = '{phase}', {axis}, NULL)")
         for phase in ("day", "night")
         for axis in "xy"
     }
+    summary = {"age": "max(age)", "n_fixes": "count(*)", "span_m": length("max(x) - min(x)", "max(y) - min(y)")}
     months = (
-        located(tracks)
-        .groupBy("ind", *named(day=utc_date("ts")))
-        .agg(*named(age="max(age)", n_fixes="count(*)", span_m=length("max(x) - min(x)", "max(y) - min(y)"), **places))
+        aggregate_quantiles(derive(located(tracks), day=utc_date("ts")), ["ind", "day"], **summary, **places)
         .groupBy("ind", *named(month_start=month_start("day")))
         .agg(*named(juvenile="max(age) = 0", **MOVEMENT))
     )

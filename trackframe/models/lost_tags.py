@@ -6,6 +6,7 @@ from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, named
 from trackframe.functions.geometry import distance_to, length
 from trackframe.models.classifier import Classification, classify
+from trackframe.operators.quantiles import aggregate_quantiles, median, percentile
 
 # A day's spread or displacement beyond this is more than GPS noise.
 STILL_M = 60
@@ -28,13 +29,12 @@ def tag_days(fixes: DataFrame, individuals: DataFrame) -> DataFrame:
 
     ``fixes`` must still include those sent after a loss.
     """
-    # Whole metres leave few distinct values to hold, however many fixes a day has.
-    quartiles = {f"{axis}s": f"percentile(floor({axis}), array(0.25D, 0.5D, 0.75D))" for axis in "xy"}
+    quartiles = {f"{axis}{percent}": percentile(axis, percent) for axis in "xy" for percent in (25, 75)}
+    dated = fixes.where("x IS NOT NULL").selectExpr("ind", "ts", f"{utc_date('ts')} AS utc_date", "x", "y")
+    summary = {"n_fixes": "count(*)", "first_ts": "min(ts)", "x": median("x"), "y": median("y")}
     days = (
-        fixes.where("x IS NOT NULL")
-        .groupBy("ind", *named(utc_date=utc_date("ts")))
-        .agg(*named(n_fixes="count(*)", first_ts="min(ts)", **quartiles))
-        .transform(derive, x="xs[1]", y="ys[1]", spread_m=length("xs[2] - xs[0]", "ys[2] - ys[0]"))
+        aggregate_quantiles(dated, ["ind", "utc_date"], **summary, **quartiles)
+        .transform(derive, spread_m=length("x75 - x25", "y75 - y25"))
         .transform(
             derive,
             before=f"lead(struct(x, y)) OVER {BACKWARDS}",

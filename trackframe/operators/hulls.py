@@ -6,28 +6,28 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.expressions import derive, named
+from trackframe.functions.expressions import derive
 from trackframe.functions.geometry import RING_TYPE
 from trackframe.kernels.hulls import convex_hulls, smallest_rectangles, unflag_inner_points
-from trackframe.tuning import fits_task
+from trackframe.operators.quantiles import Quantile, aggregate_groups
 
 
-def aggregate_hulls(points: DataFrame, by: Sequence[str], hulls: Mapping[str, str], /, **aggregates: str) -> DataFrame:
+def aggregate_hulls(
+    points: DataFrame, by: Sequence[str], hulls: Mapping[str, str], /, **aggregates: str | Quantile
+) -> DataFrame:
     """Group points, computing ``aggregates`` and, for each entry of ``hulls``, the hull of the rows that meet it.
 
-    A hull runs counter-clockwise from its smallest ``(x, y)`` and has no repeated or collinear vertices. Unless the
-    whole input is small, each partition first rules out the points that its own rows enclose, so that a huge group
-    sends only outlines. All columns then pass through Python: select the needed ones first.
+    A hull runs counter-clockwise from its smallest ``(x, y)`` and has no repeated or collinear vertices. Of a group
+    too large for a task, each partition first rules out the points that its own rows enclose, and sends only outlines.
+    Only such groups pass through Python before the shuffle.
     """
     flags = {name: f"_outlines_{name}" for name in hulls}
     flagged = derive(points, **{flags[name]: f"x IS NOT NULL AND ({rule}) IS TRUE" for name, rule in hulls.items()})
-    if not fits_task(points):
-        flagged = flagged.mapInArrow(
-            partial(unflag_inner_points, keys=list(by), flags=list(flags.values())), flagged.schema
-        )
+    unflag = partial(unflag_inner_points, keys=list(by), flags=list(flags.values()))
     hull = F.arrow_udf(convex_hulls, RING_TYPE)
     outlines = {name: f"collect_list(if({flag}, struct(x, y), NULL))" for name, flag in flags.items()}
-    return flagged.groupBy(*by).agg(*named(**aggregates, **outlines)).withColumns({name: hull(name) for name in hulls})
+    groups = aggregate_groups(flagged, by, aggregates | outlines, thin=lambda hot: hot.mapInArrow(unflag, hot.schema))
+    return groups.withColumns({name: hull(name) for name in hulls})
 
 
 def smallest_rectangle(hull: str) -> Column:

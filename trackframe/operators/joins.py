@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, listed, named
@@ -16,19 +16,25 @@ MAX_HOT_KEYS = 100_000
 PROBES_PER_SHARE = 32
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int, **details: str) -> DataFrame:
-    """The keys with more than ``rows_per_share`` rows, and the number of ``_shares`` that each needs."""
-    sizes = rows.groupBy(*keys).agg(*named(_shares=f"ceil(count(*) / {rows_per_share})", **details))
-    return sizes.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
+def _hot_groups(groups: GroupedData, rows_per_share: int, **details: str) -> DataFrame:
+    """The groups with more than ``rows_per_share`` rows, and the number of ``_shares`` that each needs."""
+    sizes = groups.agg(*named(_shares=f"ceil(count(*) / {rows_per_share})", **details))
+    return sizes.where("_shares > 1").orderBy(F.desc("_shares"), *sizes.columns).limit(MAX_HOT_KEYS)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], **details: str) -> DataFrame | None:
-    """Count the rows per key now, and return the hot keys ready for broadcast; None if there are none.
+def collect_hot_groups(groups: GroupedData, rows_per_share: int, **details: str) -> DataFrame | None:
+    """Count the rows of each group now, and return the bounded list of hot ones; None if there are none.
 
     ``details`` are further aggregates to compute for each of them.
     """
-    found = _hot_keys(rows, keys, HOT_KEY_ROWS.of(rows), **details).drop("_shares").toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+    hot = _hot_groups(groups, rows_per_share, **details).drop("_shares")
+    return hot.sparkSession.createDataFrame(found) if (found := hot.toArrow()).num_rows else None
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], **details: str) -> DataFrame | None:
+    """The result of :func:`collect_hot_groups` for some key columns, ready for broadcast."""
+    hot = collect_hot_groups(rows.groupBy(*keys), HOT_KEY_ROWS.of(rows), **details)
+    return None if hot is None else F.broadcast(hot)
 
 
 def balanced_join(
@@ -60,7 +66,8 @@ def salted_join(
     keys, spread = list(on), listed(spread_by)
     rows_per_share = max(HOT_KEY_ROWS.of(rows) // weight, 1)
     stride = max(rows_per_share // PROBES_PER_SHARE, 1)
-    hot = F.broadcast(_hot_keys(rows.where(f"pmod(hash({spread}), {stride}) = 0"), keys, rows_per_share // stride))
+    probes = rows.where(f"pmod(hash({spread}), {stride}) = 0").groupBy(*keys)
+    hot = F.broadcast(_hot_groups(probes, rows_per_share // stride))
     dealt = derive(rows.join(hot, keys, "left"), _salt=f"pmod(xxhash64({spread}), nvl(_shares, 1))")
     copied = derive(other.join(hot, keys, "left"), _salt="explode(sequence(0L, nvl(_shares, 1) - 1))")
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")

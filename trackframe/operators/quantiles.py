@@ -4,7 +4,7 @@ Spark's own ``median`` keeps a group's values in memory, which suits all but the
 first brackets the answer, and only the values inside the bracket are sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,6 +47,16 @@ def percentile(column: str, percent: int) -> Quantile:
 
 def aggregate_quantiles(rows: DataFrame, by: Sequence[str], /, **aggregates: str | Quantile) -> DataFrame:
     """Group rows, computing SQL aggregates and quantiles. A job first finds the hot groups of a large table."""
+    return aggregate_groups(rows, by, aggregates)
+
+
+def aggregate_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    aggregates: Mapping[str, str | Quantile],
+    thin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """As :func:`aggregate_quantiles`. The rows of hot groups pass through ``thin`` before the SQL aggregates."""
     hot = None if fits_task(rows) else find_hot_keys(rows, by)
     quantiles = {name: wanted for name, wanted in aggregates.items() if isinstance(wanted, Quantile)}
     if hot is None:
@@ -54,7 +64,10 @@ def aggregate_quantiles(rows: DataFrame, by: Sequence[str], /, **aggregates: str
         return rows.groupBy(*by).agg(*named(**aggregates | plain))
 
     cold = {name: wanted.in_memory.format(f"if(_hot, NULL, {wanted.column})") for name, wanted in quantiles.items()}
-    groups = rows.join(derive(hot, _hot="true"), list(by), "left").groupBy(*by).agg(*named(**aggregates | cold))
+    marked = rows.join(derive(hot, _hot="true"), list(by), "left")
+    if thin:
+        marked = marked.where("_hot IS NULL").union(thin(marked.where("_hot")))
+    groups = marked.groupBy(*by).agg(*named(**aggregates | cold))
     for name, wanted in quantiles.items():
         selected = F.broadcast(_select(rows.join(hot, list(by), "left_semi"), by, wanted))
         groups = derive(groups.join(selected, list(by), "left"), **{name: f"nvl({name}, _found)"}).drop("_found")

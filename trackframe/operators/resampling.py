@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from trackframe.functions.calendar import HOUR_US, MINUTE_US, SECOND_US, floored, micros_between
 from trackframe.functions.expressions import derive, listed, named
-from trackframe.operators.sequences import with_neighbours
 from trackframe.settings import DEFAULTS
 
 SLOT_MINUTES = 10
@@ -21,21 +20,27 @@ def resample_hourly(tracks: DataFrame, limit: int = DEFAULTS.resample_limit) ->
 
 
 def _nearest_fixes(tracks: DataFrame, minutes: int) -> DataFrame:
-    """An as-of join without a join: each fix claims the hours in reach up to halfway to its neighbours.
+    """An as-of join as an aggregate: each fix bids for the hours in reach, and the nearest wins. No track is sorted.
 
     The later fix wins a tie. A track covers no hour before the 10-minute slot of its first fix or after its last.
     """
-    reach = minutes * MINUTE_US
-    halfway_back, halfway_on = (f"shiftright(__now + unix_micros({other}.ts) + 1, 1)" for other in ("before", "after"))
-    claims = derive(
-        with_neighbours(tracks, ["ts"], {"before": -1, "after": 1}),
-        __now="unix_micros(ts)",
-        __from=f"greatest(__now - {reach}, nvl({halfway_back}, {floored('__now', SLOT_MINUTES * MINUTE_US)}))",
+    reach, carried = minutes * MINUTE_US, ("fix_ts", *VALUES, "x", "y")
+    bids = derive(
+        tracks.withColumnRenamed("ts", "fix_ts"),
+        __from=f"unix_micros(fix_ts) - {reach}",
         _first=f"__from + pmod(-__from, {HOUR_US})",
-        _until=f"least(__now + {reach}, nvl({halfway_on} - 1, __now))",
+        _until=f"unix_micros(fix_ts) + {reach}",
+    ).selectExpr("*", f"explode_outer(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL)) AS _hour")
+    # A fix with no hour in reach bids for a null hour, so that it still counts towards the ends of its track.
+    distance = "2 * abs(unix_micros(fix_ts) - _hour) + int(unix_micros(fix_ts) < _hour)"
+    hours = bids.groupBy("ind", "_hour").agg(
+        *named(_fix=f"min_by(struct({listed(carried)}), {distance})", _start="min(fix_ts)", _end="max(fix_ts)")
     )
-    hours = derive(claims, _hour=f"explode(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL))")
-    return hours.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "ts AS fix_ts", *VALUES, "x", "y")
+    ends = derive(
+        hours, _start="unix_micros(min(_start) OVER (PARTITION BY ind))", _end="max(_end) OVER (PARTITION BY ind)"
+    )
+    covered = ends.where(f"_hour BETWEEN {floored('_start', SLOT_MINUTES * MINUTE_US)} AND unix_micros(_end)")
+    return covered.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "_fix.*")
 
 
 def drop_repeats(hourly: DataFrame, by: Sequence[str] = ("ind",)) -> DataFrame:

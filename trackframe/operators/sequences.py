@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import SECOND_US, floored, micros_between
 from trackframe.functions.expressions import derive, listed, named
-from trackframe.operators.joins import balanced_join, find_hot_keys
-from trackframe.tuning import SLICE_SECONDS
+from trackframe.operators.joins import balanced_join, collect_hot_groups
+from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS
 
 ALONG_TRACK = "(PARTITION BY ind ORDER BY ts)"
 IN_SLICE = "(PARTITION BY _slice, ind ORDER BY ts)"
@@ -35,16 +35,19 @@ class SplitTracks:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SplitTracks":
-        """Divide the rows. This runs a job that counts them per individual, and one more if a track is long."""
-        ids = find_hot_keys(rows, ["ind"])
-        if ids is None:
+        """Divide the rows. This runs one job, which counts them per individual and per time slice."""
+        hot = collect_hot_groups(
+            _with_slice(rows).groupingSets([["ind"], ["ind", "_slice"]], "ind", "_slice"),
+            HOT_KEY_ROWS.of(rows),
+            _part_us=f"{micros_between('min(ts)', 'max(ts)')} div ceil(count(*) / {HOT_KEY_ROWS.of(rows)}) + 1",
+        )
+        if hot is None:
             return cls(rows.repartition("ind"))
+        ids, busy = F.broadcast(hot.where("_slice IS NULL").select("ind")), hot.where("_slice IS NOT NULL")
         # Without a fixed number, adaptive execution would give each part half of the cores, whatever their sizes.
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         short = rows.join(ids, "ind", "left_anti").repartition(n_partitions, "ind")
-        long = rows.join(ids, "ind", "left_semi")
-        part_us = f"{micros_between('min(ts)', 'max(ts)')} div _shares + 1"
-        return cls(short, long, ids, find_hot_keys(_with_slice(long), ["ind", "_slice"], _part_us=part_us))
+        return cls(short, rows.join(ids, "ind", "left_semi"), ids, None if busy.isEmpty() else F.broadcast(busy))
 
     def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> "SplitTracks":
         """Apply a step that does not depend on the order of the rows to both parts."""
