@@ -48,8 +48,20 @@ def test_pieces_of_a_line_share_their_ends(spark):
         trajectories.trajectories(fixes, piece_steps=3), "ind", "piece_no", "n_points", "start_ts", "length_m"
     )
     assert pieces == [("exact", 0, 4, hour(0), 30), ("longer", 0, 4, hour(0), 30), ("longer", 1, 2, hour(3), 10)]
-    thinned = tuples(trajectories.simplify_trajectories(fixes, piece_steps=3), "ind", "x")
-    assert thinned == [("exact", 0), ("exact", 30), ("lone", 0), ("longer", 0), ("longer", 30), ("longer", 40)]
+    thinned = tuples(trajectories.simplify_trajectories(fixes), "ind", "x")
+    assert thinned == [("exact", 0), ("exact", 30), ("lone", 0), ("longer", 0), ("longer", 40)]
+
+
+def test_a_still_track_of_any_length_keeps_only_its_ends(spark):
+    jitter = spark.range(350_000).selectExpr("'A' AS ind", "timestamp_seconds(id) AS ts", "5 * sin(id) AS x", "0D AS y")
+    assert tuples(trajectories.simplify_trajectories(jitter).selectExpr("unix_seconds(ts)")) == [(0,), (349_999,)]
+
+
+def test_tracks_larger_than_a_task_are_simplified_as_wholes(spark, as_if_huge):
+    walk = [tuple(point) for point in np.random.default_rng(3).normal(0, 20, (200, 2)).cumsum(axis=0).tolist()]
+    fixes = tracks(spark, [{"ind": "A", "ts": hour(n), "x": x, "y": y} for n, (x, y) in enumerate(walk)])
+    expected = [(hour(n),) for n in brute_force.simplified(walk, 25)]
+    assert tuples(trajectories.simplify_trajectories(fixes), "ts") == expected
 
 
 def test_sketched_counts_are_within_a_tenth(study, located):
@@ -117,6 +129,15 @@ def test_resampling_in_blocks_gives_the_same_interval(spark):
     assert single == (2, None, None)
 
 
+def test_blocks_of_two_still_give_the_plain_bootstrap(spark):
+    values = np.random.default_rng(9).exponential(3, 40)
+    rows = [("adult", f"A{number}", 1, value) for number, value in enumerate(values)]
+    monthly = frame(spark, "age_class string, ind string, month_no int, mean_range_km double", rows)
+    ((low, high),) = tuples(ranges.seasonal_profile(monthly, block_size=2), "ci_low_km", "ci_high_km")
+    bounds = np.percentile(np.random.default_rng(0).choice(values, (50_000, 40)).mean(axis=1), [0.5, 6, 94, 99.5])
+    assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
+
+
 def true_home_range(points: np.ndarray) -> list[float]:
     xs, ys = (np.arange(axis.min() - 500, axis.max() + 500, 10.0) for axis in points.T)
     across, along = (

@@ -12,16 +12,16 @@ def needed_vertices(paths: pa.Array, tolerance: float) -> pa.Array:
     All open stretches of all paths are split at once, so the loop runs once per level of the recursion.
     """
     starts, sizes, x, y = unpack_points(paths)
-    point = x + 1j * y
     first, last = starts, starts + sizes - 1
-    needed = np.zeros(len(point), dtype=bool)
+    needed = np.zeros(len(x), dtype=bool)
     needed[first] = needed[last] = True
     while (is_open := last - first > 1).any():
         first, last = first[is_open], last[is_open]
         stretch, inner = expand(first + 1, last - first - 1)
-        chord, offset = (point[last] - point[first])[stretch], point[inner] - point[first][stretch]
-        along = (offset * chord.conj()).real / np.maximum(np.abs(chord) ** 2, 1e-100)
-        error = np.abs(offset - np.clip(along, 0, 1) * chord)
+        ex, ey = ((axis[last] - axis[first])[stretch] for axis in (x, y))
+        px, py = (axis[inner] - axis[first][stretch] for axis in (x, y))
+        along = np.clip((px * ex + py * ey) / np.maximum(ex * ex + ey * ey, 1e-100), 0, 1)
+        error = np.sqrt(np.square(px - along * ex) + np.square(py - along * ey))
         worst = np.maximum.reduceat(error, np.flatnonzero(run_starts(stretch)))[stretch]
         splits = np.flatnonzero((error == worst) & (error > tolerance))
         splits = splits[run_starts(stretch[splits])]

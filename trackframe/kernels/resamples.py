@@ -1,13 +1,23 @@
-"""Bootstrap draws from one block of values."""
+"""Bootstrap draws from values that are held in blocks."""
 
 import numpy as np
 import pyarrow as pa
 
 
-def resampled_sums(blocks: pa.Array, seeds: pa.Array, n_resamples: int) -> pa.Array:
-    """For each list of values, the sums of ``n_resamples`` draws with replacement of as many values."""
+def draws_per_block(block_sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+    """For each resample, how many of its draws fall into each block."""
+    counts = []
+    for sizes, seed in zip(block_sizes, seeds.to_numpy().view(np.uint64), strict=True):
+        sizes = sizes.values.to_numpy()
+        counts.append(np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum()))
+    return pa.array(counts, pa.list_(pa.int64()))
+
+
+def resampled_sums(blocks: pa.Array, draws: pa.Array, seeds: pa.Array) -> pa.Array:
+    """For each block of values, the sum of each resample's ``draws`` from it, with replacement."""
     sums = []
-    for block, seed in zip(blocks, seeds.to_numpy().view(np.uint64), strict=True):
-        values = block.values.to_numpy()
-        sums.append(np.random.default_rng(seed).choice(values, (n_resamples, len(values))).sum(axis=1))
+    for block, counts, seed in zip(blocks, draws, seeds.to_numpy().view(np.uint64), strict=True):
+        resample = np.repeat(np.arange(len(counts)), counts.values.to_numpy())
+        drawn = np.random.default_rng(seed).choice(block.values.to_numpy(), len(resample))
+        sums.append(np.bincount(resample, drawn, len(counts)))
     return pa.array(sums, pa.list_(pa.float64()))

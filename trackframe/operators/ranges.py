@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, listed, named
-from trackframe.kernels.resamples import resampled_sums
+from trackframe.kernels.resamples import draws_per_block, resampled_sums
 from trackframe.operators.hulls import aggregate_hulls, smallest_rectangle
 from trackframe.operators.joins import balanced_join
+from trackframe.operators.quantiles import aggregate_quantiles, median
 from trackframe.operators.selections import located, select_cohorts, with_age_class
 from trackframe.settings import DEFAULTS
 
 DAY = ("ind", "utc_date")
-DAY_SUMMARY = {"cohort": "min(cohort)", "age": "max(age)", "battery": "median(battery)", "npoints": "count(x)"}
+DAY_SUMMARY = {"cohort": "min(cohort)", "age": "max(age)", "battery": median("battery"), "npoints": "count(x)"}
 
 BOOTSTRAP_BLOCK = 2_000
 
@@ -40,7 +41,7 @@ def on_days(tracks: DataFrame, days: DataFrame) -> DataFrame:
 
 def daily_summary(tracks: DataFrame) -> DataFrame:
     """Per individual and UTC date: cohort, age, the number of all and of located fixes, and the median battery."""
-    days = _by_day(tracks, "cohort", "age", "battery").groupBy(*DAY).agg(*named(**DAY_SUMMARY, n_fixes="count(*)"))
+    days = aggregate_quantiles(_by_day(tracks, "cohort", "age", "battery"), DAY, **DAY_SUMMARY, n_fixes="count(*)")
     return days.select(*DAY, "cohort", "age", "n_fixes", "npoints", "battery")
 
 
@@ -110,8 +111,9 @@ def seasonal_profile(
 ) -> DataFrame:
     """Average the individuals of each age class and month, with a 95% bootstrap interval.
 
-    A group of more than ``block_size`` individuals is dealt into random blocks that are resampled separately, so
-    that no task holds it whole. That narrows the interval by only about ``1 / (2 * block_size)`` of its width.
+    So that no task holds a group whole, its values are dealt into blocks of about ``block_size``. Each resample
+    draws from a multinomial how many values it takes from each block, and then takes them there. For any block size,
+    that is the same as drawing from the whole group.
     """
     group = ["age_class", "month_no"]
     values = monthly.where("mean_range_km IS NOT NULL")
@@ -123,10 +125,19 @@ def seasonal_profile(
         .groupBy(*described, *named(block=f"pmod(xxhash64(ind), ceil(n_individuals / {block_size}))"))
         .agg(*named(values="sort_array(collect_list(mean_range_km))"))
     )
-    resample = F.arrow_udf(lambda block, seeds: resampled_sums(block, seeds, n_resamples), "array<double>")
+    draws = (
+        blocks.groupBy(*group)
+        .agg(*named(layout="sort_array(collect_list(struct(block, size(values) AS n)))"))
+        .selectExpr(*group, "layout.block", "layout.n", f"explode(sequence(1, {n_resamples})) AS resample")
+        .transform(derive, seed=f"xxhash64({seed}, 'blocks', {listed(group)}, resample)")
+        .withColumn("draws", F.arrow_udf(draws_per_block, "array<bigint>")("n", "seed"))
+        .selectExpr(*group, "resample", "inline(arrays_zip(block, draws))")
+        .groupBy(*group, "block")
+        .agg(*named(draws="sort_array(collect_list(struct(resample, draws))).draws"))
+    )
     resamples = (
-        derive(blocks, seed=f"xxhash64({seed}, {listed(group)}, block)")
-        .select(*described, F.posexplode(resample("values", "seed")))
+        derive(blocks.join(draws, [*group, "block"]), seed=f"xxhash64({seed}, 'values', {listed(group)}, block)")
+        .select(*described, F.posexplode(F.arrow_udf(resampled_sums, "array<double>")("values", "draws", "seed")))
         .groupBy(*described, "pos")
         .agg(*named(resampled_km="sum(col) / n_individuals"))
     )

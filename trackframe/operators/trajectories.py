@@ -1,54 +1,92 @@
 """Tracks as lines for mapping."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackframe.functions.expressions import derive, named
-from trackframe.functions.geometry import path_length
+from trackframe.functions.expressions import derive, double, listed, named
+from trackframe.functions.geometry import length, path_length
 from trackframe.kernels.lines import needed_vertices
+from trackframe.operators.joins import balanced_join
 from trackframe.operators.selections import located
 from trackframe.operators.sequences import with_position
+from trackframe.sources.scratch import materialize
+from trackframe.tuning import HOT_KEY_ROWS
 
 PIECE_STEPS = 10_000
 
+# The fixes of an individual strictly between two of its fixes that are kept.
+STRETCH = ("ind", "a", "b")
+
 
-def _pieces(tracks: DataFrame, steps: int) -> DataFrame:
-    """Cut each track into time-ordered arrays of at most ``steps + 1`` fixes; neighbouring pieces share one."""
-    numbered = with_position(located(tracks).select("ind", "ts", "x", "y"))
+def track_pieces(tracks: DataFrame, steps: int = PIECE_STEPS, columns: Sequence[str] = ("x", "y")) -> DataFrame:
+    """Cut each track into time-ordered arrays of 2 to ``steps + 1`` ``fixes``; neighbouring pieces share one."""
+    numbered = with_position(located(tracks).select("ind", "ts", *columns))
     return (
         derive(
             numbered,
             piece_no=f"explode(sequence(int(greatest(position - 1, 0) div {steps}), int(position div {steps})))",
         )
         .groupBy("ind", "piece_no")
-        .agg(*named(fixes="sort_array(collect_list(struct(ts, x, y)))"))
+        .agg(*named(fixes=f"sort_array(collect_list(struct(ts, {listed(columns)})))"))
+        .where("size(fixes) > 1")
     )
 
 
 def trajectories(tracks: DataFrame, piece_steps: int = PIECE_STEPS) -> DataFrame:
     """Each individual's line of travel, in pieces of bounded size. A lone fix makes no line."""
-    return (
-        _pieces(tracks, piece_steps)
-        .where("size(fixes) > 1")
-        .selectExpr(
-            "ind",
-            "piece_no",
-            "bigint(size(fixes)) AS n_points",
-            "fixes[0].ts AS start_ts",
-            "element_at(fixes, -1).ts AS end_ts",
-            f"{path_length('fixes')} AS length_m",
-            "transform(fixes, fix -> struct(fix.x AS x, fix.y AS y)) AS path",
-        )
+    return track_pieces(tracks, piece_steps).selectExpr(
+        "ind",
+        "piece_no",
+        "bigint(size(fixes)) AS n_points",
+        "fixes[0].ts AS start_ts",
+        "element_at(fixes, -1).ts AS end_ts",
+        f"{path_length('fixes')} AS length_m",
+        "transform(fixes, fix -> struct(fix.x AS x, fix.y AS y)) AS path",
     )
 
 
-def simplify_trajectories(
-    tracks: DataFrame, tolerance_m: float = 25.0, piece_steps: int = 10 * PIECE_STEPS
-) -> DataFrame:
-    """Keep the fixes needed to draw each track within ``tolerance_m``. The ends of every piece stay as well."""
+def simplify_trajectories(tracks: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
+    """Keep the fixes that Douglas-Peucker simplification of each whole track keeps, however long the track is.
+
+    A stretch with too many fixes for a task is split at its farthest fix, which an aggregate finds. That is the
+    algorithm's own next step, so the tasks that finish the smaller stretches arrive at the same result.
+    """
+    fixes = located(tracks).selectExpr("ind", "struct(ts, x, y) AS fix")
+    ends = materialize(fixes.groupBy("ind").agg(*named(a="min(fix)", b="max(fix)")))
+    inner = balanced_join(fixes, ends, ["ind"], spread_by=["fix.ts"]).where("fix.ts > a.ts AND fix.ts < b.ts")
+    kept, small = [ends.selectExpr("ind", "inline(array_distinct(array(a, b)))")], []
+    too_far = f"worst.gap < {double(-tolerance_m)}"
+    while not (long := materialize(_long_stretches(inner))).isEmpty():
+        marked = balanced_join(inner, long, STRETCH, "left", spread_by=["fix.ts"])
+        small.append(marked.where("worst IS NULL").select(*STRETCH, "fix"))
+        kept.append(long.where(too_far).select("ind", "worst.fix.*"))
+        halves = "if(fix < worst.fix, a, worst.fix) AS a", "if(fix < worst.fix, worst.fix, b) AS b"
+        inner = materialize(marked.where(f"{too_far} AND fix != worst.fix").selectExpr("ind", *halves, "fix"))
+
     needed = F.arrow_udf(lambda paths: needed_vertices(paths, tolerance_m), "array<int>")
-    return (
-        _pieces(tracks, piece_steps)
+    finished = (
+        reduce(DataFrame.unionByName, small, inner)
+        .groupBy(*STRETCH)
+        .agg(*named(fixes="concat(array(a), sort_array(collect_list(fix)), array(b))"))
         .withColumn("needed", needed("fixes"))
-        .selectExpr("ind", "inline(transform(filter(needed, i -> i > 0 OR piece_no = 0), i -> fixes[i]))")
+        .selectExpr("ind", "inline(transform(slice(needed, 2, size(needed) - 2), i -> fixes[i]))")
+    )
+    return reduce(DataFrame.union, kept, finished)
+
+
+def _long_stretches(inner: DataFrame) -> DataFrame:
+    """The stretches that exceed a task, with their ``worst`` fix: the first of those farthest from the chord."""
+    measured = derive(
+        inner,
+        __ex="b.x - a.x",
+        __ey="b.y - a.y",
+        __px="fix.x - a.x",
+        __py="fix.y - a.y",
+        __along="least(greatest((__px * __ex + __py * __ey) / greatest(__ex * __ex + __ey * __ey, 1e-100), 0), 1)",
+        gap=f"-{length('__px - __along * __ex', '__py - __along * __ey')}",
     )
+    stretches = measured.groupBy(*STRETCH).agg(*named(n="count(*)", worst="min(struct(gap, fix))"))
+    return stretches.where(f"n > {HOT_KEY_ROWS.of(inner)}").drop("n")
