@@ -14,12 +14,14 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, hour, run, tuples
 from trackframe.models import age_classes, detection, smoothing
 from trackframe.models.classifier import classify
-from trackframe.models.movement_states import movement_states
+from trackframe.models.movement_states import CONVERGED_BELOW, movement_states
 from trackframe.models.range_regression import TERMS, daily_range_model
 from trackframe.models.strategies import SCORES, movement_strategies
+from trackframe.operators.clustering import dbscan
 from trackframe.operators.communal import communal_by_season
 
 HOURLY = "ind string, hour_ts timestamp, x double, y double"
+MEASURED = "ind string, ts timestamp, sunpos string, x double, y double, hdop double"
 
 
 def report(study, name: str) -> dict:
@@ -109,9 +111,18 @@ def test_states_of_very_few_steps(spark, places, expected):
 
 def test_states_of_a_study_follow_its_short_and_long_steps(study):
     steps = run(study, "movement_states").toPandas()
-    resting, moving = report(study, "movement_states")["means"]
-    assert steps.p_moving.between(0, 1).all() and resting < moving
-    assert np.mean((steps.activity == "moving") == (np.log1p(steps.step_m) > (resting + moving) / 2)) > 0.85
+    saved = report(study, "movement_states")
+    assert steps.p_moving.between(0, 1).all() and saved["means"][0] < saved["means"][1]
+    assert saved["iterations"] > 1 and saved["final_change"] < CONVERGED_BELOW
+    values = np.sort(np.log1p(steps.step_m))
+    cut = min(range(1, len(values)), key=lambda n: n * values[:n].var() + (len(values) - n) * values[n:].var())
+    assert np.mean((steps.activity == "moving") == (np.log1p(steps.step_m) >= values[cut])) > 0.85
+
+
+def test_two_barely_different_step_lengths_are_still_two_states(spark):
+    places = np.cumsum([0] + [100, 100.05] * 600)
+    steps = movement_states(frame(spark, HOURLY, [("A", hour(n), x, 0.0) for n, x in enumerate(places)])).steps
+    assert [activity for _, activity in tuples(steps, "hour_ts", "activity")] == ["resting", "moving"] * 600
 
 
 def least_k_means_cost(points: np.ndarray) -> float:
@@ -151,7 +162,7 @@ def test_smoothing_cuts_the_error_and_states_what_is_left(spark):
     hdop = rng.choice([0.8, 1.2, 2.0, 6.0], len(truth))
     measured = truth + rng.normal(0, 5 * hdop[:, None], truth.shape)
     rows = [("A", hour(n / 2), "night", *measured[n], None if n % 50 == 0 else hdop[n]) for n in range(len(truth))]
-    fixes = frame(spark, "ind string, ts timestamp, sunpos string, x double, y double, hdop double", rows)
+    fixes = frame(spark, MEASURED, rows)
 
     error_m = smoothing.receiver_error(fixes)
     assert error_m == pytest.approx(5, rel=0.15)
@@ -163,10 +174,38 @@ def test_smoothing_cuts_the_error_and_states_what_is_left(spark):
     assert 0.9 < np.mean(errors <= math.sqrt(-2 * math.log(0.05)) * smooth[:, 2]) < 0.995
 
 
+def test_a_long_stay_smooths_better_than_a_short_one_whatever_the_blocks(spark):
+    noise = np.random.default_rng(13).normal(0, 3, (100, 2)) + 600_000
+    stays = {"long": 100, "short": 7}
+    rows = [(ind, hour(n / 12), "night", *noise[n], 1.0) for ind, size in stays.items() for n in range(size)]
+    whole, in_blocks = (smoothing.smooth_tracks(frame(spark, MEASURED, rows), 5.0, size) for size in (1000, 8))
+    assert_same_rows(in_blocks, whole)
+    found = whole.toPandas().sort_values("ts").groupby("ind")
+    for ind, size in stays.items():
+        steps = np.diff(np.eye(size), axis=0)
+        covariance = np.linalg.inv(np.eye(size) / 25 + 12 * steps.T @ steps / smoothing.DRIFT_M2_PER_H)
+        assert found.get_group(ind).smooth_x.values == pytest.approx(covariance @ noise[:size, 0] / 25, abs=1e-4)
+        assert found.get_group(ind).sigma_m.values == pytest.approx(np.sqrt(covariance.diagonal()))
+    assert found.sigma_m.mean()["long"] < found.sigma_m.mean()["short"] / 2
+
+
+def test_adjacent_roosts_merge_on_raw_positions_and_part_on_smoothed_ones(spark):
+    rng = np.random.default_rng(14)
+    rows = [
+        ("A", hour(24 * night + n / 10), "night", *rng.normal([60 * (night % 2), 0], 10), 2.0)
+        for night in range(4)
+        for n in range(60)
+    ]
+    smooth = smoothing.smooth_tracks(frame(spark, MEASURED, rows), 5.0)
+    both = smooth.selectExpr("ts", "stack(2, 'raw', x, y, 'smooth', smooth_x, smooth_y) AS (kind, x, y)")
+    clusters = dbscan(both, eps=30, min_samples=3, by=["kind"], order=["ts"]).select("kind", "c").distinct()
+    assert tuples(clusters) == [("raw", 0), ("smooth", 0), ("smooth", 1)]
+
+
 def test_smoothing_keeps_every_located_fix_of_a_study(study):
     smooth, fix = run(study, "smooth_tracks"), ["ind", "ts", "x", "y"]
     assert_same_rows(smooth.select(fix), run_sql("steps", study.input_dir).select(fix))
-    assert smooth.toPandas().eval("sigma_m > 0 and abs(smooth_x - x) < 500 and n_used <= 7").all()
+    assert smooth.toPandas().eval("sigma_m > 0 and abs(smooth_x - x) < 500 and n_effective > 0.999").all()
 
 
 def test_correction_makes_sparsely_and_densely_tagged_districts_comparable(spark):
@@ -193,3 +232,4 @@ def test_corrected_rates_extend_the_raw_ones(study):
     corrected = run(study, "corrected_communal_rate")
     assert_same_rows(corrected.select(raw.column_names), raw)
     assert corrected.where("corrected_rate NOT BETWEEN communal_rate AND 1").isEmpty()
+    assert corrected.where("corrected_rate = 1 AND communal_rate < 1").isEmpty()

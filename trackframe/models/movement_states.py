@@ -1,9 +1,10 @@
 """Resting and moving: a two-state hidden Markov model of log step lengths, fitted to all individuals at once.
 
-Each Baum-Welch iteration is one pass that returns two rows of expected counts. An individual's steps travel as
-one row, which the calendar bounds at one step per hour.
+Each Baum-Welch iteration is one pass that returns two rows of expected counts. An unbroken sequence of steps
+travels as one row, which the calendar bounds at one step per hour.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,20 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import HOUR_US, micros_between
-from trackframe.functions.expressions import derive, named
+from trackframe.functions.expressions import derive, double, named
 from trackframe.functions.geometry import distance_to
 from trackframe.kernels.markov import TwoStates, expected_counts, second_state_chances
 from trackframe.operators.selections import located
 from trackframe.sources.scratch import materialize
 
-MAX_ITERATIONS = 50
-CONVERGED_BELOW = 1e-3
+# The fit works on values scaled to run from 0 to 1, and ends when no parameter moves by this much any more.
+CONVERGED_BELOW = 2e-4
 
 # A stuck receiver reports the same position again and again, onto which a state would otherwise collapse.
-MIN_DEVIATION = 0.05
+MIN_DEVIATION = 0.005
 
-# The first guess comes from a histogram with this many bins per unit of log metres: some thousands of rows at most.
-BINS_PER_UNIT = 500
+# The first guess comes from a histogram with this many bins.
+BINS = 5000
 
 _COUNTS = ("weight", "total", "squares", "starts", "to_first", "to_second")
 
@@ -35,7 +36,9 @@ class MovementStates:
     """Steps with ``p_moving`` and ``activity``, and the model, resting state first; none if all steps are alike."""
 
     steps: DataFrame
-    model: TwoStates | None
+    model: TwoStates | None = None
+    iterations: int = 0
+    final_change: float | None = None
 
 
 def hourly_steps(hourly: DataFrame) -> DataFrame:
@@ -55,22 +58,31 @@ def hourly_steps(hourly: DataFrame) -> DataFrame:
 
 def movement_states(hourly: DataFrame) -> MovementStates:
     """Fit the model, and label each step by the chance of moving given its whole sequence."""
-    tracks = materialize(
-        hourly_steps(hourly)
-        .groupBy("ind")
+    stored = materialize(
+        derive(hourly_steps(hourly), sequence_no="count_if(restart) OVER (PARTITION BY ind ORDER BY hour_ts)")
+        .groupBy("ind", "sequence_no")
         .agg(*named(steps="sort_array(collect_list(struct(hour_ts, step_m, ln(1 + step_m) AS value, restart)))"))
         .selectExpr("ind", "steps.hour_ts", "steps.step_m", "steps.value AS values", "steps.restart AS restarts")
     )
-    sequences = tracks.select("values", "restarts")
-    model = _first_guess(sequences)
-    if model is None:
-        decoded = derive(tracks, p_moving="array_repeat(0D, size(values))")
-    else:
-        model = _fit(sequences, model)
-        chances = F.arrow_udf(lambda values, restarts: second_state_chances(values, restarts, model), "array<double>")
-        decoded = tracks.withColumn("p_moving", chances("values", "restarts"))
-    steps = decoded.selectExpr("ind", "inline(arrays_zip(hour_ts, step_m, p_moving))")
-    return MovementStates(derive(steps, activity="if(p_moving > 0.5, 'moving', 'resting')"), model)
+    low, high = stored.selectExpr("min(array_min(values))", "max(array_max(values))").first()
+    if low == high:
+        return MovementStates(_labelled(derive(stored, p_moving="array_repeat(0D, size(values))")))
+
+    scaled = derive(stored, values=f"transform(values, value -> (value - {double(low)}) / {double(high - low)})")
+    sequences = scaled.select("values", "restarts")
+    model, iterations, change = _fit(sequences, _first_guess(sequences))
+    chances = F.arrow_udf(lambda values, restarts: second_state_chances(values, restarts, model), "array<double>")
+    in_log_metres = model._replace(
+        means=[low + mean * (high - low) for mean in model.means],
+        deviations=[deviation * (high - low) for deviation in model.deviations],
+    )
+    steps = _labelled(scaled.withColumn("p_moving", chances("values", "restarts")))
+    return MovementStates(steps, in_log_metres, iterations, change)
+
+
+def _labelled(sequences: DataFrame) -> DataFrame:
+    steps = sequences.selectExpr("ind", "inline(arrays_zip(hour_ts, step_m, p_moving))")
+    return derive(steps, activity="if(p_moving > 0.5, 'moving', 'resting')")
 
 
 def _emissions(weight: np.ndarray, total: np.ndarray, squares: np.ndarray) -> tuple[list[float], list[float]]:
@@ -78,16 +90,14 @@ def _emissions(weight: np.ndarray, total: np.ndarray, squares: np.ndarray) -> tu
     return means.tolist(), np.sqrt(np.maximum(squares / weight - means**2, MIN_DEVIATION**2)).tolist()
 
 
-def _first_guess(sequences: DataFrame) -> TwoStates | None:
+def _first_guess(sequences: DataFrame) -> TwoStates:
     """Split the values into the low and high groups with the least variance within them."""
     histogram = (
         sequences.selectExpr("explode(values) AS value")
-        .groupBy(*named(bin=f"floor(value * {BINS_PER_UNIT})"))
+        .groupBy(*named(bin=f"floor(value * {BINS})"))
         .agg(*named(weight="count(*)", total="sum(value)", squares="sum(value * value)"))
         .collect()
     )
-    if len(histogram) < 2:
-        return None
     running = np.array(sorted(histogram))[:, 1:].cumsum(axis=0)
     low, high = running[:-1], running[-1] - running[:-1]
     split = np.argmax(low[:, 1] ** 2 / low[:, 0] + high[:, 1] ** 2 / high[:, 0])
@@ -95,10 +105,12 @@ def _first_guess(sequences: DataFrame) -> TwoStates | None:
     return TwoStates(*_emissions(*np.column_stack([low[split], high[split]])), even, [even, even])
 
 
-def _fit(sequences: DataFrame, model: TwoStates) -> TwoStates:
+def _fit(sequences: DataFrame, model: TwoStates) -> tuple[TwoStates, int, float]:
+    """Iterate to convergence. Also returns the number of iterations, and the largest change in the last one."""
     schema = ", ".join(["state bigint", *(f"{name} double" for name in _COUNTS)])
     sums = named(**{name: f"sum({name})" for name in _COUNTS})
-    for _ in range(MAX_ITERATIONS):
+    iterations, change = 0, math.inf
+    while change >= CONVERGED_BELOW:
         rows = sequences.mapInArrow(partial(expected_counts, model=model), schema).groupBy("state").agg(*sums).collect()
         counts = np.array(sorted(rows))[:, 1:]
         by_mean = np.argsort(counts[:, 1] / counts[:, 0])
@@ -107,7 +119,8 @@ def _fit(sequences: DataFrame, model: TwoStates) -> TwoStates:
         starts, moves = counts[:, 3] + 1, counts[:, 4:][:, by_mean] + 1
         initial, transitions = starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True)
         previous, model = model, TwoStates(*_emissions(*counts[:, :3].T), initial.tolist(), transitions.tolist())
-        if max(np.abs(np.subtract(new, old)).max() for new, old in zip(model, previous, strict=True)) < CONVERGED_BELOW:
-            break
+        change = max(np.abs(np.subtract(new, old)).max() for new, old in zip(model, previous, strict=True))
+        iterations += 1
     # Later digits depend on the order in which the counts were added, and would make reruns differ.
-    return TwoStates(*(np.vectorize(lambda value: float(f"{value:.7g}"))(part).tolist() for part in model))
+    rounded = TwoStates(*(np.vectorize(lambda value: float(f"{value:.7g}"))(part).tolist() for part in model))
+    return rounded, iterations, float(change)

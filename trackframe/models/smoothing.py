@@ -1,24 +1,30 @@
 """True positions under GPS noise.
 
 Birds sit still for a while and then fly, so a filter that assumes steady motion would smear a roost towards the
-next feeding place. Instead, a fix is averaged with the unbroken run of neighbours that it cannot be told apart
-from, each weighted by its precision. A fix taken in flight has no such neighbours and stays as measured.
+next feeding place. Instead, a track is divided into stays: runs of fixes of which each cannot be told apart from the
+next. Within a stay the position drifts slowly, and a Kalman smoother draws on all its fixes, each by its precision.
+A fix taken in flight is a stay of its own and remains as measured.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackframe.functions.calendar import HOUR_US, hours_between
-from trackframe.functions.expressions import derive, double, named
+from trackframe.functions.calendar import hours_between
+from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.functions.geometry import distance_to, is_finite
+from trackframe.kernels.stays import NO_EVIDENCE, block_effects, evidence_at_blocks, evidence_at_fixes
+from trackframe.operators.joins import balanced_join
 from trackframe.operators.loading import admit_fixes
 from trackframe.operators.selections import in_phase, located
-from trackframe.operators.sequences import with_neighbours
+from trackframe.operators.sequences import with_neighbours, with_position
 from trackframe.settings import DEFAULTS, Settings
+from trackframe.sources.scratch import materialize
+
+# Tracks are filtered in blocks of this many fixes, which changes no estimate.
+BLOCK_FIXES = 65_536
 
-NEIGHBOURS_EACH_WAY = 3
 MAX_GAP_H = 6
 
 # Two fixes of one place differ by more than this many standard errors about once in 500 times.
@@ -31,6 +37,10 @@ DRIFT_M2_PER_H = 1.0
 UNKNOWN_HDOP = 2.0
 NOMINAL_ERROR_M = 4.0
 
+_FILTERED = ("variance", "weight", "drift_back", "drift_on")
+_FORWARD = "transform(fixes, fix -> struct(fix.weight, fix.x, fix.y, fix.drift_on))"
+_BACKWARD = "transform(reverse(fixes), fix -> struct(fix.weight, fix.x, fix.y, fix.drift_back))"
+
 
 def with_hdop(tracks: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The located clean fixes, with the ``hdop`` that their exported events reported; null if none is usable."""
@@ -50,45 +60,79 @@ def receiver_error(tracks: DataFrame) -> float:
     return median_cm / 100 / math.sqrt(math.log(4)) if median_cm else NOMINAL_ERROR_M
 
 
-def _neighbour_weights(outward: Sequence[str]) -> dict[str, str]:
-    """Steps for the offset and the weight of each neighbour on one side, the nearest first."""
-    steps, unbroken, nearer_dx, nearer_dy = {}, "true", "0", "0"
-    for other in outward:
-        gap, dx, dy, spread, stays = (f"__{name}_{other}" for name in ("gap", "dx", "dy", "spread", "stays"))
-        is_near = f"{dx} * {dx} + {dy} * {dy} <= {double(SAME_PLACE_SIGMAS**2)} * (variance + {spread})"
-        steps |= {
-            gap: f"abs(nvl({other}.hours - hours, double('inf')))",
-            dx: f"nvl({other}.x - x, 0)",
-            dy: f"nvl({other}.y - y, 0)",
-            spread: f"nvl({other}.variance, 0) + {double(DRIFT_M2_PER_H)} * {gap}",
-            stays: f"{unbroken} AND {gap} <= {MAX_GAP_H} AND ({is_near}) IS TRUE",
-            # A stuck receiver repeats one reading, which is no further evidence.
-            f"__weight_{other}": f"if({stays} AND ({dx} != {nearer_dx} OR {dy} != {nearer_dy}), 1 / {spread}, 0D)",
-        }
-        unbroken, nearer_dx, nearer_dy = stays, dx, dy
-    return steps
-
-
-def smooth_tracks(tracks: DataFrame, error_m: float) -> DataFrame:
-    """Add the estimate ``smooth_x``, ``smooth_y``, its standard error per axis ``sigma_m``, and ``n_used`` fixes."""
-    measured = derive(
-        tracks,
-        hours=f"unix_micros(ts) / {HOUR_US}",
-        variance=f"pow({double(error_m)} * nvl(hdop, {double(UNKNOWN_HDOP)}), 2)",
-    )
-    earlier = {f"before_{step}": -step for step in range(1, NEIGHBOURS_EACH_WAY + 1)}
-    later = {f"after_{step}": step for step in range(1, NEIGHBOURS_EACH_WAY + 1)}
-
-    def summed(own: str, term: str) -> str:
-        return " + ".join([own, *(term.format(other) for other in earlier | later)])
+def smooth_tracks(tracks: DataFrame, error_m: float, block_fixes: int = BLOCK_FIXES) -> DataFrame:
+    """Add the estimate ``smooth_x``, ``smooth_y`` and its standard error per axis ``sigma_m``.
 
+    ``n_effective`` is the number of fixes like this one that the estimate is worth. The earlier or later part of a
+    stay is left out if it contradicts the fix, as it does after a slow walk.
+    """
+    measured = derive(tracks, variance=f"pow({double(error_m)} * nvl(hdop, {double(UNKNOWN_HDOP)}), 2)")
+    linked = derive(
+        with_neighbours(measured, ["ts", "x", "y", "variance"], {"before": -1, "after": 1}),
+        drift_back=_drift("before"),
+        drift_on=_drift("after"),
+        # A stuck receiver repeats one reading, which is no further evidence.
+        weight="if(drift_back IS NOT NULL AND x = before.x AND y = before.y, 0, 1 / variance)",
+    )
+    blocks = materialize(
+        with_position(materialize(linked.drop("before", "after")))
+        .groupBy("ind", *named(block=f"position div {block_fixes}"))
+        .agg(*named(fixes=f"collect_list(struct(position, {listed(tracks.columns)}, {listed(_FILTERED)}))"))
+        .transform(derive, fixes="sort_array(fixes)")
+    )
+    at_fixes = F.arrow_udf(evidence_at_fixes, "array<array<double>>")
+    nothing = F.array(*map(F.lit, NO_EVIDENCE))
+    filtered = blocks.join(_evidence_across_blocks(blocks), ["ind", "block"], "left").select(
+        "fixes",
+        at_fixes(F.expr(_FORWARD), F.coalesce("earlier", nothing)).alias("earlier"),
+        F.reverse(at_fixes(F.expr(_BACKWARD), F.coalesce("later", nothing))).alias("later"),
+    )
     return derive(
-        with_neighbours(measured, ["hours", "x", "y", "variance"], earlier | later),
-        **_neighbour_weights(list(earlier)),
-        **_neighbour_weights(list(later)),
-        __precision=summed("1 / variance", "__weight_{0}"),
-        smooth_x=f"x + ({summed('0', '__weight_{0} * __dx_{0}')}) / __precision",
-        smooth_y=f"y + ({summed('0', '__weight_{0} * __dy_{0}')}) / __precision",
+        filtered.selectExpr("inline(arrays_zip(fixes, earlier, later))").select("fixes.*", "earlier", "later"),
+        **_credited("earlier"),
+        **_credited("later"),
+        __precision="greatest(weight + __earlier + __later, 1 / variance)",
+        smooth_x="x + (__earlier * __earlier_dx + __later * __later_dx) / __precision",
+        smooth_y="y + (__earlier * __earlier_dy + __later * __later_dy) / __precision",
         sigma_m="sqrt(1 / __precision)",
-        n_used=summed("1", "int(__weight_{0} > 0)"),
-    ).drop("hours", "variance", *earlier, *later)
+        n_effective="variance * __precision",
+    ).drop(*_FILTERED, "position", "earlier", "later")
+
+
+def _drift(other: str) -> str:
+    """The variance that drift adds on the way to a neighbouring fix; null if that belongs to another stay."""
+    hours = f"abs({hours_between('ts', f'{other}.ts')})"
+    drift = f"{double(DRIFT_M2_PER_H)} * {hours}"
+    is_near = f"{distance_to(other)} <= {double(SAME_PLACE_SIGMAS)} * sqrt(variance + {other}.variance + {drift})"
+    return f"if({hours} <= {MAX_GAP_H} AND {is_near}, {drift}, NULL)"
+
+
+def _evidence_across_blocks(blocks: DataFrame) -> DataFrame:
+    """What the ``earlier`` and the ``later`` blocks of its track tell each block. Only 32 numbers per block meet."""
+    effect = F.arrow_udf(block_effects, "array<double>")
+    entering = F.arrow_udf(evidence_at_blocks, "array<array<double>>")
+    long_tracks = materialize(blocks.where("block = 1").select("ind"))
+    return (
+        balanced_join(blocks, long_tracks, ["ind"], "left_semi", spread_by=["block"])
+        .select("ind", "block", effect(F.expr(_FORWARD)).alias("ahead"), effect(F.expr(_BACKWARD)).alias("back"))
+        .groupBy("ind")
+        .agg(*named(track="sort_array(collect_list(struct(block, ahead, back)))"))
+        .select(
+            "ind",
+            "track.block",
+            entering("track.ahead").alias("earlier"),
+            F.reverse(entering(F.reverse("track.back"))).alias("later"),
+        )
+        .selectExpr("ind", "inline(arrays_zip(block, earlier, later))")
+    )
+
+
+def _credited(side: str) -> dict[str, str]:
+    """Steps for the offset of one side's estimate from the fix, and for its precision: 0 if the two disagree."""
+    precision, dx, dy = f"{side}[0]", f"__{side}_dx", f"__{side}_dy"
+    sigmas = f"hypot({dx}, {dy}) * sqrt({precision} / (1 + variance * {precision}))"
+    return {
+        dx: f"nvl(try_divide({side}[1], {precision}) - x, 0)",
+        dy: f"nvl(try_divide({side}[2], {precision}) - y, 0)",
+        f"__{side}": f"if({sigmas} <= {double(SAME_PLACE_SIGMAS)}, {precision}, 0D)",
+    }

@@ -32,9 +32,12 @@ def _save_report(study: Study, name: str, report: dict) -> None:
 
 
 def _save_classifier(study: Study, name: str, fitted: Classification) -> DataFrame:
-    Files(study.spark).set_aside(study.path(f"models/{name}"))
+    files, path = Files(study.spark), study.path(f"models/{name}")
     if fitted.model:
-        fitted.model.save(study.path(f"models/{name}"))
+        with files.replacing(path) as target:
+            fitted.model.save(target)
+    else:
+        files.set_aside(path)
     _save_report(study, name, fitted.report)
     return fitted.scores
 
@@ -70,9 +73,8 @@ def movement_states(spark: SparkSession, input_dir: str, **options) -> DataFrame
     """Learn resting and moving states from hourly steps, and label every step."""
     study = Study(spark, input_dir, **options)
     fitted = states.movement_states(study.table("resample_hourly"))
-    _save_report(
-        study, "movement_states", {"states": ["resting", "moving"]} | (fitted.model._asdict() if fitted.model else {})
-    )
+    report = {"states": ["resting", "moving"], "iterations": fitted.iterations, "final_change": fitted.final_change}
+    _save_report(study, "movement_states", report | (fitted.model._asdict() if fitted.model else {}))
     return fitted.steps
 
 
