@@ -96,13 +96,13 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_task):
     assert tuples(components) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("edges_per_task", "tolerance"), [(10**6, 1e-10), (10, 1e-3)])
-def test_page_rank_equals_the_solved_walk(spark, edges_per_task, tolerance):
-    weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (1, 5): 4, (2, 0): 1, (2, 3): 5, (4, 3): 2, (3, 5): 1}
+def test_page_rank_equals_the_solved_walk(spark, as_if_huge):
+    draw = random.Random(5)
+    moves = [(draw.randrange(150), draw.choice([0, draw.randrange(190)])) for _ in range(500)]
+    weights = Counter(move for move in moves if move[0] != move[1]) | Counter([(195, 196), (196, 197), (197, 195)])
     edges = frame(spark, "src bigint, dst bigint, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
-    with session_settings(spark, {tuning.GRAPH_EDGES_PER_TASK.key: edges_per_task}):
-        scores = tuples(graphs.page_rank(spark.range(7).toDF("node"), edges, tolerance=tolerance))
-    assert [score for _, score in scores] == pytest.approx(brute_force.page_rank(7, weights), abs=tolerance)
+    scores = tuples(graphs.page_rank(spark.range(200).toDF("node"), edges))
+    assert [score for _, score in scores] == pytest.approx(brute_force.page_rank(200, weights), abs=1e-10)
 
 
 def test_cleaning_is_one_shuffle_in_the_jvm_over_the_needed_columns(study):
@@ -116,5 +116,6 @@ def test_intermediate_results_lie_in_the_checkpoint_folder_until_their_scope_end
     with scratch_scope():
         passing = materialize(spark.range(3)).inputFiles()
     lasting = materialize(spark.range(3)).inputFiles()
+    assert scratch_root(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert all(scratch_root(spark).removeprefix("file:") in path for path in passing + lasting)
     assert all(map(Files(spark).exists, lasting)) and not any(map(Files(spark).exists, passing))

@@ -26,18 +26,3 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     nodes = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks).unique().sort()
     first, second = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
     yield pa.record_batch({"node": nodes, "component": nodes.take(component_roots(len(nodes), first, second))})
-
-
-def spread_walkers(arrivals: pa.Table, edges: pa.Table, steps: int) -> pa.Table:
-    """Follow the ``mass`` arriving at each ``node`` along edges that carry a ``share`` of it, and sum the visits."""
-    nodes = pa.chunked_array(
-        arrivals["node"].chunks + edges["src"].chunks + edges["dst"].chunks, arrivals["node"].type
-    ).unique()
-    start, src, dst = (pc.index_in(ends, nodes).to_numpy() for ends in (arrivals["node"], edges["src"], edges["dst"]))
-    share = edges["share"].to_numpy()
-    walking = np.bincount(start, arrivals["mass"].to_numpy(), len(nodes))
-    visits = np.zeros(len(nodes))
-    for _ in range(steps):
-        visits += walking
-        walking = np.bincount(dst, walking[src] * share, len(nodes))
-    return pa.table({"node": nodes, "visits": visits})

@@ -1,15 +1,19 @@
 """Connected components and PageRank over edge tables with ``src`` and ``dst``."""
 
-import math
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from trackframe.functions.expressions import derive, double, listed, named
-from trackframe.kernels.graphs import label_components, spread_walkers
+from trackframe.functions.expressions import double, listed, named
+from trackframe.kernels.graphs import label_components
 from trackframe.operators.joins import balanced_join
-from trackframe.sources.scratch import checkpoint, materialize
+from trackframe.sources.scratch import materialize
 from trackframe.tuning import GRAPH_EDGES_PER_TASK
 
+# Scores are stored, and tested for convergence, after this many passes.
+PASSES_PER_CHECKPOINT = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges the smallest node that it is connected to, as ``component``.
@@ -58,44 +62,42 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """Score each ``node`` by PageRank over directed edges with a ``weight``; the scores sum to 1.
 
     A score is proportional to the visits of walkers who start one from every node and stop with chance
-    ``1 - damping`` at each step, or at a dead end. Nodes are hashed into blocks that fit a task. Each pass follows
-    the walkers as long as they stay in their block, and hands those who leave it to the next pass.
+    ``1 - damping`` at each step, or at a dead end. The visits come from a power iteration with one shuffle per pass,
+    which is extrapolated at each checkpoint, and stops once its residual bounds the total error by ``tolerance``.
     """
-    n_nodes, node_type = nodes.count(), dict(nodes.dtypes)["node"]
-    n_blocks = max(math.ceil((n_nodes + edges.count()) / GRAPH_EDGES_PER_TASK.of(edges)), 1)
-    negligible = tolerance * (1 - damping)
-    steps = math.ceil(math.log(negligible, damping))
-
-    def block(node: str) -> str:
-        return f"pmod(xxhash64({node}), {n_blocks})"
-
     outflows = edges.groupBy("src").agg(*named(outflow="sum(weight)"))
-    shares = materialize(
-        balanced_join(edges, outflows, ["src"], spread_by=["dst"]).selectExpr(
-            "src", "dst", f"{double(damping)} * weight / outflow AS share", f"{block('src')} AS block"
-        )
+    shares = balanced_join(edges, outflows, ["src"], spread_by=["dst"]).selectExpr(
+        "src AS node", "dst", f"{double(damping)} * weight / outflow AS share"
     )
-    inner, crossing = (shares.where(f"block {test} {block('dst')}") for test in ("=", "!="))
-    arrivals, visits = nodes.selectExpr("node", "1D AS mass"), None
-    while True:
-        walked = checkpoint(
-            derive(arrivals, block=block("node"))
-            .groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInArrow(lambda mass, links: spread_walkers(mass, links, steps), f"node {node_type}, visits double")
-        )
-        if visits is None:
-            visits = walked
-        else:
-            visits = materialize(visits.union(walked).groupBy("node").agg(*named(visits="sum(visits)")))
-        if n_blocks == 1:
-            break
-        leaving = balanced_join(crossing, walked.withColumnRenamed("node", "src"), ["src"], spread_by=["dst"])
-        arrivals = materialize(leaving.groupBy(*named(node="dst")).agg(*named(mass="sum(visits * share)")))
-        if _total(arrivals, "mass") <= negligible * n_nodes:
-            break
-    return visits.selectExpr("node", f"try_divide(visits, {double(_total(visits, 'visits'))}) AS score")
-
-
-def _total(rows: DataFrame, column: str) -> float:
-    return rows.selectExpr(f"nvl(sum({column}), 0)").first()[0]
+    # An empty loop at every node keeps it in the join, and hands it its visits of the passes before.
+    stored = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
+    # The edges are partitioned once. A lost executor's share of them is read again from the stored table.
+    links = stored.repartition("node").sortWithinPartitions("node").persist()
+    names = [f"visits_{number}" for number in range(PASSES_PER_CHECKPOINT + 1)]
+    walk = nodes.selectExpr("node", f"{double(1 / (1 - damping))} AS {names[0]}")
+    try:
+        while True:
+            for number, name in enumerate(names[1:]):
+                earlier = {known: f"max(if(node = dst, {known}, NULL))" for known in names[: number + 1]}
+                arrived = links.join(walk.hint("shuffle_hash"), "node").groupBy(*named(node="dst"))
+                walk = arrived.agg(*named(**earlier, **{name: f"1 + sum({names[number]} * share)"}))
+            walk = materialize(walk)
+            total, residual = walk.selectExpr(f"sum({names[-1]})", f"sum(abs({names[-1]} - {names[-2]}))").first()
+            if not residual or 2 * residual * damping / (1 - damping) <= tolerance * total:
+                return walk.selectExpr("node", f"{names[-1]} / {double(total or 1)} AS score")
+            walk = walk.selectExpr("node", f"{_extrapolated(walk, names, residual)} AS {names[0]}")
+    finally:
+        links.unpersist()
+
+
+def _extrapolated(walk: DataFrame, names: list[str], residual: float) -> str:
+    """The mix of the passes with the least residual (Eddy, 1979), or the last pass if that is no worse."""
+    steps = [f"({later} - {earlier}) / {double(residual)}" for earlier, later in pairwise(names)]
+    products = walk.selectExpr(*(f"sum({one} * {other})" for one in steps for other in steps)).first()
+    gram = np.reshape(products, (len(steps), len(steps)))
+    weights = np.linalg.solve(gram + 1e-14 * gram.trace() * np.eye(len(steps)), np.ones(len(steps)))
+
+    def mixed(terms: list[str]) -> str:
+        return " + ".join(f"{double(weight)} * {term}" for weight, term in zip(weights / weights.sum(), terms))
+
+    return mixed(names[1:]) if walk.selectExpr(f"sum(abs({mixed(steps)})) < 1").first()[0] else names[-1]
