@@ -10,13 +10,15 @@ from trackframe.functions.geometry import with_centroid
 from trackframe.functions.projection import Projection, project, unproject, valid_position
 from trackframe.operators.selections import located, with_age_class
 from trackframe.operators.sequences import merge_spans, with_position
-from trackframe.operators.spatial import AreaIndex, nearest_site, spatial_join
+from trackframe.operators.spatial import AreaIndex, enough_dates, nearest_site, spatial_join
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
 
 # As many fixes as a bigint has bits for, with room to add 1 without overflow.
 BLOCK_FIXES = 62
 
+HABITAT_NAME = f"nvl(nullif(translate(trim(habitat), '{ascii_uppercase}', '{ascii_lowercase}'), ''), 'unknown')"
+
 
 def points_in_areas(tracks: DataFrame, areas: DataFrame) -> DataFrame:
     """Pair each area with every fix that it holds; ``same_year`` tells whether the fix is from the area's year."""
@@ -27,11 +29,10 @@ def points_in_areas(tracks: DataFrame, areas: DataFrame) -> DataFrame:
 def area_cooccurrence(tracks: DataFrame, areas: DataFrame, min_days: int = DEFAULTS.cooccur_min_days) -> DataFrame:
     """Add to each area how many individuals were there on ``min_days`` dates, in its own year and over all years."""
     regulars = (
-        points_in_areas(tracks, areas)
-        .selectExpr("area_id", "ind", f"{utc_date('ts')} AS day", "same_year")
-        .distinct()
+        AreaIndex(areas.select("area_id", "area_year", "ring"))
+        .dates_present(derive(tracks, year=utc_year("ts")), min_days, by=["year"])
         .groupBy("area_id", "ind")
-        .agg(*named(in_year=f"count_if(same_year) >= {min_days}", ever=f"count(*) >= {min_days}"))
+        .agg(*named(in_year=enough_dates(min_days, "year <=> area_year"), ever=enough_dates(min_days)))
         .groupBy("area_id")
         .agg(*named(cooccur_year="count_if(in_year)", cooccur_all="count_if(ever)"))
     )
@@ -90,12 +91,11 @@ def habitat_use(tracks: DataFrame, areas: DataFrame) -> DataFrame:
 
     A fix counts once for each distinct habitat around it, and as ``unmapped`` outside all areas.
     """
-    habitat = f"nvl(nullif(translate(trim(habitat), '{ascii_uppercase}', '{ascii_lowercase}'), ''), 'unknown')"
     user = ["ind", "age_class", "sunpos"]
     fixes = with_age_class(located(tracks)).select(*user, "ts", "x", "y")
     # A null habitat first stands for "any". Those fixes are then taken from all fixes, which leaves the unmapped.
     mapped = (
-        spatial_join(fixes, areas.selectExpr(f"{habitat} AS habitat", "ring"))
+        spatial_join(fixes, areas.selectExpr(f"{HABITAT_NAME} AS habitat", "ring"))
         .selectExpr(*user, "ts", "explode(array(habitat, NULL)) AS habitat")
         .groupBy(*user, "habitat")
         .agg(*named(n="count(DISTINCT ts) * if(habitat IS NULL, -1, 1)", total="0L"))

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions import geometry
+from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
-from trackframe.operators.joins import balanced_join, salted_join
+from trackframe.operators.joins import balanced_join, find_hot_keys, salted_join
 from trackframe.sources.scratch import materialize
-from trackframe.tuning import COMPILE_FROM_BYTES, estimated_bytes, fits_broadcast, on_all_cores
+from trackframe.tuning import COMPILE_FROM_BYTES, estimated_bytes, fits_broadcast, fits_task, on_all_cores
 
 CELL = ("_side", "_col", "_row")
+_CELL_DETAILS = (*CELL, "_edges", "_box", "_disc")
+_BUNDLE = ("_centre", "_radii", "_fixes")
+
+# With fewer fixes than this, testing each is cheaper than measuring their distance to the edges.
+SMALL_BUNDLE = 6
 
 # A row that is paired with all its neighbours counts as this many rows when hot cells are split.
 PAIRING_WEIGHT = 100
@@ -107,17 +113,84 @@ class AreaIndex:
 
     def match(self, points: DataFrame, on: Sequence[str] = (), spread_by: Sequence[str] = ("ind", "ts")) -> DataFrame:
         """One row per point and area that holds it, border included, with the columns of both."""
-        sides = [double(side) for side in self._sides or [FINEST_AREA_CELL_M]]
-        probes = _in_cells(points.where("x IS NOT NULL"), sides)
-        in_box = "x BETWEEN _box.west AND _box.east AND y BETWEEN _box.south AND _box.north"
-        in_disc = f"{geometry.distance_to('_disc')} < _disc.radius"
         worth_compiling = estimated_bytes(points) >= COMPILE_FROM_BYTES.of(points)
-        in_ring = geometry.holds("_edges", "x", "y", unrolled=COMPILED_EDGES if worth_compiling else 0)
         return (
-            balanced_join(probes, self._cells, [*CELL, *on], spread_by=spread_by)
-            .where(f"_edges IS NULL OR {in_box} AND ({in_disc} OR {in_ring})")
-            .drop(*CELL, "_edges", "_box", "_disc")
+            balanced_join(self._placed(points), self._cells, [*CELL, *on], spread_by=spread_by)
+            .where(_in_area("x", "y", COMPILED_EDGES if worth_compiling else 0))
+            .drop(*_CELL_DETAILS)
+        )
+
+    def tally(self, fixes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Rows of an area and an individual ``ind`` that add up to its ``n_fixes`` inside, and their UTC ``dates``.
+
+        The fixes of a bundle that lie nearer to its centre than any edge does share the centre's verdict untested.
+        """
+        clearance = f"{geometry.distance_to_edges('_edges', '_centre.x', '_centre.y')} - 0.001D"
+        held = derive(
+            self._meet(self._bundles(fixes, on), on),
+            __clear=f"if(_edges IS NULL, double('inf'), if(size(_fixes) < {SMALL_BUNDLE}, 0D, {clearance}))",
+            __n_near="size(filter(_radii, radius -> radius < __clear))",
+            __n_sure=f"if(__n_near > 0 AND {_in_area('_centre.x', '_centre.y')}, __n_near, 0)",
+            __tested=f"filter(slice(_fixes, __n_near + 1, size(_fixes)), fix -> {_in_area('fix.x', 'fix.y')})",
+            n_fixes="__n_sure + size(__tested)",
+            dates="array_union(slice(_fixes.date, 1, __n_sure), __tested.date)",
         )
+        return fenced(held.drop(*_CELL_DETAILS, *_BUNDLE), "n_fixes").where("n_fixes > 0")
+
+    def dates_present(
+        self, fixes: DataFrame, enough: int, on: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Rows of an area, an individual ``ind``, the fixes' columns ``by``, and a UTC ``date`` when it was inside.
+
+        One null date stands for ``enough`` or more; see :func:`enough_dates`. The most central fixes of so many
+        dates are tried first, and nearly always spare a regular user's other fixes their tests.
+        """
+        witnesses = f"slice(array_distinct(__dates), 1, {enough}), date -> _fixes[array_position(__dates, date) - 1]"
+        bundles = derive(self._bundles(fixes, [*on, *by]), __dates="_fixes.date", _witnesses=f"transform({witnesses})")
+        inside = f"fix -> {_in_area('fix.x', 'fix.y')}"
+        settled = f"size(_witnesses) = {enough} AND forall(_witnesses, {inside})"
+        dates = f"if({settled}, array(NULL), array_distinct(filter(_fixes, {inside}).date))"
+        return derive(self._meet(bundles, on), date=f"explode({dates})").drop(*_CELL_DETAILS, *_BUNDLE, "_witnesses")
+
+    def _placed(self, points: DataFrame) -> DataFrame:
+        return _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
+
+    def _bundles(self, fixes: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row for an individual's ``_fixes`` in a cell, sorted by their distance from the ``_centre`` of them all.
+
+        At a shared roost, every area covers every bird's fixes. Bundles make that one joined row per area and bird.
+        """
+        bundle = [*CELL, *by, "ind"]
+        dated = self._placed(fixes.selectExpr(*by, "ind", "ts", "x", "y", f"{utc_date('ts')} AS date"))
+        keys = [name for name in bundle if name in self._cells.columns]
+        near = balanced_join(dated, self._cells.select(keys).distinct(), keys, "left_semi", spread_by=["ind", "ts"])
+        if (hot := None if fits_task(fixes) else find_hot_keys(near, bundle, _parts="_shares")) is not None:
+            near, bundle = derive(near.join(hot, bundle, "left"), _part="pmod(hash(ts), _parts)"), [*bundle, "_part"]
+        centre = "struct((min(x) + max(x)) / 2 AS x, (min(y) + max(y)) / 2 AS y)"
+        radius = geometry.distance_between("fix", "_centre")
+        return derive(
+            near.groupBy(bundle).agg(*named(_centre=centre, _unsorted="collect_list(struct(x, y, date))")),
+            __sorted=f"sort_array(transform(_unsorted, fix -> struct({radius} AS radius, fix AS fix)))",
+            _radii="__sorted.radius",
+            _fixes="__sorted.fix",
+        ).drop("_unsorted", "_part")
+
+    def _meet(self, bundles: DataFrame, on: Sequence[str]) -> DataFrame:
+        # A bundle is few bytes and much work, so adaptive execution would gather them in too few tasks.
+        spread = bundles.repartition(bundles.sparkSession.sparkContext.defaultParallelism, "ind", "_centre")
+        return balanced_join(spread, self._cells, [*CELL, *on], spread_by=["ind", "_centre"])
+
+
+def enough_dates(enough: int, condition: str = "true") -> str:
+    """An aggregate over the rows of :meth:`AreaIndex.dates_present` that meet a condition: are there enough dates?"""
+    return f"(any(date IS NULL AND {condition}) OR size(collect_set(if({condition}, date, NULL))) >= {enough})"
+
+
+def _in_area(x: str, y: str, unrolled: int = 0) -> str:
+    """Whether the area holds a point that lies in one of its cells."""
+    in_box = f"{x} >= _box.west AND {x} <= _box.east AND {y} >= _box.south AND {y} <= _box.north"
+    in_disc = f"{geometry.length(f'{x} - _disc.x', f'{y} - _disc.y')} < _disc.radius"
+    return f"(_edges IS NULL OR {in_box} AND ({in_disc} OR {geometry.holds('_edges', x, y, unrolled)}))"
 
 
 def spatial_join(points: DataFrame, areas: DataFrame, ring: str = "ring", on: Sequence[str] = ()) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import utc_date, utc_year
+from trackframe.functions.calendar import utc_year
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.functions.geometry import area, with_centroid
 from trackframe.operators.clustering import cluster_areas, dbscan_by
-from trackframe.operators.spatial import spatial_join
+from trackframe.operators.spatial import AreaIndex, enough_dates
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.scratch import materialize
 
@@ -48,14 +48,15 @@ def cooccurrence(
     With ``same_year``, only the fixes of the area's ``area_year`` count. ``areas`` is read twice.
     """
     on = ["area_year"] if same_year else []
-    fixes = population.selectExpr("ind", "ts", "x", "y", f"{utc_date('ts')} AS day", "year(day) AS area_year")
+    fixes = population.selectExpr("ind", "ts", "x", "y", f"{utc_year('ts')} AS area_year")
     outlines = areas.selectExpr(*(f"{name} AS _area_{name}" for name in key), *on, "hull")
     area_key = [f"_area_{name}" for name in key]
     regulars = (
-        spatial_join(fixes, outlines, "hull", on)
+        AreaIndex(outlines, "hull")
+        .dates_present(fixes, min_days, on)
         .groupBy(*area_key, "ind")
-        .agg(*named(days="count(DISTINCT day)"))
-        .where(f"days >= {min_days}")
+        .agg(*named(regular=enough_dates(min_days)))
+        .where("regular")
         .groupBy(*area_key)
         .count()
         .toDF(*key, "_regulars")

@@ -7,7 +7,8 @@ from trackframe.functions.calendar import DAY_US, micros_between, month_start, u
 from trackframe.functions.expressions import derive, double, fenced, named
 from trackframe.functions.projection import Projection, project, unproject
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.spatial import AreaIndex, overlapping_boxes, spatial_join
+from trackframe.operators.selections import located
+from trackframe.operators.spatial import AreaIndex, overlapping_boxes
 from trackframe.settings import DEFAULTS, Settings
 
 # Less than this is rounding error: between hulls that only touch, and between a hull and a roost on its border.
@@ -30,11 +31,18 @@ def label_points(nights: DataFrame, ranked: DataFrame, time: str = "shifted_ts")
     return nights.join(inside.select(*fix, "area_rank"), fix, "left")
 
 
+def _by_owner(ranked: DataFrame) -> AreaIndex:
+    return AreaIndex(ranked.selectExpr("ind AS owner_ind", "area_rank", "area_year", "hull"), "hull")
+
+
+def _with_year(season: DataFrame) -> DataFrame:
+    return season.selectExpr("ind", "ts", "sunpos", "x", "y", f"{utc_year('ts')} AS area_year")
+
+
 def fixes_in_candidates(season: DataFrame, ranked: DataFrame) -> DataFrame:
     """Pair each area, as ``owner_ind`` and ``area_rank``, with everyone's fixes inside it in its year."""
-    fixes = season.selectExpr("ind", "ts", "sunpos", "x", "y", f"{utc_year('ts')} AS area_year")
-    areas = ranked.selectExpr("ind AS owner_ind", "area_rank", "area_year", "hull")
-    return spatial_join(fixes, areas, "hull", on=["area_year"]).select("owner_ind", "area_rank", "ind", "ts", "sunpos")
+    matches = _by_owner(ranked).match(_with_year(season), on=["area_year"])
+    return matches.select("owner_ind", "area_rank", "ind", "ts", "sunpos")
 
 
 def visitor_fixes(matches: DataFrame) -> DataFrame:
@@ -42,9 +50,46 @@ def visitor_fixes(matches: DataFrame) -> DataFrame:
     return matches.where("ind != owner_ind")
 
 
-def visitor_counts(matches: DataFrame) -> DataFrame:
-    """Count how often, and in how many of an owner's areas, each individual was recorded."""
-    return matches.groupBy("owner_ind", "ind").agg(*named(n_matches="count(*)", n_areas="count(DISTINCT area_rank)"))
+def visitor_counts(season: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Count how often, and in how many of an owner's areas, each individual was recorded in the areas' year."""
+    tallies = _by_owner(ranked).tally(_with_year(season), on=["area_year"]).groupBy("owner_ind", "ind")
+    return tallies.agg(*named(n_matches="sum(n_fixes)", n_areas="count(DISTINCT area_rank)"))
+
+
+def candidate_review(ranked: DataFrame, nights: DataFrame, season: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The evidence on each area of ``ranked``: when its owner slept there, whether it stayed by day, and who else came.
+
+    ``n_day``, ``n_twilight`` and ``n_night`` count the owner's first-year fixes inside, of any month, and ``day_share``
+    is the part of all its first-year daylight fixes. Visitors are the others in the season of the area's year.
+    """
+    area, areas = ["owner_ind", "area_rank"], _by_owner(ranked)
+    slept = (
+        areas.match(days_since_first(nights).withColumnRenamed("ind", "owner_ind"), ["owner_ind"], ["shifted_ts"])
+        .groupBy(area)
+        .agg(*named(n_night_fixes="count(*)", first_day="min(days_since_first)", last_day="max(days_since_first)"))
+    )
+    young = located(tracks).where("age = 0").selectExpr("ind AS owner_ind", "ts", "sunpos", "x", "y")
+    phases = {f"n_{phase}": f"count_if(sunpos = '{phase}')" for phase in ("day", "twilight", "night")}
+    stayed = areas.match(young, ["owner_ind"], ["ts"]).groupBy(area).agg(*named(**phases))
+    daylight = young.groupBy("owner_ind").agg(*named(n_daylight=phases["n_day"]))
+    visited = (
+        areas.tally(_with_year(season), on=["area_year"])
+        .where("ind != owner_ind")
+        .selectExpr(*area, "ind", "n_fixes", "posexplode(dates) AS (date_no, date)")
+        .groupBy(area)
+        .agg(
+            *named(
+                n_visitor_fixes="sum(if(date_no = 0, n_fixes, 0))",
+                n_visitors="count(DISTINCT ind)",
+                n_visitor_days="bigint(size(collect_set(date)))",
+            )
+        )
+    )
+    review = ranked.selectExpr("ind AS owner_ind", "area_rank", "cooccur").join(slept, area, "left")
+    review = review.join(stayed, area, "left").join(daylight, "owner_ind", "left")
+    review = derive(review, day_share="try_divide(nvl(n_day, 0), n_daylight)").join(visited, area, "left")
+    counts = [name for name in review.columns if name.startswith("n_")]
+    return review.fillna(0, counts).drop("n_daylight").withColumnRenamed("owner_ind", "ind")
 
 
 def candidate_counts(nights: DataFrame, ranked: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Jobs that infer natal territories from juveniles' night fixes, and that put them up for review."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.operators import clustering, territories, territory_reports
+from trackframe.operators.selections import slice_tracks
 from trackframe.plans.study import Study
 from trackframe.sources.layers import export_layer, read_geojson_vertices
+from trackframe.sources.scratch import materialize
 
 LABEL_COLUMNS = ("ind", "shifted_ts", "c", "core")
 
@@ -46,6 +50,11 @@ def _pooled_clusters(study: Study) -> DataFrame:
     )
 
 
+def _pooled_areas(study: Study) -> DataFrame:
+    minimums = study.settings.cluster_min_days, study.settings.cluster_min_core_points
+    return clustering.cluster_areas(_pooled_clusters(study), *minimums, by=())
+
+
 def night_cluster_labels(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Label each juvenile's night fixes with its own density clusters."""
     return _own_clusters(Study(spark, input_dir, **options)).select(*LABEL_COLUMNS)
@@ -66,8 +75,15 @@ def pooled_cluster_labels(spark: SparkSession, input_dir: str, **options) -> Dat
 def pooled_cluster_areas(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Store the outlines of the places where juveniles regularly sleep, whoever they are."""
     study = Study(spark, input_dir, **options)
-    minimums = study.settings.cluster_min_days, study.settings.cluster_min_core_points
-    return study.save("pooled_cluster_areas", clustering.cluster_areas(_pooled_clusters(study), *minimums, by=()))
+    return study.save("pooled_cluster_areas", _pooled_areas(study))
+
+
+def pooled_area_cooccurrence(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Store the juveniles' pooled sleeping places with the number of individuals that use each regularly."""
+    study = Study(spark, input_dir, **options)
+    areas, season = materialize(_pooled_areas(study)), study.table("territorial_season")
+    counted = territories.cooccurrence(areas, season, study.settings.cooccur_min_days, same_year=False, key=["c"])
+    return study.save("pooled_area_cooccurrence", counted.select("c", "npoints", "ndays", "cooccur", "hull"))
 
 
 def label_night_fixes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -78,18 +94,29 @@ def label_night_fixes(spark: SparkSession, input_dir: str, **options) -> DataFra
     return labelled.select("ind", "shifted_ts", "area_rank", "days_since_first")
 
 
-def _matches(study: Study) -> DataFrame:
-    return territory_reports.fixes_in_candidates(study.table("territorial_season"), study.table("ranked_candidates"))
-
-
 def visitor_fixes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """List the fixes of other individuals inside each juvenile's candidates."""
-    return territory_reports.visitor_fixes(_matches(Study(spark, input_dir, **options)))
+    study = Study(spark, input_dir, **options)
+    matches = territory_reports.fixes_in_candidates(study.table("territorial_season"), study.table("ranked_candidates"))
+    return territory_reports.visitor_fixes(matches)
 
 
 def visitor_counts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Count how often each individual was recorded in each juvenile's candidates."""
-    return territory_reports.visitor_counts(_matches(Study(spark, input_dir, **options)))
+    study = Study(spark, input_dir, **options)
+    return territory_reports.visitor_counts(study.table("territorial_season"), study.table("ranked_candidates"))
+
+
+def candidate_review(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Gather, for each candidate of all or some juveniles, when they slept there, stayed by day, and who else came."""
+    study = Study(spark, input_dir, **options)
+    ranked, nights, tracks = (
+        slice_tracks(study.table(name), individuals)
+        for name in ("ranked_candidates", "juvenile_nights", "clean_tracks")
+    )
+    return territory_reports.candidate_review(ranked, nights, study.table("territorial_season"), tracks)
 
 
 def candidate_counts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
