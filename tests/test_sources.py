@@ -14,7 +14,7 @@ from trackframe.plans import ingest
 from trackframe.sources import csv_files, layers, track_archive
 from trackframe.sources.keyed_table import KeyedTable
 from trackframe.sources.schemas import CSV_LINES, REGISTER, ddl
-from trackframe.sources.tables import read_input
+from trackframe.sources.tables import read_input, write_stage
 
 HEADER = (
     "individual-local-identifier,timestamp,location-lat,location-long,battery-charge-percent,orn:transmission-protocol"
@@ -178,3 +178,25 @@ def test_keyed_table_versions_survive_retries_stops_and_snapshots(spark, tmp_pat
     assert len(list(tmp_path.glob("snapshot-*"))) == 1
     assert tuples(reopened().read()) == [(1, "last"), (2, "again"), (3, "restored"), (4, "d")]
     assert tuples(reopened().read(0)) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_snapshot_rewrites_only_the_periods_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "int", "value": "string"}, ["id"], "id div 10", snapshot_every=3)
+    table.upsert(0, frame(spark, "id int, value string", [(1, "a"), (11, "b"), (21, "c")]))
+    table.upsert(1, frame(spark, "id int, value string", [(11, "changed")]))
+    table.replace(2, stale=table.read(periods=[2]), fresh=table.read(periods=[]))
+    assert sorted(path.name for path in tmp_path.glob("snapshot-*/_period=*")) == ["_period=1", "_period=2"]
+    assert tuples(table.read()) == [(1, "a"), (11, "changed")]
+    assert tuples(table.read(1, periods=[1, 2])) == [(11, "changed"), (21, "c")]
+
+
+def test_a_failed_rewrite_leaves_the_old_table_and_the_settings_as_they_were(spark, areas, tmp_path):
+    settings, failing = spark.conf.getAll, "if(size(hull) < 3, ind, raise_error('stop')) AS ind"
+    write_stage(areas, f"{tmp_path}/table")
+    layers.export_layer(areas, str(tmp_path), "layer", "geojson")
+    with pytest.raises(PySparkException):
+        write_stage(areas.selectExpr(failing, "hull"), f"{tmp_path}/table")
+    with pytest.raises(PySparkException):
+        layers.export_layer(areas.selectExpr(failing, "hull"), str(tmp_path), "layer", "geojson")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == spark.read.text(f"{tmp_path}/layer").count() == 3
+    assert spark.conf.getAll == settings and "spark.sql.parquet.outputTimestampType" not in settings

@@ -1,7 +1,10 @@
 """Live tables between batches, and across a stop."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.flock import SCHEMAS, flock_tables, write_flock
-from tests.rows import frame, hour, tuples
+from tests.rows import frame, hour, square, tuples
+from trackframe.functions.geometry import RING_TYPE
+from trackframe.plans import live
 from trackframe.sources.schemas import FIX_VALUES, REGISTER, ddl
-from trackframe.sources.tables import read_input
+from trackframe.sources.tables import InputError, read_input
 from trackframe.streaming import views
 from trackframe.streaming.feed import FixFeed
 from trackframe.streaming.replay import replay
@@ -95,3 +100,92 @@ def test_the_board_falls_back_when_its_battery_reading_is_replaced(spark, tmp_pa
 def test_a_roost_vanishes_when_its_only_fix_is_replaced_by_one_in_twilight(spark, tmp_path):
     batches = [[(24 * 200, 48.0, None)], [(24 * 200, -80.0, None)]]
     assert states(spark, tmp_path, views.NightRoosts, batches, "n") == [[(1,)], []]
+
+
+def test_a_rerun_takes_in_added_files_and_refuses_removed_ones(spark, flock_dir, tmp_path):
+    folder, fixes = tmp_path / "in" / "fixes.parquet", pq.read_table(f"{flock_dir}/fixes.parquet")
+    folder.mkdir(parents=True)
+    (folder.parent / "individuals.parquet").write_bytes(Path(flock_dir, "individuals.parquet").read_bytes())
+    for name, part in (("first", fixes[:300]), ("second", fixes[300:])):
+        pq.write_table(part, folder / f"{name}.parquet")
+        tracks = live.stream_load_tracks(spark, folder.parent, output_dir=tmp_path / "out")
+    assert_same_rows(tracks, run_sql("featurize_tracks", flock_dir))
+    (folder / "first.parquet").unlink()
+    with pytest.raises(InputError, match="changed or gone"):
+        live.stream_load_tracks(spark, folder.parent, output_dir=tmp_path / "out")
+
+
+# (individual, hours from 1 June 2021, battery), all at one place. The first delivery reaches back to February.
+DELIVERIES = [
+    [("A", -2500, 90.0), ("B", -2500, 90.0), *(("A", at, 80.0) for at in (226, 227, 228, 252))],
+    [("A", 264, 70.0), ("A", 265, 60.0), ("B", 264 + 1 / 6, None)],
+]
+AFTER_BOTH = {
+    views.CleanTracks: (
+        ["ind", "battery"],
+        [("A", 60), ("A", 70), *[("A", 80)] * 4, ("A", 90), ("B", 90), ("B", None)],
+    ),
+    views.NightRoosts: (["night", "ind", "n"], [(date(2021, 2, 16), "A", 1), (date(2021, 6, 11), "A", 2)]),
+    views.DailySummary: (
+        ["ind", "battery", "n_fixes"],
+        [("A", 65, 2), ("A", 80, 1), ("A", 80, 3), ("A", 90, 1), ("B", 90, 1), ("B", None, 1)],
+    ),
+    views.TagStatus: (["ind", "battery", "silent"], [("A", 60, False), ("B", 90, False)]),
+    views.TrackingSessions: (["ind", "n_fixes"], [("A", 1), ("A", 3), ("A", 3), ("B", 1), ("B", 1)]),
+    views.AreaPresence: (["ind", "n_days", "regular_since"], [("A", 4, date(2021, 6, 11)), ("B", 2, None)]),
+    views.Encounters: (["ts_a", "ts_b"], [(hour(-2500), hour(-2500)), (hour(264), hour(264 + 1 / 6))]),
+}
+
+
+def stop_and_resume(spark, folder: Path, view_class) -> list[tuple]:
+    """Stop the second delivery just before the view's own commit, and resume it without access to February."""
+    register = frame(spark, ddl(REGISTER), [{"ind": "A", "cohort": "2021"}])
+    areas = frame(spark, f"area_id long, area_year int, ring {RING_TYPE}", [(1, 2021, square(5e5, 1e6, 2e5))])
+    first, second = (
+        frame(spark, ddl(FIX_VALUES), [(ind, hour(at), 48.0, 2.0, battery, None) for ind, at, battery in delivery])
+        for delivery in DELIVERIES
+    )
+
+    def reopened() -> FixFeed:
+        view = view_class(spark, str(folder), *([areas] if view_class is views.AreaPresence else []))
+        return FixFeed(f"{folder}/inbox", str(folder), register, [view])
+
+    feed = reopened()
+    feed.absorb(first, 0)
+    february = {path: path.read_bytes() for path in folder.rglob("_period=2021-02-01/*.parquet")}
+    assert february
+    for path in february:
+        path.write_text("made unreadable for the test")
+    with patch.object(feed.views[0].table, "_commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        feed.absorb(second, 1)
+    feed = reopened()
+    feed.absorb(second, 1)
+    for path, content in february.items():
+        path.write_bytes(content)
+    return tuples(feed.views[0].table.read(), *AFTER_BOTH[view_class][0])
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory):
+    with ThreadPoolExecutor(len(AFTER_BOTH)) as pool:
+        return {view: pool.submit(stop_and_resume, spark, tmp_path_factory.mktemp("live"), view) for view in AFTER_BOTH}
+
+
+@pytest.mark.parametrize("view_class", AFTER_BOTH)
+def test_every_view_resumes_after_a_stop_and_opens_no_unrelated_month(resumed, view_class):
+    assert resumed[view_class].result() == AFTER_BOTH[view_class][1]
+
+
+def test_a_late_fix_is_judged_without_the_months_between_it_and_the_newest(spark, tmp_path):
+    view = views.CleanTracks(spark, str(tmp_path))
+    feed = FixFeed(f"{tmp_path}/inbox", str(tmp_path), frame(spark, ddl(REGISTER), []), [view])
+
+    def absorb(batch_no: int, fixes: list[tuple]) -> None:
+        batch = frame(spark, ddl(FIX_VALUES), [("A", hour(at), lat, 2.0, None, None) for at, lat in fixes])
+        feed.absorb(batch, batch_no)
+
+    absorb(0, [(start + at, 48.0) for start in (100, 1600, 3100) for at in range(8)])
+    for path in tmp_path.rglob("_period=2021-08-01/*.parquet"):
+        path.write_text("made unreadable for the test")
+    absorb(1, [(103.2, 48.0), (103.5, 50.0), (3108, 50.0)])
+    assert tuples(view.table.changes(after=0), "ts", "_deleted") == [(hour(103.2), False), (hour(3108), False)]

@@ -2,26 +2,56 @@
 
 All of them share the study's folder ``live``. Afterwards a :class:`~trackframe.streaming.feed.FixFeed` on that
 folder carries on with whatever arrives in ``live/inbox``.
+
+A rerun takes in the files that were added to ``fixes`` since. A stream cannot take fixes back, so a rerun is refused
+if an earlier file has changed or gone, or if the register or the outlines have changed.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.plans.study import Study
+from trackframe.sources.files import FileEntry, Files
+from trackframe.sources.tables import InputError, read_input
 from trackframe.streaming import views
 from trackframe.streaming.feed import FixFeed, View
 from trackframe.streaming.replay import replay
 
 
-def _stream(study: Study, view_class: type[View] | None = None, **inputs: DataFrame) -> DataFrame:
+def _stream(study: Study, view_class: type[View] | None = None, *input_names: str) -> DataFrame:
     """Replay the fixes and return the view's table, or without a view the live tracks."""
-    folder, fixes = study.pinned_path("live"), study.input("fixes", received_at="timestamp")
-    kept = [view_class(study.spark, folder, settings=study.settings, **inputs)] if view_class else []
-    feed = FixFeed(f"{folder}/inbox", folder, study.input("individuals"), kept, study.settings)
-    replay(fixes, feed)
+    fixes, individuals = study.input("fixes", received_at="timestamp"), study.input("individuals")
+    inputs, folder, kept = [study.input(name) for name in input_names], study.pinned_path("live", "individuals"), []
+    if view_class:
+        study.path_for_inputs(f"live/{view_class.name}", *input_names)
+        kept.append(view_class(study.spark, folder, *inputs, settings=study.settings))
+    feed = FixFeed(f"{folder}/inbox", folder, individuals, kept, study.settings)
+    _replay_new_files(study, fixes, feed)
     feed.update_views()
     return (kept[0].table if kept else feed.tracks).read()
 
 
+def _replay_new_files(study: Study, fixes: DataFrame, feed: FixFeed) -> None:
+    """Finish the last delivery, then deliver the files that none has held. A delivery is recorded before it starts."""
+    files, ledger, present = Files(study.spark), f"{feed.folder}/deliveries", study.input_files("fixes")
+    records = (files.read_text(f"{ledger}/{name}") for name in files.names_in(ledger) if name.endswith(".json"))
+    deliveries = [{FileEntry(*entry) for entry in json.loads(record)} for record in records]
+    if not all(delivery <= present for delivery in deliveries):
+        raise InputError(f"files of fixes have changed or gone since {feed.folder} took them in; use another folder")
+
+    def deliver(number: int, entries: set[FileEntry]) -> None:
+        names = sorted(entry.name for entry in entries)
+        part = fixes if entries == present else read_input(study.spark, study.input_dir, "fixes", names)
+        replay(part, feed, name=f"backfill-{number}")
+
+    if deliveries:
+        deliver(len(deliveries) - 1, deliveries[-1])
+    if added := present.difference(*deliveries):
+        files.write_text(f"{ledger}/{len(deliveries):010d}.json", json.dumps(sorted(added)))
+        deliver(len(deliveries), added)
+
+
 def stream_load_tracks(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Ingest arriving fixes into a live track table with cohort, age, sun phase and plane coordinates."""
     return _stream(Study(spark, input_dir, **options))
@@ -54,8 +84,7 @@ def stream_tracking_sessions(spark: SparkSession, input_dir: str, **options) ->
 
 def stream_area_presence(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Watch the outlines, and note when an individual becomes a regular user of one."""
-    study = Study(spark, input_dir, **options)
-    return _stream(study, views.AreaPresence, areas=study.input("areas"))
+    return _stream(Study(spark, input_dir, **options), views.AreaPresence, "areas")
 
 
 def stream_encounters(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -3,9 +3,13 @@
 Each version is a folder with only the rows that changed, so a small delivery never rewrites a large table. A
 folder counts once Spark has put its ``_SUCCESS`` marker there, so a stop leaves the last version readable. Every
 so many versions a snapshot folds the changes together. A table has one writer at a time.
+
+A table may be partitioned by a period, such as the month. A reader can then ask for some periods only, and a
+snapshot rewrites only the periods that have changed.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,47 +25,56 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """A stored table with one row per ``key``. The caller numbers its versions, which makes retries harmless."""
+    """A stored table with one row per ``key``. The caller numbers its versions, which makes retries harmless.
+
+    ``period`` is an SQL expression for a date or a number that never changes for a key.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        key: Sequence[str],
+        period: str | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self.spark, self.path, self.columns, self.key = spark, path, columns, list(key)
-        self._snapshot_every = snapshot_every
-        self._complete: dict[str, list[int]] = {"changes": [], "snapshot": []}
-        files = Files(spark)
-        for name in files.names_in(path):
+        self._period, self._snapshot_every, self._files = period, snapshot_every, Files(spark)
+        # The subfolders of each complete version. Without periods, that is the version's folder itself.
+        self._complete: dict[str, dict[int, list[str]]] = {"changes": {}, "snapshot": {}}
+        for name in self._files.names_in(path):
             kind, _, number = name.partition("-")
-            if kind in self._complete and files.exists(f"{path}/{name}/_SUCCESS"):
-                self._complete[kind].append(int(number))
+            if kind in self._complete:
+                self._register(kind, int(number))
 
     @property
     def version(self) -> int:
         """The newest complete version, or ``NO_VERSION``."""
-        return max(self._complete["changes"] + self._complete["snapshot"], default=NO_VERSION)
+        return max(self._complete["changes"] | self._complete["snapshot"], default=NO_VERSION)
 
-    def read(self, version: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+    def read(
+        self, version: int | None = None, only: KeyFilter = lambda rows: rows, periods: Collection | None = None
+    ) -> DataFrame:
         """The rows as of a version, by default the newest. The bulk of them is not shuffled while changes are few.
 
         ``only`` selects rows by their key alone. It is applied before the versions are merged, which saves that work.
+        With ``periods``, no file of any other period is opened.
         """
         upto = self.version if version is None else version
-        snapshot = max((number for number in self._complete["snapshot"] if number <= upto), default=NO_VERSION)
-        later = [number for number in self._complete["changes"] if snapshot < number <= upto]
-        if snapshot == NO_VERSION:
-            rows, later = only(self._scan("changes", later[:1])), later[1:]
-        else:
-            rows = only(self._scan("snapshot", [snapshot]))
-        if later:
-            changes = only(self._scan("changes", later))
-            newest = changes if len(later) == 1 else self._newest(changes)
+        wanted = None if periods is None else {f"/_period={period}" for period in periods}
+        histories = [folders for part, folders in self._histories(upto).items() if wanted is None or part in wanted]
+        rows = only(self._scan([folders[0] for folders in histories]))
+        if later := [folder for folders in histories for folder in folders[1:]]:
+            changes = only(self._scan(later))
+            newest = changes if max(map(len, histories)) == 2 else self._newest(changes)
             rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
         return rows.where("NOT _deleted").selectExpr(*self.columns)
 
     def changes(self, after: int) -> DataFrame:
         """The rows written by later versions than ``after``, each in its newest state, which may be ``_deleted``."""
-        versions = [number for number in self._complete["changes"] if number > after]
-        changes = self._scan("changes", versions)
+        versions = {number: parts for number, parts in self._complete["changes"].items() if number > after}
+        changes = self._scan([self._folder("changes", each) + part for each in versions for part in versions[each]])
         return (changes if len(versions) <= 1 else self._newest(changes)).drop("_version")
 
     def upsert(self, version: int, rows: DataFrame) -> None:
@@ -86,24 +99,44 @@ class KeyedTable:
         self._write("changes", version, changes)
         folded = max(self._complete["snapshot"], default=NO_VERSION)
         if sum(number > folded for number in self._complete["changes"]) >= self._snapshot_every:
-            self._write("snapshot", version, derive(self.read(), _deleted="false"))
+            # Deleted rows stay as such, so that a period which has lost all its rows still has its folder.
+            changed = [folder for folders in self._histories(version).values() if folders[1:] for folder in folders]
+            self._write("snapshot", version, self._newest(self._scan(changed)))
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        rows = derive(rows, _version=f"{version}L")
+        if self._period:
+            rows = derive(rows, _period=self._period).hint("rebalance", "_period")
         # Rows in time order let the Parquet statistics skip the dates that a reader does not ask for.
         in_order = ["ts"] if "ts" in self.key else []
-        write_stage(derive(rows, _version=f"{version}L"), self._folder(kind, version), sort_by=in_order)
-        self._complete[kind].append(version)
+        write_stage(rows, self._folder(kind, version), ["_period"] if self._period else [], in_order)
+        self._register(kind, version)
+
+    def _register(self, kind: str, version: int) -> None:
+        if "_SUCCESS" in (names := self._files.names_in(self._folder(kind, version))):
+            parts = [f"/{name}" for name in names if name.startswith("_period=")]
+            self._complete[kind][version] = parts if self._period else [""]
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+    def _histories(self, upto: int) -> dict[str, list[str]]:
+        """The folders that make up each period as of a version, the oldest first, starting at its last snapshot."""
+        histories = defaultdict(list)
+        for version, kind in sorted((version, kind) for kind, found in self._complete.items() for version in found):
+            for part in self._complete[kind][version] if version <= upto else ():
+                if kind == "snapshot":
+                    histories[part].clear()
+                histories[part].append(self._folder(kind, version) + part)
+        return histories
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = self.columns | {"_deleted": "boolean", "_version": "bigint"}
-        if not versions:
+        if not folders:
             return self.spark.range(0).limit(0).selectExpr(
                 *(f"cast(NULL AS {stored[name]}) AS {name}" for name in stored)
             )
-        return self.spark.read.schema(ddl(stored)).parquet(*(self._folder(kind, version) for version in versions))
+        return self.spark.read.schema(ddl(stored)).parquet(*folders)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         ranked = derive(changes, _age=f"row_number() OVER (PARTITION BY {listed(self.key)} ORDER BY _version DESC)")

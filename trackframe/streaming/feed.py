@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cached_property
 from itertools import pairwise
 from typing import ClassVar
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackframe.functions.calendar import DAY_US, floored
+from trackframe.functions.calendar import DAY_US, month_start, utc_date
 from trackframe.functions.expressions import derive, named
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.loading import featurize, load_tracks, precedence
@@ -23,6 +24,40 @@ from trackframe.sources.scratch import scratch_scope
 # A time filter has at most this many ranges; closer dates share one.
 MAX_TIME_RANGES = 8
 
+FIX_MONTH = month_start(utc_date("ts"))
+
+
+@dataclass(frozen=True)
+class Vicinity:
+    """The sorted UTC ``dates`` of some fixes. Together with the day on either side, they are all that a batch reads."""
+
+    dates: list[date]
+
+    @classmethod
+    def of(cls, fixes: DataFrame) -> "Vicinity":
+        """One row per date is collected."""
+        dates = fixes.where("ts IS NOT NULL").selectExpr(utc_date("ts")).distinct()
+        return cls(sorted(day for (day,) in dates.collect()))
+
+    @property
+    def months(self) -> set[date]:
+        return {(day + timedelta(shift)).replace(day=1) for day in self.dates for shift in (-1, 1)}
+
+    @property
+    def years(self) -> set[int]:
+        return {month.year for month in self.months}
+
+    def read(self, tracks: KeyedTable, version: int | None = None) -> DataFrame:
+        """The stored fixes within a day of the dates. Other months stay closed, and other days are mostly skipped."""
+        days = [(day - date(1970, 1, 1)).days for day in self.dates]
+        widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
+        ends = [*days[:1], *(day for gap in sorted(widest_gaps) if gap[1] - gap[0] > 3 for day in gap), *days[-1:]]
+        ranges = (
+            f"ts >= timestamp_micros({(first - 1) * DAY_US}) AND ts < timestamp_micros({(last + 2) * DAY_US})"
+            for first, last in zip(ends[::2], ends[1::2], strict=True)
+        )
+        return tracks.read(version, periods=self.months).where(" OR ".join(ranges) or "false")
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -45,9 +80,9 @@ class Arrivals:
         return self.tracks.changes(after=self.seen).drop("_deleted")
 
     @cached_property
-    def nearby(self) -> str:
-        """A filter on ``ts`` that holds within a day of every changed fix, and lets scans skip the rest of history."""
-        return "true" if self.is_first else _nearby(self.changed)
+    def nearby(self) -> Vicinity:
+        """The days around the changed fixes."""
+        return Vicinity.of(self.changed)
 
     def periods(self, **period: str) -> DataFrame:
         """The individuals and the days or nights, given as a named expression in ``ts``, that have a changed fix."""
@@ -57,7 +92,7 @@ class Arrivals:
         """All current fixes of those :meth:`periods`."""
         if self.is_first:
             return self.changed
-        dated = derive(self.tracks.read().where(self.nearby), **period)
+        dated = derive(self.nearby.read(self.tracks), **period)
         touched = balanced_join(dated, self.periods(**period), ["ind", *period], "left_semi", spread_by=["ts"])
         return touched.drop(*period)
 
@@ -68,9 +103,10 @@ class View(ABC):
     name: ClassVar[str]
     columns: ClassVar[Columns]
     key: ClassVar[tuple[str, ...]]
+    period: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.columns, self.key)
+        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.columns, self.key, self.period)
         self.settings = settings
 
     @abstractmethod
@@ -78,20 +114,6 @@ class View(ABC):
         """Commit the table's changes as ``arrivals.version``."""
 
 
-def _nearby(fixes: DataFrame) -> str:
-    """A filter for the dates of some fixes and the days next to them. One row per date is collected."""
-    dates = fixes.where("ts IS NOT NULL").selectExpr(floored("unix_micros(ts)", DAY_US)).distinct()
-    days = sorted(day for (day,) in dates.collect())
-    if not days:
-        return "false"
-    widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
-    ends = [days[0], *(day for gap in sorted(widest_gaps) if gap[1] - gap[0] > 3 * DAY_US for day in gap), days[-1]]
-    return " OR ".join(
-        f"ts >= timestamp_micros({first - DAY_US}) AND ts < timestamp_micros({last + 2 * DAY_US})"
-        for first, last in zip(ends[::2], ends[1::2], strict=True)
-    )
-
-
 class FixFeed:
     """Keeps featurized ``tracks``, and any views of them, current in ``folder`` with the files in ``inbox``."""
 
@@ -104,7 +126,7 @@ class FixFeed:
         self.views = views
         self.settings = settings
         self.spark = individuals.sparkSession
-        self.tracks = KeyedTable(self.spark, f"{folder}/tracks", TRACKS, ["ind", "ts"])
+        self.tracks = KeyedTable(self.spark, f"{folder}/tracks", TRACKS, ["ind", "ts"], FIX_MONTH)
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Read the Parquet files that have arrived and stop; with an interval such as ``5 minutes``, keep reading."""
@@ -133,6 +155,6 @@ class FixFeed:
         loaded = load_tracks(batch, self.individuals, self.settings)
         if self.tracks.version == NO_VERSION:
             return loaded
-        stored = self.tracks.read().where(_nearby(batch))
+        stored = Vicinity.of(batch).read(self.tracks)
         beaten = F.expr(f"new.ind = old.ind AND new.ts = old.ts AND {precedence('old.')} <= {precedence('new.')}")
         return loaded.alias("new").join(stored.alias("old"), beaten, "left_anti")

@@ -16,17 +16,17 @@ BATCHES = 3
 MIN_FILE_BYTES = 2**19
 
 
-def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES) -> None:
+def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES, name: str = "backfill") -> None:
     """Put all fixes into a feed's inbox, unchanged, and stream them in batches of about equal size.
 
-    The same call continues a replay that was interrupted, and adds nothing once it is complete.
+    A call with the same ``name`` continues a replay that was interrupted, and adds nothing once it is complete.
     """
-    files, backfill = Files(feed.spark), f"{feed.inbox}/backfill"
+    files, backfill = Files(feed.spark), f"{feed.inbox}/{name}"
     is_new = not files.exists(f"{backfill}/_SUCCESS")
     if is_new:
         in_order = fixes.repartitionByRange(n_batches * _files_per_batch(fixes, n_batches), "received_at", "ts")
         write_stage(in_order.selectExpr(*FIX_VALUES), backfill)
-    parts = [f"{backfill}/{name}" for name in files.names_in(backfill) if name.startswith("part-")]
+    parts = [f"{backfill}/{part}" for part in files.names_in(backfill) if part.startswith("part-")]
     if is_new:
         # A file stream takes files in the order of their modification times.
         files.touch_in_order(parts)

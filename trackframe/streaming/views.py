@@ -4,12 +4,14 @@ After every batch, each equals what the batch operators give for the fixes recei
 :class:`CleanTracks` removes spikes; the others show fixes as soon as they arrive.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.functions.calendar import night_date, utc_date
-from trackframe.functions.expressions import derive, named
+from trackframe.functions.calendar import DAY_US, micros_between, month_start, night_date, utc_date, utc_year
+from trackframe.functions.expressions import derive, listed, named
 from trackframe.operators.areas import area_presence, presence_days
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.ranges import DAY, daily_summary
@@ -24,56 +26,113 @@ from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.keyed_table import KeyedTable
 from trackframe.sources.schemas import TRACKS, columns
 from trackframe.sources.scratch import materialize
-from trackframe.streaming.feed import Arrivals, View
+from trackframe.streaming.feed import FIX_MONTH, Arrivals, View
 
 FIX = ["ind", "ts"]
+TRACK_MONTH = ["ind", "month"]
+RIMS = columns("ind string, month date, rim array<timestamp>")
 PRESENCE_DAYS = columns("area_id bigint, ind string, utc_date date, first_ts timestamp, last_ts timestamp")
 
+# Stands for the missing anchor where a track ends sooner.
+_ENDLESS = 2**63 - 1
+
 
 class CleanTracks(View):
     """The live tracks without spikes. A new fix can expose a stored neighbour as a spike, or restore one.
 
     A changed fix can alter the speed verdict on its neighbour, and through that the distance verdict on the next
     fix that passes. The third clean fix on either side is thus out of reach, and only the stretch between those
-    two anchors is judged again.
+    two anchors is judged again. Each month's changes have their own stretch, so a late fix costs no more than a
+    timely one. A small second table of each individual's first and last three clean fixes per month finds the anchors
+    without opening other months.
     """
 
-    name, columns, key = "clean_tracks", TRACKS, ("ind", "ts")
+    name, columns, key, period = "clean_tracks", TRACKS, ("ind", "ts"), FIX_MONTH
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, folder, settings)
+        self._rims = KeyedTable(spark, f"{folder}/clean_track_rims", RIMS, TRACK_MONTH)
 
     def update(self, arrivals: Arrivals) -> None:
+        limits = self.settings.max_kmh, self.settings.max_km
         if arrivals.is_first:
-            stale, fixes = self.table.read(), arrivals.changed
+            self.table.upsert(arrivals.version, drop_spikes(arrivals.changed, *limits))
         else:
-            affected = partial(self._within, materialize(self._stretches(self.table.read(), arrivals.changed)))
-            stale, fixes = self.table.read(only=affected), materialize(arrivals.tracks.read(only=affected))
-        self.table.replace(arrivals.version, stale, drop_spikes(fixes, self.settings.max_kmh, self.settings.max_km))
-
-    @staticmethod
-    def _stretches(clean: DataFrame, changed: DataFrame) -> DataFrame:
-        """The anchors ``_start`` and ``_end`` of each individual with changes; null where its track ends sooner."""
-        extents = changed.groupBy("ind").agg(*named(first="min(ts)", last="max(ts)"))
-        outward = "PARTITION BY ind, ts < first ORDER BY abs(unix_micros(ts) - unix_micros(first))"
-        # Spark applies the limit on the row number before the shuffle too, so no history is sorted in one task.
-        anchors = (
-            balanced_join(located(clean).select(FIX), extents, ["ind"], spread_by=["ts"])
+            self._update_rims(arrivals.tracks)
+            stretches, months = self._stretches(arrivals)
+            affected = partial(self._within, stretches)
+            fixes = affected(arrivals.tracks.read(only=affected, periods=months), apart=True)
+            fresh = derive(drop_spikes(materialize(fixes), *limits), ind="substring(ind, instr(ind, ' ') + 1)")
+            self.table.replace(arrivals.version, self.table.read(only=affected, periods=months), fresh)
+        self._update_rims(arrivals.tracks)
+
+    def _update_rims(self, tracks: KeyedTable) -> None:
+        """Catch up with the clean table. A month whose fixes are all spikes is listed too, with an empty rim."""
+        if self._rims.version == self.table.version:
+            return
+        arrived, judged = (table.changes(after=self._rims.version).select(FIX) for table in (tracks, self.table))
+        touched = materialize(arrived.union(judged).select("ind", *named(month=FIX_MONTH)).distinct())
+        clean = located(self.table.read(periods=_months(touched))).select(*FIX, *named(month=FIX_MONTH))
+        clean = balanced_join(clean, touched, TRACK_MONTH, "left_semi", spread_by=["ts"])
+        first, last = (_nearest_three(clean, TRACK_MONTH, order) for order in ("ts", "ts DESC"))
+        ends = first.union(last).unionByName(touched, allowMissingColumns=True)
+        self._rims.upsert(self.table.version, ends.groupBy(TRACK_MONTH).agg(*named(rim="collect_set(ts)")))
+
+    def _stretches(self, arrivals: Arrivals) -> tuple[DataFrame, set[date]]:
+        """The disjoint stretches to judge again, in microseconds from ``_start`` to ``_end``, and their months."""
+        changed = arrivals.changed.groupBy("ind", *named(month=FIX_MONTH))
+        extents = materialize(changed.agg(*named(first="min(ts)", last="max(ts)")))
+        clean = located(self.table.read(periods=arrivals.nearby.months)).select(*FIX, *named(month=FIX_MONTH))
+        rims = self._rims.read(only=lambda rows: rows.join(extents, "ind", "left_semi"))
+        other_months = extents.join(rims.withColumnRenamed("month", "other"), "ind").where("other != month")
+        outside = (
+            balanced_join(clean, extents, TRACK_MONTH, spread_by=["ts"])
+            .unionByName(other_months.selectExpr(*extents.columns, "explode(rim) AS ts"))
             .where("ts < first OR ts > last")
-            .transform(derive, steps_away=f"row_number() OVER ({outward})")
-            .where("steps_away = 3")
-            .groupBy("ind")
-            .agg(*named(_start="min(if(ts < first, ts, NULL))", _end="min(if(ts > last, ts, NULL))"))
         )
-        return extents.select("ind").join(anchors, "ind", "left")
+        anchors = _nearest_three(outside, [*TRACK_MONTH, "ts < first"], f"abs({micros_between('first', 'ts')})")
+        in_order = "(PARTITION BY ind ORDER BY month)"
+        stretches = materialize(
+            anchors.where("steps_away = 3")
+            .unionByName(extents, allowMissingColumns=True)
+            .groupBy(TRACK_MONTH)
+            .agg(
+                *named(
+                    _start=f"nvl(unix_micros(min(if(ts < first, ts, NULL))), -{_ENDLESS})",
+                    _end=f"nvl(unix_micros(min(if(ts > last, ts, NULL))), {_ENDLESS})",
+                )
+            )
+            .transform(derive, is_apart=f"_start > lag(_end) OVER {in_order}")
+            .transform(derive, _stretch=f"count_if(is_apart) OVER {in_order}")
+            .groupBy("ind", "_stretch")
+            .agg(*named(_start="min(_start)", _end="max(_end)"))
+        )
+        begins, ends = (f"unix_date({day}) * {DAY_US}" for day in ("month", "add_months(month, 1)"))
+        reached = rims.join(stretches, "ind").where(f"{begins} <= _end AND {ends} > _start")
+        return stretches, _months(reached) | arrivals.nearby.months
 
     @staticmethod
-    def _within(stretches: DataFrame, tracks: DataFrame) -> DataFrame:
+    def _within(stretches: DataFrame, tracks: DataFrame, apart: bool = False) -> DataFrame:
+        """The fixes in the stretches. With ``apart``, each stretch's number before the id makes it a track."""
         bounded = balanced_join(tracks, stretches, ["ind"], spread_by=["ts"])
-        return bounded.where("ts BETWEEN nvl(_start, ts) AND nvl(_end, ts)").drop("_start", "_end")
+        inside = bounded.where("unix_micros(ts) BETWEEN _start AND _end")
+        return (derive(inside, ind="concat_ws(' ', _stretch, ind)") if apart else inside).select(tracks.columns)
+
+
+def _nearest_three(fixes: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Spark applies the limit on the row number before the shuffle too, so no long track is sorted in one task."""
+    steps_away = f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY {order})"
+    return derive(fixes, steps_away=steps_away).where("steps_away <= 3")
+
+
+def _months(rows: DataFrame) -> set[date]:
+    return {month for (month,) in rows.select("month").distinct().collect()}
 
 
 class NightRoosts(View):
     """Each night's roost. A night vanishes if its only fix is replaced by one where it was not dark."""
 
-    name, key = "night_roosts", ("ind", "night")
+    name, key, period = "night_roosts", ("ind", "night"), "year(night)"
     columns = columns(
         "cohort string, ind string, night date, lat double, lon double, sunpos string, n bigint, std_m double, "
         "x double, y double"
@@ -81,14 +140,15 @@ class NightRoosts(View):
 
     def update(self, arrivals: Arrivals) -> None:
         fixes = arrivals.fixes_in_periods(night=night_date("ts"))
-        stale = self.table.read().join(arrivals.periods(night=night_date("ts")), list(self.key), "left_semi")
+        stored = self.table.read(periods=arrivals.nearby.years)
+        stale = stored.join(arrivals.periods(night=night_date("ts")), list(self.key), "left_semi")
         self.table.replace(arrivals.version, stale, night_roosts(fixes, self.settings.projection))
 
 
 class DailySummary(View):
     """Each individual's daily fix counts and median battery level."""
 
-    name, key = "daily_summary", DAY
+    name, key, period = "daily_summary", DAY, "year(utc_date)"
     columns = columns(
         "ind string, utc_date date, cohort string, age int, n_fixes bigint, npoints bigint, battery double"
     )
@@ -125,16 +185,19 @@ class TrackingSessions(View):
     columns = columns("ind string, first_ts timestamp, last_ts timestamp, n_fixes bigint")
 
     def update(self, arrivals: Arrivals) -> None:
-        known = arrivals.tracks.read(arrivals.seen).where(arrivals.nearby)
+        known = arrivals.nearby.read(arrivals.tracks, arrivals.seen)
         added = arrivals.changed.select(FIX).join(known, FIX, "left_anti")
         stale = self.table.read().join(arrivals.changed.select("ind").distinct(), "ind", "left_semi")
         self.table.replace(arrivals.version, stale, merge_spells(stale.unionByName(daily_spells(added))))
 
 
 class AreaPresence(View):
-    """Who was in which area in its year, and since when regularly. It rests on a second table of days present."""
+    """Who was in which area in its year, and since when regularly.
 
-    name, key = "area_presence", ("area_id", "ind")
+    It rests on a second table of days present. An area counts for one year, so a batch reads only its own years.
+    """
+
+    name, key, period = "area_presence", ("area_id", "ind"), utc_year("first_ts")
     columns = columns(
         "area_id bigint, ind string, first_ts timestamp, last_ts timestamp, n_days bigint, regular_since date"
     )
@@ -142,28 +205,32 @@ class AreaPresence(View):
     def __init__(self, spark: SparkSession, folder: str, areas: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self._areas = AreaIndex(areas.where("area_year IS NOT NULL").select("area_id", "area_year", "ring"))
-        self._days = KeyedTable(spark, f"{folder}/area_presence_days", PRESENCE_DAYS, ["area_id", *DAY])
+        self._days = KeyedTable(spark, f"{folder}/area_presence_days", PRESENCE_DAYS, ["area_id", *DAY], self.period)
 
     def update(self, arrivals: Arrivals) -> None:
         days = arrivals.periods(utc_date=utc_date("ts"))
         present = presence_days(arrivals.fixes_in_periods(utc_date=utc_date("ts")), self._areas)
-        self._days.replace(arrivals.version, self._days.read().join(days, list(DAY), "left_semi"), present)
+        self._days.replace(arrivals.version, self._matching(self._days, days, arrivals), present)
+
+        touched = self._days.changes(after=self.table.version).select(*self.key)
+        fresh = area_presence(self._matching(self._days, touched, arrivals), self.settings.cooccur_min_days)
+        self.table.replace(arrivals.version, self._matching(self.table, touched, arrivals), fresh)
 
-        pair = list(self.key)
-        touched = self._days.changes(after=self.table.version).select(pair)
-        fresh = area_presence(self._days.read().join(touched, pair, "left_semi"), self.settings.cooccur_min_days)
-        self.table.replace(arrivals.version, self.table.read().join(touched, pair, "left_semi"), fresh)
+    @staticmethod
+    def _matching(table: KeyedTable, keys: DataFrame, arrivals: Arrivals) -> DataFrame:
+        return table.read(only=lambda rows: rows.join(keys, keys.columns, "left_semi"), periods=arrivals.nearby.years)
 
 
 class Encounters(View):
     """Pairs of fixes of different individuals that are close in space and time, whichever arrives first."""
 
-    name, key = "encounters", ("ind_a", "ts_a", "ind_b", "ts_b")
+    name, key, period = "encounters", ("ind_a", "ts_a", "ind_b", "ts_b"), month_start(utc_date("ts_a"))
     columns = columns("ind_a string, ts_a timestamp, ind_b string, ts_b timestamp, dist_m double")
 
     def update(self, arrivals: Arrivals) -> None:
-        ends = self.table.read().selectExpr("*", "stack(2, ind_a, ts_a, ind_b, ts_b) AS (ind, ts)")
+        stored = self.table.read(periods=arrivals.nearby.months)
+        ends = stored.selectExpr("*", "stack(2, ind_a, ts_a, ind_b, ts_b) AS (ind, ts)")
         stale = ends.join(arrivals.changed.select(FIX), FIX, "left_semi").drop(*FIX).distinct()
-        around = arrivals.tracks.read().where(arrivals.nearby)
+        around = arrivals.nearby.read(arrivals.tracks)
         fresh = encounters(around, among=None if arrivals.is_first else arrivals.changed)
         self.table.replace(arrivals.version, stale, fresh)
