@@ -2,15 +2,18 @@
 
 import json
 from dataclasses import asdict, replace
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.flock import SCHEMAS, flock_tables, write_flock
 from tests.rows import run, run_side_by_side, tuples
 from trackframe import cli
-from trackframe.plans import builds
+from trackframe.plans import builds, maps, natal, tracks
 from trackframe.plans.outputs import RESULTS
 from trackframe.plans.study import RECORD_FILE, Study
 from trackframe.settings import DEFAULTS, Settings, SettingsError
@@ -73,6 +76,66 @@ def test_bad_inputs_and_targets_are_refused_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_invalid_register_is_refused_before_csv_fixes_are_stored(spark, tmp_path):
+    (tmp_path / "fixes.csv").write_text("timestamp\n2021-01-01 00:00:00\n")
+    spark.range(1).write.parquet(f"{tmp_path}/individuals.parquet")
+    with pytest.raises(InputError, match="individuals: ind is missing"):
+        builds.build_study(spark, tmp_path, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_build_leaves_the_session_fit_for_new_models(study):
+    rows = study.spark.range(4).selectExpr("double(id % 2) AS label", "array(double(id)) AS values")
+    rows = rows.withColumn("features", array_to_vector("values"))
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 4
+
+
+def test_a_lookup_restricts_only_what_is_given_and_archives_once(study):
+    options, clean = {"output_dir": study.output_dir}, study.table("clean_tracks")
+    (ind,) = clean.where("cohort = '2022'").selectExpr("min(ind)").first()
+    assert_same_rows(tracks.slice_tracks(study.spark, study.input_dir, [ind], **options), clean.where(clean.ind == ind))
+    archived = file_times(Path(study.path("track_archive")))
+    recent = tracks.slice_tracks(study.spark, study.input_dir, start=date(2025, 1, 1), **options)
+    assert_same_rows(recent, clean.where("ts >= TIMESTAMP '2025-01-01 00:00:00Z'"))
+    assert file_times(Path(study.path("track_archive"))) == archived
+
+
+def test_reviewing_one_bird_changes_no_value_and_no_table(study):
+    everyone = run_sql("candidate_review", study.input_dir)
+    ind = max(everyone.to_pylist(), key=lambda row: row["n_visitors"])["ind"]
+    before = file_times(Path(study.output_dir))
+    review = natal.candidate_review(study.spark, study.input_dir, [ind], output_dir=study.output_dir)
+    assert_same_rows(review, everyone.filter([owner == ind for owner in everyone["ind"].to_pylist()]))
+    assert file_times(Path(study.output_dir)) == before
+
+
+def test_map_layers_for_one_bird_and_day_replace_the_earlier_ones(study):
+    ind, night = study.table("night_roosts").orderBy("n", ascending=False).select("ind", "night").first()
+    maps.export_map_layers(study.spark, study.input_dir, [ind], night, night, output_dir=study.output_dir)
+
+    def properties(layer: str) -> list[dict]:
+        parts = Path(study.path(f"geojson/{layer}")).glob("part-*")
+        return [json.loads(line)["properties"] for part in parts for line in part.read_text().splitlines()]
+
+    assert properties("roosts") == [{"ind": ind, "feature_no": 0, "label": str(night)}]
+    assert {(fix["ind"], fix["ts"][:10], fix["ts"][-1]) for fix in properties("fixes")} == {(ind, str(night), "Z")}
+    assert maps.export_map_layers(study.spark, study.input_dir, ["none"], output_dir=study.output_dir).isEmpty()
+
+
+@pytest.mark.parametrize(("job", "table"), [("merge_fix_revisions", "fixes"), ("merge_register_edits", "individuals")])
+def test_stored_copies_refuse_a_changed_original(spark, tmp_path, job, table):
+    study = Study(spark, write_flock(tmp_path / "in", fix_revisions=[]), tmp_path / "out")
+    run(study, job)
+    write_flock(tmp_path / "in", **{table: flock_tables()[table][:1]})
+    with pytest.raises(InputError, match=f"{table} changed since"):
+        run(study, job)
+
+
+def test_recleaning_twice_reports_no_further_change(spark, flock_dir, tmp_path):
+    study = Study(spark, flock_dir, tmp_path)
+    assert [run(study, "reclean_after_register_edits").isEmpty() for _ in range(2)] == [False, True]
+
+
 @pytest.mark.parametrize("job", ["merge_fix_revisions", "merge_register_edits", "refresh_daily_range"])
 def test_taking_in_corrections_twice_changes_nothing(spark, flock_dir, tmp_path, job):
     study = Study(spark, flock_dir, tmp_path)
@@ -168,5 +231,10 @@ def test_command_line(spark, flock_dir, tmp_path, capsys, monkeypatch):
     cli.main(["run", flock_dir, str(out), "dataset_summary", "--settings", str(settings)])
     assert sorted(path.name for path in out.iterdir()) == ["clean_tracks", "reports"]
     assert spark.read.parquet(f"{out}/clean_tracks").schema["y"].metadata == {"crs": "EPSG:32631"}
-    with pytest.raises(SystemExit, match="2"):
-        cli.main(["build", str(tmp_path), str(out)])
+    (ind,) = spark.read.parquet(f"{out}/clean_tracks").selectExpr("max(ind)").first()
+    choice = ["--settings", str(settings), "--individuals", ind, "none", "--start", "2001-01-01"]
+    cli.main(["run", flock_dir, str(out), "slice_tracks", *choice])
+    assert set(tuples(spark.read.parquet(f"{out}/reports/slice_tracks"), "ind")) == {(ind,)}
+    for refused in (["build", str(tmp_path), str(out)], ["run", flock_dir, str(out), "daily_range", *choice]):
+        with pytest.raises(SystemExit, match="2"):
+            cli.main(refused)

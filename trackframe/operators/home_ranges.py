@@ -14,27 +14,33 @@ from trackframe.operators.selections import located
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
 
+YEAR = ("ind", "life_year")
+
 CORE_SHARE = 0.5
 HOME_SHARE = 0.95
 
 
-def home_range_polygons(tracks: DataFrame, percent: int = 95, age_cutoff: str = DEFAULTS.age_cutoff) -> DataFrame:
-    """Per individual and year of life, the convex polygon around the ``percent`` of fixes nearest their median."""
-    year = ["ind", "life_year"]
+def central_fixes(tracks: DataFrame, percent: int = 95, age_cutoff: str = DEFAULTS.age_cutoff) -> DataFrame:
+    """The located fixes with their ``life_year``, and whether they are ``kept`` among the nearest to its median."""
     fixes = located(tracks).selectExpr("ind", f"{life_year(utc_date('ts'), age_cutoff)} AS life_year", "ts", "x", "y")
 
     def centred(centres: DataFrame) -> DataFrame:
-        joined = balanced_join(fixes, materialize(centres), year, spread_by=["ts"])
+        joined = balanced_join(fixes, materialize(centres), YEAR, spread_by=["ts"])
         return derive(joined, dist_m=length("x - centre_x", "y - centre_y"))
 
-    centres = aggregate_quantiles(fixes, year, centre_x=median("x"), centre_y=median("y"))
+    centres = aggregate_quantiles(fixes, YEAR, centre_x=median("x"), centre_y=median("y"))
     limits = aggregate_quantiles(centred(centres), centres.columns, limit_m=percentile("dist_m", percent))
-    judged = centred(limits).selectExpr(*year, "x", "y", "dist_m <= limit_m AS kept")
+    return centred(limits).selectExpr(*YEAR, "ts", "x", "y", "dist_m <= limit_m AS kept")
+
+
+def home_range_polygons(tracks: DataFrame, percent: int = 95, age_cutoff: str = DEFAULTS.age_cutoff) -> DataFrame:
+    """Per individual and year of life, the convex polygon around the ``percent`` of fixes nearest their median."""
+    judged = central_fixes(tracks, percent, age_cutoff).drop("ts")
     outlines = aggregate_hulls(
-        judged, year, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)"
+        judged, YEAR, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)"
     )
     return outlines.selectExpr(
-        *year, "n_fixes", "n_kept", f"{area('hull')} AS area_m2", f"{area('full_hull')} AS full_area_m2", "hull"
+        *YEAR, "n_fixes", "n_kept", f"{area('hull')} AS area_m2", f"{area('full_hull')} AS full_area_m2", "hull"
     )
 
 

@@ -12,6 +12,7 @@ from trackframe.plans import (
     learning,
     live,
     maintenance,
+    maps,
     movement,
     natal,
     roosting,
@@ -19,7 +20,7 @@ from trackframe.plans import (
     tracks,
 )
 
-_MODULES = (ingest, tracks, roosting, natal, movement, land_use, sociality, builds, maintenance, live, learning)
+_MODULES = (ingest, tracks, roosting, natal, movement, land_use, sociality, maps, builds, maintenance, live, learning)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -1,8 +1,8 @@
-"""Jobs about the outlines that field workers draw, and about who uses them."""
+"""Jobs about the outlines that field workers draw, who uses them, and where birds stop without them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.operators import areas
+from trackframe.operators import areas, habitats, stops
 from trackframe.plans.study import Study
 
 
@@ -43,3 +43,16 @@ def habitat_use(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Compare the habitats that juveniles and adults use by day, at twilight and by night."""
     study = Study(spark, input_dir, **options)
     return areas.habitat_use(study.table("clean_tracks"), study.input("areas"))
+
+
+def habitat_selection(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Tell which habitats each bird prefers or avoids, given what its home range offers."""
+    study = Study(spark, input_dir, **options)
+    return habitats.habitat_selection(study.table("clean_tracks"), study.input("areas"), study.settings.age_cutoff)
+
+
+def daytime_stops(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Find where and how long each bird stops by day, and the feeding and resting places where stops recur."""
+    study = Study(spark, input_dir, **options)
+    found = stops.daytime_stops(study.table("clean_tracks"))
+    return stops.with_stop_sites(found, study.settings.cluster_dist_m, study.settings.cluster_min_days)

@@ -1,4 +1,4 @@
-"""Areas as map layers for GIS tools: well-known text in Parquet or CSV, or GeoJSON lines in degrees.
+"""Map layers for GIS tools: well-known text in Parquet or CSV, or GeoJSON lines in degrees.
 
 A ring of one vertex becomes a point, one of two a line, and any other a polygon that repeats its first vertex.
 """
@@ -13,21 +13,23 @@ from trackframe.sources.tables import write_stage
 
 FORMATS = ("parquet", "csv", "geojson")
 
+_JSON_OPTIONS = """map(
+    'ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+)"""
+
 
 def _by_shape(ring: str, point: str, line: str, polygon: str) -> str:
     return f"CASE size({ring}) WHEN 1 THEN {point} WHEN 2 THEN {line} ELSE {polygon} END"
 
 
-def _coordinates(ring: str, vertex: str) -> str:
-    """The text ``vertex`` of each vertex ``v``, joined by commas."""
-    closed = f"if(size({ring}) > 2, concat({ring}, slice({ring}, 1, 1)), {ring})"
-    return f"array_join(transform({closed}, v -> {vertex}), ', ')"
+def _closed(ring: str) -> str:
+    return f"if(size({ring}) > 2, concat({ring}, slice({ring}, 1, 1)), {ring})"
 
 
 def to_wkt(areas: DataFrame, epsg: int = DEFAULT_EPSG, ring: str = "hull") -> DataFrame:
     """Replace a ring by ``geometry`` in well-known text, with every digit, and add its ``crs``."""
     template = _by_shape(ring, "'POINT (%s)'", "'LINESTRING (%s)'", "'POLYGON ((%s))'")
-    text = f"""format_string({template}, {_coordinates(ring, "concat_ws(' ', v.x, v.y)")})"""
+    text = f"format_string({template}, array_join(transform({_closed(ring)}, v -> concat_ws(' ', v.x, v.y)), ', '))"
     return derive(areas, geometry=text, crs=f"'EPSG:{epsg}'").drop(ring)
 
 
@@ -42,27 +44,39 @@ def from_wkt(layer: DataFrame, ring: str = "hull") -> DataFrame:
     ).drop("geometry", "crs")
 
 
+def geojson_features(rows: DataFrame, geometry_type: str, positions: str, /, **properties: str) -> DataFrame:
+    """One GeoJSON ``feature`` per row, with every digit of its coordinates. All arguments are SQL expressions.
+
+    ``positions`` is an array of ``lon`` and ``lat``, which for a polygon ends where it starts. Times are given in UTC.
+    """
+    pairs = f"array_join(transform({positions}, v -> concat('[', v.lon, ', ', v.lat, ']')), ', ')"
+    depth = f"decode({geometry_type}, 'Point', 0, 'LineString', 1, 'Polygon', 2)"
+    values = listed(f"{text} AS `{name}`" for name, text in properties.items())
+    feature = """'{"type": "Feature", "properties": %s, "geometry": {"type": "%s", "coordinates": %s%s%s}}'"""
+    return rows.selectExpr(
+        f"""format_string({feature}, to_json(struct({values}), {_JSON_OPTIONS}),
+                          {geometry_type}, repeat('[', {depth}), {pairs}, repeat(']', {depth})) AS feature"""
+    )
+
+
 def to_geojson(areas: DataFrame, epsg: int = DEFAULT_EPSG, ring: str = "hull") -> DataFrame:
     """One GeoJSON ``feature`` per area, in WGS84. The other columns become properties, and must identify the area."""
-    properties = listed(f"`{name}`" for name in areas.columns if name != ring)
+    names = [name for name in areas.columns if name != ring]
     outlines = (
-        areas.selectExpr(f"to_json(struct({properties})) AS properties", f"posexplode({ring}) AS (vertex_no, vertex)")
-        .select("properties", "vertex_no", "vertex.*")
+        areas.selectExpr(f"struct(* EXCEPT ({ring})) AS area", f"posexplode({ring}) AS (vertex_no, vertex)")
+        .select("area", "vertex_no", "vertex.*")
         .transform(unproject, from_epsg(epsg))
-        .groupBy("properties")
+        .groupBy("area")
         .agg(*named(ring="sort_array(collect_list(struct(vertex_no, lon, lat)))"))
     )
-    geometry = _by_shape(
-        "ring",
-        """'{"type": "Point", "coordinates": %s}'""",
-        """'{"type": "LineString", "coordinates": [%s]}'""",
-        """'{"type": "Polygon", "coordinates": [[%s]]}'""",
-    )
-    coordinates = _coordinates("ring", "format_string('[%.12f, %.12f]', v.lon, v.lat)")
-    feature = """'{"type": "Feature", "properties": %s, "geometry": %s}'"""
-    return outlines.selectExpr(
-        f"format_string({feature}, properties, format_string({geometry}, {coordinates})) AS feature"
-    )
+    shape = _by_shape("ring", "'Point'", "'LineString'", "'Polygon'")
+    return geojson_features(outlines, shape, _closed("ring"), **{name: f"area.`{name}`" for name in names})
+
+
+def write_features(features: DataFrame, path: str) -> None:
+    """Store GeoJSON features, one per line, in place of an earlier layer."""
+    with Files(features.sparkSession).replacing(path) as target:
+        features.write.text(target)
 
 
 def export_layer(areas: DataFrame, folder: str, layer: str, format: str = "parquet", epsg: int = DEFAULT_EPSG) -> str:
@@ -70,20 +84,20 @@ def export_layer(areas: DataFrame, folder: str, layer: str, format: str = "parqu
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
     path = f"{folder}/{layer}"
-    Files(areas.sparkSession).set_aside(path)
     if format == "parquet":
         write_stage(to_wkt(areas, epsg), path)
     elif format == "csv":
-        to_wkt(areas, epsg).write.csv(
-            path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
+        with Files(areas.sparkSession).replacing(path) as target:
+            to_wkt(areas, epsg).write.csv(
+                target, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+            )
     else:
-        to_geojson(areas, epsg).write.text(path)
+        write_features(to_geojson(areas, epsg), path)
     return path
 
 
-def read_geojson_vertices(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
-    """Read a GeoJSON layer as one row per coordinate pair, with the given properties of its feature."""
+def read_features(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
+    """Read a GeoJSON layer as the given properties, the ``geometry_type`` and the ``coords`` of each feature."""
     # The nesting of the coordinates depends on the type, so they are read as text and parsed afterwards.
     schema = StructType().add("properties", properties).add(
         "geometry", StructType().add("type", "string").add("coordinates", "string")
@@ -92,9 +106,12 @@ def read_geojson_vertices(spark: SparkSession, path: str, properties: StructType
         WHEN 'Point' THEN array(from_json(geometry.coordinates, 'array<double>'))
         WHEN 'LineString' THEN from_json(geometry.coordinates, 'array<array<double>>')
         ELSE from_json(geometry.coordinates, 'array<array<array<double>>>')[0] END"""
-    return (
-        spark.read.schema(schema)
-        .json(path, mode="FAILFAST")
-        .selectExpr("properties.*", "geometry.type AS geometry_type", f"posexplode({pairs}) AS (vertex_no, pair)")
-        .selectExpr("* EXCEPT (pair)", "pair[0] AS lon", "pair[1] AS lat")
-    )
+    coords = f"transform({pairs}, pair -> struct(pair[0] AS lon, pair[1] AS lat)) AS coords"
+    features = spark.read.schema(schema).json(path, mode="FAILFAST")
+    return features.selectExpr("properties.*", "geometry.type AS geometry_type", coords)
+
+
+def read_geojson_vertices(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
+    """Read a GeoJSON layer as one row per coordinate pair, with the given properties of its feature."""
+    vertices = read_features(spark, path, properties).selectExpr("*", "posexplode(coords) AS (vertex_no, vertex)")
+    return vertices.selectExpr("* EXCEPT (coords, vertex)", "vertex.*")
