@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -36,6 +36,10 @@ def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 
 
+def day(number: int) -> date:
+    return START.date() + timedelta(number)
+
+
 def ring(*vertices: tuple[float | None, float | None]) -> list[dict]:
     return [{"x": x, "y": y} for x, y in vertices]
 
@@ -55,6 +59,12 @@ def tracks(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, ddl(TRACKS), rows)
 
 
+def positions(spark: SparkSession, rows: Iterable[tuple], **shared) -> DataFrame:
+    """Tracks from tuples of an individual, hours from ``START``, ``x``, ``y`` and optionally the sun phase."""
+    fixes = (dict(zip(("ind", "ts", "x", "y", "sunpos"), (ind, hour(at), *rest))) for ind, at, *rest in rows)
+    return tracks(spark, [shared | fix for fix in fixes])
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -65,6 +75,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def rounded(rows: DataFrame, *columns: str) -> list[tuple]:
+    """As :func:`tuples`, with doubles to four decimals."""
+    found = tuples(rows, *columns)
+    return [tuple(round(value, 4) if isinstance(value, float) else value for value in row) for row in found]
+
+
 def run(study: Study, job: str) -> DataFrame:
     """Run a job in a study's folder."""
     return JOBS[job](study.spark, study.input_dir, output_dir=study.output_dir, settings=study.settings)
