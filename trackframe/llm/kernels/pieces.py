@@ -15,9 +15,11 @@ _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceEncoder:
-    """Encodes normalised texts. ``pieces`` maps each ordinary piece, with plain spaces, to its id."""
+    """Encodes normalised texts between the ids ``before`` and ``after``. ``pieces`` are written with plain spaces."""
 
-    def __init__(self, pieces: dict[str, int], scores: list[float], byte_ids: list[int]) -> None:
+    def __init__(
+        self, pieces: dict[str, int], scores: list[float], byte_ids: list[int], before: list[int], after: list[int]
+    ) -> None:
         ranks = np.unique(np.negative(scores), return_inverse=True)[1].tolist()
         self._rules = MergeRules(
             (
@@ -31,9 +33,11 @@ class PieceEncoder:
         characters = np.array([(ord(piece), number) for piece, number in pieces.items() if len(piece) == 1])
         self._character_ids = IntTable().add(*characters.T)
         self._byte_ids = np.array(byte_ids)
+        self._markers = [np.array(ids, "<u4").tobytes() for ids in (before, after)]
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        return [spell_texts(texts, self._split, self._spell)]
+        before, after, nothing = (pa.scalar(ids, pa.large_binary()) for ids in (*self._markers, b""))
+        return [pc.binary_join_element_wise(before, spell_texts(texts, self._split, self._spell), after, nothing)]
 
     @staticmethod
     def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -50,11 +50,12 @@ def blocks(values: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = 2**16
 
 
 def in_blocks(kernel: Callable[[pa.Array], Sequence[pa.Array]], result: pa.StructType) -> Callable:
-    """An Arrow UDF that feeds a batch to ``kernel`` block by block, and returns its columns as a struct."""
+    """An Arrow UDF that feeds batches to ``kernel`` block by block, and sends each result on as soon as it has it."""
 
-    def compute(values: pa.Array) -> pa.Array:
-        computed = (pa.StructArray.from_arrays(kernel(block), result.names) for block in blocks(values))
-        return pa.concat_arrays([pa.array([], result), *(rows.cast(result) for rows in computed)])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for block in blocks(values):
+                yield pa.StructArray.from_arrays(kernel(block), result.names).cast(result)
 
     return compute
 

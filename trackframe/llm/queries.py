@@ -50,8 +50,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again; report digests of the ids and of the text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(read_table(spark, input_dir, "documents"), model)
-    return sentence_pieces.decode_pieces(encoded, model).select(
+    return sentence_pieces.round_trip(read_table(spark, input_dir, "documents"), model).select(
         "doc_id",
         id_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,6 +1,7 @@
 """SentencePiece BPE encoding and decoding, with the results of the sentencepiece library. Nothing is shuffled."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.llm.frames import annotate, column, packed_ids, whole_text
@@ -19,11 +20,7 @@ def encode_pieces(
     result. Rows are independent, so repeated rows get equal ids and an empty table stays empty.
     """
     model = PieceModel(model_path)
-    prefix = F.when(column(text_col) != "", " " if model.dummy_prefix else "").otherwise("")
-    normalised = F.concat(prefix, F.replace(whole_text(text_col), F.lit(SPACE_MARK), F.lit(" ")))
-    encoded = annotate(docs, normalised, model.encoder(), "token_ids binary")
-    begin, end = packed_ids(*[model.begin_id] * add_begin), packed_ids(*[model.end_id] * add_end)
-    return encoded.withColumn("token_ids", F.concat(begin, "token_ids", end))
+    return annotate(docs, _normalised(text_col, model), model.encoder(add_begin, add_end), "token_ids binary")
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -34,3 +31,20 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "token_ids")
     """
     ids = F.coalesce(column(ids_col), packed_ids())
     return annotate(rows, ids, PieceModel(model_path).decoder(), "decoded string")
+
+
+def round_trip(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """The result of :func:`encode_pieces` followed by :func:`decode_pieces`, with one Python worker for both."""
+    model = PieceModel(model_path)
+    encode, decode = model.encoder(), model.decoder()
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (token_ids,) = encode(texts)
+        return [token_ids, *decode(token_ids)]
+
+    return annotate(docs, _normalised(text_col, model), both, "token_ids binary, decoded string")
+
+
+def _normalised(text_col: str, model: PieceModel) -> Column:
+    prefix = F.when(column(text_col) != "", " " if model.dummy_prefix else "").otherwise("")
+    return F.concat(prefix, F.replace(whole_text(text_col), F.lit(SPACE_MARK), F.lit(" ")))

@@ -57,7 +57,6 @@ class PieceModel:
 
     def __init__(self, path: str) -> None:
         self._model = model = SentencePieceProcessor(model_file=path)
-        self.begin_id, self.end_id = model.bos_id(), model.eos_id()
         self.dummy_prefix = model.normalize("a") != "a"
         self._ids = list(range(model.get_piece_size()))
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -75,8 +74,9 @@ class PieceModel:
         ):
             raise ValueError(f"{path} is not a BPE model with byte fallback and without normalisation")
 
-    def encoder(self) -> PieceEncoder:
-        return PieceEncoder(self._pieces, self._model.get_score(self._ids), self._byte_ids)
+    def encoder(self, add_begin: bool = True, add_end: bool = True) -> PieceEncoder:
+        before, after = [self._model.bos_id()] * add_begin, [self._model.eos_id()] * add_end
+        return PieceEncoder(self._pieces, self._model.get_score(self._ids), self._byte_ids, before, after)
 
     def decoder(self) -> PieceDecoder:
         ordinary = {number: piece.encode() for piece, number in self._pieces.items()}
