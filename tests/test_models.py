@@ -183,7 +183,7 @@ def test_a_long_stay_smooths_better_than_a_short_one_whatever_the_blocks(spark):
     found = whole.toPandas().sort_values("ts").groupby("ind")
     for ind, size in stays.items():
         steps = np.diff(np.eye(size), axis=0)
-        covariance = np.linalg.inv(np.eye(size) / 25 + 12 * steps.T @ steps / smoothing.DRIFT_M2_PER_H)
+        covariance = np.linalg.pinv(np.eye(size) / 25 + 12 * steps.T @ steps / smoothing.DRIFT_M2_PER_H)
         assert found.get_group(ind).smooth_x.values == pytest.approx(covariance @ noise[:size, 0] / 25, abs=1e-4)
         assert found.get_group(ind).sigma_m.values == pytest.approx(np.sqrt(covariance.diagonal()))
     assert found.sigma_m.mean()["long"] < found.sigma_m.mean()["short"] / 2

@@ -117,22 +117,22 @@ def test_a_rerun_takes_in_added_files_and_refuses_removed_ones(spark, flock_dir,
 
 # (individual, hours from 1 June 2021, battery), all at one place. The first delivery reaches back to February.
 DELIVERIES = [
-    [("A", -2500, 90.0), ("B", -2500, 90.0), *(("A", at, 80.0) for at in (226, 227, 228, 252))],
+    [("A", -2500, 90.0), ("C", -2500, 90.0), *(("A", at, 80.0) for at in (226, 227, 228, 252))],
     [("A", 264, 70.0), ("A", 265, 60.0), ("B", 264 + 1 / 6, None)],
 ]
 AFTER_BOTH = {
     views.CleanTracks: (
         ["ind", "battery"],
-        [("A", 60), ("A", 70), *[("A", 80)] * 4, ("A", 90), ("B", 90), ("B", None)],
+        [("A", 60), ("A", 70), *[("A", 80)] * 4, ("A", 90), ("B", None), ("C", 90)],
     ),
     views.NightRoosts: (["night", "ind", "n"], [(date(2021, 2, 16), "A", 1), (date(2021, 6, 11), "A", 2)]),
     views.DailySummary: (
         ["ind", "battery", "n_fixes"],
-        [("A", 65, 2), ("A", 80, 1), ("A", 80, 3), ("A", 90, 1), ("B", 90, 1), ("B", None, 1)],
+        [("A", 65, 2), ("A", 80, 1), ("A", 80, 3), ("A", 90, 1), ("B", None, 1), ("C", 90, 1)],
     ),
-    views.TagStatus: (["ind", "battery", "silent"], [("A", 60, False), ("B", 90, False)]),
-    views.TrackingSessions: (["ind", "n_fixes"], [("A", 1), ("A", 3), ("A", 3), ("B", 1), ("B", 1)]),
-    views.AreaPresence: (["ind", "n_days", "regular_since"], [("A", 4, date(2021, 6, 11)), ("B", 2, None)]),
+    views.TagStatus: (["ind", "battery", "silent"], [("A", 60, False), ("B", None, False), ("C", 90, True)]),
+    views.TrackingSessions: (["ind", "n_fixes"], [("A", 1), ("A", 3), ("A", 3), ("B", 1), ("C", 1)]),
+    views.AreaPresence: (["n_days", "regular_since"], [(1, None), (1, None), (4, date(2021, 6, 11))]),
     views.Encounters: (["ts_a", "ts_b"], [(hour(-2500), hour(-2500)), (hour(264), hour(264 + 1 / 6))]),
 }
 
