@@ -58,6 +58,7 @@ def test_odd_pages(spark):
         (("https://a.example/", None), ""),
         (("https://a.example/", ""), ""),
         (("https://b.example/", "<nav>Home</nav><footer>End</footer>"), ""),
+        (("https://f.example/", '<div class="post tag-cookies with-sidebar">Oat cookies</div>'), "Oat cookies"),
         ((None, "just text"), "just text"),
         (("not a url", "<p>cut off</p><a href='"), "cut off"),
         (("https://c.example/", "<div>" * 3000 + "deep" + "</span>" * 10), "deep"),

@@ -14,6 +14,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name like "has-sidebar" or "tag-cookies" describes an element, and does not say what it is.
+_MODIFIER_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Block elements: running text, lists and tables, the furniture of a page, and other containers.
@@ -27,10 +29,10 @@ _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th",
 
 # Words in class names, ids and ARIA roles that mark furniture, and those that mark the article and its parts.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe
-    topbar""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply search share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar trending""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -107,7 +109,7 @@ def _branch(tag: str, attributes: str, number: int, parent: Branch) -> Branch:
     """Furniture is known by its tag or by being hidden. Names and forms only make a branch a suspect."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER_NAME.sub("", names))}
     in_article = parent.in_article or tag in ("article", "main") or values.get("role") == "main"
     page_header = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(_ARTICLE_WORDS)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
