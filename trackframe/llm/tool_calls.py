@@ -4,7 +4,8 @@ An assistant turn makes a call as ``<tool_call>{"id": …, "name": …, "argumen
 argument ``{"$result": id}`` stands for another call's result. A turn with the role ``tool`` holds results as
 ``<tool_response>{"id": …, "content": …}</tool_response>``. Results may be logged in any turn and any order.
 
-No step gathers a conversation in one task, so a conversation may be of any length.
+Links and order are worked out on identifiers alone, and the texts are shuffled once to meet the outcome. No step
+gathers a conversation in one task, so a conversation may be of any length.
 """
 
 from collections.abc import Mapping
@@ -48,20 +49,26 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     conversation. Repeated rows count once, and different rows of one turn are ordered by a hash. Other columns are
     ignored, and an empty table gives no rows.
     """
-    messages = materialize(_messages(turns, tools))
-    verdicts = materialize(_link_verdicts(messages))
-    linked = messages.where("size(mentions) > 0").join(verdicts, "key")
-    placed = linked.unionByName(messages.where("size(mentions) = 0"), allowMissingColumns=True).selectExpr(
-        "key.conv_id",
-        "key.place.turn",
+    for schema in tools.values():
+        check_schema(schema)
+    logged = turns.select("conv_id", "turn", "role", whole_text("text").alias("text")).selectExpr(
+        "struct(conv_id, turn, xxhash64(role, text) AS tie) AS source", "role", "text"
+    )
+    outline = _messages(logged, tools).selectExpr(
+        "source.conv_id", "struct(source.turn, source.tie, step) AS place", "mentions"
+    )
+    ranked = rank_in_blocks(materialize(_linked(materialize(outline))), "conv_id", "block", ["site"], "position")
+    verdicts = ranked.groupBy(*named(source="struct(conv_id, place.turn, place.tie)")).agg(
+        *named(verdicts="sort_array(collect_list(struct(place.step, position, problems)))")
+    )
+    return _messages(logged.dropDuplicates(["source"]).join(verdicts, "source"), tools).selectExpr(
+        "source.conv_id",
+        "verdicts[step].position AS position",
+        "source.turn",
         "role",
         "message",
-        "sort_array(concat(problems, nvl(link_problems, array()))) AS problems",
-        "nvl(follows, struct(key.place AS place, -1 AS slot)) AS site",
-        f"site.place.turn div {_TURNS_PER_BLOCK} AS block",
+        "sort_array(concat(problems, verdicts[step].problems)) AS problems",
     )
-    ranked = rank_in_blocks(placed, "conv_id", "block", ["site"], "position")
-    return ranked.select("conv_id", "position", "turn", "role", "message", "problems")
 
 
 def render_conversations(messages: DataFrame, max_messages: int = 1024) -> DataFrame:
@@ -76,33 +83,33 @@ def render_conversations(messages: DataFrame, max_messages: int = 1024) -> DataF
 
 
 def _messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """A row per message, with a ``key`` of its conversation and its ``place`` in the log."""
-    tools = dict(tools)
-    for schema in tools.values():
-        check_schema(schema)
+    """Split each turn into its messages, which ``step`` numbers."""
+    schemas = dict(tools)
 
     @F.arrow_udf(from_arrow_type(pa.list_(MESSAGE)))
     def read(roles: pa.Array, texts: pa.Array) -> pa.Array:
         rows = zip(roles.to_pylist(), texts.to_pylist())
-        return pa.array([read_turn(role, text, tools) for role, text in rows], pa.list_(MESSAGE))
+        return pa.array([read_turn(role, text, schemas) for role, text in rows], pa.list_(MESSAGE))
 
-    distinct = turns.select("conv_id", "turn", "role", whole_text("text").alias("text")).distinct()
-    split = distinct.select("*", F.posexplode(read("role", "text")).alias("step", "read"))
-    key = "struct(conv_id, struct(turn, xxhash64(role, text) AS tie, step) AS place) AS key"
-    return split.selectExpr(key, "role", "read.*")
+    return turns.select("*", F.posexplode(read("role", "text")).alias("step", "read")).select("*", "read.*")
 
 
-def _link_verdicts(messages: DataFrame) -> DataFrame:
-    """For each message with calls or a result: its ``link_problems``, and the call that it ``follows``, if any."""
-    mentions = messages.selectExpr("key", "inline(mentions)").selectExpr(
-        "key", "kind", "struct(key.conv_id AS conv_id, call_id) AS link", "struct(key.place AS place, slot) AS site"
+def _linked(outline: DataFrame) -> DataFrame:
+    """For each message, by its ``place`` in the log: its link ``problems``, and the ``site`` where it belongs."""
+    mentions = outline.selectExpr("conv_id", "place", "inline(mentions)").selectExpr(
+        "kind", "struct(conv_id, call_id) AS link", "struct(place, slot) AS site"
     )
     calls = mentions.where("kind = 'call'").groupBy("link").agg(*named(called="min(site)"))
     results = mentions.where("kind = 'result'").groupBy("link").agg(*named(answered="min(site)"))
     links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
-    judged = derive(
-        balanced_join(mentions, links, ["link"], "left", spread_by=["key"]),
-        problem=_LINK_PROBLEM,
-        follows="if(kind = 'result' AND problem IS NULL, called, NULL)",
+    judged = balanced_join(mentions, links, ["link"], "left", spread_by=["site"]).selectExpr(
+        "link.conv_id",
+        "site.place",
+        f"{_LINK_PROBLEM} AS problem",
+        "if(kind = 'result' AND problem IS NULL, called, NULL) AS follows",
+    )
+    messages = judged.unionByName(outline.where("size(mentions) = 0").drop("mentions"), allowMissingColumns=True)
+    sited = messages.groupBy("conv_id", "place").agg(
+        *named(problems="collect_set(problem)", site="nvl(max(follows), struct(place, -1 AS slot))")
     )
-    return judged.groupBy("key").agg(*named(link_problems="collect_set(problem)", follows="max(follows)"))
+    return derive(sited, block=f"site.place.turn div {_TURNS_PER_BLOCK}")
