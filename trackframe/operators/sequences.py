@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from trackframe.functions.calendar import SECOND_US, floored, micros_between
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.operators.joins import balanced_join, collect_hot_groups
-from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS
+from trackframe.tuning import HOT_KEY_ROWS, SLICE_SECONDS, estimated_bytes
 
 ALONG_TRACK = "(PARTITION BY ind ORDER BY ts)"
 IN_SLICE = "(PARTITION BY _slice, ind ORDER BY ts)"
 
+# A generous size for a row. A table within so many bytes per row of a hot track has no track worth splitting.
+ROW_BYTES = 100
+
 # Takes rows, a window clause and whether this look is the last, and adds columns computed over that window.
 # Applied to its own output, it must fill in what is still missing.
 WindowStep = Callable[[DataFrame, str, bool], DataFrame]
@@ -35,7 +38,9 @@ class SplitTracks:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SplitTracks":
-        """Divide the rows. This runs one job, which counts them per individual and per time slice."""
+        """Divide the rows. Unless they are too few to repay it, one job counts them per individual and time slice."""
+        if estimated_bytes(rows) <= HOT_KEY_ROWS.of(rows) * ROW_BYTES:
+            return cls(rows.repartition("ind"))
         hot = collect_hot_groups(
             _with_slice(rows).groupingSets([["ind"], ["ind", "_slice"]], "ind", "_slice"),
             HOT_KEY_ROWS.of(rows),

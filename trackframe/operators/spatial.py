@@ -129,7 +129,8 @@ class AreaIndex:
         held = derive(
             self._meet(self._bundles(fixes, on), on),
             __clear=f"if(_edges IS NULL, double('inf'), if(size(_fixes) < {SMALL_BUNDLE}, 0D, {clearance}))",
-            __n_near="size(filter(_radii, radius -> radius < __clear))",
+            # Used directly, the clearance would be inlined into the loop and measured again for every fix.
+            __n_near="transform(array(__clear), clear -> size(filter(_radii, radius -> radius < clear)))[0]",
             __n_sure=f"if(__n_near > 0 AND {_in_area('_centre.x', '_centre.y')}, __n_near, 0)",
             __tested=f"filter(slice(_fixes, __n_near + 1, size(_fixes)), fix -> {_in_area('fix.x', 'fix.y')})",
             n_fixes="__n_sure + size(__tested)",
