@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-from trackframe.kernels.arrays import run_starts
 from trackframe.llm.kernels.tables import IntTable
 from trackframe.llm.kernels.texts import blocks, code_points, cut_between_words, flat
 
