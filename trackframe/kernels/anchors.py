@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def mark_anchors(batches: Iterable[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
-    """Add the ``anchor`` time of each fix to a stream sorted by ``ind`` and ``micros``, with ``day``, ``x`` and ``y``."""
+    """Add each fix's ``anchor`` time to a stream sorted by ``ind`` and ``micros``, with ``day``, ``x`` and ``y``."""
     current, anchor, place = None, None, None
     for batch in batches:
         ind, day, micros, x, y = (
