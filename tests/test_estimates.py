@@ -10,6 +10,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, hour, records, run, tracks, tuples
+from trackframe.kernels.resamples import draws_below
 from trackframe.operators import home_ranges, ranges, trajectories
 from trackframe.operators.territory_reports import distance_density
 
@@ -138,6 +139,15 @@ def test_blocks_of_two_still_give_the_plain_bootstrap(spark):
     assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
+def test_blocks_agree_on_one_multinomial_without_meeting():
+    ends = [0, 1, 4, 5, 11, 37]
+    draws = np.diff([draws_below(end, 37, seed=1, n_resamples=40_000) for end in ends], axis=0)
+    shares = np.diff(ends) / 37
+    assert draws.min() >= 0 and set(draws.sum(axis=0)) == {37}
+    assert draws.mean(axis=1) == pytest.approx(37 * shares, abs=0.05)
+    assert np.cov(draws) == pytest.approx(37 * (np.diag(shares) - np.outer(shares, shares)), abs=0.2)
+
+
 def true_home_range(points: np.ndarray) -> list[float]:
     xs, ys = (np.arange(axis.min() - 500, axis.max() + 500, 10.0) for axis in points.T)
     across, along = (

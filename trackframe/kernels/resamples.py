@@ -4,20 +4,34 @@ import numpy as np
 import pyarrow as pa
 
 
-def draws_per_block(block_sizes: pa.Array, seeds: pa.Array) -> pa.Array:
-    """For each resample, how many of its draws fall into each block."""
-    counts = []
-    for sizes, seed in zip(block_sizes, seeds.to_numpy().view(np.uint64), strict=True):
-        sizes = sizes.values.to_numpy()
-        counts.append(np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum()))
-    return pa.array(counts, pa.list_(pa.int64()))
+def resampled_sums(blocks: pa.StructArray, n_resamples: int) -> pa.Array:
+    """For each block, the sum of what each resample of its group draws from the block's ``values``.
 
-
-def resampled_sums(blocks: pa.Array, draws: pa.Array, seeds: pa.Array) -> pa.Array:
-    """For each block of values, the sum of each resample's ``draws`` from it, with replacement."""
+    A block holds the values from ``start`` on of a group of ``total`` values, whose blocks share a ``seed``.
+    """
     sums = []
-    for block, counts, seed in zip(blocks, draws, seeds.to_numpy().view(np.uint64), strict=True):
-        resample = np.repeat(np.arange(len(counts)), counts.values.to_numpy())
-        drawn = np.random.default_rng(seed).choice(block.values.to_numpy(), len(resample))
-        sums.append(np.bincount(resample, drawn, len(counts)))
+    for block in blocks:
+        values, start, total = block["values"].values.to_numpy(), block["start"].as_py(), block["total"].as_py()
+        seed = block["seed"].as_py() % 2**64
+        before, through = (draws_below(end, total, seed, n_resamples) for end in (start, start + len(values)))
+        resample = np.repeat(np.arange(n_resamples), through - before)
+        drawn = np.random.default_rng([seed, start, start]).choice(values, len(resample))
+        sums.append(np.bincount(resample, drawn, n_resamples))
     return pa.array(sums, pa.list_(pa.float64()))
+
+
+def draws_below(position: int, total: int, seed: int, n_resamples: int) -> np.ndarray:
+    """How many of each resample's ``total`` draws fall on the first ``position`` of ``total`` values.
+
+    The draws of a range are split between its halves by a binomial that is seeded with the range. So blocks that
+    know nothing of each other still agree on one multinomial.
+    """
+    low, high, below, within = 0, total, np.zeros(n_resamples, np.int64), np.full(n_resamples, total)
+    while low < position < high:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if position < middle:
+            high, within = middle, left
+        else:
+            low, below, within = middle, below + left, within - left
+    return below + within if position == high else below

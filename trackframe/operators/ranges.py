@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, listed, named
-from trackframe.kernels.resamples import draws_per_block, resampled_sums
+from trackframe.kernels.resamples import resampled_sums
 from trackframe.operators.hulls import aggregate_hulls, smallest_rectangle
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.quantiles import aggregate_quantiles, median
@@ -125,19 +125,13 @@ def seasonal_profile(
         .groupBy(*described, *named(block=f"pmod(xxhash64(ind), ceil(n_individuals / {block_size}))"))
         .agg(*named(values="sort_array(collect_list(mean_range_km))"))
     )
-    draws = (
-        blocks.groupBy(*group)
-        .agg(*named(layout="sort_array(collect_list(struct(block, size(values) AS n)))"))
-        .selectExpr(*group, "layout.block", "layout.n", f"explode(sequence(1, {n_resamples})) AS resample")
-        .transform(derive, seed=f"xxhash64({seed}, 'blocks', {listed(group)}, resample)")
-        .withColumn("draws", F.arrow_udf(draws_per_block, "array<bigint>")("n", "seed"))
-        .selectExpr(*group, "resample", "inline(arrays_zip(block, draws))")
-        .groupBy(*group, "block")
-        .agg(*named(draws="sort_array(collect_list(struct(resample, draws))).draws"))
-    )
+    earlier = f"sum(size(values)) OVER (PARTITION BY {listed(group)} ORDER BY block) - size(values)"
+    starts = blocks.selectExpr(*group, "block", f"{earlier} AS start")
+    placed = F.expr(f"struct(values, start, n_individuals AS total, xxhash64({seed}, {listed(group)}) AS seed)")
+    sums = F.arrow_udf(lambda some: resampled_sums(some, n_resamples), "array<double>")
     resamples = (
-        derive(blocks.join(draws, [*group, "block"]), seed=f"xxhash64({seed}, 'values', {listed(group)}, block)")
-        .select(*described, F.posexplode(F.arrow_udf(resampled_sums, "array<double>")("values", "draws", "seed")))
+        blocks.join(starts, [*group, "block"])
+        .select(*described, F.posexplode(sums(placed)))
         .groupBy(*described, "pos")
         .agg(*named(resampled_km="sum(col) / n_individuals"))
     )
