@@ -87,6 +87,8 @@ class HashTables:
             exact += query_axis[asker] * axis[row]
         hits = pa.table({"asker": asker, "loss": -exact, "id": members["id"].take(row)})
         hits = hits.filter(pc.not_equal(hits["id"], visits["query_id"].take(asker)))
+        # A vector can be in one cell for several tables, and must still take only one of the k places.
+        hits = hits.group_by(hits.column_names, use_threads=False).aggregate([])
         hits = hits.sort_by([(name, "ascending") for name in hits.column_names])
         askers, starts, sizes = np.unique(hits["asker"].to_numpy(), return_index=True, return_counts=True)
         best = hits.take(expand(starts, np.minimum(sizes, k))[1])
