@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward
 from tests.rows import frame, tuples
 from trackframe.llm import queries
@@ -59,6 +60,14 @@ def test_queries_that_run_out_of_probes_get_the_exact_answer(spark):
     assert recall(tuples(found), vectors, 5) == 1
 
 
+def test_both_looks_share_one_shuffle_of_the_index_and_no_query_comes_back_short(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 16))
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = search(table, table.where("vec_id % 20 = 0"), k=10, hashing=Hashing(recall=0.01))
+    assert len(found.collect()) == 100 * 10
+    assert sum("bucket" in columns for columns in shuffled_columns(found)) == 1
+
+
 def test_empty_tables_give_no_rows(spark):
     none, one = frame(spark, SCHEMA, []), frame(spark, SCHEMA, [(1, [0, 1])])
     assert search(none, one, k=3).collect() == search(one, none, k=3).collect() == []

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from trackframe.kernels.arrays import expand, pack_lists, run_starts
 # In standard deviations of a projection. At this width each hash function about halves a bucket.
 SLOT_WIDTH = 2.5
 
+# Before a query has a floor, its buckets are ordered for a neighbour at this cosine.
+_FIRST_COSINE = 0.9
+
 _QUERIES_AT_ONCE = 32
 _SCORES_AT_ONCE = 2**21
 _ROUNDING = 1e-12
@@ -21,6 +25,13 @@ _NORMAL_GRID = np.linspace(-8, 8, 1601)
 _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _NORMAL_GRID])
 
 
+class Goal(NamedTuple):
+    """Probe a table until it would yield a vector at the query's floor with chance ``success``, or ``max_probes``."""
+
+    success: float
+    max_probes: int
+
+
 class HashTables:
     """``n_tables`` tables of ``n_hashes`` functions ``floor((a·x + b) / w)`` each.
 
@@ -44,20 +55,19 @@ class HashTables:
         return pack_lists(np.full(len(keys), len(self._mixers)), pa.array(keys.ravel()))
 
     def visits(
-        self, batches: Iterable[pa.RecordBatch], success: float, max_probes: int, scan_if_short: bool
+        self, batches: Iterable[pa.RecordBatch], first_probes: int, goal: Goal | None
     ) -> Iterator[pa.RecordBatch]:
         """Repeat each query for every ``cell`` that it must visit, with the ``buckets`` to probe there.
 
-        Each table is probed until it would yield a vector that scores the query's ``floor`` with chance ``success``.
-        With ``scan_if_short``, a query that cannot get there, or has no positive floor, visits all cells whole.
+        A query always probes the same ``first_probes`` buckets of each table, so it finds again the vectors that
+        set its ``floor``. One that cannot reach the ``goal``, or has no positive floor, visits all cells whole.
         """
         for batch in batches:
             for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
                 queries = batch.slice(start, _QUERIES_AT_ONCE)
-                owner, keys, short = self._probe(queries, success, max_probes, scan_if_short)
-                scanning = np.flatnonzero(short & scan_if_short)
-                order = np.lexsort((keys % self._n_cells, owner))
-                order = order[~np.isin(owner[order], scanning)]
+                owner, keys, scanning = self._wanted(queries, first_probes, goal)
+                order = np.lexsort((keys, keys % self._n_cells, owner))
+                order = order[run_starts(owner[order], keys[order]) & ~np.isin(owner[order], scanning)]
                 owner, keys = owner[order], keys[order]
                 firsts = np.flatnonzero(run_starts(owner, keys % self._n_cells))
                 buckets = pack_lists(np.diff(firsts, append=len(keys)), pa.array(keys))
@@ -97,17 +107,29 @@ class HashTables:
             "hits", pack_lists(np.minimum(sizes, k), found)
         )
 
-    def _probe(
-        self, queries: pa.RecordBatch, success: float, max_probes: int, needs_floor: bool
+    def _wanted(
+        self, queries: pa.RecordBatch, first_probes: int, goal: Goal | None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query and bucket of each probe, and the queries that fall short of ``success``."""
+        """The query and bucket of each probe, with repeats, and the queries that must scan."""
         vectors = self._matrix(queries["vector"])
         norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
+        projections = np.tensordot(vectors / norms[:, None], self._directions[:-1], 1)
+        owner, keys, _ = self._probe(projections, np.full(len(norms), _FIRST_COSINE), Goal(1, first_probes))
+        if goal is None:
+            return owner, keys, owner[:0]
         cosines = queries["floor"].to_numpy(zero_copy_only=False) / norms / self._max_norm
-        short = needs_floor & ~(cosines > 0)
+        further_owner, further_keys, short = self._probe(projections, cosines, goal)
+        return np.append(owner, further_owner), np.append(keys, further_keys), np.flatnonzero(short)
+
+    def _probe(
+        self, projections: np.ndarray, cosines: np.ndarray, goal: Goal
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query and bucket of each probe for vectors at these cosines, and which queries fall short of the goal."""
+        success, max_probes = goal
+        short = ~(cosines > 0)
         # Given the query's projection z, that of a vector at cosine c is normal with mean c * z and variance 1 - c².
-        cosines = np.nan_to_num(cosines, nan=0.9).clip(0, 0.9999)[:, None, None]
-        means = cosines * np.tensordot(vectors / norms[:, None], self._directions[:-1], 1) + self._shifts
+        cosines = np.nan_to_num(cosines).clip(0, 0.9999)[:, None, None]
+        means = cosines * projections + self._shifts
         slots = np.floor(means)[..., None] + _STEPS
         spread = np.sqrt(1 - cosines[..., None] ** 2) / SLOT_WIDTH
         lower_ends = slots - means[..., None]

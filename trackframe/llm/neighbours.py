@@ -9,12 +9,12 @@ candidates of all tables are merged and ranked by their exact scores.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, named
 from trackframe.llm.frames import column, shuffle_partitions
-from trackframe.llm.kernels.probes import HashTables
+from trackframe.llm.kernels.probes import Goal, HashTables
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
 
@@ -57,11 +57,12 @@ def search(
     index = _Index(_usable(vectors, id_col, vector_col), k, hashing)
     asked = _usable(queries, id_col, vector_col).groupBy(*named(query_id="id")).agg(*named(vector="min(vector)"))
     asked = materialize(asked)
-    first = materialize(index.probe(derive(asked, floor="double(NULL)"), 1, hashing.first_probes, False))
+    # Both looks are part of one plan, so that they read the same shuffle of the index.
+    first = index.probe(derive(asked, floor="double(NULL)"), hashing.first_probes)
     floors = first.selectExpr("query_id", f"-get(hits, {k - 1}).loss AS floor")
-    success = 1 - (1 - hashing.recall) ** (1 / hashing.n_tables)
-    second = index.probe(asked.join(floors, "query_id", "left"), success, hashing.max_probes, True)
-    ranked = _merged(first.union(second), k).selectExpr("query_id", "posexplode(hits) AS (place, hit)")
+    goal = Goal(1 - (1 - hashing.recall) ** (1 / hashing.n_tables), hashing.max_probes)
+    second = index.probe(asked.join(floors, "query_id", "left"), hashing.first_probes, goal)
+    ranked = second.selectExpr("query_id", "posexplode(hits) AS (place, hit)")
     hits = ranked.selectExpr("query_id", "place + 1", "hit.id", "0 - hit.loss")
     return hits.toDF("query_id", "rank", id_col, "score")
 
@@ -71,8 +72,9 @@ class _Index:
 
     def __init__(self, vectors: DataFrame, k: int, hashing: Hashing) -> None:
         # Beyond the first k + 1 ids, a copy of a vector loses every tie and can be in no result.
-        copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-        stored = materialize(vectors.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy").distinct())
+        copies = "OVER (PARTITION BY vector ORDER BY id)"
+        numbered = derive(vectors, copy=f"dense_rank() {copies}", repeat=f"row_number() {copies} > rank() {copies}")
+        stored = materialize(numbered.where(f"copy <= {k + 1} AND NOT repeat").select("id", "vector"))
         size, dims, max_norm = stored.selectExpr(
             "greatest(count(*), 1)",
             "nvl(max(size(vector)), 1)",
@@ -92,11 +94,12 @@ class _Index:
         shared = balanced_join(entered, self._shares, ["cell"], spread_by=["id"])
         self._members = derive(shared, share="pmod(xxhash64(id), shares)").drop("shares")
 
-    def probe(self, queries: DataFrame, success: float, max_probes: int, scan_if_short: bool) -> DataFrame:
+    def probe(self, queries: DataFrame, first_probes: int, goal: Goal | None = None) -> DataFrame:
         """The best ``hits`` of each query that reach its ``floor``."""
         tables, k, types = self._tables, self._k, dict(queries.dtypes)
-        visits = queries.repartition(shuffle_partitions(queries), "query_id").mapInArrow(
-            lambda batches: tables.visits(batches, success, max_probes, scan_if_short),
+        # By the id itself, Spark would keep the few partitions that it coalesces a join of so few bytes into.
+        visits = queries.repartition(shuffle_partitions(queries), F.xxhash64("query_id")).mapInArrow(
+            lambda batches: tables.visits(batches, first_probes, goal),
             f"query_id {types['query_id']}, vector {types['vector']}, floor double, cell long, buckets array<long>",
         )
         visits = balanced_join(visits, self._shares, ["cell"], spread_by=["query_id"])
