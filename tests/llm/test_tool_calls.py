@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward
 from tests.rows import frame, tuples
 from trackframe.llm.kernels.messages import violations
@@ -101,6 +102,12 @@ def test_a_long_conversation_with_all_results_at_its_end(spark, as_if_huge):
     assert [len(json.loads(line)["messages"]) for _, line in parts] == [256, 256, 88]
 
 
+def test_the_texts_are_shuffled_once(spark, as_if_huge):
+    messages = linked(spark, [(1, 0, "assistant", call("a")), (1, 1, "tool", result("a"))])
+    assert len(messages.collect()) == 2
+    assert sum("source" in columns for columns in shuffled_columns(messages)) == 1
+
+
 @pytest.mark.parametrize(
     ("value", "schema", "expected"),
     [

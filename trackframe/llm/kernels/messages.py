@@ -18,6 +18,8 @@ REFERENCE = "$result"
 
 _MAX_NESTING = 100
 
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, check_circular=False)
+
 # JSON Schema: the types, the keywords that limit a value of some type, and the other keywords that are understood.
 _TYPES = {
     "null": (type(None),),
@@ -83,7 +85,7 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys, no white space, and no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _ENCODER.encode(value)
 
 
 def read_turn(role: str | None, text: str, tools: Mapping[str, Mapping]) -> list[tuple]:
@@ -166,7 +168,9 @@ def _parsed(text: str) -> Any:
     """A JSON value with whole numbers as integers, or None if it is broken or has no canonical form."""
     try:
         value = _normalised(json.loads(text), _MAX_NESTING)
-        canonical(value).encode()
+        # Only an escape can stand for a lone surrogate, which has no UTF-8.
+        if "\\u" in text:
+            canonical(value).encode()
     except (ValueError, RecursionError):
         return None
     return value

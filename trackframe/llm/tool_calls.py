@@ -54,14 +54,18 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     logged = turns.select("conv_id", "turn", "role", whole_text("text").alias("text")).selectExpr(
         "struct(conv_id, turn, xxhash64(role, text) AS tie) AS source", "role", "text"
     )
-    outline = _messages(logged, tools).selectExpr(
+    # Only these two roles can mention an identifier, so the texts of the others need not be read for the outline.
+    outline = _messages(derive(logged, text="if(role IN ('assistant', 'tool'), text, '')"), tools).selectExpr(
         "source.conv_id", "struct(source.turn, source.tie, step) AS place", "mentions"
     )
     ranked = rank_in_blocks(materialize(_linked(materialize(outline))), "conv_id", "block", ["site"], "position")
-    verdicts = ranked.groupBy(*named(source="struct(conv_id, place.turn, place.tie)")).agg(
-        *named(verdicts="sort_array(collect_list(struct(place.step, position, problems)))")
+    verdicts = ranked.selectExpr(
+        "struct(conv_id, place.turn, place.tie) AS source", "struct(place.step, position, problems) AS verdict"
     )
-    return _messages(logged.dropDuplicates(["source"]).join(verdicts, "source"), tools).selectExpr(
+    # One aggregate both drops the repeats of a turn and brings it its verdicts.
+    gathered = named(role="first(role, true)", text="first(text, true)", verdicts="sort_array(collect_list(verdict))")
+    judged = logged.unionByName(verdicts, allowMissingColumns=True).groupBy("source").agg(*gathered)
+    return _messages(judged, tools).selectExpr(
         "source.conv_id",
         "verdicts[step].position AS position",
         "source.turn",
