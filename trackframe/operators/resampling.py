@@ -20,27 +20,23 @@ def resample_hourly(tracks: DataFrame, limit: int = DEFAULTS.resample_limit) ->
 
 
 def _nearest_fixes(tracks: DataFrame, minutes: int) -> DataFrame:
-    """An as-of join as an aggregate: each fix bids for the hours in reach, and the nearest wins. No track is sorted.
+    """An as-of join as a top-1: each fix bids for the hours in reach, and only a task's best bids are shuffled.
 
     The later fix wins a tie. A track covers no hour before the 10-minute slot of its first fix or after its last.
     """
-    reach, carried = minutes * MINUTE_US, ("fix_ts", *VALUES, "x", "y")
+    reach = minutes * MINUTE_US
     bids = derive(
-        tracks.withColumnRenamed("ts", "fix_ts"),
-        __from=f"unix_micros(fix_ts) - {reach}",
+        tracks,
+        __from=f"unix_micros(ts) - {reach}",
         _first=f"__from + pmod(-__from, {HOUR_US})",
-        _until=f"unix_micros(fix_ts) + {reach}",
-    ).selectExpr("*", f"explode_outer(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL)) AS _hour")
-    # A fix with no hour in reach bids for a null hour, so that it still counts towards the ends of its track.
-    distance = "2 * abs(unix_micros(fix_ts) - _hour) + int(unix_micros(fix_ts) < _hour)"
-    hours = bids.groupBy("ind", "_hour").agg(
-        *named(_fix=f"min_by(struct({listed(carried)}), {distance})", _start="min(fix_ts)", _end="max(fix_ts)")
+        _until=f"unix_micros(ts) + {reach}",
+    ).selectExpr("*", f"explode(if(_first <= _until, sequence(_first, _until, {HOUR_US}), NULL)) AS _hour")
+    place = "row_number() OVER (PARTITION BY _hour, ind ORDER BY abs(unix_micros(ts) - _hour), ts DESC)"
+    ends = tracks.groupBy("ind").agg(
+        *named(_start=floored("unix_micros(min(ts))", SLOT_MINUTES * MINUTE_US), _end="unix_micros(max(ts))")
     )
-    ends = derive(
-        hours, _start="unix_micros(min(_start) OVER (PARTITION BY ind))", _end="max(_end) OVER (PARTITION BY ind)"
-    )
-    covered = ends.where(f"_hour BETWEEN {floored('_start', SLOT_MINUTES * MINUTE_US)} AND unix_micros(_end)")
-    return covered.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "_fix.*")
+    hours = derive(bids, _place=place).where("_place = 1").join(ends, "ind").where("_hour BETWEEN _start AND _end")
+    return hours.selectExpr("ind", "timestamp_micros(_hour) AS hour_ts", "ts AS fix_ts", *VALUES, "x", "y")
 
 
 def drop_repeats(hourly: DataFrame, by: Sequence[str] = ("ind",)) -> DataFrame:
