@@ -1,6 +1,7 @@
 """The LSH forest finds the components that comparing all pairs finds."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow as pa
 from tests.llm import brute_force
 from tests.llm.samples import documents, extras_are_untouched, prose
 from tests.rows import tuples
-from trackframe.llm import queries
+from trackframe.llm import near_dedup, queries
 from trackframe.llm.kernels.forest import NeighbourFinder
 from trackframe.llm.near_dedup import Forest, drop_near_copies, find_near_copies
 
@@ -47,6 +48,18 @@ def test_no_link_is_lost_in_families_of_many_blocks(spark, as_if_huge):
     assert tuples(found) == brute_force.near_copies(dict(enumerate(texts)), "0.85")
 
 
+def test_a_crowd_with_repeated_rows_is_settled_from_one_stored_copy_of_its_texts(spark):
+    draw, words = random.Random(5), prose(120, seed=6)
+    texts = {number: edited(words, draw.randint(1, 3), draw) for number in range(90)}
+    docs = documents(spark, [*texts.items(), *texts.items()])
+    with mock.patch.object(near_dedup, "materialize", wraps=near_dedup.materialize) as store:
+        found = tuples(find_near_copies(docs, 0.85, forest=Forest(block_rows=12)))
+    assert found == sorted(2 * brute_force.near_copies(texts, "0.85"))
+    stored = [call.args[0].columns for call in store.call_args_list]
+    assert any("block" in columns for columns in stored)
+    assert sum("text" in columns for columns in stored) == 1
+
+
 def test_regions_deepen_where_crowded_and_reach_across_partitions():
     labels = [(1, 1, 1), (1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 2, 1), (2, 2, 2), (2, 2, 3), (2, 3, 1)]
     leaves = [

@@ -83,8 +83,9 @@ def find_near_copies(
     distinct = worded.groupBy("digest").agg(*named(id="min(id)", signature="first(signature)", bits="first(bits)"))
     families = connected_components(_candidates(distinct, forest, threshold)).toDF("id", "family")
     families = materialize(families.join(worded.groupBy("id").agg(*named(size="max(n_shingles)")), "id"))
-    members = materialize(split_by_keys(texts, "id", families.select("id"))[0].join(families, "id"))
-    links = _confirmed_links(members, shingler, exact, forest).union(_copy_links(worded))
+    members = split_by_keys(texts, "id", families.select("id"))[0].join(families, "id")
+    members = materialize(members.withColumn("load", forest.load()))
+    links = _confirmed_links(members, shingler, exact).union(_copy_links(worded))
 
     components = materialize(connected_components(materialize(links)).withColumnRenamed("node", "id"))
     labelled = balanced_join(sketches.select("id", "n_shingles"), components, ["id"], "left", spread_by=["n_shingles"])
@@ -131,13 +132,14 @@ def _candidates(sketches: DataFrame, forest: Forest, threshold: float) -> DataFr
     return materialize(pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
 
 
-def _confirmed_links(members: DataFrame, shingler: Shingler, threshold: Fraction, forest: Forest) -> DataFrame:
+def _confirmed_links(members: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
     """Edges that connect exactly the members of each family that are linked, directly or not.
 
     Nearly every family is one tile. A crowd, which is a larger one, is dealt into blocks twice over; that connects
     most of it. Of the rest, those who cannot reach the threshold are ruled out, and the others meet every block.
+    Who meets whom is worked out on ids alone, since a crowd can hold much of the corpus.
     """
-    loads = members.groupBy("family").agg(F.ceil(F.sum(forest.load())).alias("n_blocks"))
+    loads = members.groupBy("family").agg(*named(n_blocks="ceil(sum(load))"))
     crowds = materialize(loads.where("n_blocks > 1"))
     members = balanced_join(members, crowds, ["family"], "left", spread_by=["id"])
     dealt = members.selectExpr("*", "id AS component", "explode(sequence(0, nvl2(n_blocks, 1, 0))) AS deal")
@@ -147,8 +149,9 @@ def _confirmed_links(members: DataFrame, shingler: Shingler, threshold: Fraction
     links, crowded = materialize(links), members.where("n_blocks > 1")
     components = connected_components(links).withColumnRenamed("node", "id")
     viable = _within_reach(crowded, shingler, threshold).join(components, "id", "left")
-    viable = materialize(viable.selectExpr("family", "id", "text", "nvl(component, id) AS component"))
-    return links.union(_link_tiles(_straggler_tiles(viable, forest), shingler))
+    blocks = materialize(_straggler_blocks(materialize(derive(viable, component="nvl(component, id)"))))
+    tile = "explode(transform(sequence(0L, n_partners - 1), other -> sort_array(array(block, other))))"
+    return links.union(_link_tiles(derive(crowded.select("id", "text").join(blocks, "id"), tile=tile), shingler))
 
 
 def _link_tiles(tiled: DataFrame, shingler: Shingler) -> DataFrame:
@@ -161,7 +164,8 @@ def _within_reach(crowded: DataFrame, shingler: Shingler, threshold: Fraction) -
     """Rule out, exactly, the members that have too many shingles of their own to be linked with anyone.
 
     A link needs ``t / (1 + t)`` of both sizes together in common. So the shingles that a member shares with its
-    family at all set its ``reach``, the largest size that a partner can have.
+    family at all set its ``reach``, the largest size that a partner can have. Returns the ``family``, ``id`` and
+    ``load`` of the members that remain.
     """
     id_type = dict(crowded.dtypes)["id"]
     private = (
@@ -178,21 +182,26 @@ def _within_reach(crowded: DataFrame, shingler: Shingler, threshold: Fraction) -
     )
     ratio = (1 + threshold) / threshold
     reach = f"(size - nvl(private, 0)) * {ratio.numerator} div {ratio.denominator} - size"
-    sized = materialize(derive(crowded.join(private, "id", "left"), reach=reach))
-    partners = sized.groupBy("family", "size").agg(*named(reach="max(reach)"))
-    fits = "member.family = partner.family AND partner.size <= member.reach AND member.size <= partner.reach"
-    return sized.alias("member").join(partners.alias("partner"), F.expr(fits), "left_semi")
+    sized = crowded.groupBy("id").agg(*named(family="min(family)", size="max(size)", load="sum(load)"))
+    sized = materialize(derive(sized.join(private, "id", "left"), reach=reach))
+    # One entry for each size, so a family's list is no longer than its longest text has words.
+    by_size = sized.groupBy("family", "size").agg(*named(reach="max(reach)"))
+    partners = materialize(by_size.groupBy("family").agg(*named(partners="collect_list(struct(size, reach))")))
+    fits = "exists(partners, partner -> partner.size <= reach AND size <= partner.reach)"
+    return balanced_join(sized, partners, ["family"], spread_by=["id"]).where(fits).select("family", "id", "load")
 
 
-def _straggler_tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Pair each block of the members outside their family's largest component with every block of the family."""
-    loads = members.groupBy("family", "component").agg(F.sum(forest.load()).alias("load"))
+def _straggler_blocks(members: DataFrame) -> DataFrame:
+    """Give each member a ``block`` that must meet its family's first ``n_partners`` blocks.
+
+    The blocks of the members outside the family's largest component come first, and meet every block.
+    """
+    loads = members.groupBy("family", "component").agg(*named(load="sum(load)"))
     layout = loads.groupBy("family").agg(
         *named(largest="max_by(component, load)", n_outside="ceil(sum(load) - max(load))", n_inside="ceil(max(load))")
     )
-    blocked = derive(
+    return derive(
         balanced_join(members, materialize(layout.where("n_outside > 0")), ["family"], spread_by=["id"]),
         block="if(component = largest, n_outside + pmod(xxhash64(id), n_inside), pmod(xxhash64(id), n_outside))",
-        partners="sequence(0L, if(component = largest, n_outside, n_outside + n_inside) - 1)",
-    )
-    return derive(blocked, tile="explode(transform(partners, other -> sort_array(array(block, other))))")
+        n_partners="if(component = largest, n_outside, n_outside + n_inside)",
+    ).select("family", "id", "component", "block", "n_partners")
