@@ -1,10 +1,12 @@
 """The LSH forest finds the components that comparing all pairs finds."""
 
 import random
+from itertools import batched, pairwise
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import documents, extras_are_untouched, prose
@@ -82,6 +84,31 @@ def test_regions_deepen_where_crowded_and_reach_across_partitions():
     assert pairs(apart + seam.to_pylist()) >= expected
 
 
+@pytest.mark.parametrize(("part_rows", "batch_rows"), [(40, 40), (40, 3), (13, 2), (3, 3), (1, 1)])
+def test_a_crowded_bucket_is_chained_whatever_its_bits_and_partitions(part_rows, batch_rows):
+    leaves = [
+        {"tree": 0, "label": np.array((1, number), np.uint16).tobytes(), "id": number, "bits": bytes([number])}
+        for number in range(30)
+    ]
+    finder, rows = NeighbourFinder(min_depth=1, region_size=8, max_differing_bits=0), []
+    for part, own in enumerate(batched(leaves, part_rows)):
+        batches = (pa.record_batch({"leaf": batch, "part": [part] * len(batch)}) for batch in batched(own, batch_rows))
+        rows += pa.Table.from_batches(finder.scan(batches)).to_pylist()
+    pairs = [row for row in rows if row["seam"] is None]
+    for seam in {row["seam"] for row in rows} - {None}:
+        pairs += finder.close_seam(pa.Table.from_pylist([row for row in rows if row["seam"] == seam])).to_pylist()
+    assert {(pair["src"], pair["dst"]) for pair in pairs} == set(pairwise(range(30)))
+
+
+def test_a_linked_pair_is_found_in_a_crowd_of_dissimilar_texts_that_share_its_passage(spark):
+    # Made-up texts. The pair has a similarity of 0.862, and the crowd parts it in every bucket that it shares.
+    passage = prose(104, seed=7)
+    crowd = [prose(70 + seed % 81, seed) for seed in range(10_000, 11_500)]
+    texts = [" ".join(passage + ending) for ending in (prose(8, seed=1094), *crowd, prose(8, seed=234))]
+    found = find_near_copies(documents(spark, enumerate(texts)), 0.85)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(len(texts) - 1, 0)]
+
+
 def test_dropping_follows_chains_and_keeps_rows_whole(spark):
     words = prose(140, seed=4)
     rows = [(3, " ".join(words[:104])), (1, " ".join(words[20:124])), (2, " ".join(words[10:114])), (4, None)]

@@ -17,6 +17,10 @@ class NeighbourFinder:
     the tree is more crowded. Its neighbours are the leaves of its region and the two beside it in sorted order, one
     of which shares the longest prefix with it. Neighbours must share ``min_depth`` hashes, and are passed over if
     more than ``max_differing_bits`` show them to be far apart.
+
+    The leaves that share ``min_depth`` hashes are a bucket. In one that is larger than a region, any number of
+    dissimilar leaves can lie between two similar ones. So each of its leaves is paired with the next whatever their
+    bits, which connects the whole bucket with one pair for each leaf.
     """
 
     min_depth: int
@@ -32,9 +36,10 @@ class NeighbourFinder:
         for batch in batches:
             leaves, part = batch["leaf"], batch["part"][0].as_py()
             if tail is None:
-                yield _seam_rows(leaves[: self.region_size], part)
-            else:
-                leaves = pa.concat_arrays([tail, leaves])
+                tail = leaves[:0]
+            if len(tail) < self.region_size:
+                yield _seam_rows(leaves[: self.region_size - len(tail)], part)
+            leaves = pa.concat_arrays([tail, leaves])
             src, dst = self._pairs(leaves)
             yield _rows(src, dst, pa.nulls(len(src), pa.int32()), pa.nulls(len(src), leaves.type))
             tail = leaves[-self.region_size :]
@@ -42,11 +47,14 @@ class NeighbourFinder:
             yield _seam_rows(tail, part + 1)
 
     def close_seam(self, seam: pa.Table) -> pa.Table:
-        """The pairs among the leaves on both sides of a partition boundary."""
+        """The pairs among the leaves on both sides of a partition boundary.
+
+        A side with fewer leaves than a region may hide how large a bucket is, so all are then taken to be crowded.
+        """
         leaves = seam["leaf"].combine_chunks()
-        return pa.table(self._pairs(leaves.sort()), ["src", "dst"])
+        return pa.table(self._pairs(leaves.sort(), all_crowded=len(leaves) < 2 * self.region_size), ["src", "dst"])
 
-    def _pairs(self, leaves: pa.StructArray) -> list[pa.Array]:
+    def _pairs(self, leaves: pa.StructArray, all_crowded: bool = False) -> list[pa.Array]:
         size, trees = len(leaves), leaves.field("tree").to_numpy()
         labels = flat(leaves.field("label"), np.uint16)[0].reshape(size, -1)
         adjacent = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
@@ -67,7 +75,8 @@ class NeighbourFinder:
         second = np.concatenate([found + distance for distance, found in enumerate(firsts, start=1)])
         bits = flat(leaves.field("bits"))[0].reshape(size, -1)
         near = np.bitwise_count(bits[first] ^ bits[second]).sum(axis=1) <= self.max_differing_bits
-        return [leaves.field("id").take(ends[near]) for ends in (first, second)]
+        chained = (second == first + 1) & (all_crowded | (crowded_depth[first] >= self.min_depth))
+        return [leaves.field("id").take(ends[near | chained]) for ends in (first, second)]
 
 
 def _seam_rows(leaves: pa.StructArray, seam: int) -> pa.RecordBatch:

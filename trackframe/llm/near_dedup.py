@@ -2,7 +2,8 @@
 
 1. Each text gets a MinHash signature. Of texts with the same shingle set, only one goes on.
 2. Each tree of the forest sorts the texts by its own slice of the signature. Candidates are longest-common-prefix
-   neighbours in these orders, at a depth that adapts to how crowded each region is.
+   neighbours in these orders, at a depth that adapts to how crowded each region is. A bucket too full for all its
+   texts to be neighbours is chained together whole, so that a crowd never keeps two similar texts apart.
 3. Candidates are joined into families, so that a text is fetched once, not once for each of its candidates.
 4. Links are confirmed on the full shingle sets of each family, in tiles of bounded size. No link within a family
    is lost, however large it is, and no list of all its pairs is ever made.
@@ -33,7 +34,7 @@ from trackframe.sources.scratch import materialize
 class Forest:
     """The shape of the forest, and of the blocks in which links are confirmed.
 
-    ``miss_chance`` is that of a lone pair exactly at the threshold being neighbours in no tree. A block holds about
+    ``miss_chance`` is that of a pair exactly at the threshold sharing a bucket in no tree. A block holds about
     ``block_rows`` short texts or ``block_bytes`` of long ones; neither changes the result.
     """
 
