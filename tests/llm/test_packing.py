@@ -2,6 +2,7 @@
 
 import struct
 from collections import Counter, defaultdict
+from unittest import mock
 from zlib import crc32
 
 import pytest
@@ -10,9 +11,9 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import awkward, documents, extras_are_untouched, odd_texts, prose
 from tests.rows import frame, records, session_settings, tuples
-from trackframe.llm import queries
+from trackframe.llm import packing, queries
 from trackframe.llm.best_fit import plan_best_fit
-from trackframe.llm.frames import id_array
+from trackframe.llm.frames import id_array, packed_ids
 from trackframe.llm.packing import assemble_sequences, cut_documents, pack_pieces
 
 
@@ -89,6 +90,19 @@ def test_an_empty_table_gives_no_rows(spark):
     assert queries.piece_places(documents(spark, [])).collect() == []
 
 
+def test_the_job_takes_its_checksums_from_the_assembled_sequences(spark):
+    # Made-up ids, each equal to its place in the sequence, show which stretch a checksum was read from.
+    def numbered(*args, **options):
+        return assemble_sequences(*args, **options).withColumn("token_ids", packed_ids(*range(2048)))
+
+    with mock.patch.object(packing, "assemble_sequences", numbered):
+        found = queries.piece_places(documents(spark, [(1, "the roost at dusk"), (2, "a kite"), (None, None)]))
+    places = tuples(found, "offset", "length", "ids_crc32")
+    assert len(places) == 3
+    for offset, length, checksum in places:
+        assert checksum == crc32(struct.pack(f"<{length}I", *range(offset, offset + length)))
+
+
 def test_the_job_packs_every_token(spark, corpus_dir, corpus_texts, library_ids):
     found = records(queries.packed_pieces(spark, corpus_dir))
     expected = [

@@ -4,6 +4,8 @@
 a window is ever cut.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,15 +89,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     )
 
 
-def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int, id_col: str = "doc_id") -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, capacity: int, pad_id: int, id_col: str = "doc_id", carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``sequence_id``: ``n_tokens`` before padding, the packed ``token_ids``, and its ``pieces``.
 
-    A sequence is padded to ``capacity``, unless its length is already a power of two.
+    A sequence is padded to ``capacity``, unless its length is already a power of two. Each of its pieces has its
+    ``offset``, ``length``, id and ``start``, and the ``carry`` columns.
+
+    ``packed`` is read twice, so that a piece that fills a sequence alone need not be shuffled.
     """
-    piece = F.struct("offset", "length", column(id_col), "start", "token_ids")
-    grouped = packed.groupBy("sequence_id").agg(
+    piece = F.struct("offset", "length", column(id_col), "start", "token_ids", *map(column, carry))
+    full, short = packed.where(F.col("length") == capacity), packed.where(F.col("length") != capacity)
+    gathered = short.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(piece)).alias("pieces")
     )
+    grouped = gathered.union(full.select("sequence_id", "length", F.array(piece)))
     padding = F.when(F.bit_count("n_tokens") > 1, capacity - F.col("n_tokens")).otherwise(0).cast("int")
     content = F.aggregate("pieces.token_ids", packed_ids(), lambda ids, more: F.concat(ids, more))
     return grouped.select(

@@ -27,6 +27,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+PAD_ID = 0
 
 N_SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
@@ -112,10 +113,14 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
 
 
 def piece_places(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences. The ids give way to their checksum before the pieces are shuffled."""
+    """Pack documents into padded sequences; report each piece's place, and the checksum of the ids that lie there."""
     pieces = packing.cut_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    sequences = packing.assemble_sequences(packed, SEQUENCE_TOKENS, PAD_ID, carry=["doc_tokens"])
+    checksum = F.expr("crc32(substring(token_ids, int(4 * offset + 1), int(4 * length)))")
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
+        "doc_id", "start", "length", checksum.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
