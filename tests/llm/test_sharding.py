@@ -1,6 +1,7 @@
 """Histogram sort gives sorted, gapless shards of near-equal size."""
 
 from collections import Counter, defaultdict
+from unittest import mock
 from zlib import crc32
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import awkward, extras_are_untouched, plan_of
 from tests.rows import frame, records, session_settings, tuples
-from trackframe.llm import queries
+from trackframe.llm import queries, sharding
 from trackframe.llm.sharding import assign_shards, grouped_key, write_shards
 
 
@@ -57,6 +58,21 @@ def test_only_a_group_too_large_for_a_shard_is_cut(spark, tmp_path):
     assert [count for _, count in tuples(stored.groupBy("shard").count())] == pytest.approx([3750] * 8, abs=8)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "the roost"), (2, None), (3, ""), (4, "été"), (4, "été")]])
+def test_the_job_writes_the_documents_into_the_shards_that_it_reports(spark, tmp_path, rows):
+    frame(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    with mock.patch.object(sharding, "write_shards", wraps=write_shards) as write:
+        found = queries.document_shards(spark, str(tmp_path))
+    write.assert_called_once()
+    shards = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(write.call_args.args[1])
+    assert tuples(shards, "doc_id", "text") == rows
+    assert tuples(found, "shard", "slot", "doc_id", "size", "text_crc32") == [
+        (*place, len(content) + 8, crc32(content))
+        for *place, text in tuples(shards, "shard", "slot", "doc_id", "text")
+        for content in [(text or "").encode()]
+    ]
+
+
 def test_the_job_places_every_document(spark, corpus_dir, corpus_texts):
     found = records(queries.document_shards(spark, corpus_dir))
     assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in found) == [

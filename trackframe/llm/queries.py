@@ -19,7 +19,8 @@ from trackframe.llm import (
 )
 from trackframe.llm.frames import id_count, whole_text
 from trackframe.llm.vocabularies import tokenizer_file
-from trackframe.sources.tables import input_path
+from trackframe.sources.scratch import scratch_folder
+from trackframe.sources.tables import input_path, read_stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -60,15 +61,16 @@ def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
 
 
 def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of near-equal bytes. Equal texts stay together unless that upsets the sizes."""
-    text = whole_text("text")
-    docs = read_table(spark, input_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        sharding.grouped_key(text, F.col("doc_id")).alias("key"),
-    )
-    return sharding.assign_shards(docs, F.col("key"), F.col("size"), N_SHARDS, ties=["doc_id"]).selectExpr(
+    """Shuffle the documents into shards of near-equal bytes. Equal texts stay together unless that upsets the sizes.
+
+    The shards are written to a scratch folder, and the sizes and checksums are those of the texts read back from it.
+    """
+    docs, text = read_table(spark, input_dir, "documents"), whole_text("text")
+    key, size = sharding.grouped_key(text, F.col("doc_id")), F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
+    sharded, path = sharding.assign_shards(docs, key, size, N_SHARDS, ties=["doc_id"]), scratch_folder(spark, "shards")
+    sharding.write_shards(sharded, path)
+    stored = read_stage(spark, path, sharded.schema).withColumns({"size": size, "text_crc32": F.crc32(text)})
+    return stored.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
