@@ -6,6 +6,7 @@ space before it. A run of white space leaves its last character to the text that
 
 import re
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class WordSplitter:
         data, offsets = flat(texts)
         points, places = code_points(data)
         kinds = self._kinds(points)
-        found = [match.span() for match in self._special.finditer(data)] if self._special else []
+        found = self._special_spans(data, offsets)
         specials = np.searchsorted(places, np.array(found, np.int64).reshape(-1, 2))
         for start, end in specials:
             kinds[start:end] = STOP
@@ -86,6 +87,12 @@ class WordSplitter:
         bounds = np.append(places[np.flatnonzero(starts)], len(data))
         return packed(data, bounds), np.searchsorted(bounds, offsets)
 
+    def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Searched text by text, since the end of one and the start of the next may together read as a special."""
+        if not self._special or not self._special.search(data):
+            return []
+        return [match.span() for ends in pairwise(offsets.tolist()) for match in self._special.finditer(data, *ends)]
+
     def _entry_states(self, maps: np.ndarray) -> np.ndarray:
         """The state before each chunk: compose neighbours on the way up, and hand states back down (Blelloch, 1990)."""
         states = np.full(len(maps), CLOSED, np.uint8)
