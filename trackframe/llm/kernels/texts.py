@@ -92,10 +92,11 @@ def spell_texts(
     for block in blocks(parts):
         words, first_word = split(block)
         distinct = words.dictionary_encode()
-        spelled.append(_joined(spell(distinct.dictionary).take(distinct.indices), first_word))
-    return _joined(pa.concat_arrays(spelled), first_part)
+        spelled.append(joined(spell(distinct.dictionary).take(distinct.indices), first_word))
+    return joined(pa.concat_arrays(spelled), first_part)
 
 
-def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
+def joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Join the binaries from each of ``firsts`` up to the next, without copying them."""
     data, offsets = flat(values)
     return packed(data, offsets[firsts])

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.llm import (
+    alignment,
+    byte_tokens,
     exact_dedup,
     languages,
     main_text,
@@ -19,7 +21,7 @@ from trackframe.llm import (
 )
 from trackframe.llm.frames import id_count, whole_text
 from trackframe.llm.vocabularies import tokenizer_file
-from trackframe.sources.scratch import scratch_folder
+from trackframe.sources.scratch import materialize, scratch_folder
 from trackframe.sources.tables import input_path, read_stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -52,7 +54,17 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again; report digests of the ids and of the text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return sentence_pieces.round_trip(read_table(spark, input_dir, "documents"), model).select(
+    return _round_trip_digests(sentence_pieces.round_trip(read_table(spark, input_dir, "documents"), model))
+
+
+def byte_token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again; report digests of the ids and of the text."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    return _round_trip_digests(byte_tokens.round_trip(read_table(spark, input_dir, "documents"), tokenizer))
+
+
+def _round_trip_digests(docs: DataFrame) -> DataFrame:
+    return docs.select(
         "doc_id",
         id_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -60,6 +72,28 @@ def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
     )
 
 
+def token_alignments(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's BPE tokens with its SentencePiece tokens, and score its links against the corpus.
+
+    The links are stored between counting and scoring, so that the texts are tokenized only once.
+    """
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = materialize(
+        alignment.align_tokens(read_table(spark, input_dir, "documents"), *files).select(
+            "doc_id",
+            id_count("ids_a").alias("n_a"),
+            id_count("ids_b").alias("n_b"),
+            (id_count("group_sizes") / 2).cast("long").alias("n_groups"),
+            F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+            "links",
+        )
+    )
+    # Within a group, every token end but the shared last one starts a further link.
+    return alignment.score_links(aligned, alignment.count_links(aligned)).selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_a + n_b - n_groups AS n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shuffle the documents into shards of near-equal bytes. Equal texts stay together unless that upsets the sizes.
 

@@ -3,10 +3,12 @@
 import json
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 from sentencepiece import SentencePieceProcessor
 
 from trackframe.llm.kernels.byte_pairs import BytePairs
+from trackframe.llm.kernels.offsets import OffsetTable
 from trackframe.llm.kernels.pieces import PieceDecoder, PieceEncoder
 
 SPACE_MARK = "▁"
@@ -20,7 +22,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class ByteVocabulary(NamedTuple):
+    """A byte-level BPE tokenizer: its tokens' ids, its merges in order of rank, and its special tokens' ids."""
+
+    ids: dict[bytes, int]
+    merges: list[tuple[bytes, bytes]]
+    specials: dict[bytes, int]
+
+    def offset_table(self) -> OffsetTable:
+        return OffsetTable({number: token for token, number in [*self.ids.items(), *self.specials.items()]})
+
+
 def read_byte_pairs(path: str) -> BytePairs:
+    """The tokenizer of :func:`read_byte_vocabulary`, ready to merge and count."""
+    return BytePairs(*read_byte_vocabulary(path))
+
+
+def read_byte_vocabulary(path: str) -> ByteVocabulary:
     """Read a byte-level BPE tokenizer in the JSON format of the tokenizers library.
 
     Raises ValueError for options that would give other tokens than plain byte-level BPE does.
@@ -42,7 +60,7 @@ def read_byte_pairs(path: str) -> BytePairs:
 
     specials = {token["content"]: token["id"] for token in added}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return BytePairs(
+    return ByteVocabulary(
         {raw(token): number for token, number in model["vocab"].items() if token not in specials},
         [(raw(left), raw(right)) for left, right in pairs],
         {token.encode(): number for token, number in specials.items()},
@@ -90,6 +108,11 @@ class PieceModel:
             self.dummy_prefix,
         )
 
+    def offset_table(self) -> OffsetTable:
+        """The bytes of the pieces that a text can be encoded to, with plain spaces."""
+        ordinary = {number: piece.encode() for piece, number in self._pieces.items()}
+        return OffsetTable(ordinary | {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)})
+
     def _is_merged_within_a_word(self, piece: str) -> bool:
         """True of every piece that BPE training makes, but not of unigram pieces or user-defined symbols."""
         halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
