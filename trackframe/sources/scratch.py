@@ -52,12 +52,30 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Later plans can prune its columns and know its true size, which decides whether it may be broadcast.
     """
-    path = scratch_folder(frame.sparkSession, "table")
-    stored = write_stage(frame, path)
+    return write_stage(frame, _table_folder(frame.sparkSession))
+
+
+def materialize_in_buckets(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """As :func:`materialize`, but a frame that is repartitioned alike joins on ``key`` without moving these rows.
+
+    Spark keeps buckets only for tables of its catalog, so the folder is entered there until it has been opened.
+    """
+    spark, table = frame.sparkSession, f"trackframe_{uuid.uuid4().hex}"
+    plain = [f"c{number}" for number in range(len(frame.columns))]
+    writer = frame.toDF(*plain).write.bucketBy(n_buckets, plain[frame.columns.index(key)])
+    writer.saveAsTable(table, "parquet", path=_table_folder(spark), compression="zstd")
+    try:
+        return spark.table(table).toDF(*frame.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _table_folder(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "table")
     if (scope := _scope.get()) is not None:
-        system, location = Files(frame.sparkSession).locate(path)
+        system, location = Files(spark).locate(path)
         scope.callback(system.delete, location, True)
-    return stored
+    return path
 
 
 @contextmanager
