@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def shuffled_columns(collected: DataFrame) -> list[list[str]]:
-    """The columns of each shuffle that collecting a frame wrote. One that was read several times counts once."""
+def shuffled_columns(collected: DataFrame, holding: str = "") -> list[list[str]]:
+    """The columns of each shuffle that collecting a frame wrote. One that was read several times counts once.
+
+    With ``holding``, only the shuffles whose schema mentions that type or name.
+    """
     pending, shuffles = [collected._jdf.queryExecution().executedPlan().executedPlan()], {}
     while pending:
         node = pending.pop()
@@ -12,7 +15,7 @@ def shuffled_columns(collected: DataFrame) -> list[list[str]]:
             pending.append(node.plan())
         elif node.nodeName() == "ReusedExchange":
             pending.append(node.child())
-        elif node.nodeName() == "Exchange":
+        elif node.nodeName() == "Exchange" and holding in node.schema().catalogString():
             shuffles[node.id()] = list(node.schema().fieldNames())
         pending.extend(node.children().apply(number) for number in range(node.children().size()))
     return list(shuffles.values())

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward, documents, extras_are_untouched, odd_texts, prose
 from tests.rows import frame, records, session_settings, tuples
 from trackframe.llm import packing, queries
@@ -81,6 +82,16 @@ def test_repeated_pieces_and_null_ids_get_places_whatever_the_partitioning(spark
         assert tuples(pack_pieces(pieces, 10)) == tuples(found)
 
 
+def test_only_the_ids_of_short_pieces_are_shuffled_and_only_once(spark, tokenizer_path, as_if_huge):
+    docs = documents(spark, ((number, " ".join(prose(number % 40, number))) for number in range(3000)))
+    packed = pack_pieces(cut_documents(docs, tokenizer_path, capacity=8, end_id=1), 8)
+    assert gapless_fills([row.asDict() for row in packed.collect()])[-1] == 8
+    assert shuffled_columns(packed) and not shuffled_columns(packed, holding="binary")
+    sequences = assemble_sequences(packed, 8, pad_id=0)
+    assert len(sequences.collect()) > 3 * 4096
+    assert len(shuffled_columns(sequences, holding="binary")) == 1
+
+
 def test_an_overlong_piece_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 10"):
         pack_pieces(frame(spark, "doc_id long, start long, length long", [(1, 0, 11)]), 10)

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from trackframe.llm.kernels import texts
+from trackframe.sources.scratch import materialize_in_buckets
+
+# Spark's default limit for a table.
+_MAX_BUCKETS = 100_000
 
 
 def column(name: str) -> Column:
@@ -77,3 +81,27 @@ def rank_in_blocks(rows: DataFrame, group: str, block: str, order: Sequence[Colu
     within = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     placed = rows.withColumn(key, F.struct(group, block)).join(starts, key)
     return placed.withColumn(name, F.col(before) + within - 1).drop(key, before)
+
+
+class StoredBlocks:
+    """Bulky rows, stored by the tasks that made them, so that small figures can be sent to them and they stay put.
+
+    ``rows`` has two more columns, whose names are ``row`` and ``block``: a unique number, and that number divided by
+    ``block_rows``, a power of two. The numbers of a block have no gaps.
+    """
+
+    def __init__(self, rows: DataFrame, block_rows: int) -> None:
+        self.row, self.block = unused_name(rows, "row"), unused_name(rows, "block")
+        self._n_buckets = min(shuffle_partitions(rows), _MAX_BUCKETS)
+        numbered = rows.withColumn(self.row, F.monotonically_increasing_id())
+        blocked = numbered.withColumn(self.block, F.expr(f"{self.row} div {block_rows}"))
+        self.rows = materialize_in_buckets(blocked, self.block, self._n_buckets)
+
+    def beside(self, figures: DataFrame) -> GroupedData:
+        """Group figures by their ``block``, in the partitions in which the blocks' rows are read."""
+        return figures.repartition(self._n_buckets, self.block).groupBy(self.block)
+
+    def apply(self, figures: DataFrame, kernel: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+        """Run a kernel on each block's rows and its figures, which may have been derived from the rows."""
+        renamed = self.rows.toDF(*self.rows.columns)
+        return renamed.groupBy(self.block).cogroup(self.beside(figures)).applyInArrow(kernel, schema)

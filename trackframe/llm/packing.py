@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackframe.llm.best_fit import Run, plan_best_fit
 from trackframe.llm.frames import (
+    StoredBlocks,
     annotate,
     column,
     id_count,
@@ -23,13 +24,13 @@ from trackframe.llm.frames import (
 )
 from trackframe.llm.kernels.byte_pairs import window_cutter
 from trackframe.llm.vocabularies import read_byte_pairs
-from trackframe.sources.scratch import materialize
 
 # A plan has at most three runs of windows for each length, and a window takes under sqrt(2 * capacity) different
 # lengths. That bounds its broadcast at 400,000 short rows for 2,048 tokens; in practice it has about 2 * capacity.
 MAX_CAPACITY = 2**17
 
-_BLOCKS_PER_TASK = 8
+_SHARES_PER_TASK = 8
+_PIECES_PER_BLOCK = 4096
 
 
 def cut_documents(
@@ -60,35 +61,47 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     length, and a piece finds its place from its rank among the pieces of its length. Ranks follow a hash of id and
     start, which mixes sources and lets a common length be ranked in many tasks. Sequences count from 0 without gaps.
 
+    Only ids and lengths are shuffled. The pieces are stored in blocks, and each block is sent the list of its ranks.
+
     Repeated pieces each get a place. Raises ValueError for a length that is null or outside 1 to ``capacity``.
     """
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must be between 1 and {MAX_CAPACITY}")
     names = pieces.drop("sequence_id", "offset").columns
-    stored = materialize(pieces.select(*map(column, names)))
-    counts = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
-    if None in counts:
+    stored = StoredBlocks(pieces.select(*map(column, names)), _PIECES_PER_BLOCK)
+    lengths = stored.rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length")))
+    if None in (counts := dict(lengths.count().collect())):
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    draw, block, rank, plan = (unused_name(stored, stem) for stem in ("draw", "share", "rank", "plan"))
-    block_rows = sum(counts.values()) // (_BLOCKS_PER_TASK * shuffle_partitions(stored)) + 1
-    block_bits = bytes((counts.get(length, 0) // block_rows).bit_length() for length in range(1, capacity + 1))
-    bits = F.ascii(F.substring(F.lit(block_bits), F.col("length").cast("int"), 1).cast("string"))
-    drawn = stored.withColumn(draw, F.shiftrightunsigned(F.xxhash64(column(id_col), "start"), 1))
-    blocked = drawn.withColumn(block, F.call_function("shiftright", F.col(draw), 63 - bits))
-    ranked = rank_in_blocks(blocked, "length", block, [draw, column(id_col), "start"], rank)
+    rank, plan = unused_name(stored.rows, "rank"), unused_name(stored.rows, "plan")
+    ranks = _block_ranks(stored, counts, id_col).toDF(stored.block, rank)
+    own = F.col(rank)[(F.col(stored.row) % _PIECES_PER_BLOCK).cast("int")]
+    ranked = stored.rows.join(ranks.hint("shuffle_hash"), stored.block).withColumn(rank, own)
 
     run = F.col(plan)
     place = F.col(rank) - run["first_rank"]
     in_run = (F.col("length") == run["length"]) & place.between(0, run["n_pieces"] - 1)
     runs = pa.array(plan_best_fit(counts, capacity), pa.struct([(name, pa.int64()) for name in Run._fields]))
-    return ranked.join(F.broadcast(stored.sparkSession.createDataFrame(pa.table({plan: runs}))), in_run).select(
+    return ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(pa.table({plan: runs}))), in_run).select(
         *map(column, names),
         (run["first_window"] + F.call_function("div", place, run["per_window"])).alias("sequence_id"),
         (run["used"] + place % run["per_window"] * F.col("length")).alias("offset"),
     )
 
 
+def _block_ranks(stored: StoredBlocks, counts: dict[int, int], id_col: str) -> DataFrame:
+    """For each block, its pieces' ranks among all of their length. The more common a length, the more shares it has."""
+    share_rows = sum(counts.values()) // (_SHARES_PER_TASK * shuffle_partitions(stored.rows)) + 1
+    lengths = range(1, max(counts, default=0) + 1)
+    share_bits = bytes((counts.get(length, 0) // share_rows).bit_length() for length in lengths)
+    bits = F.ascii(F.substring(F.lit(share_bits), F.col("length").cast("int"), 1).cast("string"))
+    slim = stored.rows.select(stored.block, stored.row, column(id_col).alias("id"), "start", "length")
+    drawn = slim.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", "start"), 1))
+    dealt = drawn.withColumn("share", F.call_function("shiftright", F.col("draw"), 63 - bits))
+    ranked = rank_in_blocks(dealt, "length", "share", ["draw", "id", "start", stored.row], "rank")
+    return stored.beside(ranked).agg(F.sort_array(F.collect_list(F.struct(stored.row, "rank")))["rank"])
+
+
 def assemble_sequences(
     packed: DataFrame, capacity: int, pad_id: int, id_col: str = "doc_id", carry: Sequence[str] = ()
 ) -> DataFrame:
