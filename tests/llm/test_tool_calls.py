@@ -1,13 +1,19 @@
 """Linking, ordering, validating and serialising tool calls. All chat turns here are made up for the tests."""
 
 import json
+import random
+import re
+from unittest import mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward
 from tests.rows import frame, tuples
-from trackframe.llm.kernels.messages import violations
+from trackframe.llm.kernels import json_values
+from trackframe.llm.kernels.messages import TurnReader, violations
 from trackframe.llm.tool_calls import link_tool_calls, render_conversations
 
 TOOLS = {
@@ -79,6 +85,96 @@ def test_faults_are_reported_and_nothing_is_dropped(spark):
     ]
 
 
+@pytest.mark.parametrize("depth", [100, 500, 30_000])
+def test_values_of_any_depth_are_linked(spark, depth):
+    nested = '{"a":[' * depth + '{"$result":"a"}' + "]}" * depth
+    turns = [
+        ("assistant", call("b", "store", data=0).replace("0", nested) + call("a")),
+        ("tool", result("a", 0).replace("0", nested) + result("b")),
+    ]
+    messages = linked(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    found = tuples(messages, "position", "problems", "message")
+    assert [problems for _, problems, _ in found] == [[], [], ["unknown_tool: b"], []]
+    assert found[1][2] == f'{{"content":{nested},"role":"tool","tool_call_id":"a"}}'
+
+
+JSON = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text("a\\\"]},é\n"),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("ab:\""), inner, max_size=3),
+)
+
+
+@given(JSON, st.sampled_from([None, 1]), st.integers(0, 60), st.sampled_from(["", ",", "]", "}", ":", "1"]))
+def test_the_walk_for_deep_values_reads_and_writes_as_the_standard_library(value, indent, at, damage):
+    def outcome(read, write, text: str) -> str | None:
+        try:
+            return write(read(text, 0)[0])
+        except ValueError:
+            return None
+
+    reader, text = json_values.JsonReader(), json.dumps(value, indent=indent, ensure_ascii=False)
+    for each in (text, text[:at] + damage + text[at + 1 :]):
+        deep = outcome(reader._read_deep, json_values._write_deep, each)
+        assert deep == outcome(reader.read, json_values.canonical, each)
+
+
+def test_tags_within_strings_and_after_a_broken_call_keep_their_links(spark):
+    quoted = f"see <tool_call> and </tool_call>, or {call('z')}"
+    turns = [("assistant", "<tool_call>{" + call("a", site=quoted)), ("tool", result("a", result("z")))]
+    messages = linked(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    found = tuples(messages, "position", "problems", "message")
+    assert [problems for _, problems, _ in found] == [["malformed_call"], []]
+    asked, answered = (json.loads(message) for *_, message in found)
+    assert asked["tool_calls"][0]["function"]["arguments"] == {"site": quoted} and answered["content"] == result("z")
+
+
+def test_linking_neither_validates_nor_serialises():
+    with mock.patch.multiple("trackframe.llm.kernels.messages", violations=None, canonical=None):
+        mentions = TurnReader(TOOLS).mentions("assistant", call("b", site={"$result": "a"}) + call("a"))
+    assert mentions == [[("call", "a", 0)], [("call", "b", 0), ("need", "a", 0)]]
+
+
+def plainly_linked(turns: list[tuple[str, list[tuple]]]) -> list[tuple]:
+    """The turn, identifiers and problems of each message in order, from turns of identifiers with what each needs."""
+    logged = []
+    for number, (role, items) in enumerate(turns):
+        while items:
+            ready = items[:1] if role == "tool" else [item for item in items if item[1] not in dict(items)] or items
+            logged.append((number, role, ready))
+            items = [item for item in items if item not in ready]
+    called, answered = (
+        {name: at for at, (_, role, items) in reversed(list(enumerate(logged))) if role == side for name, _ in items}
+        for side in ("assistant", "tool")
+    )
+    messages = []
+    for at, (number, role, items) in enumerate(logged):
+        names = [name for name, _ in items]
+        if role == "assistant":
+            own = [name for name in names if called[name] == at]
+            unmet = {need for _, need in items if need and (need not in answered or called.get(need, at) >= at)}
+            faults = {"duplicate_call": {*names} - {*own}, "unanswered_call": {*own} - {*answered}, "unmet_need": unmet}
+            messages.append((number, names, sorted(f"{fault}: {name}" for fault in faults for name in faults[fault])))
+            messages += [(logged[answered[name]][0], [name], []) for name in own if name in answered]
+        elif names[0] not in called or answered[names[0]] != at:
+            messages.append((number, names, [f"{'duplicate' if names[0] in called else 'orphan'}_result: {names[0]}"]))
+    return messages
+
+
+def test_random_logs_are_linked_as_in_plain_python(spark):
+    def written(role: str, name: str, need: str | None) -> str:
+        return result(name) if role == "tool" else call(name, site={"$result": need} if need else "park")
+
+    draw, rows, expected = random.Random(1), [], []
+    for conv_id in range(150):
+        items = ([(name, draw.choice([None, None, *"abc"])) for name in draw.sample("abcdef", 3)] for _ in range(5))
+        turns = [(draw.choice(["assistant", "tool"]), some[: draw.randint(1, 3)]) for some in items]
+        for number, (role, some) in enumerate(turns):
+            rows.append((conv_id, number, role, "".join(written(role, *item) for item in some)))
+        expected += [(conv_id, position, *message) for position, message in enumerate(plainly_linked(turns))]
+    found = tuples(linked(spark, rows), "conv_id", "position", "turn", "message", "problems")
+    assert [(*row[:3], re.findall(r'id":"(\w)"', row[3]), row[4]) for row in found] == expected
+
+
 def test_nulls_repeats_and_long_texts(spark):
     long = "caw " * 500_000
     rows = [

@@ -1,7 +1,5 @@
 """Reading one chat turn: its tool calls and results, their order and validity, and their canonical JSON."""
 
-import json
-import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
@@ -11,15 +9,13 @@ from typing import Any
 
 import pyarrow as pa
 
+from trackframe.llm.kernels.json_values import JsonReader, canonical
+
 MENTION = pa.struct({"kind": pa.string(), "call_id": pa.string(), "slot": pa.int32()})
-MESSAGE = pa.struct({"message": pa.string(), "problems": pa.list_(pa.string()), "mentions": pa.list_(MENTION)})
+MESSAGE = pa.struct({"message": pa.string(), "problems": pa.list_(pa.string())})
 
 REFERENCE = "$result"
 
-_MAX_NESTING = 100
-
-_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, check_circular=False)
-
 # JSON Schema: the types, the keywords that limit a value of some type, and the other keywords that are understood.
 _TYPES = {
     "null": (type(None),),
@@ -83,56 +79,86 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
 
 
-def canonical(value: Any) -> str:
-    """JSON with sorted keys, no white space, and no needless escapes."""
-    return _ENCODER.encode(value)
-
-
-def read_turn(role: str | None, text: str, tools: Mapping[str, Mapping]) -> list[tuple]:
-    """The ``MESSAGE``s of a turn. Each mentions the identifiers that it calls, answers or needs."""
-    if role == "assistant":
-        return _read_calls(text, tools)
-    if role != "tool":
-        problems = [] if role in ("system", "user") else ["unknown_role"]
-        return [(canonical({"role": role, "content": text}), problems, [])]
-    rest, results = _tagged(text, "tool_response", {"id": str})
-    messages = [
-        (
-            canonical({"role": role, "tool_call_id": result["id"], "content": result.get("content")}),
-            [],
-            [("result", result["id"], 0)],
-        )
-        for result in results
-    ]
-    unread = [(canonical({"role": role, "content": rest}), ["malformed_result"], [])]
-    return messages + unread if rest or not results else messages
-
-
-def _read_calls(text: str, tools: Mapping[str, Mapping]) -> list[tuple]:
-    """One message for each layer of calls, so that every call follows the results that it needs."""
-    content, calls = _tagged(text, "tool_call", {"id": str, "name": str})
-    problems, messages = ["malformed_call"] if "<tool_call>" in content else [], []
-    for layer in _layers(calls) or [[]]:
-        message, mentions = {"role": "assistant", "content": content}, []
-        for slot, call in enumerate(layer):
-            name, arguments = call["name"], _arguments(call)
-            function = {"name": name, "arguments": arguments}
-            message.setdefault("tool_calls", []).append({"id": call["id"], "type": "function", "function": function})
-            mentions += [("call", call["id"], slot), *(("need", needed, slot) for needed in _needs(arguments))]
-            if name in tools:
-                broken = violations(arguments, tools[name])
-                problems += [f"invalid_arguments: {call['id']} {rule}" for rule in broken]
+class TurnReader:
+    """Splits turns into messages: one for each result, and one for each layer of calls that need no later result.
+
+    ``tools`` maps each tool's name to the schema of its arguments.
+    """
+
+    def __init__(self, tools: Mapping[str, Mapping]) -> None:
+        self._tools, self._json = tools, JsonReader()
+
+    def mentions(self, role: str | None, text: str) -> list[list[tuple]]:
+        """For each message, a ``MENTION`` of each identifier that it calls, answers or needs."""
+        return [list(_mentions(message)) for message, _ in self._split(role, text)]
+
+    def messages(self, role: str | None, text: str) -> list[tuple]:
+        """Each ``MESSAGE`` in canonical JSON, with the problems that can be seen within its turn."""
+        return [(canonical(message), [*found, *self._faults(message)]) for message, found in self._split(role, text)]
+
+    def _split(self, role: str | None, text: str) -> Iterator[tuple[dict, list[str]]]:
+        if role == "assistant":
+            content, calls = self._tagged(text, "tool_call", ("id", "name"))
+            calls = [{"id": call["id"], "type": "function", "function": self._function(call)} for call in calls]
+            problems = ["malformed_call"] if "<tool_call>" in content else []
+            for layer in _layers(calls) or [[]]:
+                yield {"role": role, "content": content} | ({"tool_calls": layer} if layer else {}), problems
+                content, problems = "", []
+        elif role == "tool":
+            rest, results = self._tagged(text, "tool_response", ("id",))
+            for result in results:
+                yield {"role": role, "tool_call_id": result["id"], "content": result.get("content")}, []
+            if rest or not results:
+                yield {"role": role, "content": rest}, ["malformed_result"]
+        else:
+            yield {"role": role, "content": text}, [] if role in ("system", "user") else ["unknown_role"]
+
+    def _faults(self, message: dict) -> Iterator[str]:
+        for call in message.get("tool_calls", ()):
+            if (name := call["function"]["name"]) in self._tools:
+                broken = violations(call["function"]["arguments"], self._tools[name])
+                yield from (f"invalid_arguments: {call['id']} {rule}" for rule in broken)
             else:
-                problems.append(f"unknown_tool: {call['id']}")
-        messages.append((canonical(message), problems, mentions))
-        content, problems = "", []
-    return messages
+                yield f"unknown_tool: {call['id']}"
+
+    def _tagged(self, text: str, tag: str, names: tuple[str, ...]) -> tuple[str, list[dict]]:
+        """The text without its tagged objects that have strings for these ``names``, and those objects.
+
+        An object ends where its JSON does, so its strings may hold tags. Malformed ones stay in the text.
+        """
+        opening, closing, rest, found, taken, at = f"<{tag}>", f"</{tag}>", [], [], 0, 0
+        while (start := text.find(opening, at)) >= 0:
+            at = start + len(opening)
+            with suppress(ValueError):
+                value, end = self._json.read(text, at)
+                is_named = isinstance(value, dict) and all(isinstance(value.get(name), str) for name in names)
+                if is_named and text.startswith(closing, end):
+                    rest.append(text[taken:start])
+                    found.append(value)
+                    taken = at = end + len(closing)
+        return "".join([*rest, text[taken:]]).strip() if found else text, found
+
+    def _function(self, call: dict) -> dict:
+        """Some logs hold the arguments as a string of JSON."""
+        if isinstance(arguments := call.get("arguments", {}), str):
+            with suppress(ValueError):
+                inner, end = self._json.read(arguments)
+                arguments = inner if isinstance(inner, dict) and end == len(arguments) else arguments
+        return {"name": call["name"], "arguments": arguments}
+
+
+def _mentions(message: dict) -> Iterator[tuple]:
+    if "tool_call_id" in message:
+        yield "result", message["tool_call_id"], 0
+    for slot, call in enumerate(message.get("tool_calls", ())):
+        yield "call", call["id"], slot
+        yield from (("need", needed, slot) for needed in _needs(call))
 
 
 def _layers(calls: list[dict]) -> list[list[dict]]:
     """The calls of a turn in topological layers, each in written order. Calls caught in a cycle come last."""
     first = {call["id"]: number for number, call in reversed(list(enumerate(calls)))}
-    needs = ([first[needed] for needed in _needs(_arguments(call)) if needed in first] for call in calls)
+    needs = ([first[needed] for needed in _needs(call) if needed in first] for call in calls)
     sorter, layers = TopologicalSorter(dict(enumerate(needs))), []
     with suppress(CycleError):
         sorter.prepare()
@@ -143,56 +169,14 @@ def _layers(calls: list[dict]) -> list[list[dict]]:
     return [[calls[number] for number in sorted(layer)] for layer in layers if layer]
 
 
-def _tagged(text: str, tag: str, fields: Mapping[str, type]) -> tuple[str, list[dict]]:
-    """The text without its well-formed tagged objects, and those objects. Malformed ones stay in the text."""
-    rest, *pieces = text.split(f"<{tag}>")
-    rest, found = [rest], []
-    for piece in pieces:
-        body, closed, after = piece.rpartition(f"</{tag}>")
-        value = _parsed(body)
-        if closed and isinstance(value, dict) and all(isinstance(value.get(key), kind) for key, kind in fields.items()):
-            found.append(value)
-            rest.append(after)
-        else:
-            rest.append(f"<{tag}>{piece}")
-    return "".join(rest).strip() if found else text, found
-
-
-def _arguments(call: dict) -> Any:
-    """Some logs hold the arguments as a string of JSON."""
-    arguments = call.get("arguments", {})
-    return inner if isinstance(arguments, str) and isinstance(inner := _parsed(arguments), dict) else arguments
-
-
-def _parsed(text: str) -> Any:
-    """A JSON value with whole numbers as integers, or None if it is broken or has no canonical form."""
-    try:
-        value = _normalised(json.loads(text), _MAX_NESTING)
-        # Only an escape can stand for a lone surrogate, which has no UTF-8.
-        if "\\u" in text:
-            canonical(value).encode()
-    except (ValueError, RecursionError):
-        return None
-    return value
-
-
-def _normalised(value: Any, depth: int) -> Any:
-    if not depth or isinstance(value, float) and not math.isfinite(value):
-        raise ValueError("too deeply nested, or not finite")
-    if isinstance(value, dict):
-        return {name: _normalised(item, depth - 1) for name, item in value.items()}
-    if isinstance(value, list):
-        return [_normalised(item, depth - 1) for item in value]
-    return int(value) if isinstance(value, float) and value.is_integer() and abs(value) < 2**53 else value
-
-
 def _is_reference(value: Any) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE), str)
 
 
-def _needs(value: Any) -> Iterator[str]:
-    if _is_reference(value):
-        yield value[REFERENCE]
-    elif isinstance(value, dict | list):
-        for item in value.values() if isinstance(value, dict) else value:
-            yield from _needs(item)
+def _needs(call: dict) -> Iterator[str]:
+    pending = [call["function"]["arguments"]]
+    while pending:
+        if _is_reference(value := pending.pop()):
+            yield value[REFERENCE]
+        elif isinstance(value, dict | list):
+            pending.extend(value.values() if isinstance(value, dict) else value)

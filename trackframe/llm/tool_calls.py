@@ -8,7 +8,7 @@ Links and order are worked out on identifiers alone, and the texts are shuffled
 gathers a conversation in one task, so a conversation may be of any length.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from trackframe.functions.expressions import derive, named
 from trackframe.llm.frames import rank_in_blocks, whole_text
-from trackframe.llm.kernels.messages import MESSAGE, check_schema, read_turn
+from trackframe.llm.kernels.messages import MENTION, MESSAGE, TurnReader, check_schema
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
 
@@ -45,9 +45,10 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     and, with the identifier: ``unknown_tool``, ``invalid_arguments``, ``unanswered_call``, ``orphan_result``,
     ``duplicate_call`` and ``duplicate_result`` (the first one counts), and ``unmet_need`` (also in a cycle).
 
-    Null text is empty, and texts of any length stay whole. Null turns come first, and null ids form one
-    conversation. Repeated rows count once, and different rows of one turn are ordered by a hash. Other columns are
-    ignored, and an empty table gives no rows.
+    Null text is empty. Texts of any length and values of any depth stay whole, but a number that is not finite, or has
+    more digits than Python converts, is malformed. Null turns come first, and null ids form one conversation. Repeated
+    rows count once, and different rows of one turn are ordered by a hash. Other columns are ignored, and an empty
+    table gives no rows.
     """
     for schema in tools.values():
         check_schema(schema)
@@ -55,8 +56,9 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         "struct(conv_id, turn, xxhash64(role, text) AS tie) AS source", "role", "text"
     )
     # Only these two roles can mention an identifier, so the texts of the others need not be read for the outline.
-    outline = _messages(derive(logged, text="if(role IN ('assistant', 'tool'), text, '')"), tools).selectExpr(
-        "source.conv_id", "struct(source.turn, source.tie, step) AS place", "mentions"
+    brief = derive(logged, text="if(role IN ('assistant', 'tool'), text, '')")
+    outline = _by_message(brief, tools, TurnReader.mentions, pa.list_(MENTION)).selectExpr(
+        "source.conv_id", "struct(source.turn, source.tie, step) AS place", "read AS mentions"
     )
     ranked = rank_in_blocks(materialize(_linked(materialize(outline))), "conv_id", "block", ["site"], "position")
     verdicts = ranked.selectExpr(
@@ -65,13 +67,13 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     # One aggregate both drops the repeats of a turn and brings it its verdicts.
     gathered = named(role="first(role, true)", text="first(text, true)", verdicts="sort_array(collect_list(verdict))")
     judged = logged.unionByName(verdicts, allowMissingColumns=True).groupBy("source").agg(*gathered)
-    return _messages(judged, tools).selectExpr(
+    return _by_message(judged, tools, TurnReader.messages, MESSAGE).selectExpr(
         "source.conv_id",
         "verdicts[step].position AS position",
         "source.turn",
         "role",
-        "message",
-        "sort_array(concat(problems, verdicts[step].problems)) AS problems",
+        "read.message",
+        "sort_array(concat(read.problems, verdicts[step].problems)) AS problems",
     )
 
 
@@ -86,16 +88,16 @@ def render_conversations(messages: DataFrame, max_messages: int = 1024) -> DataF
     )
 
 
-def _messages(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Split each turn into its messages, which ``step`` numbers."""
+def _by_message(turns: DataFrame, tools: Mapping[str, Mapping], read: Callable, item: pa.DataType) -> DataFrame:
+    """A row for each message of each turn, which ``step`` numbers, with what a method of the reader has ``read``."""
     schemas = dict(tools)
 
-    @F.arrow_udf(from_arrow_type(pa.list_(MESSAGE)))
-    def read(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = zip(roles.to_pylist(), texts.to_pylist())
-        return pa.array([read_turn(role, text, schemas) for role, text in rows], pa.list_(MESSAGE))
+    @F.arrow_udf(from_arrow_type(pa.list_(item)))
+    def read_all(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        reader = TurnReader(schemas)
+        return pa.array([read(reader, *turn) for turn in zip(roles.to_pylist(), texts.to_pylist())], pa.list_(item))
 
-    return turns.select("*", F.posexplode(read("role", "text")).alias("step", "read")).select("*", "read.*")
+    return turns.select("*", F.posexplode(read_all("role", "text")).alias("step", "read"))
 
 
 def _linked(outline: DataFrame) -> DataFrame:
