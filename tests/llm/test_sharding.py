@@ -1,6 +1,8 @@
 """Histogram sort gives sorted, gapless shards of near-equal size."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 from unittest import mock
 from zlib import crc32
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import awkward, extras_are_untouched, plan_of
 from tests.rows import frame, records, session_settings, tuples
 from trackframe.llm import queries, sharding
-from trackframe.llm.sharding import assign_shards, grouped_key, write_shards
+from trackframe.llm.sharding import MEMBER_BITS, assign_shards, grouped_key, write_shards
 
 
 def sharded(spark, rows, n_shards):
@@ -58,7 +60,42 @@ def test_only_a_group_too_large_for_a_shard_is_cut(spark, tmp_path):
     assert [count for _, count in tuples(stored.groupBy("shard").count())] == pytest.approx([3750] * 8, abs=8)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "the roost"), (2, None), (3, ""), (4, "été"), (4, "été")]])
+def plainly_sharded(rows: list[tuple[int, int]], n_shards: int) -> list[tuple]:
+    """Sort all rows, and cut at the end of a group nearest to each ideal place or, if that is too far, of a row."""
+    keys, sizes = zip(*sorted(rows))
+    ends, groups = list(accumulate(sizes, initial=0)), [None, *(key >> MEMBER_BITS for key in keys), None]
+    group_ends, cuts = [end for end, one, other in zip(ends, groups, groups[1:]) if one != other], []
+    for ideal in (ends[-1] * shard // n_shards for shard in range(1, n_shards)):
+        (error, whole), (_, nearest) = (min((abs(end - ideal), end) for end in each) for each in (group_ends, ends))
+        cuts.append(whole if error <= max(max(sizes) / 2, ends[-1] / n_shards / 100) else nearest)
+    shards = [sum(cut <= start for cut in cuts) for start in ends[:-1]]
+    return [(key, shard, at - shards.index(shard)) for at, (key, shard) in enumerate(zip(keys, shards))]
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_shards_equal_those_of_sorting_in_plain_python(spark, partitions):
+    # The groups' keys lie close together, as they do among billions of rows.
+    draw = random.Random(2)
+    groups = [draw.sample(range(2**MEMBER_BITS), 900 if number == 77 else draw.randint(1, 9)) for number in range(400)]
+    rows = [(at << MEMBER_BITS | row, draw.randint(1, 99)) for at, own in enumerate(groups, -200) for row in own]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        table = frame(spark, "k long, bytes long", rows)
+        found = assign_shards(table, F.col("k"), F.col("bytes"), 12, tolerance=0, member_bits=MEMBER_BITS)
+        assert tuples(found, "k", "shard", "slot") == plainly_sharded(rows, 12)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_job_cuts_no_small_group_and_keeps_the_shards_near_equal(spark, data_dir, scale):
+    found = queries.document_shards(spark, str(data_dir / scale)).toPandas()
+    groups = found.groupby(["text_crc32", "size"]).agg(shards=("shard", "nunique"), total=("size", "sum"))
+    largest, shards = found["size"].max(), found.groupby("shard")["size"].sum()
+    assert len(groups) < len(found) and (groups[groups.total <= largest].shards == 1).all()
+    assert (shards - shards.sum() / 24).abs().max() <= largest
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "the roost"), (2, None), (3, ""), (4, "été"), (4, "été")], [(1, "a"), (2, "été " * 900_000)]]
+)
 def test_the_job_writes_the_documents_into_the_shards_that_it_reports(spark, tmp_path, rows):
     frame(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
     with mock.patch.object(sharding, "write_shards", wraps=write_shards) as write:

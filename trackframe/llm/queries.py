@@ -101,8 +101,8 @@ def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     docs, text = read_table(spark, input_dir, "documents"), whole_text("text")
     key, size = sharding.grouped_key(text, F.col("doc_id")), F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-    sharded, path = sharding.assign_shards(docs, key, size, N_SHARDS, ties=["doc_id"]), scratch_folder(spark, "shards")
-    sharding.write_shards(sharded, path)
+    sharded = sharding.assign_shards(docs, key, size, N_SHARDS, ties=["doc_id"], member_bits=sharding.MEMBER_BITS)
+    sharding.write_shards(sharded, path := scratch_folder(spark, "shards"))
     stored = read_stage(spark, path, sharded.schema).withColumns({"size": size, "text_crc32": F.crc32(text)})
     return stored.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"

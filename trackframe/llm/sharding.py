@@ -22,7 +22,10 @@ from trackframe.sources.scratch import materialize
 PROBES_PER_ROUND, MIN_PROBES = 8192, 8
 
 # The low bits of a grouped key, which tell the rows of a group apart.
-_MEMBER_BITS = 22
+MEMBER_BITS = 22
+
+# To keep a group whole, a splitter may move by this share of a shard, or as far as the largest row could force it to.
+GROUP_TOLERANCE = 0.01
 
 
 class _Range(NamedTuple):
@@ -32,19 +35,26 @@ class _Range(NamedTuple):
     high: int
     rows: int
     size: int
+    largest_row: int
 
 
 def grouped_key(group: Column, member: Column, seed: int = 0) -> Column:
     """A key that puts groups in a seeded random order and keeps the rows of each side by side.
 
-    Probes are multiples of powers of two, so a group is cut only if neither of its ends is within the tolerance.
+    Its lowest ``MEMBER_BITS`` tell the rows of a group apart; give that number to :func:`assign_shards`.
     """
-    place = F.shiftleft(F.xxhash64(F.lit(seed), group), _MEMBER_BITS)
-    return place.bitwiseOR(F.pmod(F.xxhash64(F.lit(seed), member), F.lit(2**_MEMBER_BITS)))
+    place = F.shiftleft(F.xxhash64(F.lit(seed), group), MEMBER_BITS)
+    return place.bitwiseOR(F.pmod(F.xxhash64(F.lit(seed), member), F.lit(2**MEMBER_BITS)))
 
 
 def assign_shards(
-    rows: DataFrame, key: Column, size: Column, n_shards: int, tolerance: float = 1e-3, ties: Sequence[str] = ()
+    rows: DataFrame,
+    key: Column,
+    size: Column,
+    n_shards: int,
+    tolerance: float = 1e-3,
+    ties: Sequence[str] = (),
+    member_bits: int = 0,
 ) -> DataFrame:
     """Sort the rows by an integer ``key`` into shards of near-equal total ``size``; add ``shard`` and ``slot``.
 
@@ -52,13 +62,18 @@ def assign_shards(
     nearest key. Slots count from 0 in each shard, by key and then the ``ties`` columns. A shard may span several
     partitions, but a partition holds one sorted stretch of one shard. The result does not depend on partitioning.
 
+    Keys that differ only in their lowest ``member_bits`` are a group, and a splitter stops at a group's nearer end.
+    Only if that lies farther off than both 1% of a shard and half the largest row is the group cut. So no group
+    up to the size of the largest row is ever cut, and every shard is within 2% or one such row of the mean.
+
     Rows with equal keys, such as repeated rows, share a shard and get different slots. A null key sorts first and a
-    null size counts as 0. Shards stay empty if there are too few rows, or around a row larger than a shard.
+    null size counts as 0. Rows of any length stay whole. Shards stay empty if there are too few rows, or around a
+    row larger than a shard, and an empty table stays empty.
     """
     key = F.coalesce(key.cast("long"), F.lit(-(2**63)))
     sizes = materialize(rows.select(key.alias("key"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")))
     n_tasks = shuffle_partitions(rows)
-    ranges, splitters = _refine(sizes, n_shards, tolerance, n_tasks)
+    ranges, splitters = _refine(sizes, n_shards, tolerance, n_tasks, member_bits)
     lows, parts = _parts(ranges, splitters, n_tasks)
 
     order, place, part = (unused_name(rows, stem) for stem in ("order", "place", "part"))
@@ -75,10 +90,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _refine(sizes: DataFrame, n_shards: int, tolerance: float, n_tasks: int) -> tuple[list[_Range], list[int]]:
+def _refine(
+    sizes: DataFrame, n_shards: int, tolerance: float, n_tasks: int, member_bits: int
+) -> tuple[list[_Range], list[int]]:
     """A histogram in which no range of several keys is too large for a task, and the first key of each later shard."""
-    ranges = _histogram(sizes, [(-(2**63), 2**63 - 1)])
+    ranges = _histogram(sizes, [(-(2**63), 2**63 - 1)], member_bits)
     total = sum(each.size for each in ranges)
+    leeway = max([GROUP_TOLERANCE * total / n_shards, *(each.largest_row / 2 for each in ranges)])
     targets, splitters = [total * shard // n_shards for shard in range(1, n_shards) if total], []
     while True:
         below = list(accumulate((each.size for each in ranges), initial=0))
@@ -88,28 +106,41 @@ def _refine(sizes: DataFrame, n_shards: int, tolerance: float, n_tasks: int) ->
             index = bisect_right(below, target) - 1
             around = ranges[index]
             error, splitter = min((target - below[index], around.low), (below[index + 1] - target, around.high + 1))
-            if error * n_shards <= tolerance * total or around.low == around.high:
+            spares_group = error <= leeway and _is_one_group(ranges, index, member_bits)
+            if error * n_shards <= tolerance * total or around.low == around.high or spares_group:
                 splitters.append(splitter)
             else:
                 missed.append(target)
                 coarse.add(around)
         if not coarse:
             return ranges, sorted(splitters)
-        finer = _histogram(sizes, [(each.low, each.high) for each in sorted(coarse)])
+        finer = _histogram(sizes, [(each.low, each.high) for each in sorted(coarse)], member_bits)
         ranges, targets = sorted([*(set(ranges) - coarse), *finer]), missed
 
 
-def _histogram(sizes: DataFrame, spans: Sequence[tuple[int, int]]) -> list[_Range]:
-    """Probe sorted spans of keys, ends included. Returns at most one range for each probe."""
+def _is_one_group(ranges: Sequence[_Range], index: int, member_bits: int) -> bool:
+    """Whether a range holds all of one group and nothing else."""
+    group = ranges[index].low >> member_bits
+    ends = [end >> member_bits for each in ranges[max(index - 1, 0) : index + 2] for end in (each.low, each.high)]
+    return ranges[index].high >> member_bits == group and ends.count(group) == 2
+
+
+def _histogram(sizes: DataFrame, spans: Sequence[tuple[int, int]], member_bits: int) -> list[_Range]:
+    """Probe sorted spans of keys, ends included, and inside a group only if it is a whole span.
+
+    Returns at most one range for each probe.
+    """
     starts, probed = [], [False]
     for low, high in spans:
         step = 1 << ((high - low) // max(PROBES_PER_ROUND // len(spans), MIN_PROBES)).bit_length()
+        if low >> member_bits != high >> member_bits:
+            step = max(step, 1 << member_bits)
         probes = [low, *range(low // step * step + step, high + 1, step)]
         starts += [*probes, high + 1]
         probed += [True] * len(probes) + [False]
     numbers = pa.array([number if wanted else None for number, wanted in enumerate(probed)])
     probe = F.arrow_udf(range_lookup([start for start in starts if start < 2**63], numbers), "long")
-    counted = sizes.groupBy(probe("key")).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
+    counted = sizes.groupBy(probe("key")).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size"))
     return sorted(_Range(*figures) for number, *figures in counted.collect() if number is not None)
 
 
