@@ -1,12 +1,14 @@
 """Many small groups, laid end to end in flat arrays."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 BUFFER_ROWS = 500_000
+PORTION_ROWS = 2**18
 
 
 def buffered(batches: Iterable[pa.RecordBatch], rows: int = BUFFER_ROWS) -> Iterator[pa.Table]:
@@ -44,6 +46,41 @@ def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, np.arange(len(owner)) + (starts - (np.cumsum(sizes) - sizes))[owner]
 
 
+def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into consecutive runs whose weights, that of the last row aside, sum to less than ``limit``."""
+    firsts = np.flatnonzero(run_starts((np.cumsum(weights) - weights) // limit))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(weights)]))
+
+
+def expand_in_portions(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The result of :func:`expand`, for about ``PORTION_ROWS`` members at a time."""
+    for ranges in portions(sizes, PORTION_ROWS):
+        owner, index = expand(starts[ranges], sizes[ranges])
+        yield owner + ranges.start, index
+
+
+def summed_by_key(
+    chunks: Iterable[tuple[np.ndarray, np.ndarray]], max_keys: int = BUFFER_ROWS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up chunks of integer keys and counts. The sums are handed on, and begun anew, beyond ``max_keys`` keys."""
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*held))
+        codes, distinct = pd.factorize(keys)
+        np.add.at(sums := np.zeros(len(distinct), np.int64), codes, counts)
+        return distinct, sums
+
+    held = []
+    for chunk in chunks:
+        held.append(chunk)
+        if sum(len(keys) for keys, _ in held) > 2 * max_keys:
+            held = [summed()]
+            if len(held[0][0]) > max_keys:
+                yield held.pop()
+    if held:
+        yield summed()
+
+
 def unpack_points(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Flatten lists of points into each list's start and size, and all ``x`` and ``y``."""
     sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

@@ -2,23 +2,33 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackframe.functions import geometry
 from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
+from trackframe.kernels.counted_boxes import count_in_areas
 from trackframe.operators.joins import balanced_join, find_hot_keys, salted_join
 from trackframe.sources.scratch import materialize
-from trackframe.tuning import COMPILE_FROM_BYTES, estimated_bytes, fits_broadcast, fits_task, on_all_cores
+from trackframe.tuning import (
+    COMPILE_FROM_BYTES,
+    estimated_bytes,
+    fits_broadcast,
+    fits_task,
+    grouped_on_all_cores,
+    on_all_cores,
+)
 
 CELL = ("_side", "_col", "_row")
 _CELL_DETAILS = (*CELL, "_edges", "_box", "_disc")
-_BUNDLE = ("_centre", "_radii", "_fixes")
 
-# With fewer fixes than this, testing each is cheaper than measuring their distance to the edges.
-SMALL_BUNDLE = 6
+# The individuals in a cell are dealt into a share for every so many of its areas, and the areas into blocks.
+AREAS_PER_SHARE = 128
+AREAS_PER_BLOCK = 1024
 
 # A row that is paired with all its neighbours counts as this many rows when hot cells are split.
 PAIRING_WEIGHT = 100
@@ -120,23 +130,46 @@ class AreaIndex:
             .drop(*_CELL_DETAILS)
         )
 
-    def tally(self, fixes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Rows of an area and an individual ``ind`` that add up to its ``n_fixes`` inside, and their UTC ``dates``.
+    def tally(self, fixes: DataFrame, on: Sequence[str] = (), by: Sequence[str] = ("ind",)) -> DataFrame:
+        """Rows of an area and a value of one of the fixes' columns ``by`` that add up to its ``n_fixes`` inside.
 
-        The fixes of a bundle that lie nearer to its centre than any edge does share the centre's verdict untested.
+        The other columns of ``by`` are null, as with grouping sets. The fixes of a cell form a tree of counted boxes
+        that its areas share, so at a crowded roost an area takes whole boxes and tests only the fixes along its border.
         """
-        clearance = f"{geometry.distance_to_edges('_edges', '_centre.x', '_centre.y')} - 0.001D"
-        held = derive(
-            self._meet(self._bundles(fixes, on), on),
-            __clear=f"if(_edges IS NULL, double('inf'), if(size(_fixes) < {SMALL_BUNDLE}, 0D, {clearance}))",
-            # Used directly, the clearance would be inlined into the loop and measured again for every fix.
-            __n_near="transform(array(__clear), clear -> size(filter(_radii, radius -> radius < clear)))[0]",
-            __n_sure=f"if(__n_near > 0 AND {_in_area('_centre.x', '_centre.y')}, __n_near, 0)",
-            __tested=f"filter(slice(_fixes, __n_near + 1, size(_fixes)), fix -> {_in_area('fix.x', 'fix.y')})",
-            n_fixes="__n_sure + size(__tested)",
-            dates="array_union(slice(_fixes.date, 1, __n_sure), __tested.date)",
+        cell, tree = [*CELL, *on], [*CELL, *on, "_share", "_block"]
+        names = [name for name in self._cells.columns if name not in _CELL_DETAILS]
+        layout = self._cells.groupBy(cell).agg(
+            *named(_n_shares=f"ceil(count(*) / {AREAS_PER_SHARE})", _n_blocks=f"ceil(count(*) / {AREAS_PER_BLOCK})")
+        )
+        placed = self._placed(fixes.select(*dict.fromkeys([*on, *by, "ind", "ts", "x", "y"])))
+        points = balanced_join(placed, layout, cell, spread_by=["ind", "ts"]).selectExpr(
+            *cell,
+            "pmod(xxhash64(ind), _n_shares) AS _share",
+            "explode(sequence(0L, _n_blocks - 1)) AS _block",
+            f"struct(x, y, {listed(by)}) AS point",
+            "ind",
+            "ts",
+        )
+        areas = balanced_join(self._cells, layout, cell, spread_by=names).selectExpr(
+            *cell,
+            "explode(sequence(0L, _n_shares - 1)) AS _share",
+            f"pmod(xxhash64({listed(names)}), _n_blocks) AS _block",
+            f"struct(struct({listed(names)}) AS area, _edges AS edges) AS area",
+        )
+        if (hot := None if fits_task(fixes) else find_hot_keys(points, tree, _n_parts="_shares")) is not None:
+            areas = derive(areas.join(hot, tree, "left"), _part="explode(sequence(0L, nvl(_n_parts, 1) - 1))")
+            points, tree = _in_parts(points.join(hot, tree, "left"), tree), [*tree, "_part"]
+        both = points.select(*tree, "point").unionByName(areas.select(*tree, "area"), allowMissingColumns=True)
+        counted = StructType([*both.select("area.area", *(f"point.{name}" for name in by)).schema]).add("count", "long")
+        return (
+            grouped_on_all_cores(both, tree, fixes)
+            .groupBy(tree)
+            .agg(*named(points="collect_list(point)", areas="collect_list(area)"))
+            .where("size(points) > 0 AND size(areas) > 0")
+            .select("points", "areas")
+            .mapInArrow(partial(count_in_areas, by=by), counted)
+            .selectExpr("area.*", *by, "count AS n_fixes")
         )
-        return fenced(held.drop(*_CELL_DETAILS, *_BUNDLE), "n_fixes").where("n_fixes > 0")
 
     def dates_present(
         self, fixes: DataFrame, enough: int, on: Sequence[str] = (), by: Sequence[str] = ()
@@ -151,7 +184,8 @@ class AreaIndex:
         inside = f"fix -> {_in_area('fix.x', 'fix.y')}"
         settled = f"size(_witnesses) = {enough} AND forall(_witnesses, {inside})"
         dates = f"if({settled}, array(NULL), array_distinct(filter(_fixes, {inside}).date))"
-        return derive(self._meet(bundles, on), date=f"explode({dates})").drop(*_CELL_DETAILS, *_BUNDLE, "_witnesses")
+        present = derive(self._meet(bundles, on), date=f"explode({dates})")
+        return present.drop(*_CELL_DETAILS, "_centre", "_fixes", "_witnesses")
 
     def _placed(self, points: DataFrame) -> DataFrame:
         return _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
@@ -171,9 +205,7 @@ class AreaIndex:
         radius = geometry.distance_between("fix", "_centre")
         return derive(
             near.groupBy(bundle).agg(*named(_centre=centre, _unsorted="collect_list(struct(x, y, date))")),
-            __sorted=f"sort_array(transform(_unsorted, fix -> struct({radius} AS radius, fix AS fix)))",
-            _radii="__sorted.radius",
-            _fixes="__sorted.fix",
+            _fixes=f"sort_array(transform(_unsorted, fix -> struct({radius} AS radius, fix AS fix))).fix",
         ).drop("_unsorted", "_part")
 
     def _meet(self, bundles: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -182,6 +214,14 @@ class AreaIndex:
         return balanced_join(spread, self._cells, [*CELL, *on], spread_by=["ind", "_centre"])
 
 
+def _in_parts(fixes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Deal each group's fixes into its ``_n_parts``. An individual's stay together, unless they alone are too many."""
+    if (hot := find_hot_keys(fixes.where("_n_parts > 1"), [*group, "ind"], _n_own="_shares")) is None:
+        return derive(fixes, _part="pmod(hash(ind), nvl(_n_parts, 1))")
+    spread = fixes.join(hot, [*group, "ind"], "left")
+    return derive(spread, _part="pmod(hash(ind) + pmod(xxhash64(ts), nvl(_n_own, 1)), nvl(_n_parts, 1))")
+
+
 def enough_dates(enough: int, condition: str = "true") -> str:
     """An aggregate over the rows of :meth:`AreaIndex.dates_present` that meet a condition: are there enough dates?"""
     return f"(any(date IS NULL AND {condition}) OR size(collect_set(if({condition}, date, NULL))) >= {enough})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from trackframe.functions import geometry
-from trackframe.functions.calendar import DAY_US, micros_between, month_start, utc_year
+from trackframe.functions.calendar import DAY_US, micros_between, month_start, utc_date, utc_year
 from trackframe.functions.expressions import derive, double, fenced, named
 from trackframe.functions.projection import Projection, project, unproject
 from trackframe.operators.joins import balanced_join
@@ -72,19 +72,7 @@ def candidate_review(ranked: DataFrame, nights: DataFrame, season: DataFrame, tr
     phases = {f"n_{phase}": f"count_if(sunpos = '{phase}')" for phase in ("day", "twilight", "night")}
     stayed = areas.match(young, ["owner_ind"], ["ts"]).groupBy(area).agg(*named(**phases))
     daylight = young.groupBy("owner_ind").agg(*named(n_daylight=phases["n_day"]))
-    visited = (
-        areas.tally(_with_year(season), on=["area_year"])
-        .where("ind != owner_ind")
-        .selectExpr(*area, "ind", "n_fixes", "posexplode(dates) AS (date_no, date)")
-        .groupBy(area)
-        .agg(
-            *named(
-                n_visitor_fixes="sum(if(date_no = 0, n_fixes, 0))",
-                n_visitors="count(DISTINCT ind)",
-                n_visitor_days="bigint(size(collect_set(date)))",
-            )
-        )
-    )
+    visited = _visitors(areas, season)
     review = ranked.selectExpr("ind AS owner_ind", "area_rank", "cooccur").join(slept, area, "left")
     review = review.join(stayed, area, "left").join(daylight, "owner_ind", "left")
     review = derive(review, day_share="try_divide(nvl(n_day, 0), n_daylight)").join(visited, area, "left")
@@ -92,6 +80,22 @@ def candidate_review(ranked: DataFrame, nights: DataFrame, season: DataFrame, tr
     return review.fillna(0, counts).drop("n_daylight").withColumnRenamed("owner_ind", "ind")
 
 
+def _visitors(areas: AreaIndex, season: DataFrame) -> DataFrame:
+    """Everyone's fixes in each area are counted by individual and by date, and the owner's are then taken out."""
+    area, fixes = ["owner_ind", "area_rank"], derive(_with_year(season), date=utc_date("ts"))
+    everyone = areas.tally(fixes, on=["area_year"], by=["ind", "date"]).where("ind IS DISTINCT FROM owner_ind")
+    own = areas.match(fixes.withColumnRenamed("ind", "owner_ind"), ["owner_ind", "area_year"], ["ts"])
+    figures = named(n_visitor_fixes="sum(nvl2(ind, n_fixes, 0))", n_visitors="count(ind)", n_visitor_days="count(date)")
+    return (
+        everyone.unionByName(own.selectExpr(*area, "date", "-1L AS n_fixes"), allowMissingColumns=True)
+        .groupBy(*area, "ind", "date")
+        .agg(*named(n_fixes="sum(n_fixes)"))
+        .where("n_fixes > 0")
+        .groupBy(area)
+        .agg(*figures)
+    )
+
+
 def candidate_counts(nights: DataFrame, ranked: DataFrame) -> DataFrame:
     """Count each juvenile's night fixes, its candidate areas, and those of them that have one regular user."""
     fixes = nights.groupBy("ind").agg(*named(n_night_fixes="count(*)"))

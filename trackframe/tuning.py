@@ -1,8 +1,9 @@
 """How work is divided: session settings and size checks. None of them changes a result."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 @dataclass(frozen=True)
@@ -57,3 +58,13 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     shares = min(size // MIN_SHARE_BYTES, cores)
     return frame.repartition(shares) if shares > 1 and size < cores * TASK_BYTES.of(frame) else frame
+
+
+def grouped_on_all_cores(frame: DataFrame, keys: Sequence[Column | str], source: DataFrame) -> DataFrame:
+    """Partition groups that are few bytes and much work, which adaptive execution would gather in too few tasks.
+
+    They get a task for each core if the table that they come from is small, and else the session's shuffle partitions.
+    """
+    spark = frame.sparkSession
+    wanted = 0 if fits_task(source) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
