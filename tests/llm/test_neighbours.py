@@ -68,6 +68,23 @@ def test_both_looks_share_one_shuffle_of_the_index_and_no_query_comes_back_short
     assert sum("bucket" in columns for columns in shuffled_columns(found)) == 1
 
 
+@pytest.mark.parametrize("layout", [{"cell_values": 4000}, {"cell_values": 12_000, "cell_visits": 30}])
+def test_many_cells_pages_and_turns_find_what_one_cell_finds(spark, as_if_huge, layout):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(20, 16))[draw.integers(20, size=3000)] + 0.3 * draw.normal(size=(3000, 16))
+    vectors[::3] = vectors[0] + 1e-4 * draw.normal(size=(1000, 16))
+    table = frame(spark, SCHEMA, 2 * list(enumerate(vectors.tolist())))
+    whole, cut = (search(table, table.where("vec_id % 20 = 0"), 10, hashing=Hashing(**each)) for each in ({}, layout))
+    assert tuples(cut) == (found := tuples(whole)) and recall(found, vectors, 10) >= 0.95
+
+
+def test_a_query_that_probes_much_of_a_cell_takes_all_of_it(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 48))
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = search(table, table.where("vec_id % 20 = 0"), k=5, hashing=Hashing(max_listed=8))
+    assert recall(tuples(found), vectors, 5) == 1
+
+
 def test_empty_tables_give_no_rows(spark):
     none, one = frame(spark, SCHEMA, []), frame(spark, SCHEMA, [(1, [0, 1])])
     assert search(none, one, k=3).collect() == search(one, none, k=3).collect() == []

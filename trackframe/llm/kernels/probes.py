@@ -1,4 +1,4 @@
-"""Hash tables of Gaussian projections (Datar et al., 2004), their probe sequences (Lv et al., 2007), and scoring."""
+"""Hash tables of Gaussian projections (Datar et al., 2004), and their probe sequences (Lv et al., 2007)."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -6,9 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from trackframe.kernels.arrays import expand, pack_lists, run_starts
+from trackframe.kernels.arrays import pack_lists, run_starts
 
 # In standard deviations of a projection. At this width each hash function about halves a bucket.
 SLOT_WIDTH = 2.5
@@ -16,9 +15,10 @@ SLOT_WIDTH = 2.5
 # Before a query has a floor, its buckets are ordered for a neighbour at this cosine.
 _FIRST_COSINE = 0.9
 
+# The lowest key is that of one more bucket, of which every vector is a member.
+EVERYONE = -(2**63)
+
 _QUERIES_AT_ONCE = 32
-_SCORES_AT_ONCE = 2**21
-_ROUNDING = 1e-12
 
 _STEPS = np.array([-1, 0, 1])
 _NORMAL_GRID = np.linspace(-8, 8, 1601)
@@ -39,85 +39,51 @@ class HashTables:
     query. The largest inner product is then the least distance (Bachrach et al., 2014).
     """
 
-    def __init__(self, dims: int, max_norm: float, n_tables: int, n_hashes: int, n_cells: int, seed: int) -> None:
+    def __init__(self, dims: int, max_norm: float, n_tables: int, n_hashes: int, n_pages: int, seed: int) -> None:
         random = np.random.default_rng(seed)
-        self._dims, self._max_norm, self._n_cells = dims, max_norm, n_cells
+        self._dims, self.max_norm, self._n_pages = dims, max_norm, n_pages
         self._directions = random.standard_normal((dims + 1, n_tables, n_hashes)) / SLOT_WIDTH
         self._shifts = random.random((n_tables, n_hashes))
         self._mixers = random.integers(2**63, size=(n_tables, n_hashes + 1))
 
     def buckets(self, vectors: pa.Array) -> pa.Array:
         """Each vector's bucket in every table."""
-        scaled = self._matrix(vectors) / self._max_norm
+        scaled = self.matrix(vectors) / self.max_norm
         lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])
         slots = np.floor(np.tensordot(lifted, self._directions, 1) + self._shifts).astype(np.int64)
         keys = (slots * self._mixers[:, 1:]).sum(axis=2) + self._mixers[:, 0]
         return pack_lists(np.full(len(keys), len(self._mixers)), pa.array(keys.ravel()))
 
-    def visits(
+    def lookups(
         self, batches: Iterable[pa.RecordBatch], first_probes: int, goal: Goal | None
     ) -> Iterator[pa.RecordBatch]:
-        """Repeat each query for every ``cell`` that it must visit, with the ``buckets`` to probe there.
+        """Repeat each query for every ``page`` of the directory that it needs, with the ``keys`` to look up there.
 
         A query always probes the same ``first_probes`` buckets of each table, so it finds again the vectors that
-        set its ``floor``. One that cannot reach the ``goal``, or has no positive floor, visits all cells whole.
+        set its ``floor``. One that cannot reach the ``goal``, or has no positive floor, probes ``EVERYONE``.
         """
         for batch in batches:
             for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
                 queries = batch.slice(start, _QUERIES_AT_ONCE)
                 owner, keys, scanning = self._wanted(queries, first_probes, goal)
-                order = np.lexsort((keys, keys % self._n_cells, owner))
-                order = order[run_starts(owner[order], keys[order]) & ~np.isin(owner[order], scanning)]
-                owner, keys = owner[order], keys[order]
-                firsts = np.flatnonzero(run_starts(owner, keys % self._n_cells))
-                buckets = pack_lists(np.diff(firsts, append=len(keys)), pa.array(keys))
-                yield _visits(queries, owner[firsts], keys[firsts] % self._n_cells, buckets)
-                for query in scanning:
-                    cells = np.arange(self._n_cells)
-                    yield _visits(queries, np.full(len(cells), query), cells, pa.nulls(len(cells), buckets.type))
-
-    def best_in_cell(self, members: pa.Table, visits: pa.Table, k: int) -> pa.Table:
-        """Merge each visitor's candidates from all tables, and keep the best ``k`` by exact score as ``hits``."""
-        vectors, queries = (self._matrix(rows["vector"].combine_chunks()) for rows in (members, visits))
-        floors = visits["floor"].fill_null(-np.inf).to_numpy()
-        margins = _ROUNDING * self._max_norm * np.linalg.norm(queries, axis=1)
-        pairs = [np.zeros(0, np.int64)]
-        for askers, rows in _meetings(members, visits):
-            for some in np.array_split(askers, len(askers) * len(rows) // _SCORES_AT_ONCE + 1):
-                scores, bars = queries[some] @ vectors[rows].T, floors[some]
-                if len(rows) > k + 1:
-                    bars = np.maximum(bars, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
-                asker, row = np.nonzero(scores >= (bars - margins[some])[:, None])
-                pairs.append(some[asker] << 32 | rows[row])
-
-        # A matrix product may round equal scores differently, so the survivors are scored again in a fixed order.
-        asker, row = np.divmod(np.unique(np.concatenate(pairs)), 2**32)
-        exact = np.zeros(len(asker))
-        for query_axis, axis in zip(queries.T.copy(), vectors.T.copy()):
-            exact += query_axis[asker] * axis[row]
-        hits = pa.table({"asker": asker, "loss": -exact, "id": members["id"].take(row)})
-        hits = hits.filter(pc.not_equal(hits["id"], visits["query_id"].take(asker)))
-        # A vector can be in one cell for several tables, and must still take only one of the k places.
-        hits = hits.group_by(hits.column_names, use_threads=False).aggregate([])
-        hits = hits.sort_by([(name, "ascending") for name in hits.column_names])
-        askers, starts, sizes = np.unique(hits["asker"].to_numpy(), return_index=True, return_counts=True)
-        best = hits.take(expand(starts, np.minimum(sizes, k))[1])
-        found = pa.StructArray.from_arrays([best[name].combine_chunks() for name in ("loss", "id")], ["loss", "id"])
-        return visits.select(["query_id", "cell"]).take(askers).append_column(
-            "hits", pack_lists(np.minimum(sizes, k), found)
-        )
+                keys[np.isin(owner, scanning)] = EVERYONE
+                pages = keys % self._n_pages
+                order = np.argsort(owner * self._n_pages + pages, kind="stable")
+                firsts = np.flatnonzero(run_starts(owner[order], pages[order]))
+                rows = queries.take(owner[order[firsts]]).append_column("page", pa.array(pages[order[firsts]]))
+                yield rows.append_column("keys", pack_lists(np.diff(firsts, append=len(keys)), pa.array(keys[order])))
 
     def _wanted(
         self, queries: pa.RecordBatch, first_probes: int, goal: Goal | None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query and bucket of each probe, with repeats, and the queries that must scan."""
-        vectors = self._matrix(queries["vector"])
+        vectors = self.matrix(queries["vector"])
         norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
         projections = np.tensordot(vectors / norms[:, None], self._directions[:-1], 1)
         owner, keys, _ = self._probe(projections, np.full(len(norms), _FIRST_COSINE), Goal(1, first_probes))
         if goal is None:
             return owner, keys, owner[:0]
-        cosines = queries["floor"].to_numpy(zero_copy_only=False) / norms / self._max_norm
+        cosines = queries["floor"].to_numpy(zero_copy_only=False) / norms / self.max_norm
         further_owner, further_keys, short = self._probe(projections, cosines, goal)
         return np.append(owner, further_owner), np.append(keys, further_keys), np.flatnonzero(short)
 
@@ -150,7 +116,7 @@ class HashTables:
         short[query] = True
         return np.concatenate(owners), np.concatenate(keys), short
 
-    def _matrix(self, vectors: pa.Array) -> np.ndarray:
+    def matrix(self, vectors: pa.Array) -> np.ndarray:
         """Vectors as rows of doubles, padded with zeros or cut to the dimensions of the index."""
         sizes = vectors.value_lengths().to_numpy()
         matrix = np.zeros((len(sizes), sizes.max(initial=self._dims)))
@@ -167,23 +133,3 @@ def _likeliest(chances: np.ndarray, terms: np.ndarray, width: int) -> tuple[np.n
         best = np.argsort(-chance, axis=1, kind="stable")[:, :width]
         chance, key = np.take_along_axis(chance, best, 1), np.take_along_axis(key, best, 1)
     return chance, key
-
-
-def _visits(queries: pa.RecordBatch, owner: np.ndarray, cells: np.ndarray, buckets: pa.Array) -> pa.RecordBatch:
-    return queries.take(owner).append_column("cell", pa.array(cells)).append_column("buckets", buckets)
-
-
-def _meetings(members: pa.Table, visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The visits and the members of each probed bucket. A visit without buckets meets all of the first table."""
-    wanted = visits["buckets"].combine_chunks()
-    yield np.flatnonzero(wanted.is_null()), np.flatnonzero(members["table"].to_numpy() == 0)
-    askers = _grouped(wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy())
-    for bucket, rows in _grouped(members["bucket"].to_numpy(), np.arange(len(members))).items():
-        if bucket in askers:
-            yield askers[bucket], rows
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return dict(zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:])))

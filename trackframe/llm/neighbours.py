@@ -1,41 +1,57 @@
 """Approximate search for the largest inner products, by multiprobe p-stable hashing.
 
-Buckets are dealt into cells, and a query travels only to the cells of the buckets that it probes. A first look into
-a few buckets gives each query a floor under its k-th best score. It then probes perturbed buckets, likeliest first,
-until a vector at that floor would have been found with the wanted chance, so the effort adapts to the query. The
-candidates of all tables are merged and ranked by their exact scores.
+Each vector lies in one cell, with the others of its first bucket, and carries its buckets of all tables. A directory
+says which cells have members of each bucket, so a query travels only to the cells of the buckets that it probes.
+
+A first look into a few buckets gives each query a floor under its k-th best score. It then probes perturbed buckets,
+likeliest first, until a vector at that floor would have been found with the wanted chance, so the effort adapts to
+the query. The candidates of all tables are merged, and each is scored once and exactly.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, named
-from trackframe.llm.frames import column, shuffle_partitions
+from trackframe.llm.bloom import split_by_keys
+from trackframe.llm.frames import column
+from trackframe.llm.kernels.cells import best_in_cell, directory_pages, route
 from trackframe.llm.kernels.probes import Goal, HashTables
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import grouped_on_all_cores
 
 # A query's hits are merged in two steps, of at most this many cells first.
 _CELLS_PER_MERGE = 1024
 
+_CELLS_PER_PAGE = 4
+
+# The pages share what a query may list for a cell, but each keeps at least the part of one in so many.
+_MOST_PAGES_SHARING = 64
+
 
 @dataclass(frozen=True)
 class Hashing:
-    """``recall`` is the chance of finding each true neighbour. Probes are counted per query and table.
+    """``recall`` is the least chance of finding each true neighbour. Probes are counted per query and table.
 
     A query that would need more than ``max_probes`` is compared with every vector instead, as is one whose first
-    look finds too few vectors with a positive score.
+    look finds too few vectors with a positive score. One that finds over about ``max_listed`` of its buckets in a cell
+    is compared with that whole cell, which costs less than listing them. A task holds a cell of about ``cell_values``
+    components, and ``cell_visits`` queries.
     """
 
-    recall: float = 0.97
+    recall: float = 0.93
     n_tables: int = 8
     bucket_rows: int = 32
     first_probes: int = 3
     max_probes: int = 4096
+    max_listed: int = 4096
     cell_values: int = 2**21
+    cell_visits: int = 2**14
     seed: int = 0
 
 
@@ -54,65 +70,99 @@ def search(
     non-finite value. Shorter vectors count as padded with zeros. Repeated rows count once, as does a repeated query
     id, with its smallest vector. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    index = _Index(_usable(vectors, id_col, vector_col), k, hashing)
     asked = _usable(queries, id_col, vector_col).groupBy(*named(query_id="id")).agg(*named(vector="min(vector)"))
     asked = materialize(asked)
+    index = _Index(materialize(_usable(vectors, id_col, vector_col)), asked, k, hashing)
     # Both looks are part of one plan, so that they read the same shuffle of the index.
-    first = index.probe(derive(asked, floor="double(NULL)"), hashing.first_probes)
+    first = index.probe(derive(asked, floor="double(NULL)"))
     floors = first.selectExpr("query_id", f"-get(hits, {k - 1}).loss AS floor")
     goal = Goal(1 - (1 - hashing.recall) ** (1 / hashing.n_tables), hashing.max_probes)
-    second = index.probe(asked.join(floors, "query_id", "left"), hashing.first_probes, goal)
+    second = index.probe(asked.join(floors, "query_id", "left"), goal)
     ranked = second.selectExpr("query_id", "posexplode(hits) AS (place, hit)")
     hits = ranked.selectExpr("query_id", "place + 1", "hit.id", "0 - hit.loss")
     return hits.toDF("query_id", "rank", id_col, "score")
 
 
 class _Index:
-    """The stored buckets of all vectors. A cell that grows too large, around a hot bucket, is split into shares."""
-
-    def __init__(self, vectors: DataFrame, k: int, hashing: Hashing) -> None:
-        # Beyond the first k + 1 ids, a copy of a vector loses every tie and can be in no result.
-        copies = "OVER (PARTITION BY vector ORDER BY id)"
-        numbered = derive(vectors, copy=f"dense_rank() {copies}", repeat=f"row_number() {copies} > rank() {copies}")
-        stored = materialize(numbered.where(f"copy <= {k + 1} AND NOT repeat").select("id", "vector"))
-        size, dims, max_norm = stored.selectExpr(
+    """The cells of all vectors, and their directory. A cell that grows too large, around a hot bucket, is split."""
+
+    def __init__(self, stored: DataFrame, asked: DataFrame, k: int, hashing: Hashing) -> None:
+        vectors = _without_surplus_copies(stored, k + 1)
+        size, dims, max_norm = vectors.selectExpr(
             "greatest(count(*), 1)",
             "nvl(max(size(vector)), 1)",
             "nvl(sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 1D)",
         ).first()
-        entries = size * hashing.n_tables
-        cell_rows = min(hashing.cell_values // dims, entries // (2 * shuffle_partitions(vectors)))
-        cell_rows = max(cell_rows, hashing.bucket_rows)
-        n_cells, n_hashes = math.ceil(entries / cell_rows), max((size // hashing.bucket_rows).bit_length(), 1)
-        self._k, self._id_type = k, dict(vectors.dtypes)["id"]
-        self._tables = tables = HashTables(dims, max_norm, hashing.n_tables, n_hashes, n_cells, hashing.seed)
+        cell_rows = max(hashing.cell_values // dims, hashing.bucket_rows)
+        self._n_cells = n_cells = math.ceil(size / cell_rows)
+        self._n_pages = n_pages = math.ceil(n_cells / _CELLS_PER_PAGE)
+        n_hashes = max((size // hashing.bucket_rows).bit_length(), 1)
+        self._tables = tables = HashTables(dims, max_norm, hashing.n_tables, n_hashes, n_pages, hashing.seed)
+        self._k, self._hashing, self._id_type = k, hashing, dict(vectors.dtypes)["id"]
+        self._asked, self._takes_turns = asked, asked.count() > hashing.cell_visits
 
         buckets = F.arrow_udf(lambda vector: tables.buckets(vector), "array<long>")("vector")
-        entered = stored.select("*", F.posexplode(buckets).alias("table", "bucket"))
-        entered = derive(entered, cell=f"pmod(bucket, {n_cells})")
-        self._shares = materialize(entered.groupBy("cell").agg(*named(shares=f"ceil(count(*) / {2 * cell_rows})")))
-        shared = balanced_join(entered, self._shares, ["cell"], spread_by=["id"])
-        self._members = derive(shared, share="pmod(xxhash64(id), shares)").drop("shares")
+        members = derive(vectors.withColumn("bucket", buckets), cell=f"pmod(xxhash64(bucket[0]), {n_cells})")
+        if n_cells > 2:
+            sizes = members.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {2 * cell_rows})"))
+            members = balanced_join(members, materialize(sizes.where("parts > 1")), ["cell"], "left", spread_by=["id"])
+            members = derive(members, cell=f"cell + {n_cells} * pmod(xxhash64(id), nvl(parts, 1))").drop("parts")
+        self._members = members
+        self._directory = members.groupBy("cell").applyInArrow(
+            lambda cell: directory_pages(cell, n_pages), "page long, cell long, keys array<long>, numbers array<int>"
+        )
 
-    def probe(self, queries: DataFrame, first_probes: int, goal: Goal | None = None) -> DataFrame:
+    def probe(self, queries: DataFrame, goal: Goal | None = None) -> DataFrame:
         """The best ``hits`` of each query that reach its ``floor``."""
-        tables, k, types = self._tables, self._k, dict(queries.dtypes)
+        tables, k, query_type = self._tables, self._k, dict(queries.dtypes)["query_id"]
+        found = self._meet(
+            self._members,
+            self._visits(queries, goal),
+            "cell",
+            lambda members, visits: best_in_cell(members, visits, tables, k),
+            f"query_id {query_type}, cell long, hits array<struct<loss: double, id: {self._id_type}>>",
+        )
+        if self._n_cells > _CELLS_PER_MERGE:
+            found = _merged(found, k, f"cell div {_CELLS_PER_MERGE}")
+        return _merged(found, k)
+
+    def _visits(self, queries: DataFrame, goal: Goal | None) -> DataFrame:
+        """Each query once for every ``cell`` that it must visit, with the ``numbers`` of its buckets there."""
+        tables, first_probes, one_page = self._tables, self._hashing.first_probes, self._n_pages == 1
+        max_listed = self._hashing.max_listed // min(self._n_pages, _MOST_PAGES_SHARING)
         # By the id itself, Spark would keep the few partitions that it coalesces a join of so few bytes into.
-        visits = queries.repartition(shuffle_partitions(queries), F.xxhash64("query_id")).mapInArrow(
-            lambda batches: tables.visits(batches, first_probes, goal),
-            f"query_id {types['query_id']}, vector {types['vector']}, floor double, cell long, buckets array<long>",
+        lookups = grouped_on_all_cores(queries, [F.xxhash64("query_id")], self._asked).mapInArrow(
+            lambda batches: tables.lookups(batches, first_probes, goal),
+            f"{queries.schema.toNullable().toDDL()}, page long, keys array<long>",
         )
-        visits = balanced_join(visits, self._shares, ["cell"], spread_by=["query_id"])
-        visits = derive(visits, share="explode(sequence(0L, shares - 1))").drop("shares")
-        found = (
-            self._members.groupBy("cell", "share")
-            .cogroup(visits.groupBy("cell", "share"))
-            .applyInArrow(
-                lambda members, visitors: tables.best_in_cell(members, visitors, k),
-                f"query_id {types['query_id']}, cell long, hits array<struct<loss: double, id: {self._id_type}>>",
-            )
+        # Several pages may name the same cell, so the vectors then join the visits only once these are merged.
+        carried = queries.select(queries.columns if one_page else ["query_id"]).schema.toNullable()
+        visits = self._meet(
+            self._directory,
+            lookups.select(*carried.names, "page", "keys"),
+            "page",
+            lambda page, asking: route(page, asking.select([*carried.names, "keys"]), max_listed),
+            f"{carried.toDDL()}, cell long, numbers array<int>",
         )
-        return _merged(_merged(found, k, f"cell div {_CELLS_PER_MERGE}"), k)
+        if one_page:
+            return visits
+        merged = visits.repartition("query_id").groupBy("query_id", "cell")
+        return merged.agg(*named(numbers="flatten(collect_list(numbers))")).join(queries, "query_id")
+
+    def _meet(
+        self, hosts: DataFrame, guests: DataFrame, place: str, kernel: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        """Run a kernel on both sides of each ``place``. Too many queries take turns at copies of it."""
+        keys = [place]
+        if self._takes_turns:
+            guests, keys = materialize(guests), [place, "turn"]
+            turns = guests.groupBy(place).agg(*named(turns=f"ceil(count(*) / {self._hashing.cell_visits})"))
+            turns = materialize(turns.where("turns > 1"))
+            guests = balanced_join(guests, turns, [place], "left", spread_by=["query_id"])
+            guests = derive(guests, turn="pmod(xxhash64(query_id), nvl(turns, 1))").drop("turns")
+            hosts = hosts.join(turns, place, "left")
+            hosts = derive(hosts, turn="explode(sequence(0L, nvl(turns, 1) - 1))").drop("turns")
+        return hosts.groupBy(keys).cogroup(guests.groupBy(keys)).applyInArrow(kernel, schema)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -122,6 +172,16 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+def _without_surplus_copies(stored: DataFrame, n_ids: int) -> DataFrame:
+    """Beyond its first ids, a copy of a vector loses every tie. Only vectors with that many rows are shuffled here."""
+    hashed = derive(stored, digest="xxhash64(vector)")
+    if (frequent := hashed.groupBy("digest").count().where(f"count > {n_ids}").select("digest")).isEmpty():
+        return stored
+    suspects, others = split_by_keys(hashed, "digest", materialize(frequent))
+    numbered = derive(suspects.distinct(), copy="row_number() OVER (PARTITION BY vector ORDER BY id)")
+    return others.select("id", "vector").union(materialize(numbered.where(f"copy <= {n_ids}").select("id", "vector")))
+
+
 def _merged(found: DataFrame, k: int, *within: str) -> DataFrame:
     """The best ``k`` distinct ``hits`` of each query."""
     groups = found.groupBy("query_id", *map(F.expr, within))
