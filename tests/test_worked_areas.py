@@ -1,6 +1,7 @@
 """Areas, habitats and territories, on cases that can be worked out by hand or by brute force."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from tests import brute_force
 from tests.rows import day, frame, hour, positions, records, ring, rounded, run, square, tuples
 from trackframe.functions.geometry import RING_TYPE
+from trackframe.kernels import cover
 from trackframe.kernels.cover import covered_areas, union_sides
-from trackframe.operators import areas, home_ranges, spatial, summaries, territory_reports
+from trackframe.operators import areas, habitats, home_ranges, spatial, summaries, territory_reports
 from trackframe.operators.habitats import habitat_selection
 from trackframe.operators.territories import cooccurrence
 
@@ -96,6 +98,36 @@ def test_the_cover_of_tangled_rings_matches_a_fine_grid(seed):
     assert covered_areas(home, union, 100)["covered_m2"].to_pylist() == [pytest.approx(expected, rel=0.005)]
 
 
+def ragged_outlines(count: int) -> list[list[list[float]]]:
+    """Made-up outlines of a dozen vertices that crowd the middle of the first map tile, and reach beyond it."""
+    rng = np.random.default_rng(7)
+    angles, radii = np.sort(rng.uniform(0, 2 * np.pi, (count, 12))), rng.uniform(20, 120, (count, 12, 1))
+    return (rng.normal(512, 130, (count, 1, 2)) + radii * np.stack([np.cos(angles), np.sin(angles)], axis=2)).tolist()
+
+
+def test_uniting_halves_first_keeps_the_work_nearly_in_proportion_to_the_outlines():
+    edges_read = []
+    for count in (100, 400):
+        rings = [{"tile_x": 0, "tile_y": 0, "ring": ring(*each)} for each in ragged_outlines(count)]
+        with mock.patch.object(cover, "_x_at", wraps=cover._x_at) as read:
+            union_sides(pa.Table.from_pylist(rings), 1024)
+        edges_read.append(sum(len(call.args[0]) for call in read.call_args_list))
+    assert edges_read[1] < 6 * edges_read[0]
+
+
+def test_a_crowded_tile_is_united_in_many_tasks_and_covers_what_a_fine_grid_does(spark):
+    shapes, corners = ragged_outlines(2000), [(0, 0), (1000, 0), (1000, 900), (0, 900)]
+    outlines = frame(spark, AREAS, [(number, "park", None, ring(*each)) for number, each in enumerate(shapes)])
+    fixes = positions(spark, [("A", at, *place) for at, place in enumerate(corners)])
+    grid, covered = np.moveaxis(np.mgrid[1:1000:2, 1:900:2], 0, 2), np.zeros((500, 450), bool)
+    for each in shapes:
+        box = tuple(slice(max(int(min(axis)) // 2, 0), max(int(max(axis)) // 2 + 1, 0)) for axis in zip(*each))
+        covered[box] |= inside(grid[box].reshape(-1, 2), each).reshape(covered[box].shape)
+    with mock.patch.object(habitats, "UNIONS_PER_TASK", 3):
+        assert habitats.habitat_unions(outlines.select("habitat", "ring")).where("tile_x | tile_y = 0").count() == 8
+    assert tuples(habitat_selection(fixes, outlines), "available_share") == [(pytest.approx(covered.mean(), rel=1e-3),)]
+
+
 def test_available_shares_of_a_study_match_random_points(study):
     found = {row[:3]: row[3] for row in tuples(run(study, "habitat_selection").drop("n_used", "used_share"))}
     outlines = records(study.input("areas").selectExpr(f"{areas.HABITAT_NAME} AS habitat", "ring"))

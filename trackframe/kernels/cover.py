@@ -5,6 +5,7 @@ region lies to the east of the side, and -1 if to the west. Coordinates count fr
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,32 @@ from trackframe.kernels.arrays import expand, run_starts, unpack_points
 # The most cells of a sides-by-sides or sides-by-levels matrix that are worked on at a time.
 _CELLS = 2**20
 
+# The crossings of edges grow with the square of their number, so more than this are first united in two halves.
+_EDGES_AT_ONCE = 128
+
 
 def union_sides(areas: pa.Table, side: float) -> pa.Table:
-    """Reduce the ``ring``s of one habitat in one tile to a row with the flattened ``sides`` of their union."""
+    """Reduce some ``ring``s in one tile to their first row, with the flattened ``sides`` of their union instead."""
     edges, ring = _edges(areas["ring"].combine_chunks(), *_corner(areas, side))
-    in_band = (edges[:, 3] > 0) & (edges[:, 1] < side)
-    edges, ring = edges[in_band], ring[in_band]
-    levels = np.unique(np.concatenate([edges[:, 1], edges[:, 3], *_crossing_levels(edges, side)]).clip(0, side))
-    step = max(_CELLS // max(len(edges), 1), 1)
-    sides = [_outer_sides(edges, ring, levels[at : at + step + 1], side) for at in range(0, len(levels) - 1, step)]
-    flat = np.concatenate([np.zeros((0, 5)), *sides]).ravel()
-    return areas.select(["tile_x", "tile_y", "habitat"]).slice(0, 1).append_column("sides", pa.array([flat]))
+    in_tile = (edges[:, 3] > 0) & (edges[:, 1] < side)
+    return _with_sides(areas.drop_columns("ring"), [_union(edges[in_tile], ring[in_tile], side)])
+
+
+def merge_unions(unions: pa.Table, side: float) -> pa.Table:
+    """Reduce rows with ``sides`` to the first of them, with the sides of their union."""
+    sides = unions["sides"].combine_chunks()
+    region = np.repeat(np.arange(len(sides)), sides.value_lengths().to_numpy() // 5)
+    return _with_sides(unions.drop_columns("sides"), [_union(sides.flatten().to_numpy().reshape(-1, 5), region, side)])
+
+
+def in_bands(union: pa.Table, side: float) -> pa.Table:
+    """Cut the ``sides`` of one row into ``n_bands`` level bands of its tile, with a row for each ``band``."""
+    sides, bands = union["sides"][0].values.to_numpy().reshape(-1, 5), []
+    for south, north in pairwise(np.linspace(0, side, union["n_bands"][0].as_py() + 1)):
+        some = sides[(sides[:, 1] < north) & (sides[:, 3] > south)]
+        low, high = np.maximum(some[:, 1], south), np.minimum(some[:, 3], north)
+        bands.append(np.column_stack([_x_at(some, low), low, _x_at(some, high), high, some[:, 4]]))
+    return _with_sides(union.drop_columns("sides"), bands).append_column("band", pa.array(range(len(bands))))
 
 
 def covered_areas(ranges: pa.Table, habitats: pa.Table, side: float) -> pa.Table:
@@ -49,6 +65,23 @@ def covered_areas(ranges: pa.Table, habitats: pa.Table, side: float) -> pa.Table
     return pairs.append_column("covered_m2", pa.array(covered[habitat, row]))
 
 
+def _with_sides(rows: pa.Table, regions: list[np.ndarray]) -> pa.Table:
+    flattened = pa.array([sides.ravel() for sides in regions], pa.list_(pa.float64()))
+    return rows.take([0] * len(regions)).append_column("sides", flattened)
+
+
+def _union(edges: np.ndarray, region: np.ndarray, side: float) -> np.ndarray:
+    """The sides of the union of regions, given in order. Halves are united first, so inner edges drop out early."""
+    if len(edges) > _EDGES_AT_ONCE and region[0] < region[-1]:
+        first = region <= (region[0] + region[-1]) // 2
+        halves = [_union(edges[half], region[half], side) for half in (first, ~first)]
+        edges, region = np.concatenate(halves), np.repeat([0, 1], [len(half) for half in halves])
+    levels = np.unique(np.concatenate([edges[:, 1], edges[:, 3], *_crossing_levels(edges, side)]).clip(0, side))
+    step = max(_CELLS // max(len(edges), 1), 1)
+    sides = [_outer_sides(edges, region, levels[at : at + step + 1], side) for at in range(0, len(levels) - 1, step)]
+    return np.concatenate([np.zeros((0, 5)), *sides])
+
+
 def _corner(rows: pa.Table, side: float) -> tuple[float, float]:
     return rows["tile_x"][0].as_py() * side, rows["tile_y"][0].as_py() * side
 

@@ -1,11 +1,15 @@
 """Habitat selection: each bird's use of a habitat against how much of its home range the habitat covers."""
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions import geometry
 from trackframe.functions.expressions import derive, double, named
-from trackframe.kernels.cover import covered_areas, union_sides
+from trackframe.kernels.cover import covered_areas, in_bands, merge_unions, union_sides
 from trackframe.operators.areas import HABITAT_NAME
 from trackframe.operators.home_ranges import YEAR, central_fixes
 from trackframe.operators.hulls import aggregate_hulls
@@ -13,14 +17,21 @@ from trackframe.operators.joins import balanced_join
 from trackframe.operators.spatial import spatial_join
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import grouped_on_all_cores
 
 TILE_M = 1024.0
+TILE = ("tile_x", "tile_y")
 
 # Home ranges look for mapped tiles in squares of this many tiles a side, so a vast range lists few empty ones.
 TILES_PER_SQUARE = 16
 
 RANGES_PER_TASK = 2000
 
+# A task unites so many outlines of a crowded tile, or so many such unions within one band of it.
+OUTLINES_PER_TASK = 256
+UNIONS_PER_TASK = 16
+MAX_BANDS = 64
+
 MIN_RANGE_M2 = 1.0
 
 # A smaller share of a home range is rounding error.
@@ -46,7 +57,7 @@ def habitat_selection(
         ranges.select(*YEAR, "n_kept", "area_m2", names.alias("names"))
         .transform(derive, habitat="explode(names)")
         .join(used, pair, "left")
-        .join(_covered(ranges, outlines, tile_m), pair, "left")
+        .join(_covered(ranges, habitat_unions(outlines, tile_m), tile_m), pair, "left")
         .fillna(0)
         .selectExpr(
             *pair,
@@ -58,18 +69,37 @@ def habitat_selection(
     )
 
 
-def _covered(ranges: DataFrame, outlines: DataFrame, tile_m: float) -> DataFrame:
-    """The exact ``covered_m2`` of each range by each habitat. A habitat's union is formed once per map tile."""
-    tile, square = ["tile_x", "tile_y"], ["square_x", "square_y"]
-    unions = materialize(
-        _in_tiles(outlines, "ring", tile_m, tile)
-        .groupBy(*tile, "habitat")
-        .applyInArrow(
-            lambda rings: union_sides(rings, tile_m), "tile_x long, tile_y long, habitat string, sides array<double>"
-        )
+def habitat_unions(outlines: DataFrame, tile_m: float = TILE_M) -> DataFrame:
+    """The ``sides`` of each habitat's union, by map tile and level ``band`` of it. ``outlines`` is read twice.
+
+    The outlines of a crowded tile are dealt into shares. Each share's union is cut into bands, and these are merged a
+    few at a time, so no task gets all outlines of a tile or the whole border of their union.
+    """
+    place, tiled = [*TILE, "habitat"], _in_tiles(outlines, "ring", tile_m, TILE).drop("box")
+    sizes = tiled.groupBy(place).agg(*named(n_shares=f"ceil(count(*) / {OUTLINES_PER_TASK})"))
+    crowded = materialize(sizes.where("n_shares > 1"))
+    dealt = derive(
+        balanced_join(tiled, crowded, place, "left", spread_by=["ring"]).fillna(1, ["n_shares"]),
+        share="pmod(xxhash64(ring), n_shares)",
+        n_bands=f"least(n_shares, {MAX_BANDS})",
     )
+    schema = f"{dealt.drop('ring').schema.toNullable().toDDL()}, sides array<double>, band long"
+
+    def united(rows: DataFrame, keys: list[str], unite: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return materialize(grouped_on_all_cores(rows, keys, outlines).groupBy(keys).applyInArrow(unite, schema))
+
+    unions = [united(dealt, [*place, "share"], lambda rings: in_bands(union_sides(rings, tile_m), tile_m))]
+    while not (parts := unions[-1].where("n_shares > 1")).isEmpty():
+        parts = derive(parts, share=f"share div {UNIONS_PER_TASK}", n_shares=f"ceil(n_shares / {UNIONS_PER_TASK})")
+        unions.append(united(parts, [*place, "band", "share"], lambda sides: merge_unions(sides, tile_m)))
+    return reduce(DataFrame.union, unions).where("n_shares = 1").select(*place, "band", "sides")
+
+
+def _covered(ranges: DataFrame, unions: DataFrame, tile_m: float) -> DataFrame:
+    """The exact ``covered_m2`` of each range by each habitat's union."""
+    tile, square = [*TILE, "band"], ["square_x", "square_y"]
     mapped = derive(
-        unions.select(tile).distinct(), **{name: f"floor({at} / {TILES_PER_SQUARE})" for name, at in zip(square, tile)}
+        unions.select(tile).distinct(), **{name: f"floor({at} / {TILES_PER_SQUARE})" for name, at in zip(square, TILE)}
     )
     searching = _in_tiles(ranges.select(*YEAR, "hull"), "hull", tile_m * TILES_PER_SQUARE, square)
     west, south, east, north = (f"floor(box.{end} / {double(tile_m)})" for end in ("west", "south", "east", "north"))
@@ -94,7 +124,7 @@ def _covered(ranges: DataFrame, outlines: DataFrame, tile_m: float) -> DataFrame
     )
 
 
-def _in_tiles(shapes: DataFrame, ring: str, side: float, names: list[str]) -> DataFrame:
+def _in_tiles(shapes: DataFrame, ring: str, side: float, names: Sequence[str]) -> DataFrame:
     """Copy each shape, with its bounding ``box``, into every tile that the box meets."""
     tiled = derive(shapes, box=geometry.bounds(ring))
     for name, ends in zip(names, (("west", "east"), ("south", "north"))):
