@@ -150,6 +150,16 @@ def test_strategies_are_tight_ordered_and_repeatable(study):
     assert ((points - groups.transform("mean").values) ** 2).sum() <= 1.2 * least_k_means_cost(points)
 
 
+def test_strategies_converge_where_that_takes_long(spark):
+    # In a round cloud, the four groups go on turning for many passes.
+    rows = [(f"B{number}", *point) for number, point in enumerate(np.random.default_rng(5).normal(size=(6000, 3)))]
+    fitted = movement_strategies(frame(spark, "ind string, range double, shift double, social double", rows))
+    birds = fitted.individuals.toPandas()
+    gaps = ((birds[list(SCORES)].values[:, None] - np.array(fitted.centres)) ** 2).sum(axis=2)
+    assert max(fitted.iterations) > 50
+    assert (gaps.argmin(axis=1) == birds.strategy).all() and gaps.min(axis=1).sum() == pytest.approx(fitted.cost)
+
+
 def test_few_distinct_birds_each_get_their_own_strategy(spark):
     rows = [("A", 3.0, 0.1, 0.0), ("B", 1.0, 0.1, 0.0), ("C", 1.0, 0.1, 0.0), ("D", 3.0, 0.1, 0.0)]
     found = movement_strategies(frame(spark, "ind string, range double, shift double, social double", rows))

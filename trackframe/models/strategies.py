@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
@@ -19,14 +20,30 @@ SCORES = tuple(f"z_{name}" for name in FEATURES)
 STARTS = 6
 INDIVIDUALS_PER_TASK = 500_000
 
+# A start ends only when no centre moves by more than rounding, in standard deviations. Every pass before that lowers
+# the cost, so it does end; Spark merely insists on some limit.
+SETTLED = 1e-9
+_NO_LIMIT = 2**31 - 1
+
+
+class _Start(NamedTuple):
+    cost: float
+    centres: list[list[float]]
+    iterations: int
+
 
 @dataclass(frozen=True)
 class Strategies:
-    """Individuals with their ``strategy``, each feature's mean and deviation, and the groups' centres in order."""
+    """Individuals with their ``strategy``, each feature's mean and deviation, and the groups' centres in order.
+
+    ``iterations`` are those that each start of k-means took to converge, and ``cost`` is the best one's sum of squares.
+    """
 
     individuals: DataFrame
     scaling: dict[str, dict[str, float]]
     centres: list[list[float]]
+    iterations: list[int]
+    cost: float
 
 
 def strategy_features(daily: DataFrame, shifts: DataFrame, mates: DataFrame) -> DataFrame:
@@ -52,30 +69,33 @@ def movement_strategies(features: DataFrame, k: int = 4) -> Strategies:
     points = checkpoint(derive(ordered, **scores, features=f"array({listed(SCORES)})").drop(*FEATURES))
 
     distinct = sorted(point for (point,) in points.select("features").distinct().limit(k + 1).collect())
-    grouped = derive(points, group=_nearest(distinct if len(distinct) <= k else _best_centres(points, k)))
+    starts = [_Start(0.0, distinct, 0)] if len(distinct) <= k else _converged_starts(points, k)
+    grouped = derive(points, group=_nearest(min(starts).centres))
     means = grouped.groupBy("group").agg(*named(centre=f"array({listed(f'avg({name})' for name in SCORES)})"))
     in_order = sorted((centre, group) for group, centre in means.collect())
     strategy = f"int(array_position(array({listed([*(str(group) for _, group in in_order), '-1'])}), group)) - 1"
     individuals = grouped.selectExpr("ind", *SCORES, f"{strategy} AS strategy")
-    return Strategies(individuals, scaling, [centre for centre, _ in in_order])
+    centres, iterations = [centre for centre, _ in in_order], [start.iterations for start in starts]
+    return Strategies(individuals, scaling, centres, iterations, min(starts).cost)
 
 
 def _standardised(feature: str, mean: float | None, deviation: float) -> str:
     return f"({feature} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
 
 
-def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
+def _converged_starts(points: DataFrame, k: int) -> list[_Start]:
     vectors = points.select(array_to_vector(points.features).alias("features"))
 
-    def attempt(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, seed=seed, maxIter=50).fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+    def attempt(seed: int) -> _Start:
+        model = KMeans(k=k, seed=seed, maxIter=_NO_LIMIT, tol=SETTLED).fit(vectors)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return _Start(model.summary.trainingCost, centres, model.summary.numIter)
 
     with ThreadPoolExecutor(STARTS) as pool:
         attempts = [
             pool.submit(inheritable_thread_target(points.sparkSession)(attempt), seed) for seed in range(STARTS)
         ]
-    return min(done.result() for done in attempts)[1]
+    return [done.result() for done in attempts]
 
 
 def _nearest(centres: list[list[float]]) -> str:

@@ -87,7 +87,8 @@ def movement_strategies(spark: SparkSession, input_dir: str, **options) -> DataF
     fitted = strategies.movement_strategies(
         strategies.strategy_features(study.table("daily_range"), roost_shifts(roosts), mates)
     )
-    _save_report(study, "movement_strategies", {"scaling": fitted.scaling, "centres": fitted.centres})
+    convergence = {"iterations": fitted.iterations, "cost": fitted.cost}
+    _save_report(study, "movement_strategies", {"scaling": fitted.scaling, "centres": fitted.centres} | convergence)
     return fitted.individuals
 
 
