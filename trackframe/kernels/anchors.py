@@ -1,21 +1,40 @@
-"""Grouping a day's fixes around anchors. Each anchor depends on the one before, so a day is read in order."""
+"""Grouping a day's fixes around anchors. Each anchor depends on the one before, so all days advance side by side."""
 
-import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
+from trackframe.kernels.arrays import BUFFER_ROWS, buffered, group_codes, run_starts
 
-def mark_anchors(batches: Iterable[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
+# A round looks at about this many fixes, so the fewer stretches are left, the farther each looks ahead.
+_FIXES_PER_ROUND = 4096
+_MAX_AHEAD = 256
+
+
+def mark_anchors(batches: Iterable[pa.RecordBatch], radius: float, rows: int = BUFFER_ROWS) -> Iterator[pa.RecordBatch]:
     """Add each fix's ``anchor`` time to a stream sorted by ``ind`` and ``micros``, with ``day``, ``x`` and ``y``."""
-    current, anchor, place = None, None, None
-    for batch in batches:
-        ind, day, micros, x, y = (
-            batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("ind", "day", "micros", "x", "y")
-        )
-        anchors = []
-        for track_day, time, point in zip(zip(ind, day), micros, zip(x, y)):
-            if track_day != current or math.dist(point, place) > radius:
-                current, anchor, place = track_day, time, point
-            anchors.append(anchor)
-        yield batch.append_column("anchor", pa.array(anchors, pa.int64()))
+    last_anchor: list[pa.Table] = []
+    for fresh in buffered(batches, rows):
+        fixes = pa.concat_tables([*last_anchor, fresh])
+        new_day = run_starts(group_codes(fixes, ["ind", "day"]))
+        is_anchor = _anchors(fixes["x"].to_numpy(), fixes["y"].to_numpy(), new_day, radius)
+        anchor = np.flatnonzero(is_anchor)[np.cumsum(is_anchor) - 1]
+        yield from fixes.append_column("anchor", fixes["micros"].take(anchor)).slice(len(last_anchor)).to_batches()
+        last_anchor = [fixes.take(anchor[-1:])]
+
+
+def _anchors(x: np.ndarray, y: np.ndarray, new_day: np.ndarray, radius: float) -> np.ndarray:
+    """A step of over twice the radius leaves any anchor, which cuts the days into more and shorter stretches."""
+    is_anchor = new_day | np.append(True, np.hypot(np.diff(x), np.diff(y)) > 2.001 * radius)
+    anchor = np.flatnonzero(is_anchor)
+    at, last = anchor + 1, np.append(anchor[1:], len(x)) - 1
+    while len(running := np.flatnonzero(at <= last)):
+        anchor, at, last = anchor[running], at[running], last[running]
+        width = min(_FIXES_PER_ROUND // len(at) + 1, _MAX_AHEAD)
+        ahead = np.minimum(at[:, None] + np.arange(width), last[:, None])
+        beyond = np.sqrt((x[ahead] - x[anchor, None]) ** 2 + (y[ahead] - y[anchor, None]) ** 2) > radius
+        leaves = beyond.any(axis=1)
+        anchor = np.where(leaves, at + beyond.argmax(axis=1), anchor)
+        at, is_anchor[anchor] = np.where(leaves, anchor + 1, at + width), True
+    return is_anchor
