@@ -36,6 +36,9 @@ SCALE_SENSITIVE = [
     "area_centroids",
     "area_nearest_site",
     "dyad_association",
+    "dyad_attraction",
+    "visitor_counts",
+    "candidate_review",
 ]
 
 

@@ -1,7 +1,16 @@
 """Meetings and groups, on cases small enough to work out by hand."""
 
+import math
+import random
+from collections import defaultdict
+from itertools import combinations, permutations
+from statistics import mean, pvariance
+
+import pytest
+
 from tests.rows import START, hour, positions, tuples
 from trackframe.operators import social
+from trackframe.operators.attraction import dyad_attraction
 
 # The first hour from START at which a new 64-hour mask begins.
 EDGE = -int(START.timestamp() // 3600) % 64
@@ -36,3 +45,27 @@ def test_groups_need_meetings_on_three_dates_and_reach_through_a_shared_member(s
     assert tuples(social.social_groups(social.hourly_dyads(hours), hours)) == [
         ("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1), ("D", "D", 1, 0)
     ]
+
+
+def test_birds_that_move_together_attract_and_birds_that_share_a_roost_do_not(spark):
+    places = {"A": [0, 100, 200], "B": [25, 100, 200, 0], "C": [900] * 3, "D": [900] * 3}
+    rows = [(ind, 24 * number, x, 0) for ind in places for number, x in enumerate(places[ind])]
+    # Another hour of the day, another month and another year each form a group of their own.
+    rows += [(ind, at, 500, 0) for ind in "CD" for at in (1, 24 * 30, 24 * 365)] + [("A", 72, None, None)]
+    assert tuples(dyad_attraction(hourly(spark, rows))) == [("A", "B", 3, 1, 1, 3), ("C", "D", 6, 6, 0, 1)]
+
+
+def test_chance_equals_trying_every_shuffle(spark, as_if_huge):
+    draw, times = random.Random(1), [24 * date + at for date in range(25, 36) for at in (0, 23)]
+    tracks = {ind: {at: 20 * draw.randrange(6) for at in draw.sample(times, 18)} for ind in "ABCDEF"}
+    expected = []
+    for one, other in combinations(tracks, 2):
+        groups = defaultdict(list)
+        for at in tracks[one].keys() & tracks[other].keys():
+            groups[hour(at).month, hour(at).hour].append(at)
+        near = {(at, to) for at, x in tracks[one].items() for to in tracks[other] if abs(x - tracks[other][to]) <= 25}
+        counts = [[len(near & {*zip(group, order)}) for order in permutations(group)] for group in groups.values()]
+        met, chance = sum(each[0] for each in counts), sum(map(mean, counts))
+        expected.append(pytest.approx((one, other, met, chance, math.sqrt(sum(map(pvariance, counts))), met / chance)))
+    rows = [(ind, at, x, 0) for ind in tracks for at, x in tracks[ind].items()]
+    assert tuples(dyad_attraction(hourly(spark, rows))) == expected

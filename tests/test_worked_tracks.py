@@ -1,11 +1,20 @@
 """Steps, audits, ranges and revisions, on cases small enough to work out by hand."""
 
+import math
 from datetime import date
 
-from tests.rows import day, frame, hour, positions, rounded, tuples
-from trackframe.operators import ranges, revisions, spikes, stops, summaries, tag_health
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tests.rows import AS_IF_HUGE, day, frame, hour, positions, rounded, session_settings, tuples
+from trackframe.functions.projection import unproject
+from trackframe.kernels.anchors import mark_anchors
+from trackframe.operators import gps_error, ranges, revisions, spikes, stops, summaries, tag_health
 from trackframe.operators.register_audit import register_audit
+from trackframe.settings import DEFAULTS
 from trackframe.sources.schemas import FIX_ARCHIVE, INPUTS, REGISTER, ddl
+from trackframe.sources.scratch import materialize
 
 
 def test_steps_skip_unlocated_fixes(spark):
@@ -70,6 +79,49 @@ def test_a_stop_keeps_to_30_m_of_its_anchor_for_15_minutes_within_one_date(spark
     ]
 
 
+@pytest.mark.parametrize("buffer_rows", [1, 700, 10**6])
+def test_days_advancing_side_by_side_find_the_anchors_of_reading_fix_by_fix(buffer_rows):
+    rng, sizes = np.random.default_rng(1), [1, 2, 3000, *[40] * 60]
+    steps = rng.choice([0, 6, 18, 24, 61], (sum(sizes), 2), p=[0.9, 0.07, 0.01, 0.01, 0.01])
+    x, y = (steps * rng.choice([-1.0, 1.0], steps.shape)).cumsum(axis=0).T
+    days, expected = np.repeat(np.arange(len(sizes)), sizes), [0]
+    for fix in range(1, len(days)):
+        stays = days[fix] == days[last := expected[-1]] and math.hypot(x[fix] - x[last], y[fix] - y[last]) <= 30
+        expected.append(last if stays else fix)
+    fixes = pa.table({"ind": (days // 2).astype(str), "day": (days + 1) // 2, "micros": range(len(x)), "x": x, "y": y})
+    marked = pa.Table.from_batches(mark_anchors(fixes.to_batches(37), 30.0, buffer_rows))
+    assert marked["anchor"].to_pylist() == expected
+
+
+def test_stops_of_any_birds_form_sites_that_are_numbered_by_their_first_stop(spark):
+    places = {"A": [500, 0, 2000], "B": [20, 530, 2010], "C": [40, 560, 591]}
+    rows = [(ind, 8 + n + at, x, 0) for ind in places for n, x in enumerate(places[ind]) for at in (0, 0.5)]
+    sited = stops.with_stop_sites(stops.daytime_stops(positions(spark, rows, sunpos="day")))
+    # Only B's stops at 20 and 530 have two others within 30 m, and the first of them names the first site.
+    assert tuples(sited, "x", "site_no") == [
+        (0, 0), (20, 0), (40, 0), (500, 1), (530, 1), (560, 1), (591, -1), (2000, -1), (2010, -1)
+    ]
+
+
+@pytest.mark.parametrize(("tuning", "times"), [({}, 1), (AS_IF_HUGE, 30)])
+def test_errors_are_measured_from_where_each_fallen_tag_lies(spark, tuning, times):
+    lying = [(0, 0.5), (0, 0.9), (-3, 1.0), (4, 1.9), (-20, 1.2), (30, 1.5)]
+    lying += [(0, None), (-1, math.nan), (2, -1), (0, 99)]
+    events = [("A001", 11, "GPRS", 7, *each) for each in lying * times] + [("A001", 11, None, None, 900, 10)] * 10
+    # Too few events of a tag, one sent at the very time of the loss, a fallback copy, and a tag that was never lost.
+    events += [("A001", 11, "GPRS", 8, 0, 5)] * 9 + [("A001", 10, "GPRS", 8, 0, 5), ("A001", 11, "SMS", 8, 0, 5)]
+    events += [("A001", 11, "GPRS", 8, None, 5)] + [("B002", 11, "GPRS", 9, 0, 5)] * 10
+    schema = "event_id long, raw_id string, ts timestamp, protocol string, tag_id long, east double, hdop double"
+    rows = frame(spark, schema, 2 * [(number, ind, hour(at), *rest) for number, (ind, at, *rest) in enumerate(events)])
+    fixes = unproject(rows.selectExpr("*", "6e5 + east AS x", "1.1e6 AS y", "0D AS battery"), DEFAULTS.projection)
+    register = frame(spark, ddl(REGISTER), [{"ind": "A001", "tag_lost": hour(10)}, {"ind": "B002"}])
+    with session_settings(spark, tuning):
+        errors = materialize(gps_error.still_tag_errors(materialize(fixes.drop("x", "y")), register))
+        found = tuples(gps_error.gps_error_profile(errors))
+    expected = [(-1, 3 * times, 1, 1, 2, 1), (0, 2 * times, 1, 0, 0, 1), (1, 4 * times, 1, 12, 30, 0.75)]
+    assert found == [pytest.approx(row, abs=1e-4) for row in [*expected, (10, 10 + times, 2, 0, 0, 1)]]
+
+
 def test_the_audit_finds_contradictions_and_the_likely_owner_of_a_mistyped_id(spark):
     events = [
         (1, "A001 old", -24 * 40, 7), (2, "A001 new", 0, 7), (2, "A001 new", 0, 7), (3, "A001 new", 11, 8),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.operators import social
+from trackframe.operators import attraction, social
 from trackframe.plans.tracks import clean_tracks, resample_hourly
 
 
@@ -22,6 +22,11 @@ def dyad_association(spark: SparkSession, input_dir: str, **options) -> DataFram
     return social.dyad_association(social.hourly_dyads(hourly), hourly)
 
 
+def dyad_attraction(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Tell pairs that seek each other's company from pairs that merely use the same places at the same time of day."""
+    return attraction.dyad_attraction(resample_hourly(spark, input_dir, **options))
+
+
 def dyad_bouts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Join the hours that two individuals spent together into unbroken bouts."""
     return social.dyad_bouts(hourly_dyads(spark, input_dir, **options))

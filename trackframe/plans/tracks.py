@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.functions.solar import SUN_TIMES, with_sun_times
-from trackframe.operators import cleaning, loading, ranges, resampling, spikes, summaries, tag_health
+from trackframe.operators import cleaning, gps_error, loading, ranges, resampling, spikes, summaries, tag_health
 from trackframe.operators import register_audit as auditing
 from trackframe.operators import trajectories as lines
 from trackframe.plans.study import Study
+from trackframe.sources.scratch import materialize
 from trackframe.sources.track_archive import read_archive
 
 DEFAULT_SLICE = {"cohorts": ("2020",), "start": date(2020, 9, 1), "end": date(2021, 3, 31)}
@@ -103,6 +104,14 @@ def register_audit(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     return auditing.register_audit(fixes, study.input("individuals"), study.settings)
 
 
+def gps_error_profile(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Measure real GPS error by reported precision on fallen tags, to judge the matching radius and the smoothing."""
+    study = Study(spark, input_dir, **options)
+    fixes = study.input("fixes", event_id="bigint", tag_id="bigint", hdop="double")
+    errors = materialize(gps_error.still_tag_errors(fixes, study.input("individuals"), study.settings))
+    return gps_error.gps_error_profile(errors, study.settings.communal_radius_m)
+
+
 def tag_survival(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Show how fast each cohort drops out of tracking."""
     return tag_health.tag_survival(clean_tracks(spark, input_dir, **options))
