@@ -1,5 +1,7 @@
 """Exact deduplication, and the Bloom filters that keep most rows out of its shuffle."""
 
+import random
+from collections import defaultdict
 from hashlib import sha256
 
 import duckdb
@@ -70,6 +72,24 @@ def test_splitting_by_keys_misses_none(spark):
     assert 500 == suspects.where("id % 100 = 0").count() <= suspects.count() < 700
 
 
+def plain_copies(texts: dict[int, str]) -> list[tuple]:
+    groups = defaultdict(list)
+    for doc_id, text in sorted(texts.items(), key=lambda row: (-len(row[1]), row[0])):
+        groups[b"".join(text.encode().split())].append(doc_id)
+    return sorted(
+        (doc_id, ids[0], len(ids), doc_id == ids[0], sha256(content).hexdigest())
+        for content, ids in groups.items()
+        for doc_id in ids
+    )
+
+
+def test_groups_equal_those_of_plain_python(spark, corpus_dir, corpus_texts):
+    draw = random.Random(1)
+    jumbles = {number: "".join(draw.choices("aé😀 \t\x0b\x1c\xa0", k=draw.randint(0, 7))) for number in range(4000)}
+    assert tuples(find_copies(documents(spark, jumbles.items()))) == plain_copies(jumbles)
+    assert tuples(queries.exact_copies(spark, corpus_dir)) == plain_copies(corpus_texts)
+
+
 def test_the_job_agrees_with_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")

@@ -77,3 +77,11 @@ def test_held_out_documents_are_recognised(spark, corpus_dir):
     assert all(row["held_out"] == (crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in found)
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, corpus_dir, tmp_path):
+    docs = queries.read_table(spark, corpus_dir, "documents")
+    relabelled = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang")
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (tuples(queries.document_languages(spark, folder)) for folder in (corpus_dir, str(tmp_path)))
+    assert before == after

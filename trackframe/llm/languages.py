@@ -53,7 +53,8 @@ def identify_languages(
     the profile; a missing n-gram costs the profile's size. The score is 1 at distance 0, and 0 if all are missing.
 
     Ties go to the first of the profiles. A text that is null or has no letter is ``und`` with score 0, as are all
-    texts if no language was learned. Very long texts are counted in parts. Rows are independent, and none is shuffled.
+    texts if no language was learned. Very long texts are counted in parts. Rows are independent and none is shuffled,
+    so repeated rows are judged alike and an empty table stays empty.
     """
     return _with_language(docs, profiles, text_col, document_size, "lang_pred", "score")
 
