@@ -1,13 +1,20 @@
 """Main-text extraction on made-up sites."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward, extras_are_untouched, prose
 from tests.rows import frame, tuples
-from trackframe.llm import queries
+from trackframe.llm import main_text, queries
+from trackframe.llm.kernels.style_tree import outline
 from trackframe.llm.main_text import extract_main_text
 
 SCHEMA = "page_id long, url string, html string"
@@ -38,6 +45,123 @@ def test_entropy_alone_removes_a_template_that_the_markup_does_not_name(spark, a
     assert alone.startswith("Bird News\n")
 
 
+# Each layout is a host of its own. {t} is a page's title, {a} to {c} are its paragraphs, and {x} and {y} are other
+# texts that only this page has. With each layout goes what must be left of it.
+LAYOUTS = {
+    "a-wrapper-named-like-furniture": (
+        '<div>Bird News</div><div class="content-sidebar-wrap"><h2>{t}</h2><p>{a}<p>{b}</div>', "{t}|{a}|{b}"
+    ),
+    "an-article-in-a-sidebar": ('<div>Bird News</div><aside class="sidebar"><p>{a}<p>{b}</aside>', "{a}|{b}"),
+    "a-body-with-a-modifier": ('<main><h1>{t}</h1><div class="post-body share-enabled"><p>{a}</div></main>', "{t}|{a}"),
+    "sections-named-after-their-titles": (
+        '<article><h1>{t}</h1><p>{a} {a}<section id="social-behaviour"><h2>Social behaviour</h2><p>{b}</section>'
+        '<h2 id="related-work">Related work</h2><p>{c}<section id="discussion"><h2>Discussion</h2><p>{x}</section>',
+        "{t}|{a} {a}|Social behaviour|{b}|Related work|{c}|Discussion|{x}",
+    ),
+    "bare-paragraphs": ("<p>Bird News<h1>{t}</h1><p>{a}<p>Advertisement<p>{b}<p>Est. 1999", "{t}|{a}|{b}"),
+    "all-in-one-box": ("<nav>Home</nav><div><h1>Bird News</h1><h2>{t}</h2><p>{a}<p>Est. 1999</div>", "{t}|{a}"),
+    "a-notice-that-closes-the-article": ("<nav>Home</nav><article><h1>{t}</h1><p>{a}<p>&copy; Bird News", "{t}|{a}"),
+    **{
+        f"{n}-like-siblings": (
+            "".join(f"<div>Box {box}</div>" if box != 2 else "<div><p>{a}<p>{b}</div>" for box in range(n)), "{a}|{b}"
+        )
+        for n in (6, 7, 50)
+    },
+    "siblings-that-come-and-go": ("{notices}<div>Bird News</div><div>{a}</div><div>{b}</div><div>End</div>", "{a}|{b}"),
+    "hidden-and-drawn-inline": (
+        '<p>{a}<span hidden>no <span>nor</span> this</span> <svg><text>1</text></svg>and <span class="ad">{x}</span>'
+        '<input hidden><svg/>{b}<p>{c}<b style="display: none">unclosed<p>{y}',
+        "{a} and {b}|{c}|{y}",
+    ),
+    "named-comments-longer-than-the-article": (
+        '<div><h1>{t}</h1><p>{a}</p><div class="discussion"><p>{x} {x}<p>{y} {y}</div></div>', "{t}|{a}"
+    ),
+    "unnamed-comments": (
+        '<div><h1>{t}</h1><p>{a}<p>{b}<p>{c}</div>'
+        '<div class="k"><div class="m">{x}</div><div class="m">{y}</div></div>',
+        "{t}|{a}|{b}|{c}",
+    ),
+    "long-comments-under-a-heading": (
+        "<main><h1>{t}</h1><p>{a}<section><h2>2 responses</h2><p>{x} {x}<p>{y} {y}</section></main>", "{t}|{a}"
+    ),
+    "long-comments-to-reply-to": (
+        "<div><h1>{t}</h1><p>{a}</div><div><p>{x} {c}<p><a>Reply</a></div><div><p>{y}<p><a>Reply</a></div>", "{t}|{a}"
+    ),
+    "a-lead-before-the-marked-article": (
+        '<div class="hero"><h1>{t}</h1><p>{c}</div><article><p>{a}<p>{b}</article><div>{x}</div>', "{t}|{c}|{a}|{b}"
+    ),
+    "unnamed-breadcrumbs": ("<div><a>Home</a> &gt; {t}</div><div><h1>{t}</h1><p>{a}</div>", "{t}|{a}"),
+    "a-title-alone": ("<nav>Home</nav><article><h1>{t}</h1></article><footer>{x}</footer>", "{t}"),
+    "one-article-on-every-page": ('<div class="ad">{x}</div><article><h1>Crows</h1><p>Caw.</article>', "Crows|Caw."),
+    "unnamed-adverts-that-rotate": ("<div><h1>{t}</h1><p>{a}</p><div>{advert}</div><p>{b}</div>", "{t}|{a}|{b}"),
+    "an-article-in-several-boxes": (
+        '<header><h1>{t}</h1><p>Bird News</header><div class="one"><p>{a}<p>{b}</div><div class="two"><p>{c}</div>',
+        "{t}|{a}|{b}|{c}",
+    ),
+    "tables-and-references": (
+        "<article><h1>{t}</h1><p>{a}<table><tr><th>Site<tr><td>{b}</table>"
+        "<ul><li><a>{c}</a><li><a>{x}</a><li><a>{y}</a></ul><ul><li><a>Print</a><li><a>Mail</a><li><a>Top</a></ul>",
+        "{t}|{a}|Site|{b}|{c}|{x}|{y}",
+    ),
+}
+
+
+def filled(layout: str, page: int) -> str:
+    own = {name: " ".join(prose(3 if name == "t" else 14, 10 * page + at)) for at, name in enumerate("tabcxy")}
+    notices = "".join(f"<div>Notice {number}</div>" for number in range(page % 4 * 3))
+    return layout.format(**own, notices=notices, advert=f"Buy seed mix number {page % 5} today")
+
+
+@pytest.fixture(scope="module")
+def layout_texts(spark) -> dict[str, list[str]]:
+    pages = [(f"https://{name}.example/", filled(LAYOUTS[name][0], page)) for name in LAYOUTS for page in range(30)]
+    texts = extracted(spark, pages)
+    return {name: texts[30 * number :][:30] for number, name in enumerate(LAYOUTS)}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_exactly_the_article_is_left(layout_texts, name):
+    assert layout_texts[name] == [filled(LAYOUTS[name][1], page).replace("|", "\n") for page in range(30)]
+
+
+def test_the_tree_equals_merging_a_hosts_pages_in_plain_python(spark, as_if_huge):
+    hosts = ["hot" if seed % 3 else f"host{seed % 4}" for seed in range(240)]
+    sources = [f"{host}\n{unlabelled_page(seed % 200)}" for seed, host in enumerate(hosts)]
+    outlines = pa.table(outline(pa.array(sources)), ["digest", "nodes", "blocks", "lines"])
+    pages = list(dict(zip(sources, outlines.to_pylist())).values())
+    repeats = Counter(key for page in pages for key in {block["key"] for block in page["blocks"]})
+    styles, texts = defaultdict(Counter), defaultdict(list)
+    for page in pages:
+        for number, node in enumerate(page["nodes"]):
+            styles[node["key"]][node["style"]] += 1
+            if own := [(each["chars"], repeats[each["key"]]) for each in page["blocks"] if each["node"] == number]:
+                texts[node["key"]].append((sum(chars / n for chars, n in own), min(n for _, n in own)))
+    expected = {key: (seen, None, None, None, None) for key, seen in repeats.items() if seen > 1}
+    for key, counts in styles.items():
+        seen, content = counts.total(), math.prod(n ** (-1 / len(texts[key])) for _, n in texts[key])
+        entropy = -sum(n / seen * math.log(n / seen, seen) for n in counts.values()) if seen > 1 else 1
+        expected[key] = (seen, len(counts), entropy, content, sum(new for new, _ in texts[key]) / seen)
+    found = tuples(main_text.site_tree(spark.createDataFrame(outlines)))
+    assert {key: pytest.approx(tuple(figures), abs=1e-6) for key, *figures in found} == expected
+
+
+def test_no_text_is_shuffled(spark, as_if_huge):
+    rows = [(seed, "https://a.example/", unlabelled_page(seed)) for seed in range(4000)]
+    found = extract_main_text(frame(spark, SCHEMA, rows))
+    assert [row.text for row in sorted(found.collect())] == ["\n".join(article(seed)) for seed in range(4000)]
+    assert shuffled_columns(found) and not shuffled_columns(found, holding="string")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_pages_keep_their_text_without_names_and_telling_tags(spark, data_dir, scale):
+    pages = spark.read.parquet(str(data_dir / scale / "pages.parquet"))
+    pages = pages.selectExpr("*", "count(*) OVER (PARTITION BY split(url, '/')[2]) AS n_pages").where("n_pages >= 25")
+    neutral = pages
+    for pattern, plain in {"<(/?)(nav|article|footer|div)[^>]*>": "<$1div>", "</?a( [^>]*)?>": "", "h1>": "p>"}.items():
+        neutral = neutral.withColumn("html", F.regexp_replace("html", pattern, plain))
+    assert tuples(extract_main_text(neutral)) == tuples(extract_main_text(pages)) != []
+
+
 def test_markup_guides_a_single_page(spark):
     page = """<!DOCTYPE html><html><head><title>Title</title><style>p {}</style><script>x = "</p>"</script></head>
     <body><form class="has-sidebar"><header><h2>Site</h2></header><div id="cookieNotice">We use cookies</div>
@@ -59,6 +183,7 @@ def test_odd_pages(spark):
         (("https://a.example/", ""), ""),
         (("https://b.example/", "<nav>Home</nav><footer>End</footer>"), ""),
         (("https://f.example/", '<div class="post tag-cookies with-sidebar">Oat cookies</div>'), "Oat cookies"),
+        (("https://g.example/", '<header><h1>Site</h1></header><div class="sidebar"><h2>Jay</h2>Blue'), "Jay\nBlue"),
         ((None, "just text"), "just text"),
         (("not a url", "<p>cut off</p><a href='"), "cut off"),
         (("https://c.example/", "<div>" * 3000 + "deep" + "</span>" * 10), "deep"),

@@ -1,8 +1,17 @@
 """A forgiving reader of HTML that keeps what a site style tree needs: containers, and the text blocks in them."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
+
+# How a branch is weighted if the markup calls it furniture, and if a name only hints at that.
+FURNITURE, HINTED = 0.05, 0.8
+
+# How closely a page itself marks an element as part of its article.
+UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
 # Comments, elements whose content is not text, declarations, and tags. Each may run to the end of a cut-off page.
 _MARKUP = re.compile(
@@ -13,111 +22,178 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name like "has-sidebar" or "tag-cookies" describes an element, and does not say what it is.
 _MODIFIER_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Block elements: running text, lists and tables, the furniture of a page, and other containers.
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption summary thead tbody tr th".split())
+# Block elements: headings, other running text, lists and tables, the furniture of a page, and other containers.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_PROSE = frozenset([*HEADINGS, *"p li dt dd blockquote pre figcaption caption summary thead tbody tr th".split()])
 _LISTS = frozenset("ul ol dl table td figure".split())
-_FURNITURE = frozenset("nav aside footer menu dialog button select template svg".split())
-_BLOCKS = _PROSE | _LISTS | _FURNITURE | set("div section article main header form center details address".split())
+_FURNITURE_TAGS = frozenset("nav aside footer menu dialog form".split())
+_BLOCKS = _PROSE | _LISTS | _FURNITURE_TAGS | set("div section article main header center details address".split())
+
+# Controls and drawings, whose text is not running text, and tags that never hide what follows them.
+_SILENT = frozenset("button select template svg video audio canvas object".split())
+_EMPTY = frozenset("area base body col embed head html img input link meta source track wbr".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words in class names, ids and ARIA roles that mark furniture, and those that mark the article and its parts.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending""".split()
+# Words in class names, ids and ARIA roles: for adverts, for all furniture, for the article, and for any kind of box.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    discussion feedback foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    recommended related replies reply responses search share sharing side sidebar signup social subscribe thread
+    toolbar topbar trending""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_BOX_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content form icons inner item items left links list
+    outer panel posts right section slot stories text tools top unit widget wrap wrapper""".split()
+)
+
+
+class Element(NamedTuple):
+    """What a start tag says. A ``plain`` element is a list, a table or running text, and has no furniture's name."""
+
+    label: str
+    weight: float
+    marked: int
+    plain: bool
+    page_header: bool
+    silent: bool
 
 
 @dataclass(slots=True)
 class Branch:
-    """A container element. ``style`` lists its child containers; ``chars`` and the link counts are of its own text."""
+    """A container element. ``style`` lists the labels of its children, and ``links`` counts its own."""
 
     parent: int
     label: str
-    furniture: bool = False
-    suspect: bool = False
-    in_article: bool = False
-    plain_list: bool = False
-    titled: bool = False
-    style: list[str] = field(default_factory=list)
-    chars: int = 0
+    tag: str
+    weight: float = 1.0
+    marked: int = UNMARKED
+    plain: bool = False
     links: int = 0
-    link_chars: int = 0
+    style: list[str] = field(default_factory=list)
 
 
-def read_page(html: str) -> tuple[list[Branch], list[tuple[int, str]]]:
-    """A page's containers, parents first, and its text blocks in order, each with the number of its container.
+class TextBlock(NamedTuple):
+    """A line of text, the number of its container, and the tag of the block element directly around it."""
 
-    Paragraphs, headings and the like without attributes are content of the container around them.
-    """
-    branches, blocks, pending = [Branch(-1, "body")], [], []
-    stack, open_tags, in_link = [("", 0)], dict.fromkeys(_BLOCKS, 0), False
-
-    def end_block() -> None:
-        if text := " ".join("".join(pending).split()):
-            blocks.append((stack[-1][1], text))
-            branches[stack[-1][1]].chars += len(text)
-        pending.clear()
-
-    def close() -> str:
-        open_tags[tag := stack.pop()[0]] -= 1
-        return tag
-
-    parts = _MARKUP.split(html)
-    pending.append(unescape(parts[0].removeprefix("\ufeff")))
-    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        tag = tag and tag.lower()
-        if tag in _BLOCKS:
-            end_block()
+    branch: int
+    tag: str
+    link_chars: int
+    text: str
+
+
+class _Open(NamedTuple):
+    tag: str
+    branch: int
+    block_tag: str
+    silent: bool
+
+
+class PageReader:
+    """Reads pages one after the other, and remembers the start tags that they share."""
+
+    def __init__(self) -> None:
+        self._element = lru_cache(4096)(_element)
+
+    def read(self, html: str) -> tuple[list[Branch], list[TextBlock]]:
+        """A page's containers, parents first, and its visible text blocks in order.
+
+        Paragraphs, headings and the like without attributes are content of the container around them.
+        """
+        self._branches, self._blocks, self._pending, self._link_chars = [Branch(-1, "body", "body")], [], [], 0
+        self._stack, self._open_tags, in_link = [_Open("", 0, "body", False)], Counter(), False
+        parts = _MARKUP.split(html)
+        self._pending.append(unescape(parts[0].removeprefix("\ufeff")))
+        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+            tag = tag and tag.lower()
+            if tag in _BLOCKS or tag in ("br", "hr") and not self._stack[-1].silent:
+                self._end_block()
+            elif tag == "a":
+                in_link = not closing
+                self._branches[self._stack[-1].branch].links += in_link
             if closing:
-                while open_tags[tag] and close() != tag:
-                    pass
-            elif tag != "svg" or not attributes.endswith("/"):
-                while stack[-1][0] == "p" or tag in _ENDS and stack[-1][0] in _ENDS[tag].split():
-                    close()
-                number = stack[-1][1]
-                if tag not in _PROSE or attributes:
-                    branches.append(_branch(tag, attributes, number, branches[number]))
-                    branches[number].style.append(branches[-1].label)
-                    number = len(branches) - 1
-                branches[number].titled |= tag in ("h1", "main")
-                stack.append((tag, number))
-                open_tags[tag] += 1
-        elif tag == "a":
-            in_link = not closing
-            branches[stack[-1][1]].links += in_link
-        elif tag in ("br", "hr"):
-            end_block()
-        if text:
-            pending.append(unescape(text))
-            if in_link:
-                branches[stack[-1][1]].link_chars += len(pending[-1].strip())
-    end_block()
-    return branches, blocks
-
-
-def _branch(tag: str, attributes: str, number: int, parent: Branch) -> Branch:
-    """Furniture is known by its tag or by being hidden. Names and forms only make a branch a suspect."""
+                self._close(tag)
+            elif tag in _BLOCKS:
+                self._open_block(tag, attributes)
+            elif tag:
+                self._open_inline(tag, attributes)
+            if text and not self._stack[-1].silent:
+                self._pending.append(unescape(text))
+                self._link_chars += in_link and len(" ".join(self._pending[-1].split()))
+        self._end_block()
+        return self._branches, self._blocks
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pending).split()):
+            self._blocks.append(TextBlock(self._stack[-1].branch, self._stack[-1].block_tag, self._link_chars, text))
+        self._pending, self._link_chars = [], 0
+
+    def _open_block(self, tag: str, attributes: str) -> None:
+        self._close("p")
+        while tag in _ENDS and self._stack[-1].block_tag in _ENDS[tag].split():
+            self._close(self._stack[-1].block_tag)
+        (_, number, _, silent), element = self._stack[-1], self._element(tag, attributes)
+        if not (silent := silent or element.silent):
+            parent = self._branches[number]
+            parent.style.append(element.label)
+            if tag not in _PROSE or attributes:
+                marked = max(parent.marked, element.marked)
+                weight = FURNITURE if element.page_header and not marked else element.weight
+                self._branches.append(Branch(number, element.label, tag, weight, marked, element.plain))
+                number = len(self._branches) - 1
+        self._push(_Open(tag, number, tag, silent))
+
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        """Only an inline element that hides its text is followed, with those of its name inside it."""
+        if tag in _SILENT or self._open_tags[tag] or attributes and _TELLING_ATTRIBUTE.search(attributes):
+            has_content = tag not in _EMPTY and tag not in ("br", "hr") and not attributes.endswith("/")
+            if has_content and (self._open_tags[tag] or self._element(tag, attributes).silent):
+                self._push(self._stack[-1]._replace(tag=tag, silent=True))
+
+    def _push(self, opened: _Open) -> None:
+        self._stack.append(opened)
+        self._open_tags[opened.tag] += 1
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open element with this tag, if there is one, and all inside it."""
+        closed = None
+        while closed != tag and self._open_tags[tag]:
+            closed = self._stack.pop().tag
+            self._open_tags[closed] -= 1
+
+
+def _element(tag: str, attributes: str) -> Element:
+    """A name says what its last telling word says: "reader-comments-box" is furniture, "social-behaviour" only hints.
+
+    The id of a section or heading is made from its title, so it can name no furniture but comments.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER_NAME.sub("", names))}
-    in_article = parent.in_article or tag in ("article", "main") or values.get("role") == "main"
-    page_header = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(_ARTICLE_WORDS)
+    words, subjects = set(), set()
+    for attribute in ("class", "id", "role"):
+        for name in _MODIFIER_NAME.sub("", values.get(attribute, "")).split():
+            words.update(in_name := [word.lower() for word in _NAME_WORD.findall(name)])
+            subject = [word for word in in_name if word not in _BOX_WORDS][-1:]
+            if attribute != "id" or tag not in ("section", *HEADINGS) or subject == ["comments"]:
+                subjects.update(subject)
+    if tag in _FURNITURE_TAGS or subjects & _FURNITURE_WORDS:
+        weight = FURNITURE
+    else:
+        weight = HINTED if words & _FURNITURE_WORDS else 1.0
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return Branch(
-        number,
-        ".".join([tag, *sorted(words)]),
-        furniture=parent.furniture or tag in _FURNITURE or hidden,
-        suspect=page_header or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
-        in_article=in_article,
-        plain_list=not words and (tag in _LISTS or tag in _PROSE),
+    return Element(
+        label=".".join([tag, *sorted(words)]),
+        weight=weight,
+        marked=IN_ARTICLE if tag == "article" else IN_MAIN if "main" in (tag, values.get("role")) else UNMARKED,
+        plain=weight > FURNITURE and (tag in _LISTS or tag in _PROSE),
+        page_header=(tag == "header" or "header" in subjects) and words.isdisjoint(_ARTICLE_WORDS),
+        silent=hidden or tag in _SILENT or tag not in _BLOCKS and bool(subjects & _ADVERT_WORDS),
     )

@@ -1,120 +1,118 @@
-"""Placing a page in its site's style tree, and choosing the branches of a page layout that stay."""
+"""Placing a page's elements and text blocks in the style tree of its host.
 
+Pages are aligned in two ways. An element is aligned by position: its key follows from its parent's, its label and its
+place among the siblings with that label. A text block is aligned by content: its key follows from its text and the
+tags that lead to it, so it is recognised however many siblings come and go around it.
+"""
+
+import re
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from trackframe.llm.kernels.markup import Branch, read_page
+from trackframe.llm.kernels.markup import FURNITURE, HEADINGS, HINTED, IN_ARTICLE, Branch, PageReader, TextBlock
+
+# A branch with this many links, and this share of its text in them, is a menu.
+MENU_LINKS, MENU_LINK_SHARE = 3, 0.75
+
+# The kind of a heading is its level. These follow: a paragraph, and an item of a list or table, a quote or code.
+PARAGRAPH, ITEM = len(HEADINGS) + 1, len(HEADINGS) + 2
 
-NODE = pa.struct(
-    {"key": pa.int64(), "parent": pa.int32(), "prior": pa.float64(), "plain_list": pa.bool_(), "has_text": pa.bool_()}
+# What opens a box of reader comments, and what closes one of them.
+_COMMENTS_HEADING = re.compile(r"(?:\d+ (?:responses?|replies)|(?:\w+ )?comments?)[\W\d]*", re.IGNORECASE)
+_REPLY_LINK = "reply"
+
+_KINDS = {tag: level for level, tag in enumerate(HEADINGS, start=1)} | dict.fromkeys(
+    "li dt dd th td caption figcaption summary blockquote pre".split(), ITEM
 )
-STYLE = pa.struct({"key": pa.int64(), "style": pa.int64()})
-FEATURE = pa.struct({"key": pa.int64(), "block": pa.int64(), "chars": pa.int32()})
-BLOCK = pa.struct({"node": pa.int32(), "text": pa.string()})
 
-# The prior weight of what lies outside an article that the page itself marks.
-OUTSIDE_ARTICLE = 0.4
 
-# Each further style of a node moves this much of the remaining weight from its content to its presentation.
-STYLE_WEIGHT = 0.1
+class Node(NamedTuple):
+    """A container. ``style`` stands for the arrangement of its children; a ``record`` is one of several namesakes."""
 
-# A branch with this many links, and this share of its text in them, is a menu.
-MENU_LINKS, MENU_LINK_SHARE = 3, 0.75
+    key: int
+    style: int
+    parent: int
+    weight: float
+    marked: int
+    plain: bool
+    record: bool
+
+
+class Block(NamedTuple):
+    """A text block in a node. ``prose`` counts its characters that are neither heading nor link."""
 
-# More siblings with one label than this are items of a list, and share one node of the tree.
-MAX_TOLD_APART = 6
+    key: int
+    node: int
+    kind: int
+    chars: int
+    prose: int
+
+
+NODE = pa.struct(zip(Node._fields, [*2 * [pa.int64()], pa.int32(), pa.float64(), pa.int32(), *2 * [pa.bool_()]]))
+BLOCK = pa.struct(zip(Block._fields, [pa.int64(), *4 * [pa.int32()]]))
 
 
 def outline(pages: pa.Array) -> list[pa.Array]:
-    """What each page adds to the tree: its layout, a digest of its content, its nodes, styles and features."""
-    rows = []
-    for html in pages.to_pylist():
-        branches, blocks = read_page(html)
-        nodes = _nodes(branches)
-        styles = [(node[0], _hash(" ".join(branch.style))) for node, branch in zip(nodes, branches)]
-        features = sorted({(nodes[number][0], _hash(text), len(text)) for number, text in blocks if nodes[number][2]})
-        rows.append((_hash(repr(nodes)), _hash(repr(features)), nodes, styles, features))
-    types = [pa.int64(), pa.int64(), pa.list_(NODE), pa.list_(STYLE), pa.list_(FEATURE)]
+    """For each page, given after a line with its host: a digest, its nodes, its blocks, and their lines of text."""
+    reader, rows = PageReader(), []
+    for page in pages.to_pylist():
+        host, _, html = page.partition("\n")
+        branches, texts = reader.read(html)
+        nodes, blocks = _nodes(branches, texts, _hash(host)), _blocks(branches, texts, _hash(host))
+        digest = _hash(repr([each.key for each in (*nodes, *blocks)]))
+        rows.append((digest, nodes, blocks, "\n".join(block.text for block in texts)))
+    types = [pa.int64(), pa.list_(NODE), pa.list_(BLOCK), pa.large_string()]
     return [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
 
 
-def text_blocks(pages: pa.Array) -> list[pa.Array]:
-    """Each page's layout, and its text blocks with the number of their node in that layout."""
-    read = [read_page(html) for html in pages.to_pylist()]
-    layouts = [_hash(repr(_nodes(branches))) for branches, _ in read]
-    return [pa.array(layouts), pa.array([blocks for _, blocks in read], pa.list_(BLOCK))]
-
-
-def prune(nodes: list[dict], min_importance: float) -> list[bool]:
-    """Whether the text of each node of a layout stays, given the nodes' figures from the whole site.
-
-    The main node is the one to which a page adds the most new text. A branch goes if its importance is below
-    ``min_importance`` times the main node's, unless it leads to the main node or is a plain list or table in it.
-    """
-    chars = [node["chars"] if node["has_text"] and node["prior"] else 0 for node in nodes]
-    own = [node["prior"] * node["content"] for node in nodes]
-    informative = [size * importance for size, importance in zip(chars, own)]
-    new_text = [node["has_text"] * node["prior"] * node["new_chars"] for node in nodes]
-    main = new_text.index(max(new_text))
-    bar, spine = min_importance * own[main], {main}
-
-    branch = [0.0] * len(nodes)
-    for number, node in reversed(list(enumerate(nodes))):
-        if chars[number]:
-            content, weight = informative[number] / chars[number], (1 - STYLE_WEIGHT) ** (node["n_styles"] - 1)
-            branch[number] = max(content, weight * content + (1 - weight) * node["prior"] * node["presentation"])
-        if number:
-            chars[node["parent"]] += chars[number]
-            informative[node["parent"]] += chars[number] * branch[number]
-        if number in spine:
-            spine.add(node["parent"])
-
-    standing, article, stays = {-1}, {main}, []
-    for number, node in enumerate(nodes):
-        if node["plain_list"] and node["parent"] in article:
-            article.add(number)
-        important = number in spine or number in article or branch[number] >= bar
-        if node["prior"] and node["parent"] in standing and important:
-            standing.add(number)
-        stays.append(number in standing and (number in article or own[number] >= bar))
-    return stays
-
-
-def _nodes(branches: list[Branch]) -> list[tuple]:
-    """A branch's key follows from its parent's, its label, and its place among the siblings with that label."""
-    alike, seen, keys = Counter((branch.parent, branch.label) for branch in branches), Counter(), [0]
-    for branch in branches[1:]:
+def _nodes(branches: list[Branch], texts: list[TextBlock], root: int) -> list[Node]:
+    alike, seen, nodes = Counter((branch.parent, branch.label) for branch in branches), Counter(), []
+    comments = _comments(texts)
+    for number, (branch, menu) in enumerate(zip(branches, _menus(branches, texts))):
         seen[kind := (branch.parent, branch.label)] += 1
-        place = f"{seen[kind]}/{alike[kind]}" if alike[kind] <= MAX_TOLD_APART else ""
-        keys.append(_hash(f"{keys[branch.parent]} {branch.label} {place}"))
-    return [
-        (key, branch.parent, prior, branch.plain_list, branch.chars > 0)
-        for key, branch, prior in zip(keys, branches, _priors(branches))
-    ]
-
-
-def _priors(branches: list[Branch]) -> list[float]:
-    """What a page's own markup says of each branch. Entropy cannot tell comments or changing adverts from articles.
-
-    A suspect that holds the title and most of the text is a wrapper around the article, whatever its name.
-    """
-    totals = [
-        [0, 0, 0, 0] if each.furniture else [each.chars, each.links, each.link_chars, each.titled] for each in branches
-    ]
+        key = _hash(f"{branch.label} {seen[kind]}/{alike[kind]}", nodes[branch.parent].key if nodes else root)
+        weight = FURNITURE if number in comments else branch.weight
+        if menu:
+            # Within an article or a paragraph, a run of links may as well be its references.
+            weight = min(weight, HINTED if branch.marked == IN_ARTICLE or branch.tag == "p" else FURNITURE)
+        record = alike[kind] > 1 and branch.label != branch.tag and branch.tag != "p"
+        style = _hash(" ".join(branch.style))
+        nodes.append(Node(key, style, branch.parent, weight, branch.marked, branch.plain and not menu, record))
+    return nodes
+
+
+def _blocks(branches: list[Branch], texts: list[TextBlock], root: int) -> list[Block]:
+    paths, blocks = [root], []
+    for branch in branches[1:]:
+        paths.append(_hash(branch.tag, paths[branch.parent]))
+    for number, tag, link_chars, text in texts:
+        kind = _KINDS.get(tag, PARAGRAPH)
+        prose = max(len(text) - link_chars, 0) if kind >= PARAGRAPH else 0
+        blocks.append(Block(_hash(f"<{tag}>{text}", paths[number]), number, kind, len(text), prose))
+    return blocks
+
+
+def _comments(texts: list[TextBlock]) -> set[int]:
+    """The branches that say in their own first or last line that they hold reader comments."""
+    firsts, lasts = ({block.branch: block for block in order}.values() for order in (reversed(texts), texts))
+    headed = {block.branch for block in firsts if block.tag in HEADINGS[1:] and _COMMENTS_HEADING.fullmatch(block.text)}
+    return headed | {block.branch for block in lasts if block.link_chars and block.text.lower() == _REPLY_LINK}
+
+
+def _menus(branches: list[Branch], texts: list[TextBlock]) -> list[bool]:
+    links, surplus = [branch.links for branch in branches], [0.0] * len(branches)
+    for block in texts:
+        surplus[block.branch] += block.link_chars - MENU_LINK_SHARE * len(block.text)
     for number in range(len(branches) - 1, 0, -1):
-        parent = branches[number].parent
-        totals[parent] = [above + below for above, below in zip(totals[parent], totals[number])]
-    priors = [1.0]
-    for branch, (chars, links, link_chars, titled) in zip(branches[1:], totals[1:]):
-        wrapper = titled and 2 * (chars - link_chars) > totals[0][0] - totals[0][2]
-        menu = links >= MENU_LINKS and link_chars > MENU_LINK_SHARE * chars and not titled
-        priors.append(0.0 if branch.furniture or menu or branch.suspect and not wrapper else priors[branch.parent])
-    if not any(prior and branch.in_article and branch.chars for prior, branch in zip(priors, branches)):
-        return priors
-    return [prior * (1 if each.in_article or each.titled else OUTSIDE_ARTICLE) for prior, each in zip(priors, branches)]
-
-
-def _hash(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) >> 1
+        # A menu does not make a menu of what holds it.
+        if links[number] < MENU_LINKS or surplus[number] <= 0:
+            links[branches[number].parent] += links[number]
+            surplus[branches[number].parent] += surplus[number]
+    return [False, *(count >= MENU_LINKS and over > 0 for count, over in zip(links[1:], surplus[1:]))]
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1

@@ -1,103 +1,93 @@
 """The main text of web pages, by a site style tree (Yi, Liu and Li, 2003).
 
-The element trees of a host's pages are merged by aggregating on their nodes' paths, so no task ever holds a host.
-A node's presentation importance is the entropy of the arrangements of its children. Its content importance is one
-less the entropy of its text blocks over the host's pages: 1 for text seen once, and near 0 for text on every page.
-Both are weighted by what the markup says of the node, which is all there is to go on for a host with one page.
-Branches of low importance are then removed from each page.
+The element trees of a host's pages are merged by aggregating on their nodes' keys, so no task ever holds a host.
+A node's presentation importance is the entropy of the arrangements of its children. A text's importance is one less
+its entropy over the host's pages: 1 if it is seen once, and near 0 if it is on every page. A node's content importance
+falls with the mean entropy of the rarest text that each page has there. Branches of low importance are then removed.
 
-Pages are read twice, once for the tree and once for their text, so that their text is never stored in between.
+What the markup calls a branch only weights these figures. On a host with one or two pages it is all there is to go on.
+
+Pages are read once and stored in blocks. Only keys and figures are shuffled, and a block is sent those it needs.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from trackframe.functions.expressions import derive, named
-from trackframe.llm.frames import annotate, column, unused_name, whole_text
-from trackframe.llm.kernels.style_tree import BLOCK, FEATURE, NODE, STYLE, outline, prune, text_blocks
+from trackframe.functions.expressions import named
+from trackframe.llm.frames import StoredBlocks, annotate, column, whole_text
+from trackframe.llm.kernels.pruning import main_texts
+from trackframe.llm.kernels.style_tree import BLOCK, NODE, outline
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
 
+PAGES_PER_BLOCK = 1024
+
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 def extract_main_text(
     pages: DataFrame, url_col: str = "url", html_col: str = "html", min_importance: float = 0.5
 ) -> DataFrame:
-    """Add ``text``: the blocks that stay, in page order, one per line, with references decoded and spaces single.
+    """Replace the HTML by ``text``: the blocks that stay, in page order, one per line, decoded and with single spaces.
 
     A branch stays if its importance is at least ``min_importance`` times that of the page's main content. Pages of
     any length and with broken markup are read whole. A null or empty page, or one of furniture only, gives the empty
-    text. Pages without a host form one site. Repeated rows and pages with equal content count once in the tree, and
-    each gets its text. An empty table stays empty.
+    text. Of nodes with equal claims, the first is the main one. Pages without a host form one site. Repeated rows and
+    pages with equal content count once in the tree, and each gets its text. An empty table stays empty.
     """
-    site, layout, blocks, stays = (unused_name(pages, stem) for stem in ("site", "layout", "blocks", "stays"))
-    sited = pages.withColumn(site, _site(column(url_col)))
-    outlines = annotate(
-        sited.select(site, column(html_col)).toDF("site", "html"),
-        whole_text("html"),
-        outline,
-        f"layout long, digest long, nodes {_list_of(NODE)}, styles {_list_of(STYLE)}, features {_list_of(FEATURE)}",
-    )
-    outlines = materialize(outlines.drop("html"))
-    verdicts = materialize(_verdicts(outlines, _site_tree(outlines), min_importance)).toDF(site, layout, stays)
-
-    # One layout can hold a whole host. If the verdicts are too many to broadcast, Spark splits such a partition.
-    read = annotate(sited, whole_text(html_col), text_blocks, f"{layout} long, {blocks} {_list_of(BLOCK)}")
-    kept = F.filter(blocks, lambda block: F.col(stays)[block["node"]])
-    extracted = read.join(verdicts, [site, layout], "left").withColumn("text", F.array_join(kept["text"], "\n"))
-    return extracted.drop(site, layout, blocks, stays)
-
-
-def _site_tree(outlines: DataFrame) -> DataFrame:
-    """A row per ``site`` and node ``key``: ``n_styles``, all and new text per page, and both importances."""
-    pages = outlines.groupBy("site", "digest").agg(*named(styles="min(styles)", features="first(features)"))
-    sites = materialize(outlines.groupBy("site").agg(*named(n_pages="count(DISTINCT digest)")))
-    presentation = (
-        pages.selectExpr("site", "inline(styles)")
-        .groupBy("site", "key", "style")
-        .agg(*named(n="count(*)"))
-        .groupBy("site", "key")
-        .agg(*named(n_styles="count(*)", seen="sum(n)", entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)"))
+    others = pages.drop(column(html_col)).drop("text").columns
+    host = F.lower(F.regexp_extract(whole_text(url_col), _HOST, 1))
+    source = F.concat(host, F.lit("\n"), whole_text(html_col))
+    sources = pages.select(F.struct(*map(column, others)), source).toDF("page", "source")
+    schema = f"digest long, nodes {_list_of(NODE)}, blocks {_list_of(BLOCK)}, lines string"
+    stored = StoredBlocks(annotate(sources, F.col("source"), outline, schema).drop("source"), PAGES_PER_BLOCK)
+
+    keys = stored.rows.selectExpr(stored.block, stored.row, "explode(concat(nodes.key, blocks.key)) AS key")
+    needed = balanced_join(keys, materialize(site_tree(stored.rows)), ["key"], spread_by=[stored.row])
+    return stored.apply(
+        needed.drop(stored.row).distinct(),
+        lambda block, tree: pa.table({"page": block["page"], "text": main_texts(block, tree, min_importance)}),
+        StructType([stored.rows.schema["page"]]).add("text", "string"),
+    ).select("page.*", "text")
+
+
+def site_tree(outlines: DataFrame) -> DataFrame:
+    """A row for the ``key`` of each node and of each text that recurs, with the fields of ``pruning.Figures``."""
+    pages = outlines.groupBy("digest").agg(
+        *named(
+            styles="min(transform(nodes, node -> struct(node.key, node.style)))",
+            texts="min(transform(blocks, b -> struct(b.key, nodes[b.node].key AS node, b.prose)))",
+        )
     )
+    texts = pages.selectExpr("explode(array_distinct(texts.key)) AS key")
+    recurring = materialize(texts.groupBy("key").agg(*named(seen="count(*)")).where("seen > 1"))
     content = (
-        pages.selectExpr("site", "inline(features)")
-        .groupBy("site", "key", "block", "chars")
+        balanced_join(pages.selectExpr("digest", "inline(texts)"), recurring, ["key"], "left", spread_by=["digest"])
+        .fillna({"seen": 1})
+        .groupBy("digest", "node")
+        .agg(*named(rarest="min(seen)", different="sum(prose / seen)"))
+        .groupBy(*named(key="node"))
+        .agg(*named(spread="avg(ln(rarest))", different="sum(different)"))
+    )
+    presentation = (
+        pages.selectExpr("inline(styles)")
+        .groupBy("key", "style")
         .agg(*named(n="count(*)"))
-        .groupBy("site", "key")
-        .agg(*named(total="sum(n * chars)", different="sum(chars)", spread="sum(n * chars * ln(n)) / sum(n * chars)"))
+        .groupBy("key")
+        .agg(*named(seen="sum(n)", n_styles="count(*)", entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)"))
     )
-    nodes = balanced_join(presentation.join(content, ["site", "key"], "left"), sites, ["site"], spread_by=["key"])
-    # The extra page in the logarithm keeps two or three pages from being proof that a text is the site's template.
-    return derive(
-        nodes,
-        chars="nvl(total / seen, 0)",
-        new_chars="nvl(different / seen, 0)",
-        presentation="round(if(seen = 1, 1, entropy / ln(seen)), 9)",
-        content="round(1 - nvl(spread, 0) / ln(n_pages + 1), 9)",
-    ).select("site", "key", "n_styles", "chars", "new_chars", "presentation", "content")
-
-
-def _verdicts(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
-    """For each ``site`` and ``layout``, whether the text of each of its nodes stays."""
-    layouts = outlines.groupBy("site", "layout").agg(*named(nodes="first(nodes)"))
-    numbered = layouts.selectExpr("site", "layout", "posexplode(nodes) AS (number, node)")
-    nodes = numbered.select("site", "layout", "number", "node.*")
-    figures = balanced_join(nodes, materialize(tree), ["site", "key"], "left", spread_by=["layout"])
-    figures = figures.fillna({"n_styles": 1, "chars": 0, "new_chars": 0, "presentation": 1, "content": 1})
-    node = F.struct("number", *(name for name in figures.columns if name not in ("site", "layout", "key", "number")))
-    pruned = F.arrow_udf(
-        lambda layouts: pa.array([prune(each.as_py(), min_importance) for each in layouts], pa.list_(pa.bool_())),
-        "array<boolean>",
+    nodes = presentation.join(content, "key", "left").selectExpr(
+        "key",
+        "seen",
+        "n_styles",
+        "round(if(seen = 1, 1, entropy / ln(seen)), 9) AS presentation",
+        "round(exp(-nvl(spread, 0)), 9) AS content",
+        "round(nvl(different / seen, 0), 6) AS new_chars",
     )
-    gathered = figures.groupBy("site", "layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    return gathered.select("site", "layout", pruned("nodes").alias("stays"))
-
-
-def _site(url: Column) -> Column:
-    return F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)))
+    return nodes.unionByName(recurring, allowMissingColumns=True)
 
 
 def _list_of(item: pa.DataType) -> str:
