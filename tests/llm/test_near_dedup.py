@@ -109,6 +109,36 @@ def test_a_linked_pair_is_found_in_a_crowd_of_dissimilar_texts_that_share_its_pa
     assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(len(texts) - 1, 0)]
 
 
+def boilerplate_pairs(n_texts: int) -> tuple[list[str], list[int]]:
+    """Made-up near copies in pairs, all of which open with one passage, and each one's component."""
+    passage, endings = prose(110, seed=8), [prose(70, 100 + number // 2) for number in range(n_texts)]
+    texts = [" ".join(passage + ending[: 70 - number % 2]) for number, ending in enumerate(endings)]
+    return texts, [number - number % 2 for number in range(n_texts)]
+
+
+def filled_in_forms(n_texts: int) -> tuple[list[str], list[int]]:
+    """A made-up empty form, and copies that are each near to it but not to one another."""
+    form = prose(104, seed=9)
+    return [" ".join(form + prose(12 * bool(number), 100 + number)) for number in range(n_texts)], [0] * n_texts
+
+
+def revisions(n_texts: int) -> tuple[list[str], list[int]]:
+    """A made-up page that loses five words at its start and gains five at its end, again and again."""
+    words = prose(100 + 5 * n_texts, seed=10)
+    return [" ".join(words[5 * number :][:100]) for number in range(n_texts)], [0] * n_texts
+
+
+@pytest.mark.parametrize("crowd", [boilerplate_pairs, filled_in_forms, revisions])
+def test_twice_the_crowd_sends_twice_the_texts_into_tiles(spark, crowd):
+    sent = []
+    for texts, components in (crowd(600), crowd(1200)):
+        with mock.patch.object(near_dedup, "_link_tiles", wraps=near_dedup._link_tiles) as link:
+            found = find_near_copies(documents(spark, enumerate(texts)), 0.85, forest=Forest(block_rows=48))
+        assert tuples(found, "doc_id", "component_id") == list(enumerate(components))
+        sent.append(sum(call.args[0].count() for call in link.call_args_list))
+    assert sent[1] <= 2.3 * sent[0]
+
+
 def test_dropping_follows_chains_and_keeps_rows_whole(spark):
     words = prose(140, seed=4)
     rows = [(3, " ".join(words[:104])), (1, " ".join(words[20:124])), (2, " ".join(words[10:114])), (4, None)]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from trackframe.kernels.arrays import expand, run_starts
+from trackframe.kernels.arrays import expand, pack_lists, run_starts
 from trackframe.kernels.graphs import component_roots
 from trackframe.llm.kernels.texts import offsets_of, packed
 
@@ -54,13 +54,35 @@ class Shingler:
         return pa.table({"src": names.take(joined), "dst": names.take(roots[joined])})
 
     def deal(self, block: pa.Table) -> pa.Table:
-        """Deal a block's distinct shingles into ``n_blocks`` shares, each with its owner if it has only one here."""
+        """Deal a block's distinct ``shingles`` into ``n_blocks`` shares, with the ``counts`` of their texts."""
+        shingles, counts = np.unique(self._sets(block["text"].combine_chunks())[0].view(np.int64), return_counts=True)
+        dealt = shingles % block["n_blocks"][0].as_py()
+        order, (shares, sizes) = np.argsort(dealt), np.unique(dealt, return_counts=True)
+        origin = block.select(["family", "block"]).take(np.zeros_like(shares)).append_column("share", pa.array(shares))
+        return _with_counts(origin, sizes, shingles[order], counts[order])
+
+    def prefixes(self, block: pa.Table, shared: pa.Table) -> pa.Table:
+        """A row for each ``shingle`` that some of a block's texts could have as the rarest in common with a partner.
+
+        A link needs ``t / (1 + t)`` of both sizes together in common. So the shingles of a text from this one on, in
+        order of rarity, set its ``reach``: the largest size that such a partner can have. ``holders`` lists the texts
+        whose reach is at least ``t`` times their own size.
+        """
         hashes, offsets = self._sets(block["text"].combine_chunks())
-        distinct, first, counts = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
-        owners = block["id"].take(pa.array(np.searchsorted(offsets, first, side="right") - 1, mask=counts > 1))
-        dealt = pa.table({"share": distinct % block["n_blocks"][0].as_py(), "shingle": distinct, "owner": owners})
-        shares = dealt.group_by("share", use_threads=False).aggregate([("shingle", "list"), ("owner", "list")])
-        return shares.append_column("family", pa.repeat(block["family"][0], len(shares)))
+        hashes, sizes = hashes.view(np.int64), np.diff(offsets)
+        shingles, counts = (shared[name].combine_chunks().flatten() for name in ("shingles", "counts"))
+        counts = counts.take(pc.index_in(hashes, shingles)).fill_null(1).to_numpy()
+        text, place = expand(np.zeros_like(sizes), sizes)
+        order, size, (above, below) = np.lexsort((counts, text)), sizes[text], self._threshold.as_integer_ratio()
+        reach = (size - place) * (above + below) // above - size
+        wanted = np.flatnonzero((counts[order] > 1) & (reach * below >= size * above))
+        wanted = wanted[np.argsort(hashes[order[wanted]])]
+        shingles, n_holders = np.unique(hashes[order[wanted]], return_counts=True)
+        figures = [block[name].take(text[wanted]).combine_chunks() for name in ("id", "load")]
+        figures += [size[wanted], reach[wanted]]
+        holders = pack_lists(n_holders, pa.StructArray.from_arrays(figures, ["id", "load", "size", "reach"]))
+        origin = block.select(["family", "block"]).take(np.zeros_like(shingles))
+        return origin.append_column("shingle", pa.array(shingles)).append_column("holders", holders)
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingles of each text, laid end to end, and their offsets."""
@@ -86,11 +108,20 @@ class Shingler:
         return shingles[distinct], offsets_of(distinct)[offsets_of(sizes)]
 
 
-def count_private(share: pa.Table) -> pa.Table:
-    """For each document, how many of a share's shingles no other document of the family has."""
-    shingles, owners = (share[name].combine_chunks().flatten() for name in ("shingle_list", "owner_list"))
-    _, first, counts = np.unique(shingles.to_numpy(), return_index=True, return_counts=True)
-    return pa.table(owners.take(first[counts == 1]).drop_null().value_counts().flatten(), ["id", "private"])
+def count_shared(share: pa.Table) -> pa.Table:
+    """Give each block back those of its ``shingles`` in a share that several texts have, with their ``counts``."""
+    shingles, counts = (share[name].combine_chunks() for name in ("shingles", "counts"))
+    codes = shingles.flatten().dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, counts.flatten().to_numpy()).astype(np.int64)[codes]
+    sizes = np.diff(offsets_of(totals > 1)[offsets_of(shingles.value_lengths().to_numpy())])
+    shared = shingles.flatten().to_numpy()[totals > 1]
+    return _with_counts(share.select(["family", "block"]), sizes, shared, totals[totals > 1])
+
+
+def _with_counts(rows: pa.Table, sizes: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+    for name, values in (("shingles", shingles), ("counts", counts)):
+        rows = rows.append_column(name, pack_lists(sizes, pa.array(values)))
+    return rows
 
 
 def _intersections(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@
    texts to be neighbours is chained together whole, so that a crowd never keeps two similar texts apart.
 3. Candidates are joined into families, so that a text is fetched once, not once for each of its candidates.
 4. Links are confirmed on the full shingle sets of each family, in tiles of bounded size. No link within a family
-   is lost, however large it is, and no list of all its pairs is ever made.
+   is lost, however large it is, and no list of all its pairs is ever made. In a family of many tiles, texts meet
+   only if they share one of their rarest shingles, so a passage that they all have does not bring them together.
 
 Words are runs of other characters than ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle is one shingle. A text that is null or has no word is linked with nothing, and so is a row with a null id.
@@ -24,7 +25,7 @@ from trackframe.functions.expressions import derive, named
 from trackframe.llm.bloom import split_by_keys
 from trackframe.llm.frames import annotate, column, unused_name, whole_text
 from trackframe.llm.kernels.forest import NeighbourFinder
-from trackframe.llm.kernels.shingles import Shingler, count_private
+from trackframe.llm.kernels.shingles import Shingler, count_shared
 from trackframe.operators.graphs import connected_components
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
@@ -82,11 +83,10 @@ def find_near_copies(
     worded = sketches.where("n_shingles > 0 AND id IS NOT NULL")
 
     distinct = worded.groupBy("digest").agg(*named(id="min(id)", signature="first(signature)", bits="first(bits)"))
-    families = connected_components(_candidates(distinct, forest, threshold)).toDF("id", "family")
-    families = materialize(families.join(worded.groupBy("id").agg(*named(size="max(n_shingles)")), "id"))
+    families = materialize(connected_components(_candidates(distinct, forest, threshold)).toDF("id", "family"))
     members = split_by_keys(texts, "id", families.select("id"))[0].join(families, "id")
     members = materialize(members.withColumn("load", forest.load()))
-    links = _confirmed_links(members, shingler, exact).union(_copy_links(worded))
+    links = _confirmed_links(members, shingler).union(_copy_links(worded))
 
     components = materialize(connected_components(materialize(links)).withColumnRenamed("node", "id"))
     labelled = balanced_join(sketches.select("id", "n_shingles"), components, ["id"], "left", spread_by=["n_shingles"])
@@ -133,26 +133,36 @@ def _candidates(sketches: DataFrame, forest: Forest, threshold: float) -> DataFr
     return materialize(pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
 
 
-def _confirmed_links(members: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+def _confirmed_links(members: DataFrame, shingler: Shingler) -> DataFrame:
     """Edges that connect exactly the members of each family that are linked, directly or not.
 
-    Nearly every family is one tile. A crowd, which is a larger one, is dealt into blocks twice over; that connects
-    most of it. Of the rest, those who cannot reach the threshold are ruled out, and the others meet every block.
-    Who meets whom is worked out on ids alone, since a crowd can hold much of the corpus.
+    Nearly every family is one tile. A crowd, which is a larger one, breaks up into circles, and again nearly every
+    circle is one tile. A larger circle is dealt into blocks twice over, which connects most of it, and what is left
+    meets every block that could hold a partner. Who meets whom is worked out on ids alone.
     """
-    loads = members.groupBy("family").agg(*named(n_blocks="ceil(sum(load))"))
-    crowds = materialize(loads.where("n_blocks > 1"))
+    crowds = materialize(_n_blocks(members).where("n_blocks > 1"))
     members = balanced_join(members, crowds, ["family"], "left", spread_by=["id"])
-    dealt = members.selectExpr("*", "id AS component", "explode(sequence(0, nvl2(n_blocks, 1, 0))) AS deal")
-    links = _link_tiles(derive(dealt, tile="array(deal, pmod(xxhash64(id, deal), n_blocks))"), shingler)
+    links = _link_tiles(derive(members.where("n_blocks IS NULL"), component="id", tile="0L"), shingler)
     if crowds.isEmpty():
         return links
-    links, crowded = materialize(links), members.where("n_blocks > 1")
+    crowded = members.where("n_blocks > 1")
+    texts, circles = crowded.select("id", "text"), materialize(_circles(crowded, shingler))
+    circles = balanced_join(circles, materialize(_n_blocks(circles)), ["family"], spread_by=["id"])
+    dealt = derive(texts.join(circles, "id"), component="id", deal="explode(sequence(0, int(n_blocks > 1)))")
+    tiled = derive(dealt, tile="array(deal, pmod(xxhash64(id, deal), n_blocks))")
+    links = materialize(links.union(_link_tiles(tiled, shingler)))
+
     components = connected_components(links).withColumnRenamed("node", "id")
-    viable = _within_reach(crowded, shingler, threshold).join(components, "id", "left")
-    blocks = materialize(_straggler_blocks(materialize(derive(viable, component="nvl(component, id)"))))
-    tile = "explode(transform(sequence(0L, n_partners - 1), other -> sort_array(array(block, other))))"
-    return links.union(_link_tiles(derive(crowded.select("id", "text").join(blocks, "id"), tile=tile), shingler))
+    large = derive(circles.where("n_blocks > 1").join(components, "id", "left"), component="nvl(component, id)")
+    blocks = materialize(_straggler_blocks(materialize(large)))
+    partners = "filter(sequence(0L, 4 * array_max(sizes) - 1), n -> n & block & 3 = 0 AND n div 4 < sizes[int(n & 3)])"
+    tile = f"explode(transform({partners}, other -> sort_array(array(block, other))))"
+    return links.union(_link_tiles(derive(texts.join(blocks, "id"), tile=tile), shingler))
+
+
+def _n_blocks(members: DataFrame) -> DataFrame:
+    """The number of blocks of each family that has more than one row."""
+    return members.groupBy("family").agg(*named(n_blocks="ceil(sum(load))", n="count(*)")).where("n > 1").drop("n")
 
 
 def _link_tiles(tiled: DataFrame, shingler: Shingler) -> DataFrame:
@@ -161,48 +171,70 @@ def _link_tiles(tiled: DataFrame, shingler: Shingler) -> DataFrame:
     return tiles.applyInArrow(lambda tile: shingler.link(tile), f"src {id_type}, dst {id_type}")
 
 
-def _within_reach(crowded: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
-    """Rule out, exactly, the members that have too many shingles of their own to be linked with anyone.
+def _circles(crowded: DataFrame, shingler: Shingler) -> DataFrame:
+    """Break crowds into circles, which may overlap, so that any two linked texts are together in one of them.
 
-    A link needs ``t / (1 + t)`` of both sizes together in common. So the shingles that a member shares with its
-    family at all set its ``reach``, the largest size that a partner can have. Returns the ``family``, ``id`` and
-    ``load`` of the members that remain.
+    This is the exact prefix filter (Xiao et al., 2008). The rarest shingle that two linked texts share must put each
+    within the other's reach, and so the smaller within its own: it is a ``hub`` of that shingle. All who are within
+    reach of a shingle's hubs join the circle of one of these, chosen by hash so that most shingles of a text agree.
+    Returns each member's circle as ``family``, its ``id`` and ``load``, and whether it is a ``hub`` there.
     """
-    id_type = dict(crowded.dtypes)["id"]
-    private = (
-        derive(crowded, block="pmod(xxhash64(id), n_blocks)")
-        .groupBy("family", "block")
+    id_type, block = dict(crowded.dtypes)["id"], ["family", "block"]
+    origin, counted = f"family {id_type}, block long", "shingles array<long>, counts array<long>"
+    blocks = derive(crowded, block="pmod(xxhash64(id), n_blocks)")
+    shared = materialize(
+        blocks.groupBy(block)
+        .applyInArrow(lambda texts: shingler.deal(texts), f"{origin}, share long, {counted}")
+        .groupBy("family", "share")
+        .applyInArrow(count_shared, f"{origin}, {counted}")
+    )
+    prefixes = materialize(
+        blocks.groupBy(block)
+        .cogroup(shared.groupBy(block))
         .applyInArrow(
-            lambda block: shingler.deal(block),
-            f"share long, shingle_list array<long>, owner_list array<{id_type}>, family {id_type}",
+            lambda texts, counts: shingler.prefixes(texts, counts),
+            f"{origin}, shingle long, holders array<struct<id: {id_type}, load: double, size: long, reach: long>>",
         )
-        .groupBy("family", "share")
-        .applyInArrow(count_private, f"id {id_type}, private long")
-        .groupBy("id")
-        .agg(*named(private="sum(private)"))
     )
-    ratio = (1 + threshold) / threshold
-    reach = f"(size - nvl(private, 0)) * {ratio.numerator} div {ratio.denominator} - size"
-    sized = crowded.groupBy("id").agg(*named(family="min(family)", size="max(size)", load="sum(load)"))
-    sized = materialize(derive(sized.join(private, "id", "left"), reach=reach))
-    # One entry for each size, so a family's list is no longer than its longest text has words.
-    by_size = sized.groupBy("family", "size").agg(*named(reach="max(reach)"))
-    partners = materialize(by_size.groupBy("family").agg(*named(partners="collect_list(struct(size, reach))")))
-    fits = "exists(partners, partner -> partner.size <= reach AND size <= partner.reach)"
-    return balanced_join(sized, partners, ["family"], spread_by=["id"]).where(fits).select("family", "id", "load")
+    hubs = (
+        derive(prefixes, hubs="filter(holders, text -> text.size <= text.reach)")
+        .where("size(hubs) > 0")
+        .groupBy("family", "shingle")
+        .agg(
+            *named(
+                leader="min(array_min(transform(hubs.id, id -> struct(xxhash64(id), id AS id)))).id",
+                smallest="min(array_min(hubs.size))",
+                farthest="max(array_max(hubs.reach))",
+            )
+        )
+    )
+    within_reach = "filter(holders, text -> smallest <= text.reach AND text.size <= farthest)"
+    joining = f"transform({within_reach}, text -> struct(text.id, text.load, text.size <= text.reach AS hub))"
+    return (
+        balanced_join(prefixes, hubs, ["family", "shingle"], spread_by=["block"])
+        .groupBy("leader", "block")
+        .agg(*named(members=f"array_distinct(flatten(collect_set({joining})))"))
+        .selectExpr("leader AS family", "inline(members)")
+        .groupBy("family", "id")
+        .agg(*named(load="max(load)", hub="any(hub)"))
+    )
 
 
 def _straggler_blocks(members: DataFrame) -> DataFrame:
-    """Give each member a ``block`` that must meet its family's first ``n_partners`` blocks.
+    """Give each member of a circle that is not yet connected a ``block``; ``sizes`` counts the blocks of each kind.
 
-    The blocks of the members outside the family's largest component come first, and meet every block.
+    The lowest bit of a block says that its members are no hubs, and the next that they are in the circle's largest
+    component. Two blocks that share one of these bits can add no link.
     """
-    loads = members.groupBy("family", "component").agg(*named(load="sum(load)"))
-    layout = loads.groupBy("family").agg(
-        *named(largest="max_by(component, load)", n_outside="ceil(sum(load) - max(load))", n_inside="ceil(max(load))")
+    loads = members.groupBy("family", "component").agg(
+        *named(hubs="sum(if(hub, load, 0))", others="sum(if(hub, 0, load))")
     )
+    largest = "max_by(struct(component, hubs, others), hubs + others)"
+    totals = loads.groupBy("family").agg(*named(hubs="sum(hubs)", others="sum(others)", top=largest, n="count(*)"))
+    sizes = "array(ceil(hubs - top.hubs), ceil(others - top.others), ceil(top.hubs), ceil(top.others))"
+    layout = materialize(totals.where("n > 1").selectExpr("family", "top.component AS largest", f"{sizes} AS sizes"))
     return derive(
-        balanced_join(members, materialize(layout.where("n_outside > 0")), ["family"], spread_by=["id"]),
-        block="if(component = largest, n_outside + pmod(xxhash64(id), n_inside), pmod(xxhash64(id), n_outside))",
-        n_partners="if(component = largest, n_outside, n_outside + n_inside)",
-    ).select("family", "id", "component", "block", "n_partners")
+        balanced_join(members, layout, ["family"], spread_by=["id"]),
+        kind="int(NOT hub) + 2 * int(component = largest)",
+        block="4 * pmod(xxhash64(id), sizes[kind]) + kind",
+    ).select("family", "id", "component", "block", "sizes")
