@@ -7,29 +7,43 @@ return those documents' columns unchanged, and an empty table passes through eve
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.llm import exact_dedup, languages, near_dedup, queries
-from trackframe.sources.scratch import materialize
+from trackframe.sources.scratch import scratch_folder, scratch_scope
+from trackframe.sources.tables import write_stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn profiles from the labelled documents, and drop texts that are null, have no letter or match no profile.
 
-    A document without a label is judged like any other.
+    A document without a label or id is judged like any other, and a very long text is judged whole. Repeated rows
+    stay or go together, and extra columns pass through whatever their names.
     """
     return languages.keep_languages(docs, languages.learn_profiles(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all that have the same text apart from white space: the longest, then the smallest id."""
+    """Keep one row of all that have the same text apart from white space: the longest, then the smallest id.
+
+    Null and empty texts are equal, very long texts are compared whole, and one of repeated rows stays. Extra columns
+    pass through whatever their names.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles at 0.8. Texts without words all stay."""
+    """Keep the smallest id of each group linked by five-word shingles at 0.8. Texts without words all stay.
+
+    So do rows with a null id. Very long texts are compared whole, and repeated rows stay or go together. Extra columns
+    pass through whatever their names.
+    """
     return near_dedup.drop_near_copies(docs, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the place of every piece of every document in the sequences. An empty text is its end id alone."""
+    """Give the place of every piece of every document in the sequences. A null or empty text is its end id alone.
+
+    A very long text fills several sequences. Repeated rows and null ids each get a place, and extra columns are
+    ignored whatever their names.
+    """
     return queries.piece_places(docs)
 
 
@@ -42,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    The tables that a stage stores for its own use are removed as soon as its result is written.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_stage(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs
