@@ -14,7 +14,7 @@ from trackframe.operators import cleaning, graphs, quantiles, sequences
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.numbering import number_rows
 from trackframe.sources.files import Files
-from trackframe.sources.scratch import materialize, scratch_root, scratch_scope
+from trackframe.sources.scratch import materialize, materialize_in_buckets, scratch_root, scratch_scope
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -119,3 +119,14 @@ def test_intermediate_results_lie_in_the_checkpoint_folder_until_their_scope_end
     assert scratch_root(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert all(scratch_root(spark).removeprefix("file:") in path for path in passing + lasting)
     assert all(map(Files(spark).exists, lasting)) and not any(map(Files(spark).exists, passing))
+
+
+def test_a_bucketed_scratch_table_joins_in_place_and_leaves_the_catalog_as_it_was(spark, as_if_huge):
+    before = spark.catalog.listTables()
+    with scratch_scope():
+        stored = materialize_in_buckets(spark.range(50).selectExpr("id % 7 AS key", "id AS `a.b`"), "key", 3)
+        joined = stored.join(spark.range(2).toDF("key").repartition(3, "key"), "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert tuples(joined) == sorted((number % 7, number) for number in range(50) if number % 7 < 2)
+        assert spark.catalog.listTables() == before
+    assert not any(map(Files(spark).exists, stored.inputFiles()))

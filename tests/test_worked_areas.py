@@ -128,6 +128,14 @@ def test_a_crowded_tile_is_united_in_many_tasks_and_covers_what_a_fine_grid_does
     assert tuples(habitat_selection(fixes, outlines), "available_share") == [(pytest.approx(covered.mean(), rel=1e-3),)]
 
 
+def test_a_cell_inside_one_outline_spares_its_fixes_the_others_of_the_habitat(spark):
+    shapes = [("park", square(-number, -number, 400)) for number in range(100)] + [("lake", square(10, 10, 20))]
+    outlines = frame(spark, f"habitat string, ring {RING_TYPE}", shapes)
+    fixes = positions(spark, [("A", 0, 20, 20), ("B", 0, -99, -99), ("C", 0, 400, 400), ("D", 0, 401, 0)])
+    matches = spatial.AreaIndex(outlines, any_of=True).match(fixes)
+    assert tuples(matches, "ind", "habitat") == [("A", "lake"), ("A", "park"), ("B", "park"), ("C", "park")]
+
+
 def test_available_shares_of_a_study_match_random_points(study):
     found = {row[:3]: row[3] for row in tuples(run(study, "habitat_selection").drop("n_used", "used_share"))}
     outlines = records(study.input("areas").selectExpr(f"{areas.HABITAT_NAME} AS habitat", "ring"))

@@ -127,7 +127,7 @@ def _outer_sides(edges: np.ndarray, ring: np.ndarray, levels: np.ndarray, side:
     edge, slab = expand(first, last - first)
     x = _x_at(edges[edge], middles[slab]).clip(0, side)
     sign = np.empty(len(x))
-    sign[np.lexsort((x, ring[edge], slab))] = np.resize([1, -1], len(x))
+    sign[np.lexsort((x, ring[edge], slab))] = np.tile([1, -1], len(x) // 2)
     eastward = np.lexsort((-sign, x, slab))
     outer = np.sort(eastward[np.cumsum(sign[eastward]) == (sign[eastward] > 0)])
 

@@ -14,7 +14,7 @@ from trackframe.operators.areas import HABITAT_NAME
 from trackframe.operators.home_ranges import YEAR, central_fixes
 from trackframe.operators.hulls import aggregate_hulls
 from trackframe.operators.joins import balanced_join
-from trackframe.operators.spatial import spatial_join
+from trackframe.operators.spatial import AreaIndex
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
 from trackframe.tuning import grouped_on_all_cores
@@ -51,7 +51,7 @@ def habitat_selection(
     outlines, fixes = materialize(outlines), materialize(central_fixes(tracks, age_cutoff=age_cutoff).where("kept"))
     hulls = materialize(aggregate_hulls(fixes.drop("ts"), YEAR, {"hull": "true"}, n_kept="count(*)"))
     ranges = derive(hulls, area_m2=geometry.area("hull")).where(f"area_m2 >= {double(MIN_RANGE_M2)}")
-    used = spatial_join(fixes, outlines).groupBy(pair).agg(*named(n_used="count(DISTINCT ts)"))
+    used = AreaIndex(outlines, any_of=True).match(fixes).groupBy(pair).agg(*named(n_used="count(DISTINCT ts)"))
     names = outlines.agg(F.collect_set("habitat")).scalar()
     return (
         ranges.select(*YEAR, "n_kept", "area_m2", names.alias("names"))

@@ -89,10 +89,18 @@ class AreaIndex:
     detailed areas multiply the work. A cell wholly inside an area needs no test; a cell on its border keeps only
     the edges that a ray from within the cell can meet, and a disc inside the area spares most points even those.
     Rings may be concave; unusable ones match nothing.
+
+    If it matters only whether ``any_of`` the areas that agree in their other columns holds a point, a cell wholly
+    inside one of them leaves out the rest. A point then matches at least one such area, but not each.
     """
 
-    def __init__(self, areas: DataFrame, ring: str = "ring") -> None:
+    def __init__(self, areas: DataFrame, ring: str = "ring", any_of: bool = False) -> None:
         self._cells = materialize(self._cut(areas, ring))
+        if any_of:
+            key = [*CELL, *areas.drop(ring).columns]
+            filled = self._cells.where("_edges IS NULL").select(key).distinct()
+            on_border = self._cells.join(filled, key, "left_anti")
+            self._cells = materialize(on_border.unionByName(filled, allowMissingColumns=True))
         self._sides = sorted(side for (side,) in self._cells.select("_side").distinct().collect())
 
     @staticmethod
