@@ -16,6 +16,7 @@ from trackframe.functions.geometry import RING_TYPE
 from trackframe.kernels import arrays
 from trackframe.kernels.counted_boxes import Borders, count_in_areas
 from trackframe.operators import spatial, territory_reports
+from trackframe.operators.territories import cooccurrence
 
 RANKED = f"ind string, area_rank int, area_year int, cooccur long, hull {RING_TYPE}"
 
@@ -94,12 +95,16 @@ def test_a_crowded_roost_with_a_hot_bird_gives_the_counts_of_single_matches(spar
     ranked = frame(spark, RANKED, hulls)
     matches = territory_reports.fixes_in_candidates(fixes, ranked).toArrow().to_pandas()
     pairs = matches.groupby(["owner_ind", "ind"]).area_rank.agg(["size", "nunique"])
-    visitors = matches.assign(date=matches.ts.dt.tz_convert(None).dt.date).query("ind != owner_ind")
-    visits = visitors.groupby(["owner_ind", "area_rank"]).agg({"ts": "size", "ind": "nunique", "date": "nunique"})
+    dated, area = matches.assign(date=matches.ts.dt.tz_convert(None).dt.date), ["owner_ind", "area_rank"]
+    visits = dated.query("ind != owner_ind").groupby(area).agg({"ts": "size", "ind": "nunique", "date": "nunique"})
+    regulars = (dated.groupby([*area, "ind"]).date.nunique() >= 21).groupby(area).sum()
+    assert 1 < regulars.min() < regulars.max()
 
     with session_settings(spark, tuning), mock.patch.multiple(spatial, AREAS_PER_SHARE=9, AREAS_PER_BLOCK=13):
         counts = territory_reports.visitor_counts(fixes, ranked)
         assert tuples(counts) == list(pairs.reset_index().itertuples(index=False))
         review = territory_reports.candidate_review(ranked, fixes.withColumnRenamed("ts", "shifted_ts"), fixes, fixes)
         found = tuples(review, "ind", "area_rank", "n_visitor_fixes", "n_visitors", "n_visitor_days")
+        users = cooccurrence(ranked.drop("cooccur").where("area_year = 2021"), fixes, 21, key=["ind", "area_rank"])
+        assert tuples(users, "ind", "area_rank", "cooccur") == list(regulars.reset_index().itertuples(index=False))
     assert found == sorted([*visits.reset_index().itertuples(index=False), ("B0", 2, 0, 0, 0)])

@@ -4,12 +4,20 @@ An area takes or leaves a box whole unless one of its edges touches it, so only
 The tree grows on demand: a box is halved only while the borders of several areas run through it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from trackframe.kernels.arrays import expand, expand_in_portions, portions, summed_by_key, unpack_points
+from trackframe.kernels.arrays import (
+    expand,
+    expand_in_portions,
+    group_codes,
+    portions,
+    run_starts,
+    summed_by_key,
+    unpack_points,
+)
 
 # Halving a smaller box, or one that fewer borders run through, costs more than testing its points.
 LEAF_POINTS = 4
@@ -21,6 +29,9 @@ MARGIN_M = 1e-6
 # A border runs through about as many boxes as the square root of the number of points.
 _OPEN_BOXES_AT_ONCE = 2**17
 
+# Holders, which are boxes or areas, the labels of points in them, and how many points have each label.
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Borders:
     """The edges ``x1, y1, x2, y2`` of areas, with ``y1 <= y2``. An area without edges holds every point."""
@@ -66,39 +77,79 @@ def count_in_areas(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iter
 
     The points are counted by each of their fields ``by`` in turn, with the others null. Rows that agree add up.
     """
+    for points, areas in _in_portions(batches):
+        fields = [points.flatten().field(name).dictionary_encode(null_encoding="encode") for name in by]
+        firsts = np.cumsum([0, *(len(field.dictionary) for field in fields)])
+        labels = np.column_stack([field.indices.to_numpy() + first for field, first in zip(fields, firsts)])
+        for area, label, counts in _count(points, areas, labels):
+            columns = {
+                name: field.dictionary.take(pa.array(label - first, mask=(label < first) | (label >= end)))
+                for name, field, first, end in zip(by, fields, firsts, firsts[1:])
+            }
+            yield pa.record_batch({"area": areas.flatten().field("area").take(area), **columns, "count": counts})
+
+
+def dates_in_areas(batches: Iterable[pa.RecordBatch], by: Sequence[str], enough: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`count_in_areas`, but list each ``date`` of the points that agree in ``by``; one null for ``enough``.
+
+    A box then needs to know only that many dates of each individual.
+    """
+
+    def first_dates(holder: np.ndarray, label: np.ndarray, counts: np.ndarray) -> Counts:
+        kept = _places_in_runs(holder, owners[label])[0] < enough
+        return holder[kept], label[kept], counts[kept]
+
+    for points, areas in _in_portions(batches):
+        fixes = pa.Table.from_struct_array(points.flatten())
+        keys = group_codes(fixes, by) << 32 | group_codes(fixes, ["date"])
+        keys, examples, labels = np.unique(keys, return_index=True, return_inverse=True)
+        owners = keys >> 32
+        for area, label, _ in _count(points, areas, labels[:, None], first_dates):
+            area, label = np.divmod(np.sort(area << 32 | label), 2**32)
+            place, n_dates = _places_in_runs(area, owners[label])
+            kept = (place == 0) | (n_dates < enough)
+            fix, holders = examples[label[kept]], areas.flatten().field("area").take(area[kept])
+            dates = fixes["date"].take(pa.array(fix, mask=n_dates[kept] >= enough))
+            rows = fixes.select(by).take(fix).add_column(0, "area", holders).append_column("date", dates)
+            yield from rows.to_batches()
+
+
+def _places_in_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place in its run of equal rows, and the length of that run."""
+    sizes = np.diff(np.flatnonzero(run_starts(*columns)), append=len(columns[0]))
+    run, place = expand(np.zeros_like(sizes), sizes)
+    return place, sizes[run]
+
+
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.ListArray, pa.ListArray]]:
     for batch in batches:
         n_points, n_areas = (batch[name].value_lengths().to_numpy() for name in ("points", "areas"))
         for rows in portions(n_areas * np.sqrt(n_points), _OPEN_BOXES_AT_ONCE):
-            yield from _count(batch["points"][rows], batch["areas"][rows], by)
+            yield batch["points"][rows], batch["areas"][rows]
 
 
-def _count(points: pa.ListArray, areas: pa.ListArray, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    fields = [points.flatten().field(name).dictionary_encode(null_encoding="encode") for name in by]
-    *firsts, n_labels = np.cumsum([0, *(len(field.dictionary) for field in fields)])
-    labels = np.column_stack([field.indices.to_numpy() + first for field, first in zip(fields, firsts)])
-    _, sizes, *axes = unpack_points(points)
+def _count(
+    points: pa.ListArray, areas: pa.ListArray, labels: np.ndarray, thin: Callable[..., Counts] | None = None
+) -> Iterator[Counts]:
+    """The counts of the areas, where each point has a row of ``labels``. ``thin`` may shorten those of the boxes."""
+    (_, sizes, *axes), n_labels = unpack_points(points), labels.max() + 1
     roots = np.repeat(np.arange(len(areas)), areas.value_lengths().to_numpy())
-    found = _descend(np.column_stack(axes), labels, sizes, Borders(areas.flatten().field("edges")), roots)
+    found = _descend(np.column_stack(axes), labels, sizes, Borders(areas.flatten().field("edges")), roots, thin)
     for keys, counts in summed_by_key((area * n_labels + label, count) for area, label, count in found):
-        area, label = np.divmod(keys, n_labels)
-        columns = {
-            name: field.dictionary.take(pa.array(label - first, mask=(label < first) | (label >= end)))
-            for name, field, first, end in zip(by, fields, firsts, [*firsts[1:], n_labels])
-        }
-        yield pa.record_batch({"area": areas.flatten().field("area").take(area), **columns, "count": counts})
+        yield *np.divmod(keys, n_labels), counts
 
 
 def _descend(
-    points: np.ndarray, labels: np.ndarray, sizes: np.ndarray, borders: Borders, box: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Areas, labels and counts. Each area starts at its ``box``, and ``sizes`` cut the points into boxes."""
+    points: np.ndarray, labels: np.ndarray, sizes: np.ndarray, borders: Borders, box: np.ndarray, thin: Callable | None
+) -> Iterator[Counts]:
+    """Counts that add up to those of the areas. Each starts at its ``box``, and ``sizes`` cut the points into boxes."""
     area = np.arange(len(box))
     while len(area):
         starts = np.cumsum(sizes) - sizes
         low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
         cut = (low < high).any(axis=1)[box] & borders.touch(area, low[box], high[box])
         taken = np.flatnonzero(~cut)[borders.hold(area[~cut], points[starts[box[~cut]]])]
-        yield from _box_counts(area[taken], box[taken], starts, sizes, labels)
+        yield from _box_counts(area[taken], box[taken], starts, sizes, labels, thin)
 
         halved = (sizes > LEAF_POINTS) & (np.bincount(box[cut], minlength=len(sizes)) >= MIN_BORDERS)
         at_leaf, deeper = np.flatnonzero(cut & ~halved[box]), cut & halved[box]
@@ -113,15 +164,18 @@ def _descend(
 
 
 def _box_counts(
-    area: np.ndarray, box: np.ndarray, starts: np.ndarray, sizes: np.ndarray, labels: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    area: np.ndarray, box: np.ndarray, starts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, thin: Callable | None
+) -> Iterator[Counts]:
     """Count the labels of each box once, and hand those counts to every area that takes the box."""
     boxes, box = np.unique(box, return_inverse=True)
     holder, point = expand(starts[boxes], sizes[boxes])
     entries, counts = np.unique(holder[:, None] << 32 | labels[point], return_counts=True)
-    n_entries = np.bincount(entries >> 32)
+    holder, label = entries >> 32, entries & 0xFFFFFFFF
+    if thin:
+        holder, label, counts = thin(holder, label, counts)
+    n_entries = np.bincount(holder)
     for pair, entry in expand_in_portions((np.cumsum(n_entries) - n_entries)[box], n_entries[box]):
-        yield area[pair], entries[entry] & 0xFFFFFFFF, counts[entry]
+        yield area[pair], label[entry], counts[entry]
 
 
 def _halves(

@@ -95,7 +95,8 @@ def habitat_use(tracks: DataFrame, areas: DataFrame) -> DataFrame:
     fixes = with_age_class(located(tracks)).select(*user, "ts", "x", "y")
     # A null habitat first stands for "any". Those fixes are then taken from all fixes, which leaves the unmapped.
     mapped = (
-        spatial_join(fixes, areas.selectExpr(f"{HABITAT_NAME} AS habitat", "ring"))
+        AreaIndex(areas.selectExpr(f"{HABITAT_NAME} AS habitat", "ring"), any_of=True)
+        .match(fixes)
         .selectExpr(*user, "ts", "explode(array(habitat, NULL)) AS habitat")
         .groupBy(*user, "habitat")
         .agg(*named(n="count(DISTINCT ts) * if(habitat IS NULL, -1, 1)", total="0L"))

@@ -6,12 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trackframe.functions import geometry
 from trackframe.functions.calendar import utc_date
 from trackframe.functions.expressions import derive, double, fenced, listed, named, number_or_column
-from trackframe.kernels.counted_boxes import count_in_areas
+from trackframe.kernels.counted_boxes import count_in_areas, dates_in_areas
 from trackframe.operators.joins import balanced_join, find_hot_keys, salted_join
 from trackframe.sources.scratch import materialize
 from trackframe.tuning import (
@@ -144,6 +143,24 @@ class AreaIndex:
         The other columns of ``by`` are null, as with grouping sets. The fixes of a cell form a tree of counted boxes
         that its areas share, so at a crowded roost an area takes whole boxes and tests only the fixes along its border.
         """
+        trees = self._trees(fixes, on, by)
+        schema = _entry_of(trees, by).selectExpr("*", "0L AS count").schema
+        return trees.mapInArrow(partial(count_in_areas, by=by), schema).selectExpr("area.*", *by, "count AS n_fixes")
+
+    def dates_present(
+        self, fixes: DataFrame, enough: int, on: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Rows of an area, an individual ``ind``, the fixes' columns ``by``, and a UTC ``date`` when it was inside.
+
+        One null date stands for ``enough`` or more; see :func:`enough_dates`. The work is that of :meth:`tally`.
+        """
+        fields = ["ind", *by, "date"]
+        trees = self._trees(derive(fixes, date=utc_date("ts")), on, fields)
+        find = partial(dates_in_areas, by=fields[:-1], enough=enough)
+        return trees.mapInArrow(find, _entry_of(trees, fields).schema).select("area.*", *fields)
+
+    def _trees(self, fixes: DataFrame, on: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """Rows of a bounded number of ``points`` and ``areas``, in which each fix meets each area of its cell once."""
         cell, tree = [*CELL, *on], [*CELL, *on, "_share", "_block"]
         names = [name for name in self._cells.columns if name not in _CELL_DETAILS]
         layout = self._cells.groupBy(cell).agg(
@@ -168,58 +185,17 @@ class AreaIndex:
             areas = derive(areas.join(hot, tree, "left"), _part="explode(sequence(0L, nvl(_n_parts, 1) - 1))")
             points, tree = _in_parts(points.join(hot, tree, "left"), tree), [*tree, "_part"]
         both = points.select(*tree, "point").unionByName(areas.select(*tree, "area"), allowMissingColumns=True)
-        counted = StructType([*both.select("area.area", *(f"point.{name}" for name in by)).schema]).add("count", "long")
-        return (
-            grouped_on_all_cores(both, tree, fixes)
-            .groupBy(tree)
-            .agg(*named(points="collect_list(point)", areas="collect_list(area)"))
-            .where("size(points) > 0 AND size(areas) > 0")
-            .select("points", "areas")
-            .mapInArrow(partial(count_in_areas, by=by), counted)
-            .selectExpr("area.*", *by, "count AS n_fixes")
-        )
-
-    def dates_present(
-        self, fixes: DataFrame, enough: int, on: Sequence[str] = (), by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Rows of an area, an individual ``ind``, the fixes' columns ``by``, and a UTC ``date`` when it was inside.
-
-        One null date stands for ``enough`` or more; see :func:`enough_dates`. The most central fixes of so many
-        dates are tried first, and nearly always spare a regular user's other fixes their tests.
-        """
-        witnesses = f"slice(array_distinct(__dates), 1, {enough}), date -> _fixes[array_position(__dates, date) - 1]"
-        bundles = derive(self._bundles(fixes, [*on, *by]), __dates="_fixes.date", _witnesses=f"transform({witnesses})")
-        inside = f"fix -> {_in_area('fix.x', 'fix.y')}"
-        settled = f"size(_witnesses) = {enough} AND forall(_witnesses, {inside})"
-        dates = f"if({settled}, array(NULL), array_distinct(filter(_fixes, {inside}).date))"
-        present = derive(self._meet(bundles, on), date=f"explode({dates})")
-        return present.drop(*_CELL_DETAILS, "_centre", "_fixes", "_witnesses")
+        lists = named(points="collect_list(point)", areas="collect_list(area)")
+        trees = grouped_on_all_cores(both, tree, fixes).groupBy(tree).agg(*lists)
+        return trees.where("size(points) > 0 AND size(areas) > 0").select("points", "areas")
 
     def _placed(self, points: DataFrame) -> DataFrame:
         return _in_cells(points.where("x IS NOT NULL"), [double(side) for side in self._sides or [FINEST_AREA_CELL_M]])
 
-    def _bundles(self, fixes: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One row for an individual's ``_fixes`` in a cell, sorted by their distance from the ``_centre`` of them all.
 
-        At a shared roost, every area covers every bird's fixes. Bundles make that one joined row per area and bird.
-        """
-        bundle = [*CELL, *by, "ind"]
-        dated = self._placed(fixes.selectExpr(*by, "ind", "ts", "x", "y", f"{utc_date('ts')} AS date"))
-        keys = [name for name in bundle if name in self._cells.columns]
-        near = balanced_join(dated, self._cells.select(keys).distinct(), keys, "left_semi", spread_by=["ind", "ts"])
-        if (hot := None if fits_task(fixes) else find_hot_keys(near, bundle, _parts="_shares")) is not None:
-            near, bundle = derive(near.join(hot, bundle, "left"), _part="pmod(hash(ts), _parts)"), [*bundle, "_part"]
-        centre = "struct((min(x) + max(x)) / 2 AS x, (min(y) + max(y)) / 2 AS y)"
-        radius = geometry.distance_between("fix", "_centre")
-        return derive(
-            near.groupBy(bundle).agg(*named(_centre=centre, _unsorted="collect_list(struct(x, y, date))")),
-            _fixes=f"sort_array(transform(_unsorted, fix -> struct({radius} AS radius, fix AS fix))).fix",
-        ).drop("_unsorted", "_part")
-
-    def _meet(self, bundles: DataFrame, on: Sequence[str]) -> DataFrame:
-        # A bundle is few bytes and much work, so adaptive execution would gather them in too few tasks.
-        spread = bundles.repartition(bundles.sparkSession.sparkContext.defaultParallelism, "ind", "_centre")
-        return balanced_join(spread, self._cells, [*CELL, *on], spread_by=["ind", "_centre"])
+def _entry_of(trees: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The columns that a kernel gives back of the trees: an area, and some fields of a point."""
+    return trees.selectExpr("areas[0].area AS area", *(f"points[0].{name} AS {name}" for name in fields))
 
 
 def _in_parts(fixes: DataFrame, group: Sequence[str]) -> DataFrame:
