@@ -79,11 +79,20 @@ def test_text_labels_and_tiles_that_lack_a_side(spark):
     assert tuples(mine_hard_negatives(table, table, mining)) == every_pair(rows, 1) != []
 
 
+def test_one_huge_anchor_is_scored_exactly_though_its_square_overflows(spark):
+    vectors = np.random.default_rng(2).normal(size=(120, 8))
+    vectors[60] *= 1e11
+    rows = [(number, vector, number % 7) for number, vector in enumerate(vectors.tolist())]
+    table = frame(spark, SCHEMA, rows)
+    assert tuples(mine_hard_negatives(table, table.where("vec_id % 30 = 0"))) == every_pair(rows, 30)
+
+
 def test_empty_tables_give_no_rows_and_overlong_vectors_are_refused(spark):
-    none, one, huge = (frame(spark, SCHEMA, rows) for rows in ([], [(1, [0, 1], 1)], [(1, [1e30], 1)]))
+    none, one = frame(spark, SCHEMA, []), frame(spark, SCHEMA, [(1, [1e9, 1], 1)])
     assert mine_hard_negatives(none, one).collect() == mine_hard_negatives(one, none).collect() == []
-    with pytest.raises(ValueError, match="64 bits"):
-        mine_hard_negatives(huge, one)
+    for huge in ((1, [1e30], 1), (2, [1e9], 1)):
+        with pytest.raises(ValueError, match="64 bits"):
+            mine_hard_negatives(frame(spark, SCHEMA, [huge]), one)
 
 
 def test_the_sample_embeddings(spark, corpus_dir):

@@ -11,16 +11,17 @@ unpacks the scores. It hands on only each anchor's few best, so no list of all p
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackframe.functions.expressions import derive, double, named
 from trackframe.llm.frames import column, shuffle_partitions
-from trackframe.llm.kernels.kronecker import first_negatives, first_positives
+from trackframe.llm.kernels.kronecker import MAX_SCORE, first_negatives, first_positives
 from trackframe.sources.scratch import materialize
 
-MAX_SCORE = 2**62
+_NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
 
 # A tile with fewer candidates than this is not worth a core of its own.
 _MIN_SHARE_ROWS = 1024
@@ -51,14 +52,14 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Triples of ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and both scores.
 
-    A score is the integer inner product with the anchor. Higher scores come first, and ties go to the smaller id. An
-    anchor's positives are the first candidates with its label and another id. Each gets the first candidates with
-    another label whose score lies within its percentages, ends included, and ``rank`` numbers these from 1. Where
-    there are fewer, all are returned; so a positive with a negative score gives no row.
+    A score is the integer inner product with the anchor. Higher scores come first, and ties go to the smaller id. The
+    row with an anchor's own id is no candidate for it. Its positives are the first candidates with its label. Each
+    gets the first candidates with another label whose score lies within its percentages, ends included, and ``rank``
+    numbers these from 1. Where there are fewer, all are returned; so a positive with a negative score gives no row.
 
     Rows take no part if their id, label or vector is null, or a component is null or not finite. Shorter vectors
     count as padded with zeros. Rows that share an id count once, with the smallest label and then vector. Other
-    columns are ignored, and an empty table on either side gives no rows. Raises ValueError for vectors so long that
+    columns are ignored, and an empty table on either side gives no rows. Raises ValueError for norms so large that
     a score might not fit 64 bits.
     """
     names = (id_col, label_col, vector_col)
@@ -83,10 +84,9 @@ class _Tiles:
     """Every block of anchors with every share of the candidates."""
 
     def __init__(self, candidates: DataFrame, anchors: DataFrame, tile_values: int) -> None:
-        norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-        figures = ("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({norm}), 0D)")
+        figures = ("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({_NORM}), 0D)")
         sizes, dims, norms = zip(*(rows.selectExpr(*figures).first() for rows in (candidates, anchors)))
-        if max(*norms, math.prod(norms)) > MAX_SCORE:
+        if max(norms) > MAX_SCORE or math.prod(norms) > MAX_SCORE and _largest_product(candidates, anchors) > MAX_SCORE:
             raise ValueError("scores might not fit 64 bits; lower the scale")
         self._candidates, side_rows = candidates, tile_values // (max(dims) + 1) + 1
         self._n_blocks = math.ceil(sizes[1] / side_rows) or 1
@@ -113,6 +113,13 @@ class _Tiles:
         return derive(hits, rank=rank).where(f"rank <= {k}")
 
 
+def _largest_product(candidates: DataFrame, anchors: DataFrame) -> float:
+    """The largest product of the norms of an anchor and a candidate with another id."""
+    sides = (rows.selectExpr("id", f"{_NORM} AS norm") for rows in (candidates, anchors))
+    longest = product(*(side.orderBy("norm", ascending=False).take(2) for side in sides))
+    return max((one.norm * other.norm for one, other in longest if one.id != other.id), default=0)
+
+
 def _quantised(rows: DataFrame, scale: int, *names: str) -> DataFrame:
     usable = rows.select(*map(column, names)).toDF("id", "label", "vector").where(
         "id IS NOT NULL AND label IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('Infinity'))"

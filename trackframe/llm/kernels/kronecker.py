@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_BITS = 64
+MAX_SCORE = 2**62
 
 _SCORES_AT_ONCE = 2**19
 _NO_SCORE = np.iinfo(np.int64).min
@@ -56,11 +57,12 @@ def first_positives(tile: pa.Table, k: int) -> pa.Table:
 def first_negatives(tile: pa.Table, k: int) -> pa.Table:
     """For each of each anchor's ``bands`` of scores, the ``k`` best candidates in it that have another label."""
     sides = _Sides(tile, ["id"])
-    own_labels, labels = sides.ranks("label")
+    (own_ids, ids), (own_labels, labels) = sides.ranks("id"), sides.ranks("label")
     bands = sides.anchors["bands"].combine_chunks()
     lows, highs = (_matrix(bands, bands.flatten().field(end), fill) for end, fill in (("low", 1), ("high", 0)))
     for some in sides.portions():
-        scores, differs = sides.packed.scores(sides.vectors[some]), labels != own_labels[some, None]
+        scores = sides.packed.scores(sides.vectors[some])
+        differs = (labels != own_labels[some, None]) & (ids != own_ids[some, None])
         for band, (low, high) in enumerate(zip(lows[some].T, highs[some].T)):
             for anchor, row in _best(scores, differs & (scores >= low[:, None]) & (scores <= high[:, None]), k):
                 sides.keep(some[anchor], band, row, scores[anchor, row])
@@ -75,9 +77,9 @@ class _Sides:
         self.anchors = self._rows.slice(0, pc.sum(tile["is_anchor"]).as_py())
         lists = self._rows["vector"].combine_chunks()
         self.vectors, self._candidates = np.split(_matrix(lists, lists.flatten(), 0), [len(self.anchors)])
-        # By Cauchy and Schwarz, with room for the rounding of the norms.
+        # By Cauchy and Schwarz, with room for rounding. Only a row's unused score with itself can exceed the maximum.
         norms = [np.linalg.norm(side, axis=1).max(initial=0) for side in (self.vectors, self._candidates)]
-        self.packed = PackedVectors(self._candidates, math.ceil(math.prod(norms) * (1 + 1e-9)))
+        self.packed = PackedVectors(self._candidates, math.ceil(min(math.prod(norms), MAX_SCORE) * (1 + 1e-9)))
         self._hits = [np.zeros((4, 0), np.int64)]
 
     def ranks(self, name: str) -> list[np.ndarray]:
