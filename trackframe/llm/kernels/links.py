@@ -4,29 +4,22 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
+from trackframe.kernels.arrays import summed_by_key
 from trackframe.llm.kernels.tables import IntTable
 from trackframe.llm.kernels.texts import blocks, flat, offsets_of
 
 # A task hands on its sums whenever they are of more pairs than this.
-MAX_PAIRS_HELD = 2**20
+MAX_PAIRS_HELD = 2**19
 
 
 def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum over a partition how many rows' ``links`` hold each pair."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        for block in blocks(batch["links"], 16 * MAX_PAIRS_HELD):
-            held.append(pa.table(pc.value_counts(_unpacked(block)[0]).flatten(), ["pair", "n_docs"]))
-            if sum(map(len, held)) > 2 * MAX_PAIRS_HELD:
-                held = [_summed(held)]
-            if len(held[0]) > MAX_PAIRS_HELD:
-                yield _with_ids(_summed(held))
-                held = []
-    if held:
-        yield _with_ids(_summed(held))
+    linked = (_unpacked(block)[0] for batch in batches for block in blocks(batch["links"], 12 * MAX_PAIRS_HELD))
+    for pairs, n_docs in summed_by_key(((pairs, np.ones_like(pairs)) for pairs in linked), MAX_PAIRS_HELD):
+        id_a, id_b = (half.astype(np.int32) for half in np.divmod(pairs, 2**32))
+        yield pa.record_batch({"id_a": id_a, "id_b": id_b, "n_docs": n_docs})
 
 
 def as_lookup(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +46,3 @@ def _unpacked(links: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values, offsets = flat(links, np.dtype("<u4"))
     id_a, id_b, times = values.reshape(-1, 3).T
     return id_a.astype(np.int64) << 32 | id_b, times, offsets // 3
-
-
-def _summed(tables: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(tables).group_by("pair", use_threads=False).aggregate([("n_docs", "sum")])
-    return sums.rename_columns(["pair", "n_docs"])
-
-
-def _with_ids(sums: pa.Table) -> pa.RecordBatch:
-    id_a, id_b = (half.astype(np.int32) for half in np.divmod(sums["pair"].to_numpy(), 2**32))
-    return pa.record_batch({"id_a": id_a, "id_b": id_b, "n_docs": sums["n_docs"].to_numpy()})

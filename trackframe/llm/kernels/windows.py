@@ -97,10 +97,10 @@ class WindowAligner:
         cuts = np.append(0, np.flatnonzero(ends == _ENDS_A | _ENDS_B) + 1)
         cuts_a, cuts_b = done_a[cuts], done_b[cuts]
         sizes = np.column_stack([np.diff(cuts_a), np.diff(cuts_b)]).ravel()
-        on_a = np.repeat(np.resize([True, False], len(sizes)), sizes)
+        on_a = np.repeat(np.tile([True, False], len(sizes) // 2), sizes)
         written = np.empty(len(on_a), np.int64)
         written[on_a], written[~on_a] = 3 * ids_a, 3 * ids_b
-        written[np.cumsum(sizes) - 1] += np.resize([1, 2], len(sizes))
+        written[np.cumsum(sizes) - 1] += np.tile([1, 2], len(sizes) // 2)
 
         first_group = np.searchsorted(cuts_a, first_a)
         groups = joined(self._numerals.take(written), first_a + first_b)
