@@ -56,12 +56,11 @@ def extract_main_text(
 
 def site_tree(outlines: DataFrame) -> DataFrame:
     """A row for the ``key`` of each node and of each text that recurs, with the fields of ``pruning.Figures``."""
-    pages = outlines.groupBy("digest").agg(
-        *named(
-            styles="min(transform(nodes, node -> struct(node.key, node.style)))",
-            texts="min(transform(blocks, b -> struct(b.key, nodes[b.node].key AS node, b.prose)))",
-        )
+    slim = named(
+        styles="min(transform(nodes, node -> struct(node.key, node.style)))",
+        texts="min(transform(blocks, block -> struct(block.key, nodes[block.node].key AS node, block.prose)))",
     )
+    pages = materialize(outlines.groupBy("digest").agg(*slim))
     texts = pages.selectExpr("explode(array_distinct(texts.key)) AS key")
     recurring = materialize(texts.groupBy("key").agg(*named(seen="count(*)")).where("seen > 1"))
     content = (
