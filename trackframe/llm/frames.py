@@ -38,6 +38,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def n_buckets(rows: DataFrame) -> int:
+    """The number of buckets in which a stored table matches the session's shuffles, as far as Spark allows."""
+    return min(shuffle_partitions(rows), _MAX_BUCKETS)
+
+
 def annotate(
     rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Sequence[pa.Array]], schema: str
 ) -> DataFrame:
@@ -92,7 +97,7 @@ class StoredBlocks:
 
     def __init__(self, rows: DataFrame, block_rows: int) -> None:
         self.row, self.block = unused_name(rows, "row"), unused_name(rows, "block")
-        self._n_buckets = min(shuffle_partitions(rows), _MAX_BUCKETS)
+        self._n_buckets = n_buckets(rows)
         numbered = rows.withColumn(self.row, F.monotonically_increasing_id())
         blocked = numbered.withColumn(self.block, F.expr(f"{self.row} div {block_rows}"))
         self.rows = materialize_in_buckets(blocked, self.block, self._n_buckets)

@@ -57,7 +57,7 @@ def best_in_cell(members: pa.Table, visits: pa.Table, tables: HashTables, k: int
     margins = _ROUNDING * tables.max_norm * np.linalg.norm(queries, axis=1, keepdims=True)
     floors = visits["floor"].fill_null(-np.inf).to_numpy()[:, None] - margins
     # Neither a query's own row nor the repeat of a row may take one of its places.
-    places = k + 1 + len(members) - len(members["id"].unique())
+    places = (k + 1) * members["id"].value_counts().field("counts").to_numpy().max(initial=1)
     pairs = [np.zeros((2, 0), np.int64)]
     for some, rows, found in merged_candidates(members, visits):
         scores = queries[some] @ (vectors if len(rows) == len(vectors) else vectors[rows]).T

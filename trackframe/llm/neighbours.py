@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, named
 from trackframe.llm.bloom import split_by_keys
-from trackframe.llm.frames import column
+from trackframe.llm.frames import column, n_buckets
 from trackframe.llm.kernels.cells import best_in_cell, directory_pages, route
 from trackframe.llm.kernels.probes import Goal, HashTables
 from trackframe.operators.joins import balanced_join
-from trackframe.sources.scratch import materialize
+from trackframe.sources.scratch import materialize, materialize_in_buckets
 from trackframe.tuning import grouped_on_all_cores
 
 # A query's hits are merged in two steps, of at most this many cells first.
@@ -107,10 +107,13 @@ class _Index:
             sizes = members.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {2 * cell_rows})"))
             members = balanced_join(members, materialize(sizes.where("parts > 1")), ["cell"], "left", spread_by=["id"])
             members = derive(members, cell=f"cell + {n_cells} * pmod(xxhash64(id), nvl(parts, 1))").drop("parts")
-        self._members = members
-        self._directory = members.groupBy("cell").applyInArrow(
+        if self._takes_turns:
+            # Counting the visits takes jobs of its own, which could not share a shuffle.
+            members = materialize_in_buckets(members.repartition(n_buckets(stored), "cell"), "cell", n_buckets(stored))
+        directory = members.groupBy("cell").applyInArrow(
             lambda cell: directory_pages(cell, n_pages), "page long, cell long, keys array<long>, numbers array<int>"
         )
+        self._members, self._directory = members, materialize(directory) if self._takes_turns else directory
 
     def probe(self, queries: DataFrame, goal: Goal | None = None) -> DataFrame:
         """The best ``hits`` of each query that reach its ``floor``."""
@@ -153,16 +156,19 @@ class _Index:
         self, hosts: DataFrame, guests: DataFrame, place: str, kernel: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
         """Run a kernel on both sides of each ``place``. Too many queries take turns at copies of it."""
-        keys = [place]
-        if self._takes_turns:
-            guests, keys = materialize(guests), [place, "turn"]
-            turns = guests.groupBy(place).agg(*named(turns=f"ceil(count(*) / {self._hashing.cell_visits})"))
-            turns = materialize(turns.where("turns > 1"))
-            guests = balanced_join(guests, turns, [place], "left", spread_by=["query_id"])
-            guests = derive(guests, turn="pmod(xxhash64(query_id), nvl(turns, 1))").drop("turns")
-            hosts = hosts.join(turns, place, "left")
-            hosts = derive(hosts, turn="explode(sequence(0L, nvl(turns, 1) - 1))").drop("turns")
-        return hosts.groupBy(keys).cogroup(guests.groupBy(keys)).applyInArrow(kernel, schema)
+
+        def met(residents: DataFrame, visitors: DataFrame, *keys: str) -> DataFrame:
+            return residents.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInArrow(kernel, schema)
+
+        if not self._takes_turns:
+            return met(hosts, guests, place)
+        guests = materialize(guests)
+        turns = guests.groupBy(place).agg(*named(turns=f"ceil(count(*) / {self._hashing.cell_visits})"))
+        turns = materialize(turns.where("turns > 1"))
+        guests = balanced_join(guests, turns, [place], "left", spread_by=["query_id"])
+        guests = derive(guests, turn="pmod(xxhash64(query_id), nvl(turns, 1))").drop("turns")
+        copies = derive(hosts.join(turns, place), turn="explode(sequence(1L, turns - 1))").drop("turns")
+        return met(hosts, guests.where("turn = 0"), place).union(met(copies, guests.where("turn > 0"), place, "turn"))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
