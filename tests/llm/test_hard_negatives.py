@@ -1,7 +1,6 @@
 """Packed products and tiles give the triples that scoring every pair in plain Python gives."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward
 from tests.rows import frame, tuples
 from trackframe.llm.hard_negatives import Mining, mine_hard_negatives
@@ -75,7 +75,7 @@ def test_many_tiles_with_a_hot_label_and_a_hot_vector(spark, as_if_huge, mining)
 
 def test_text_labels_and_tiles_that_lack_a_side(spark):
     rows = [(0, [1.0, 0.5], "crow"), (1, [1.0, 0.25], "crow"), (2, [0.75, 0.0], "rook"), (4, [0.5, 0.5], "jay")]
-    table, mining = frame(spark, SCHEMA.replace("int", "string"), rows), replace(Mining(), tile_values=1)
+    table, mining = frame(spark, SCHEMA.replace("int", "string"), rows), Mining(tile_values=1)
     assert tuples(mine_hard_negatives(table, table, mining)) == every_pair(rows, 1) != []
 
 
@@ -95,7 +95,9 @@ def test_empty_tables_give_no_rows_and_overlong_vectors_are_refused(spark):
             mine_hard_negatives(frame(spark, SCHEMA, [huge]), one)
 
 
-def test_the_sample_embeddings(spark, corpus_dir):
+def test_the_sample_embeddings_are_scored_where_they_lie(spark, corpus_dir):
     path = f"{corpus_dir}/embeddings.parquet"
     table, rows = spark.read.parquet(path), [tuple(row.values()) for row in pq.read_table(path).to_pylist()]
-    assert tuples(mine_hard_negatives(table, table.where("vec_id % 10 = 0"))) == every_pair(rows, 10)
+    found = mine_hard_negatives(table, table.where("vec_id % 10 = 0"))
+    assert sorted(map(tuple, found.collect())) == every_pair(rows, 10)
+    assert shuffled_columns(found) and not shuffled_columns(found, holding="vector")

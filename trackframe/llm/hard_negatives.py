@@ -3,29 +3,28 @@
 A hard negative has another label than its anchor, yet scores nearly as high as one of the anchor's positives. Rows
 that score higher still are passed over, since they are likely to be mislabelled (Moreira et al., 2024).
 
-Blocks of anchors meet shares of the candidates in tiles of bounded size, which are dealt by id, so no label or
-vector is hot. A tile packs several candidates into each 64-bit word, multiplies once per anchor component, and
-unpacks the scores. It hands on only each anchor's few best, so no list of all pairs is ever made.
+Anchors meet candidates in tiles of bounded size, so no label or vector is hot. A tile packs several candidates into
+each 64-bit word, multiplies once per anchor component, and unpacks the scores. It hands on only each anchor's few
+best, so no list of all pairs is ever made.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackframe.functions.expressions import derive, double, named
-from trackframe.llm.frames import column, shuffle_partitions
-from trackframe.llm.kernels.kronecker import MAX_SCORE, first_negatives, first_positives
+from trackframe.llm.frames import column
+from trackframe.llm.kernels.kronecker import MAX_SCORE, first_negatives, first_positives, in_tiles
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import grouped_on_all_cores
 
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
 
-# A tile with fewer candidates than this is not worth a core of its own.
-_MIN_SHARE_ROWS = 1024
-
 
 @dataclass(frozen=True)
 class Mining:
@@ -81,37 +80,40 @@ def mine_hard_negatives(
 
 
 class _Tiles:
-    """Every block of anchors with every share of the candidates."""
+    """Anchors that are counted to fit one tile are broadcast, and the candidates stay where they are.
+
+    More are dealt into blocks by id, and every block is shuffled to every share of the candidates.
+    """
 
     def __init__(self, candidates: DataFrame, anchors: DataFrame, tile_values: int) -> None:
         figures = ("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({_NORM}), 0D)")
         sizes, dims, norms = zip(*(rows.selectExpr(*figures).first() for rows in (candidates, anchors)))
         if max(norms) > MAX_SCORE or math.prod(norms) > MAX_SCORE and _largest_product(candidates, anchors) > MAX_SCORE:
             raise ValueError("scores might not fit 64 bits; lower the scale")
-        self._candidates, side_rows = candidates, tile_values // (max(dims) + 1) + 1
-        self._n_blocks = math.ceil(sizes[1] / side_rows) or 1
-        cores = candidates.sparkSession.sparkContext.defaultParallelism
-        for_all_cores = min(cores // self._n_blocks, sizes[0] // _MIN_SHARE_ROWS)
-        self._n_shares = max(math.ceil(sizes[0] / side_rows), for_all_cores, 1)
-        self._n_tasks = min(self._n_blocks * self._n_shares, max(shuffle_partitions(candidates), cores))
+        self._candidates, self._side_rows = derive(candidates, is_anchor="false"), tile_values // (max(dims) + 1) + 1
+        self._n_shares, self._n_blocks = (math.ceil(size / self._side_rows) or 1 for size in sizes)
+        id_type = dict(candidates.select("id").union(anchors.select("id")).dtypes)["id"]
+        self._hit = f"anchor_id {id_type}, band long, id {id_type}, score long"
 
     def best(self, anchors: DataFrame, choose: Callable[[pa.Table, int], pa.Table], k: int) -> DataFrame:
         """The ``k`` best over all tiles of what ``choose`` finds for each ``anchor_id`` and ``band``, with ``rank``."""
-        blocks, shares, id_type = self._n_blocks, self._n_shares, dict(self._candidates.dtypes)["id"]
-        own, every = "pmod(xxhash64(id), {})", "explode(sequence(0L, {} - 1))"
-        asking = derive(anchors, is_anchor="true", block=own.format(blocks), share=every.format(shares))
-        offered = derive(self._candidates, is_anchor="false", block=every.format(blocks), share=own.format(shares))
-        tiled = asking.unionByName(offered, allowMissingColumns=True)
-        # Tiles are few bytes and much work, so they are dealt out in turn, not by a hash.
-        hits = (
-            derive(tiled, task=f"int((block * {shares} + share) % {self._n_tasks})")
-            .repartitionById(self._n_tasks, "task")
-            .groupBy("task", "block", "share")
-            .applyInArrow(lambda tile: choose(tile, k), f"anchor_id {id_type}, band long, id {id_type}, score long")
-        )
+        meet = self._broadcast if self._n_blocks == 1 else self._shuffled
+        hits = meet(derive(anchors, is_anchor="true"), lambda tile: choose(tile, k))
         rank = "row_number() OVER (PARTITION BY anchor_id, band ORDER BY score DESC, id)"
         return derive(hits, rank=rank).where(f"rank <= {k}")
 
+    def _broadcast(self, anchors: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        shared = anchors.sparkSession.sparkContext.broadcast(anchors.toArrow())
+        in_place = partial(in_tiles, anchors=shared, choose=choose, side_rows=self._side_rows)
+        return self._candidates.mapInArrow(in_place, self._hit)
+
+    def _shuffled(self, anchors: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        own, every, tile = "pmod(xxhash64(id), {})", "explode(sequence(0L, {} - 1))", ["block", "share"]
+        asking = derive(anchors, block=own.format(self._n_blocks), share=every.format(self._n_shares))
+        offered = derive(self._candidates, block=every.format(self._n_blocks), share=own.format(self._n_shares))
+        tiled = asking.unionByName(offered, allowMissingColumns=True)
+        return grouped_on_all_cores(tiled, tile, self._candidates).groupBy(tile).applyInArrow(choose, self._hit)
+
 
 def _largest_product(candidates: DataFrame, anchors: DataFrame) -> float:
     """The largest product of the norms of an anchor and a candidate with another id."""

@@ -1,11 +1,14 @@
 """Exact integer inner products by Kronecker substitution, and the choice of positives and negatives in one tile."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+
+from trackframe.kernels.arrays import buffered
 
 WORD_BITS = 64
 MAX_SCORE = 2**62
@@ -41,6 +44,14 @@ class PackedVectors:
         return fields.view(np.int64).reshape(len(anchors), -1)[:, skipped : skipped + end - start]
 
 
+def in_tiles(
+    candidates: Iterable[pa.RecordBatch], anchors: Broadcast, choose: Callable[[pa.Table], pa.Table], side_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Make tiles of the same anchors and each stretch of a partition's candidates."""
+    for stretch in buffered(candidates, side_rows):
+        yield from choose(pa.concat_tables([anchors.value, stretch], promote_options="permissive")).to_batches()
+
+
 def first_positives(tile: pa.Table, k: int) -> pa.Table:
     """For each anchor of a tile, the ``k`` best of its other candidates with the same label."""
     sides = _Sides(tile, ["label", "id"])
