@@ -13,10 +13,10 @@ from trackframe.llm.kernels.offsets import OffsetTable
 from trackframe.llm.kernels.texts import blocks, cut_between_words, flat, joined, offsets_of, packed
 
 # The memo is emptied beyond this size. A window is then aligned again when it is met again.
-MAX_MEMO_BYTES = 24 * 2**20
+MAX_MEMO_BYTES = 12 * 2**20
 
 # Two tokenizers and the alignment need more working memory for each byte than other kernels do.
-_PART_BYTES = 2**20
+_PART_BYTES = 2**19
 
 _U32, _U64 = np.dtype("<u4"), np.dtype("<u8")
 _ENDS_A, _ENDS_B = 1, 2
