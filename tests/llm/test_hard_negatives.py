@@ -1,18 +1,21 @@
 """Packed products and tiles give the triples that scoring every pair in plain Python gives."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from tests.llm.plans import shuffled_columns
 from tests.llm.samples import awkward
 from tests.rows import frame, tuples
 from trackframe.llm.hard_negatives import Mining, mine_hard_negatives
-from trackframe.llm.kernels.kronecker import PackedVectors
+from trackframe.llm.kernels.kronecker import PackedVectors, first_negatives, in_tiles
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -46,6 +49,34 @@ def test_three_unit_vectors_share_a_word():
     assert PackedVectors(np.full((9, 64), -33), 64 * 33**2).n_fields == 3
 
 
+SCORES = st.integers(-6, 6)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.tuples(SCORES, SCORES), max_size=4), max_size=3),
+    st.lists(st.tuples(SCORES, st.integers(0, 2)), min_size=1, max_size=40),
+    st.integers(1, 4),
+    st.integers(1, 40),
+)
+def test_a_task_hands_on_exactly_the_best_of_any_bands_however_it_is_tiled(bands, candidates, k, side_rows):
+    band_type = pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64()}))
+    schema = pa.schema({"id": pa.int64(), "label": pa.int64(), "vector": pa.list_(pa.int64()), "is_anchor": pa.bool_()})
+    asking = [dict(id=-1 - at, label=at, vector=[1], is_anchor=True, bands=own) for at, own in enumerate(bands)]
+    offered = [dict(id=at, label=label, vector=[x], is_anchor=False) for at, (x, label) in enumerate(candidates)]
+    anchors = SimpleNamespace(value=pa.Table.from_pylist(asking, schema.append(pa.field("bands", band_type))))
+    batches = pa.Table.from_pylist(offered[::-1], schema).to_batches(1)
+    found = in_tiles(batches, anchors, first_negatives, k, side_rows)
+    order = sorted(enumerate(candidates), key=lambda entry: -entry[1][0])
+    expected = [
+        (-1 - anchor, band, *hit)
+        for anchor, own in enumerate(bands)
+        for band, (low, high) in enumerate(own)
+        for hit in [(at, x) for at, (x, label) in order if label != anchor and low <= x <= high][:k]
+    ]
+    assert sorted(tuple(hit.values()) for batch in found for hit in batch.to_pylist()) == sorted(expected)
+
+
 def test_bands_include_their_ends_and_odd_rows_take_no_part(spark):
     rows = [
         (0, [1, 0], 1), (1, [100.9, 7], 1), (1, [100.9, 7], 1), (2, [52], 1), (3, [], 1), (4, [-0.1, 0], 1),
@@ -73,6 +104,19 @@ def test_many_tiles_with_a_hot_label_and_a_hot_vector(spark, as_if_huge, mining)
     assert tuples(mine_hard_negatives(table, table.where("vec_id % 10 = 0"), mining)) == every_pair(rows, 10, mining)
 
 
+def test_many_anchors_are_broadcast_in_blocks_of_bounded_size(spark, monkeypatch):
+    def counted(context, anchors):
+        sizes.append(len(anchors))
+        return broadcast(context, anchors)
+
+    sizes, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", counted)
+    rows = [(at, vector, at % 3) for at, vector in enumerate(np.random.default_rng(3).normal(size=(300, 4)).tolist())]
+    table = frame(spark, SCHEMA, rows)
+    assert tuples(mine_hard_negatives(table, table, Mining(tile_values=500))) == every_pair(rows, 1)
+    assert sum(sizes) == 2 * len(rows) and max(sizes) < 130
+
+
 def test_text_labels_and_tiles_that_lack_a_side(spark):
     rows = [(0, [1.0, 0.5], "crow"), (1, [1.0, 0.25], "crow"), (2, [0.75, 0.0], "rook"), (4, [0.5, 0.5], "jay")]
     table, mining = frame(spark, SCHEMA.replace("int", "string"), rows), Mining(tile_values=1)

@@ -4,24 +4,23 @@ A hard negative has another label than its anchor, yet scores nearly as high as
 that score higher still are passed over, since they are likely to be mislabelled (Moreira et al., 2024).
 
 Anchors meet candidates in tiles of bounded size, so no label or vector is hot. A tile packs several candidates into
-each 64-bit word, multiplies once per anchor component, and unpacks the scores. It hands on only each anchor's few
-best, so no list of all pairs is ever made.
+each 64-bit word, multiplies once per anchor component, and unpacks the scores. A task hands on only each anchor's few
+best, so no list of all pairs is ever made. However many the anchors, candidates are scored where they are stored.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from trackframe.functions.expressions import derive, double, named
 from trackframe.llm.frames import column
-from trackframe.llm.kernels.kronecker import MAX_SCORE, first_negatives, first_positives, in_tiles
-from trackframe.sources.scratch import materialize
-from trackframe.tuning import grouped_on_all_cores
+from trackframe.llm.kernels.kronecker import MAX_SCORE, Choice, first_negatives, first_positives, in_tiles
+from trackframe.sources.scratch import materialize, scratch_folder
+from trackframe.sources.tables import read_stage, write_stage
 
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
 
@@ -80,10 +79,7 @@ def mine_hard_negatives(
 
 
 class _Tiles:
-    """Anchors that are counted to fit one tile are broadcast, and the candidates stay where they are.
-
-    More are dealt into blocks by id, and every block is shuffled to every share of the candidates.
-    """
+    """The anchors are counted and dealt by id into blocks that fit a tile, and one block at a time is broadcast."""
 
     def __init__(self, candidates: DataFrame, anchors: DataFrame, tile_values: int) -> None:
         figures = ("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({_NORM}), 0D)")
@@ -95,24 +91,25 @@ class _Tiles:
         id_type = dict(candidates.select("id").union(anchors.select("id")).dtypes)["id"]
         self._hit = f"anchor_id {id_type}, band long, id {id_type}, score long"
 
-    def best(self, anchors: DataFrame, choose: Callable[[pa.Table, int], pa.Table], k: int) -> DataFrame:
+    def best(self, anchors: DataFrame, choose: Choice, k: int) -> DataFrame:
         """The ``k`` best over all tiles of what ``choose`` finds for each ``anchor_id`` and ``band``, with ``rank``."""
-        meet = self._broadcast if self._n_blocks == 1 else self._shuffled
-        hits = meet(derive(anchors, is_anchor="true"), lambda tile: choose(tile, k))
+        spark, anchors = anchors.sparkSession, derive(anchors, is_anchor="true")
+        if self._n_blocks == 1:
+            return self._best_of_block(spark.sparkContext.broadcast(anchors.toArrow()), choose, k)
+        dealt = derive(anchors, block=f"pmod(xxhash64(id), {self._n_blocks})").repartition("block")
+        blocks, folder = write_stage(dealt, scratch_folder(spark, "anchors"), ["block"]), scratch_folder(spark, "hits")
+        for number in range(self._n_blocks):
+            shared = spark.sparkContext.broadcast(blocks.where(f"block = {number}").drop("block").toArrow())
+            try:
+                hits = write_stage(self._best_of_block(shared, choose, k), f"{folder}/block={number}")
+            finally:
+                shared.destroy()
+        return read_stage(spark, folder, hits.schema).drop("block")
+
+    def _best_of_block(self, anchors: Broadcast, choose: Choice, k: int) -> DataFrame:
+        in_place = partial(in_tiles, anchors=anchors, choose=choose, k=k, side_rows=self._side_rows)
         rank = "row_number() OVER (PARTITION BY anchor_id, band ORDER BY score DESC, id)"
-        return derive(hits, rank=rank).where(f"rank <= {k}")
-
-    def _broadcast(self, anchors: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        shared = anchors.sparkSession.sparkContext.broadcast(anchors.toArrow())
-        in_place = partial(in_tiles, anchors=shared, choose=choose, side_rows=self._side_rows)
-        return self._candidates.mapInArrow(in_place, self._hit)
-
-    def _shuffled(self, anchors: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        own, every, tile = "pmod(xxhash64(id), {})", "explode(sequence(0L, {} - 1))", ["block", "share"]
-        asking = derive(anchors, block=own.format(self._n_blocks), share=every.format(self._n_shares))
-        offered = derive(self._candidates, block=every.format(self._n_blocks), share=own.format(self._n_shares))
-        tiled = asking.unionByName(offered, allowMissingColumns=True)
-        return grouped_on_all_cores(tiled, tile, self._candidates).groupBy(tile).applyInArrow(choose, self._hit)
+        return derive(self._candidates.mapInArrow(in_place, self._hit), rank=rank).where(f"rank <= {k}")
 
 
 def _largest_product(candidates: DataFrame, anchors: DataFrame) -> float:

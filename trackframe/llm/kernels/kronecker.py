@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from trackframe.kernels.arrays import buffered
+from trackframe.kernels.arrays import buffered, group_codes, run_starts
 
 WORD_BITS = 64
 MAX_SCORE = 2**62
@@ -16,6 +16,8 @@ MAX_SCORE = 2**62
 _SCORES_AT_ONCE = 2**19
 _NO_SCORE = np.iinfo(np.int64).min
 
+Choice = Callable[[pa.Table, int], pa.Table]
+
 
 class PackedVectors:
     """Integer vectors, of which several share one word for each component: each has a field of its own in it.
@@ -40,16 +42,30 @@ class PackedVectors:
         first_word, skipped = divmod(start, self.n_fields)
         sums = np.einsum("ad,wd->aw", factors, self._words[first_word : -(-end // self.n_fields)])
         sums += ((self._bound - self._bias * factors.sum(axis=1))[:, None] << self._shifts).sum(axis=1, keepdims=True)
-        fields = (sums[:, :, None] >> self._shifts & self._mask) - self._bound
+        fields = np.empty((*sums.shape, self.n_fields), np.uint64)
+        for field, shift in enumerate(self._shifts):
+            np.subtract(sums >> shift & self._mask, self._bound, out=fields[:, :, field])
         return fields.view(np.int64).reshape(len(anchors), -1)[:, skipped : skipped + end - start]
 
 
 def in_tiles(
-    candidates: Iterable[pa.RecordBatch], anchors: Broadcast, choose: Callable[[pa.Table], pa.Table], side_rows: int
+    candidates: Iterable[pa.RecordBatch], anchors: Broadcast, choose: Choice, k: int, side_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Make tiles of the same anchors and each stretch of a partition's candidates."""
+    """Make tiles of the same anchors and each stretch of a partition's candidates, and keep the best hits of all."""
+    best = None
     for stretch in buffered(candidates, side_rows):
-        yield from choose(pa.concat_tables([anchors.value, stretch], promote_options="permissive")).to_batches()
+        hits = choose(pa.concat_tables([anchors.value, stretch], promote_options="permissive"), k)
+        best = hits if best is None else _first_hits(pa.concat_tables([best, hits]), k)
+    if best is not None:
+        yield from best.to_batches()
+
+
+def _first_hits(hits: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best hits of each anchor and band."""
+    group = ["anchor_id", "band"]
+    hits = hits.sort_by([*((name, "ascending") for name in group), ("score", "descending"), ("id", "ascending")])
+    numbers = np.arange(len(hits))
+    return hits.filter(numbers - np.maximum.accumulate(numbers * run_starts(group_codes(hits, group))) < k)
 
 
 def first_positives(tile: pa.Table, k: int) -> pa.Table:
@@ -74,12 +90,28 @@ def first_negatives(tile: pa.Table, k: int) -> pa.Table:
     for some in sides.portions():
         scores = sides.packed.scores(sides.vectors[some])
         differs = (labels != own_labels[some, None]) & (ids != own_ids[some, None])
+        rows = _contenders(scores, differs, lows[some], highs[some], k)
+        scores, differs = scores[:, rows], differs[:, rows]
         for band, (low, high) in enumerate(zip(lows[some].T, highs[some].T)):
             for anchor, row in _best(scores, differs & (scores >= low[:, None]) & (scores <= high[:, None]), k):
-                sides.keep(some[anchor], band, row, scores[anchor, row])
+                sides.keep(some[anchor], band, rows[row], scores[anchor, row])
     return sides.kept()
 
 
+def _contenders(scores: np.ndarray, allowed: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int) -> np.ndarray:
+    """The few columns that can be among the ``k`` best in any band of any row, found in one sweep for all bands.
+
+    A band that reaches below the k-th best score under the row's lowest band top holds those ``k`` already.
+    """
+    is_open = lows <= highs
+    lowest_top = highs.min(axis=1, where=is_open, initial=np.iinfo(np.int64).max, keepdims=True)
+    highest_top = highs.max(axis=1, where=is_open, initial=_NO_SCORE, keepdims=True)
+    left = np.where(allowed & (scores <= lowest_top), scores, _NO_SCORE)
+    for _ in range(min(k - 1, left.shape[1])):
+        left[np.arange(len(left)), left.argmax(axis=1)] = _NO_SCORE
+    return np.flatnonzero((allowed & (scores >= left.max(axis=1, keepdims=True)) & (scores <= highest_top)).any(axis=0))
+
+
 class _Sides:
     """The sorted anchors and candidates of a tile, and the hits that are kept of them."""
 
