@@ -128,10 +128,12 @@ def test_tags_within_strings_and_after_a_broken_call_keep_their_links(spark):
     assert asked["tool_calls"][0]["function"]["arguments"] == {"site": quoted} and answered["content"] == result("z")
 
 
-def test_linking_neither_validates_nor_serialises():
-    with mock.patch.multiple("trackframe.llm.kernels.messages", violations=None, canonical=None):
-        mentions = TurnReader(TOOLS).mentions("assistant", call("b", site={"$result": "a"}) + call("a"))
-    assert mentions == [[("call", "a", 0)], [("call", "b", 0), ("need", "a", 0)]]
+def test_one_reading_of_each_call_gives_its_message_and_its_mentions():
+    reader = json_values.JsonReader
+    with mock.patch.object(reader, "read", autospec=True, side_effect=reader.read) as read:
+        messages = TurnReader(TOOLS).messages("assistant", call("b", site={"$result": "a"}) + call("a"))
+    assert [mentions for *_, mentions in messages] == [[("call", "a", 0)], [("call", "b", 0), ("need", "a", 0)]]
+    assert read.call_count == 2
 
 
 def plainly_linked(turns: list[tuple[str, list[tuple]]]) -> list[tuple]:
@@ -198,10 +200,21 @@ def test_a_long_conversation_with_all_results_at_its_end(spark, as_if_huge):
     assert [len(json.loads(line)["messages"]) for _, line in parts] == [256, 256, 88]
 
 
-def test_the_texts_are_shuffled_once(spark, as_if_huge):
+def test_no_text_is_shuffled_or_read_again(spark, as_if_huge):
     messages = linked(spark, [(1, 0, "assistant", call("a")), (1, 1, "tool", result("a"))])
     assert len(messages.collect()) == 2
-    assert sum("source" in columns for columns in shuffled_columns(messages)) == 1
+    assert shuffled_columns(messages) and not shuffled_columns(messages, holding="message")
+    assert "Python" not in messages._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_log_that_is_repeated_over_many_blocks_links_as_one_copy_does(spark, as_if_huge):
+    rows = [
+        (1, 0, "assistant", call("b", site={"$result": "a"}) + call("a")), (1, 0, "assistant", call("a", days=2)),
+        (1, 1, "tool", result("b") + result("a") + result("c")), (None, None, "user", "Hello"),
+    ]
+    with mock.patch("trackframe.llm.tool_calls._MESSAGES_PER_BLOCK", 4):
+        repeated = tuples(linked(spark, 25 * rows))
+    assert repeated == tuples(linked(spark, rows)) and len(repeated) == 7
 
 
 @pytest.mark.parametrize(

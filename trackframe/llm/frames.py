@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from trackframe.functions.expressions import listed, named
 from trackframe.llm.kernels import texts
 from trackframe.sources.scratch import materialize_in_buckets
 
@@ -97,10 +98,9 @@ class StoredBlocks:
 
     def __init__(self, rows: DataFrame, block_rows: int) -> None:
         self.row, self.block = unused_name(rows, "row"), unused_name(rows, "block")
-        self._n_buckets = n_buckets(rows)
+        self._n_buckets, self._block_rows = n_buckets(rows), block_rows
         numbered = rows.withColumn(self.row, F.monotonically_increasing_id())
-        blocked = numbered.withColumn(self.block, F.expr(f"{self.row} div {block_rows}"))
-        self.rows = materialize_in_buckets(blocked, self.block, self._n_buckets)
+        self.rows = materialize_in_buckets(self._with_block(numbered), self.block, self._n_buckets)
 
     def beside(self, figures: DataFrame) -> GroupedData:
         """Group figures by their ``block``, in the partitions in which the blocks' rows are read."""
@@ -110,3 +110,15 @@ class StoredBlocks:
         """Run a kernel on each block's rows and its figures, which may have been derived from the rows."""
         renamed = self.rows.toDF(*self.rows.columns)
         return renamed.groupBy(self.block).cogroup(self.beside(figures)).applyInArrow(kernel, schema)
+
+    def annotated(self, figures: DataFrame, **aggregates: str) -> DataFrame:
+        """Add to each row some aggregates of the figures that bear its ``row`` number. No row may go without any."""
+        placed = self._with_block(figures).repartition(self._n_buckets, self.block)
+        by_row, name = placed.groupBy(self.block, self.row).agg(*named(**aggregates)), unused_name(self.rows, "all")
+        in_order = F.expr(f"sort_array(collect_list(struct({self.row}, {listed(aggregates)})))")
+        joined = self.rows.join(by_row.groupBy(self.block).agg(in_order.alias(name)).hint("shuffle_hash"), self.block)
+        own = F.expr(f"{name}[int({self.row} % {self._block_rows})]")
+        return joined.withColumns({field: own[field] for field in aggregates}).drop(name)
+
+    def _with_block(self, numbered: DataFrame) -> DataFrame:
+        return numbered.withColumn(self.block, F.expr(f"{self.row} div {self._block_rows}"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from trackframe.llm.kernels.json_values import JsonReader, canonical
 
 MENTION = pa.struct({"kind": pa.string(), "call_id": pa.string(), "slot": pa.int32()})
-MESSAGE = pa.struct({"message": pa.string(), "problems": pa.list_(pa.string())})
+MESSAGE = pa.struct({"message": pa.string(), "problems": pa.list_(pa.string()), "mentions": pa.list_(MENTION)})
 
 REFERENCE = "$result"
 
@@ -88,13 +88,15 @@ class TurnReader:
     def __init__(self, tools: Mapping[str, Mapping]) -> None:
         self._tools, self._json = tools, JsonReader()
 
-    def mentions(self, role: str | None, text: str) -> list[list[tuple]]:
-        """For each message, a ``MENTION`` of each identifier that it calls, answers or needs."""
-        return [list(_mentions(message)) for message, _ in self._split(role, text)]
-
     def messages(self, role: str | None, text: str) -> list[tuple]:
-        """Each ``MESSAGE`` in canonical JSON, with the problems that can be seen within its turn."""
-        return [(canonical(message), [*found, *self._faults(message)]) for message, found in self._split(role, text)]
+        """Each ``MESSAGE`` in canonical JSON, with the problems that can be seen within its turn.
+
+        It has a ``MENTION`` of each identifier that it calls, answers or needs.
+        """
+        return [
+            (canonical(message), [*found, *self._faults(message)], list(_mentions(message)))
+            for message, found in self._split(role, text)
+        ]
 
     def _split(self, role: str | None, text: str) -> Iterator[tuple[dict, list[str]]]:
         if role == "assistant":

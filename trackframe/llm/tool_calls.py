@@ -4,11 +4,11 @@ An assistant turn makes a call as ``<tool_call>{"id": …, "name": …, "argumen
 argument ``{"$result": id}`` stands for another call's result. A turn with the role ``tool`` holds results as
 ``<tool_response>{"id": …, "content": …}</tool_response>``. Results may be logged in any turn and any order.
 
-Links and order are worked out on identifiers alone, and the texts are shuffled once to meet the outcome. No step
-gathers a conversation in one task, so a conversation may be of any length.
+Each turn is read once, and its messages are stored where they were made. Links and order are worked out on identifiers
+alone and sent to them, so no text is shuffled. No step gathers a conversation in one task, so it may be of any length.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trackframe.functions.expressions import derive, named
-from trackframe.llm.frames import rank_in_blocks, whole_text
-from trackframe.llm.kernels.messages import MENTION, MESSAGE, TurnReader, check_schema
+from trackframe.llm.frames import StoredBlocks, rank_in_blocks, whole_text
+from trackframe.llm.kernels.messages import MESSAGE, TurnReader, check_schema
 from trackframe.operators.joins import balanced_join
 from trackframe.sources.scratch import materialize
 
 # The messages of a conversation are numbered in stretches of this many turns.
 _TURNS_PER_BLOCK = 64
 
+_MESSAGES_PER_BLOCK = 4096
+
+# A message sorts by the place of its turn and its step there. A result takes those of its call, and the call's slot.
+_ORDER = ("turn", "tie", "step", "slot")
+
 _LINK_PROBLEM = """CASE
     WHEN kind = 'call' AND site != called THEN 'duplicate_call'
     WHEN kind = 'call' AND answered IS NULL THEN 'unanswered_call'
@@ -52,28 +57,20 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     """
     for schema in tools.values():
         check_schema(schema)
-    logged = turns.select("conv_id", "turn", "role", whole_text("text").alias("text")).selectExpr(
-        "struct(conv_id, turn, xxhash64(role, text) AS tie) AS source", "role", "text"
+    logged = turns.select("conv_id", "turn", "role", whole_text("text").alias("text"))
+    stored = StoredBlocks(_by_message(derive(logged, tie="xxhash64(role, text)"), tools), _MESSAGES_PER_BLOCK)
+    outline = _outline(stored.rows.withColumnRenamed(stored.row, "row"))
+    sited, problems = _linked(outline.where("NOT is_repeat"))
+    ranked = rank_in_blocks(derive(sited, block=f"turn div {_TURNS_PER_BLOCK}"), "conv_id", "block", _ORDER, "position")
+    verdicts = (
+        ranked.select("row", "position")
+        .unionByName(problems.select("row", "problem"), allowMissingColumns=True)
+        .unionByName(outline.where("is_repeat").select("row"), allowMissingColumns=True)
+        .withColumnRenamed("row", stored.row)
     )
-    # Only these two roles can mention an identifier, so the texts of the others need not be read for the outline.
-    brief = derive(logged, text="if(role IN ('assistant', 'tool'), text, '')")
-    outline = _by_message(brief, tools, TurnReader.mentions, pa.list_(MENTION)).selectExpr(
-        "source.conv_id", "struct(source.turn, source.tie, step) AS place", "read AS mentions"
-    )
-    ranked = rank_in_blocks(materialize(_linked(materialize(outline))), "conv_id", "block", ["site"], "position")
-    verdicts = ranked.selectExpr(
-        "struct(conv_id, place.turn, place.tie) AS source", "struct(place.step, position, problems) AS verdict"
-    )
-    # One aggregate both drops the repeats of a turn and brings it its verdicts.
-    gathered = named(role="first(role, true)", text="first(text, true)", verdicts="sort_array(collect_list(verdict))")
-    judged = logged.unionByName(verdicts, allowMissingColumns=True).groupBy("source").agg(*gathered)
-    return _by_message(judged, tools, TurnReader.messages, MESSAGE).selectExpr(
-        "source.conv_id",
-        "verdicts[step].position AS position",
-        "source.turn",
-        "role",
-        "read.message",
-        "sort_array(concat(read.problems, verdicts[step].problems)) AS problems",
+    judged = stored.annotated(verdicts, position="max(position)", link_problems="collect_set(problem)")
+    return judged.where("position IS NOT NULL").selectExpr(
+        "conv_id", "position", "turn", "role", "message", "sort_array(concat(problems, link_problems)) AS problems"
     )
 
 
@@ -88,34 +85,65 @@ def render_conversations(messages: DataFrame, max_messages: int = 1024) -> DataF
     )
 
 
-def _by_message(turns: DataFrame, tools: Mapping[str, Mapping], read: Callable, item: pa.DataType) -> DataFrame:
-    """A row for each message of each turn, which ``step`` numbers, with what a method of the reader has ``read``."""
-    schemas = dict(tools)
+def _by_message(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """In place of each turn's text, a row for each of its messages, which ``step`` numbers."""
+    schemas, kind = dict(tools), pa.list_(MESSAGE)
 
-    @F.arrow_udf(from_arrow_type(pa.list_(item)))
+    @F.arrow_udf(from_arrow_type(kind))
     def read_all(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        reader = TurnReader(schemas)
-        return pa.array([read(reader, *turn) for turn in zip(roles.to_pylist(), texts.to_pylist())], pa.list_(item))
+        return pa.array(list(map(TurnReader(schemas).messages, roles.to_pylist(), texts.to_pylist())), kind)
+
+    messages = turns.select("*", F.posexplode(read_all("role", "text")).alias("step", "read"))
+    return messages.selectExpr("* EXCEPT (text, read)", "read.*")
 
-    return turns.select("*", F.posexplode(read_all("role", "text")).alias("step", "read"))
 
+def _outline(messages: DataFrame) -> DataFrame:
+    """Each message's ``mentions`` and ``place`` in the log, and whether it ``is_repeat`` of an earlier ``row``.
 
-def _linked(outline: DataFrame) -> DataFrame:
-    """For each message, by its ``place`` in the log: its link ``problems``, and the ``site`` where it belongs."""
-    mentions = outline.selectExpr("conv_id", "place", "inline(mentions)").selectExpr(
-        "kind", "struct(conv_id, call_id) AS link", "struct(place, slot) AS site"
+    The hash that breaks ties would be most of what is shuffled, so it is kept only where rows share a turn.
+    """
+    turns = derive(messages.where("step = 0"), key="struct(conv_id, turn)", source="struct(conv_id, turn, tie)")
+    shared = materialize(turns.groupBy("key").count().where("count > 1").drop("count"))
+    rivals = balanced_join(turns.select("key", "source", "row"), shared, ["key"], "left_semi", spread_by=["row"])
+    firsts = materialize(rivals.groupBy("source").agg(*named(first_row="min(row)")))
+    slim = messages.selectExpr("struct(conv_id, turn, tie) AS source", "step", "row", "mentions")
+    return balanced_join(slim, firsts, ["source"], "left", spread_by=["row"]).selectExpr(
+        "source.conv_id",
+        "struct(source.turn, nvl2(first_row, source.tie, 0) AS tie, step) AS place",
+        "row",
+        "mentions",
+        "nvl(row - step != first_row, false) AS is_repeat",
+    )
+
+
+def _linked(outline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each message's ``row`` with the columns that order it, and a row for each ``problem`` of its links.
+
+    Only the identifiers that have a problem are joined back to their mentions.
+    """
+    mentions = outline.selectExpr("conv_id", "place", "row", "inline(mentions)").selectExpr(
+        "kind", "struct(conv_id, call_id) AS link", "struct(place, slot, row) AS site"
     )
-    calls = mentions.where("kind = 'call'").groupBy("link").agg(*named(called="min(site)"))
-    results = mentions.where("kind = 'result'").groupBy("link").agg(*named(answered="min(site)"))
-    links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
-    judged = balanced_join(mentions, links, ["link"], "left", spread_by=["site"]).selectExpr(
-        "link.conv_id",
-        "site.place",
-        f"{_LINK_PROBLEM} AS problem",
-        "if(kind = 'result' AND problem IS NULL, called, NULL) AS follows",
+    calls = mentions.where("kind != 'result'").groupBy("link").agg(
+        *named(
+            called="min(if(kind = 'call', site, NULL))",
+            needed="min(if(kind = 'need', site.place, NULL))",
+            n_calls="count_if(kind = 'call')",
+        )
     )
-    messages = judged.unionByName(outline.where("size(mentions) = 0").drop("mentions"), allowMissingColumns=True)
-    sited = messages.groupBy("conv_id", "place").agg(
-        *named(problems="collect_set(problem)", site="nvl(max(follows), struct(place, -1 AS slot))")
+    results = mentions.where("kind = 'result'").groupBy("link").agg(*named(answered="min(site)", n_results="count(*)"))
+    is_sound = "n_calls <=> 1 AND n_results <=> 1 AND nvl(called.place < needed, true)"
+    links = calls.join(results.hint("shuffle_hash"), "link", "full")
+    links = materialize(links.selectExpr("link", "called", "answered", f"{is_sound} AS is_sound"))
+
+    suspects = balanced_join(mentions, materialize(links.where("NOT is_sound")), ["link"], spread_by=["site"])
+    judged = suspects.selectExpr("link.conv_id", "site.place", "site.row", "kind", f"{_LINK_PROBLEM} AS problem")
+    problems = materialize(judged.where("problem IS NOT NULL"))
+
+    in_place = ("conv_id", "place.*", "-1 AS slot", "row")
+    spoken = outline.where("NOT array_contains(mentions.kind, 'result')").selectExpr(*in_place)
+    strays = problems.where("kind = 'result'").selectExpr(*in_place)
+    answers = links.where("called IS NOT NULL AND answered IS NOT NULL").selectExpr(
+        "link.conv_id", "called.place.*", "called.slot", "answered.row"
     )
-    return derive(sited, block=f"site.place.turn div {_TURNS_PER_BLOCK}")
+    return spoken.union(strays).union(answers), problems
