@@ -98,11 +98,14 @@ def test_a_crowded_roost_with_a_hot_bird_gives_the_counts_of_single_matches(spar
     dated, area = matches.assign(date=matches.ts.dt.tz_convert(None).dt.date), ["owner_ind", "area_rank"]
     visits = dated.query("ind != owner_ind").groupby(area).agg({"ts": "size", "ind": "nunique", "date": "nunique"})
     regulars = (dated.groupby([*area, "ind"]).date.nunique() >= 21).groupby(area).sum()
+    months = dated.groupby([*area, "ind", dated.date.map(lambda date: date.replace(day=1))]).size()
     assert 1 < regulars.min() < regulars.max()
 
     with session_settings(spark, tuning), mock.patch.multiple(spatial, AREAS_PER_SHARE=9, AREAS_PER_BLOCK=13):
         counts = territory_reports.visitor_counts(fixes, ranked)
         assert tuples(counts) == list(pairs.reset_index().itertuples(index=False))
+        timeline = territory_reports.visitor_timeline(fixes, ranked)
+        assert tuples(timeline, *area, "ind", "month_start", "n_fixes") == [(*key, n) for key, n in months.items()]
         review = territory_reports.candidate_review(ranked, fixes.withColumnRenamed("ts", "shifted_ts"), fixes, fixes)
         found = tuples(review, "ind", "area_rank", "n_visitor_fixes", "n_visitors", "n_visitor_days")
         users = cooccurrence(ranked.drop("cooccur").where("area_year = 2021"), fixes, 21, key=["ind", "area_rank"])

@@ -38,6 +38,8 @@ SCALE_SENSITIVE = [
     "dyad_association",
     "dyad_attraction",
     "visitor_counts",
+    "visitor_timeline",
+    "territory_tenure",
     "candidate_review",
 ]
 

@@ -78,7 +78,7 @@ def count_in_areas(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iter
     The points are counted by each of their fields ``by`` in turn, with the others null. Rows that agree add up.
     """
     for points, areas in _in_portions(batches):
-        fields = [points.flatten().field(name).dictionary_encode(null_encoding="encode") for name in by]
+        fields = [_encoded(points.flatten().field(name)) for name in by]
         firsts = np.cumsum([0, *(len(field.dictionary) for field in fields)])
         labels = np.column_stack([field.indices.to_numpy() + first for field, first in zip(fields, firsts)])
         for area, label, counts in _count(points, areas, labels):
@@ -89,6 +89,14 @@ def count_in_areas(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iter
             yield pa.record_batch({"area": areas.flatten().field("area").take(area), **columns, "count": counts})
 
 
+def _encoded(values: pa.Array) -> pa.DictionaryArray:
+    """Dictionary-encode values of any type. Arrow cannot do so for structs."""
+    if not pa.types.is_struct(values.type):
+        return values.dictionary_encode(null_encoding="encode")
+    codes = group_codes(pa.Table.from_struct_array(values), values.type.names)
+    return pa.DictionaryArray.from_arrays(codes, values.take(np.unique(codes, return_index=True)[1]))
+
+
 def dates_in_areas(batches: Iterable[pa.RecordBatch], by: Sequence[str], enough: int) -> Iterator[pa.RecordBatch]:
     """As :func:`count_in_areas`, but list each ``date`` of the points that agree in ``by``; one null for ``enough``.
 

@@ -140,8 +140,9 @@ class AreaIndex:
     def tally(self, fixes: DataFrame, on: Sequence[str] = (), by: Sequence[str] = ("ind",)) -> DataFrame:
         """Rows of an area and a value of one of the fixes' columns ``by`` that add up to its ``n_fixes`` inside.
 
-        The other columns of ``by`` are null, as with grouping sets. The fixes of a cell form a tree of counted boxes
-        that its areas share, so at a crowded roost an area takes whole boxes and tests only the fixes along its border.
+        The other columns of ``by`` are null, as with grouping sets; a struct counts by several values together. The
+        fixes of a cell form a tree of counted boxes that its areas share, so at a crowded roost an area takes whole
+        boxes and tests only the fixes along its border.
         """
         trees = self._trees(fixes, on, by)
         schema = _entry_of(trees, by).selectExpr("*", "0L AS count").schema

@@ -15,6 +15,14 @@ from trackframe.settings import DEFAULTS, Settings
 MIN_OVERLAP_M2 = 0.01
 ON_BORDER_M = 0.001
 
+_PHASES = ("day", "twilight", "night")
+
+_TENURE = """CASE
+    WHEN n_owner_tracked = 0 THEN 'unknown'
+    WHEN n_owner_fixes > 0 THEN if(n_visitors > 0, 'shared', 'exclusive')
+    ELSE if(n_visitors > 0, 'taken', 'vacant')
+END"""
+
 
 def days_since_first(nights: DataFrame, time: str = "shifted_ts") -> DataFrame:
     """Add the number of whole 24-hour periods since the individual's first fix."""
@@ -56,6 +64,62 @@ def visitor_counts(season: DataFrame, ranked: DataFrame) -> DataFrame:
     return tallies.agg(*named(n_matches="sum(n_fixes)", n_areas="count(DISTINCT area_rank)"))
 
 
+def visitor_timeline(season: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Count each individual's fixes in each area by month of the area's year, in all and by sun phase.
+
+    The owner is listed like anyone else. This tells a neighbour who passes by day from a bird that moves in to sleep.
+    """
+    visits = derive(_with_year(season), visit=f"struct(ind, {month_start(utc_date('ts'))} AS month_start, sunpos)")
+    phases = {f"n_{phase}": f"sum(if(visit.sunpos = '{phase}', n_fixes, 0))" for phase in _PHASES}
+    return (
+        _by_owner(ranked)
+        .tally(visits, on=["area_year"], by=["visit"])
+        .groupBy("owner_ind", "area_rank", "visit.ind", "visit.month_start")
+        .agg(*named(n_fixes="sum(n_fixes)", **phases))
+    )
+
+
+def territory_tenure(season: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Who held each area in each month of its year in which the owner was tracked or anyone was inside.
+
+    ``tenure`` is ``exclusive`` or ``shared`` if the owner was there, ``vacant`` or ``taken`` if it was located only
+    elsewhere, and ``unknown`` if it was not located at all. ``n_owner_tracked`` counts its located fixes anywhere.
+    ``main_visitor`` is the other individual with most fixes inside, the first by name among equals.
+    """
+    month = ["owner_ind", "area_rank", "month_start"]
+    use = visitor_timeline(season, ranked).groupBy(month).agg(
+        *named(
+            n_owner_fixes="sum(if(ind = owner_ind, n_fixes, 0))",
+            n_visitor_fixes="sum(if(ind = owner_ind, 0, n_fixes))",
+            n_visitors="count_if(ind != owner_ind)",
+            main_visitor="min(if(ind = owner_ind, NULL, struct(-n_fixes, ind))).ind",
+        )
+    )
+    tracked = (
+        located(season)
+        .groupBy("ind", *named(area_year=utc_year("ts"), month_start=month_start(utc_date("ts"))))
+        .count()
+        .join(ranked.select("ind", "area_year", "area_rank"), ["ind", "area_year"])
+        .selectExpr("ind AS owner_ind", "area_rank", "month_start", "count AS n_owner_tracked")
+    )
+    return derive(tracked.join(use, month, "full").fillna(0), tenure=_TENURE)
+
+
+def mutual_visits(counts: DataFrame) -> DataFrame:
+    """From :func:`visitor_counts`, the pairs of juveniles who were each recorded in the other's areas.
+
+    ``reciprocity`` is the smaller of the two counts over the larger. It is near 1 for siblings that share a territory,
+    and near 0 where one bird intrudes and the other hardly returns the visit.
+    """
+    pairs = counts.where("ind != owner_ind").groupBy(
+        *named(ind_a="least(ind, owner_ind)", ind_b="greatest(ind, owner_ind)")
+    )
+    both_ways = pairs.agg(
+        *named(n_a_at_b="sum(if(ind < owner_ind, n_matches, 0))", n_b_at_a="sum(if(ind > owner_ind, n_matches, 0))")
+    ).where("n_a_at_b > 0 AND n_b_at_a > 0")
+    return derive(both_ways, reciprocity="least(n_a_at_b, n_b_at_a) / greatest(n_a_at_b, n_b_at_a)")
+
+
 def candidate_review(ranked: DataFrame, nights: DataFrame, season: DataFrame, tracks: DataFrame) -> DataFrame:
     """The evidence on each area of ``ranked``: when its owner slept there, whether it stayed by day, and who else came.
 
@@ -69,7 +133,7 @@ def candidate_review(ranked: DataFrame, nights: DataFrame, season: DataFrame, tr
         .agg(*named(n_night_fixes="count(*)", first_day="min(days_since_first)", last_day="max(days_since_first)"))
     )
     young = located(tracks).where("age = 0").selectExpr("ind AS owner_ind", "ts", "sunpos", "x", "y")
-    phases = {f"n_{phase}": f"count_if(sunpos = '{phase}')" for phase in ("day", "twilight", "night")}
+    phases = {f"n_{phase}": f"count_if(sunpos = '{phase}')" for phase in _PHASES}
     stayed = areas.match(young, ["owner_ind"], ["ts"]).groupBy(area).agg(*named(**phases))
     daylight = young.groupBy("owner_ind").agg(*named(n_daylight=phases["n_day"]))
     visited = _visitors(areas, season)

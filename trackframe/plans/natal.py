@@ -94,17 +94,43 @@ def label_night_fixes(spark: SparkSession, input_dir: str, **options) -> DataFra
     return labelled.select("ind", "shifted_ts", "area_rank", "days_since_first")
 
 
-def visitor_fixes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """List the fixes of other individuals inside each juvenile's candidates."""
-    study = Study(spark, input_dir, **options)
-    matches = territory_reports.fixes_in_candidates(study.table("territorial_season"), study.table("ranked_candidates"))
-    return territory_reports.visitor_fixes(matches)
+def _season_and_candidates(study: Study, owners: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+    """Choosing owners leaves the season whole, since all other birds still count as visitors."""
+    return study.table("territorial_season"), slice_tracks(study.table("ranked_candidates"), owners)
 
 
-def visitor_counts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Count how often each individual was recorded in each juvenile's candidates."""
-    study = Study(spark, input_dir, **options)
-    return territory_reports.visitor_counts(study.table("territorial_season"), study.table("ranked_candidates"))
+def visitor_fixes(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """List the fixes of other individuals inside the candidates of all or some juveniles."""
+    tables = _season_and_candidates(Study(spark, input_dir, **options), individuals)
+    return territory_reports.visitor_fixes(territory_reports.fixes_in_candidates(*tables))
+
+
+def visitor_counts(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Count how often each individual was recorded in the candidates of all or some juveniles."""
+    return territory_reports.visitor_counts(*_season_and_candidates(Study(spark, input_dir, **options), individuals))
+
+
+def visitor_timeline(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Show month by month who was in the candidates of all or some juveniles, by day, at twilight and by night."""
+    return territory_reports.visitor_timeline(*_season_and_candidates(Study(spark, input_dir, **options), individuals))
+
+
+def territory_tenure(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Tell month by month whether all or some juveniles held their candidates alone, shared, left or lost them."""
+    return territory_reports.territory_tenure(*_season_and_candidates(Study(spark, input_dir, **options), individuals))
+
+
+def mutual_visits(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Find the juveniles that visit each other's candidates, and how evenly, to tell siblings from intruders."""
+    return territory_reports.mutual_visits(visitor_counts(spark, input_dir, **options))
 
 
 def candidate_review(
