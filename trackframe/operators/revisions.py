@@ -1,15 +1,18 @@
 """Corrections to the inputs: revised events, edited register entries, and the differences they make."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from trackframe.functions.expressions import derive, listed, named
 from trackframe.sources.schemas import FIX_VALUES, REGISTER
 
 
-def newest_per(rows: DataFrame, key: str, serial: str) -> DataFrame:
-    """Keep the row with the highest ``serial`` for each ``key``; copies collapse before the shuffle."""
-    others = listed(name for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(*named(_row=f"max_by(struct({others}), {serial})")).select(key, "_row.*")
+def newest_per(rows: DataFrame, key: str, serial: str, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the row of highest ``serial`` for each ``key`` ``within`` a group; copies collapse before the shuffle."""
+    others = listed(name for name in rows.columns if name not in (key, *within))
+    newest = rows.groupBy(key, *within).agg(*named(_row=f"max_by(struct({others}), {serial})"))
+    return newest.select(key, *within, "_row.*")
 
 
 def unrevised_events(fixes: DataFrame) -> DataFrame:
@@ -22,8 +25,22 @@ def effective_revisions(archive: DataFrame, delivery: DataFrame) -> DataFrame:
 
     The archive keeps withdrawn events, flagged, so that an older revision arriving late cannot bring them back.
     """
+    return _newer_than_known(archive, newest_per(delivery, "event_id", "revision_id"))
+
+
+def effective_by_delivery(archive: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The :func:`effective_revisions` of each ``batch_no`` after all lower ones, from one reading of the archive."""
+    newer = _newer_than_known(archive, newest_per(deliveries, "event_id", "revision_id", within=["batch_no"]))
+    earlier = "PARTITION BY event_id ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return _beyond_known(derive(newer, _known=f"max(revision_id) OVER ({earlier})"))
+
+
+def _newer_than_known(archive: DataFrame, revisions: DataFrame) -> DataFrame:
     known = archive.where("revision_id IS NOT NULL").selectExpr("event_id", "revision_id AS _known")
-    compared = newest_per(delivery, "event_id", "revision_id").join(known, "event_id", "left")
+    return _beyond_known(revisions.join(known, "event_id", "left"))
+
+
+def _beyond_known(compared: DataFrame) -> DataFrame:
     return compared.where("_known IS NULL OR revision_id > _known").drop("_known")
 
 

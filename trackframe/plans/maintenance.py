@@ -16,7 +16,8 @@ from trackframe.plans.study import Study
 from trackframe.settings import Settings
 from trackframe.sources.keyed_table import NO_VERSION, KeyedTable
 from trackframe.sources.schemas import FIX_ARCHIVE, REGISTER, TRACKS, columns
-from trackframe.sources.scratch import materialize
+from trackframe.sources.scratch import materialize, scratch_folder
+from trackframe.sources.tables import write_stage
 
 DAILY_RANGE = columns(
     "ind string, utc_date date, cohort string, age int, battery double, npoints bigint, range_m double"
@@ -95,11 +96,16 @@ def follow_clean_tracks(daily: KeyedTable, clean: KeyedTable, settings: Settings
 
 
 def merge_fix_revisions(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Merge each delivery of late, corrected and withdrawn events into the stored archive, and return the archive."""
+    """Merge each delivery of late, corrected and withdrawn events into the stored archive, and return the archive.
+
+    Each delivery that changes an event becomes a version, so a rerun writes only those that the archive still lacks.
+    """
     study = Study(spark, input_dir, **options)
     deliveries, archive = study.input("fix_revisions"), open_archive(study)
-    for (batch_no,) in sorted(deliveries.select("batch_no").distinct().collect()):
-        apply_revisions(archive, deliveries.where(f"batch_no = {batch_no}"))
+    effective = revisions.effective_by_delivery(archive.read(), deliveries).hint("rebalance", "batch_no")
+    pending = write_stage(effective, scratch_folder(spark, "revisions"), ["batch_no"])
+    for (batch_no,) in pending.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+        archive.upsert(archive.version + 1, pending.where(f"batch_no = {batch_no}"))
     return revisions.standing_events(archive.read())
 
 
