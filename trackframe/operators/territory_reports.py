@@ -84,7 +84,8 @@ def territory_tenure(season: DataFrame, ranked: DataFrame) -> DataFrame:
 
     ``tenure`` is ``exclusive`` or ``shared`` if the owner was there, ``vacant`` or ``taken`` if it was located only
     elsewhere, and ``unknown`` if it was not located at all. ``n_owner_tracked`` counts its located fixes anywhere.
-    ``main_visitor`` is the other individual with most fixes inside, the first by name among equals.
+    ``main_visitor`` is the other individual with most fixes inside, the first by name among equals. Each month is
+    judged on its own, so an area can be ``taken`` before its owner first comes there.
     """
     month = ["owner_ind", "area_rank", "month_start"]
     use = visitor_timeline(season, ranked).groupBy(month).agg(

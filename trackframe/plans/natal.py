@@ -124,7 +124,7 @@ def visitor_timeline(
 def territory_tenure(
     spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
 ) -> DataFrame:
-    """Tell month by month whether all or some juveniles held their candidates alone, shared, left or lost them."""
+    """Tell month by month whether all or some juveniles had their candidates alone, shared them or were elsewhere."""
     return territory_reports.territory_tenure(*_season_and_candidates(Study(spark, input_dir, **options), individuals))
 
 
