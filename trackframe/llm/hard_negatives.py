@@ -83,11 +83,11 @@ class _Tiles:
 
     def __init__(self, candidates: DataFrame, anchors: DataFrame, tile_values: int) -> None:
         figures = ("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({_NORM}), 0D)")
-        sizes, dims, norms = zip(*(rows.selectExpr(*figures).first() for rows in (candidates, anchors)))
+        (_, n_anchors), dims, norms = zip(*(rows.selectExpr(*figures).first() for rows in (candidates, anchors)))
         if max(norms) > MAX_SCORE or math.prod(norms) > MAX_SCORE and _largest_product(candidates, anchors) > MAX_SCORE:
             raise ValueError("scores might not fit 64 bits; lower the scale")
         self._candidates, self._side_rows = derive(candidates, is_anchor="false"), tile_values // (max(dims) + 1) + 1
-        self._n_shares, self._n_blocks = (math.ceil(size / self._side_rows) or 1 for size in sizes)
+        self._n_blocks = math.ceil(n_anchors / self._side_rows) or 1
         id_type = dict(candidates.select("id").union(anchors.select("id")).dtypes)["id"]
         self._hit = f"anchor_id {id_type}, band long, id {id_type}, score long"
 
