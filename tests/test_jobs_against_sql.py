@@ -41,6 +41,7 @@ SCALE_SENSITIVE = [
     "visitor_timeline",
     "territory_tenure",
     "candidate_review",
+    "regular_use_sweep",
 ]
 
 

@@ -1,8 +1,11 @@
 """Sweeps over a setting, on cases small enough to work out by hand."""
 
-from tests.rows import positions, rounded, tuples
+import pytest
+
+from tests.rows import frame, positions, rounded, run, square, tuples
+from trackframe.functions.geometry import RING_TYPE
 from trackframe.operators.resampling import resample_limit_sweep
-from trackframe.operators.territories import territory_distance_sweep
+from trackframe.operators.territories import regular_use_sweep, territory_confidence, territory_distance_sweep
 from trackframe.settings import Settings
 
 
@@ -27,3 +30,45 @@ def test_a_wide_distance_merges_a_private_roost_with_a_shared_one(spark):
         ("A", 15, 2, 4, 1, 100, 55, 5), ("A", 30, 2, 4, 1, 100, 55, 5), ("A", 60, 1, 9, 2, 600, 30, 5),
         *(("C", distance, 0, None, None, None, None, None) for distance in (15, 30, 60)),
     ]
+
+
+@pytest.fixture(scope="module")
+def candidates(spark):
+    places = [("A", 0, 9, 0), ("A", 1, 4, 100), ("B", 0, 5, 200), ("B", 2, 5, 300), ("C", 0, 3, 400)]
+    rows = [(ind, c, 2021, 9, ndays, square(west, 0, 10)) for ind, c, ndays, west in places]
+    return frame(spark, f"ind string, c long, area_year int, npoints long, ndays long, hull {RING_TYPE}", rows)
+
+
+@pytest.fixture(scope="module")
+def visits(spark):
+    # In its first area A is seen on nine dates, V twice on each of three, and W on eight of the next year.
+    own = [("A", 24 * date, 5, 5) for date in range(9)] + [("A", 1, None, None)]
+    others = [("V", 12 * half, 10, 5) for half in range(6)] + [("W", 24 * (365 + date), 5, 5) for date in range(8)]
+    return positions(spark, own + others)
+
+
+def test_a_visitor_demotes_an_area_only_under_the_rules_that_it_meets(candidates, visits):
+    assert tuples(regular_use_sweep(candidates, visits, [4, 3, 3]).where("ind = 'A'")) == [
+        ("A", 3, 1, 1, 4, 1), ("A", 3, 2, 0, 9, 2), ("A", 4, 1, 0, 9, 1), ("A", 4, 2, 1, 4, 1)
+    ]
+    any_year = regular_use_sweep(candidates, visits, [3, 8, 9], same_year=False)
+    assert tuples(any_year.where("ind = 'A' AND c = 0"), "min_days", "cooccur") == [(3, 3), (8, 2), (9, 1)]
+
+
+def test_confidence_tells_what_decided_and_how_many_rules_agree(candidates, visits):
+    sweep = regular_use_sweep(candidates, visits)
+    assert tuples(territory_confidence(sweep.where("min_days = 3"), sweep)) == [
+        ("A", 1, 2, 1, -5, "users", 0.6), ("B", 0, 2, 0, 0, "tie", 1), ("C", 0, 1, None, None, "only", 1)
+    ]
+    assert tuples(territory_confidence(sweep.where("min_days = 5"), sweep))[0] == ("A", 0, 2, 0, 5, "nights", 0.4)
+
+
+def test_the_sweep_needs_no_fixes_and_no_areas(candidates, visits):
+    assert tuples(regular_use_sweep(candidates, visits.limit(0), [1]), "cooccur") == [(1,)] * 5
+    assert tuples(regular_use_sweep(candidates.limit(0), visits)) == []
+
+
+def test_the_sweep_holds_the_ranking_of_the_study(study):
+    columns, sweep = ("ind", "area_rank", "c", "cooccur"), run(study, "regular_use_sweep")
+    own_rule = sweep.where(f"min_days = {study.settings.cooccur_min_days}")
+    assert tuples(own_rule, *columns) == tuples(study.table("ranked_candidates"), *columns)

@@ -14,6 +14,9 @@ from trackframe.sources.scratch import materialize
 
 RANKED_COLUMNS = ("area_rank", "c", "area_year", "npoints", "ndays", "cooccur", "hull")
 
+# The numbers of dates, from a single one to a week's, that a sweep lets make an individual a regular user.
+SWEPT_MIN_DAYS = (1, 2, 3, 5, 7)
+
 
 def first_year(nights: DataFrame) -> DataFrame:
     """Each individual's ``area_year``: the year of its first night."""
@@ -105,3 +108,50 @@ def territory_distance_sweep(
     return trials.join(with_centroid(best_candidates(ranked)), by, "left").selectExpr(
         *by, "nvl(found, 0) AS n_candidates", "ndays", "cooccur", "area_m2", "x", "y"
     )
+
+
+def regular_use_sweep(
+    areas: DataFrame,
+    season: DataFrame,
+    min_days: Sequence[int] = SWEPT_MIN_DAYS,
+    same_year: bool = DEFAULTS.cooccur_same_year,
+) -> DataFrame:
+    """Count the regular users of candidate areas, and rank the areas, under each of several ``min_days``.
+
+    The fixes meet the areas once, and each individual's dates are counted as far as the strictest rule needs.
+    ``areas`` is read twice.
+    """
+    rules, area, on = sorted(set(min_days)), ["owner_ind", "c"], ["area_year"] if same_year else []
+    fixes = season.selectExpr("ind", "ts", "x", "y", f"{utc_year('ts')} AS area_year")
+    regulars = (
+        AreaIndex(areas.selectExpr("ind AS owner_ind", "c", *on, "hull"), "hull")
+        .dates_present(fixes, rules[-1], on)
+        .groupBy(*area, "ind")
+        .agg(*named(n_dates=f"if(any(date IS NULL), {rules[-1]}, size(collect_set(date)))"))
+        .groupBy(area)
+        .agg(*named(_regulars=f"map({listed(f'{days}, count_if(n_dates >= {days})' for days in rules)})"))
+        .withColumnRenamed("owner_ind", "ind")
+    )
+    trials = derive(areas.join(regulars, ["ind", "c"], "left"), min_days=f"explode(array({listed(map(str, rules))}))")
+    ranked = rank_candidates(derive(trials, cooccur="nvl(_regulars[min_days], 0)"), by=["ind", "min_days"])
+    return ranked.select("ind", "min_days", "area_rank", "c", "ndays", "cooccur")
+
+
+def territory_confidence(ranked: DataFrame, sweep: DataFrame) -> DataFrame:
+    """How clearly each juvenile's best area won, from the ranked areas and their :func:`regular_use_sweep`.
+
+    ``user_margin`` is how many more regular users the runner-up has, and ``night_margin`` how many fewer nights, which
+    is negative if the bird slept more often in the runner-up. ``decided_by`` is ``users``, ``nights``, ``tie``, or
+    ``only`` without a runner-up. ``agreement`` is the share of the sweep's rules under which the same area wins.
+    """
+    lead = "max(if(area_rank = 2, {0}, NULL)) - max(if(area_rank = 1, {0}, NULL))".format
+    contests = ranked.groupBy("ind").agg(
+        *named(c="min_by(c, area_rank)", n_candidates="count(*)"),
+        *named(user_margin=lead("cooccur"), night_margin=lead("-ndays")),
+    )
+    reason = """CASE
+        WHEN n_candidates = 1 THEN 'only' WHEN user_margin > 0 THEN 'users' WHEN night_margin > 0 THEN 'nights'
+        ELSE 'tie'
+    END"""
+    wins = sweep.groupBy("ind", "c").agg(*named(agreement="count_if(area_rank = 1) / count(*)"))
+    return derive(contests, decided_by=reason).join(wins, ["ind", "c"], "left")

@@ -196,3 +196,24 @@ def territory_distance_sweep(spark: SparkSession, input_dir: str, **options) ->
     study = Study(spark, input_dir, **options)
     nights, season = study.table("juvenile_nights"), study.table("territorial_season")
     return territories.territory_distance_sweep(nights, season, settings=study.settings)
+
+
+def _regular_use_sweep(study: Study, owners: Sequence[str] | None) -> DataFrame:
+    areas, season = slice_tracks(study.table("candidate_areas"), owners), study.table("territorial_season")
+    return territories.regular_use_sweep(areas, season, same_year=study.settings.cooccur_same_year)
+
+
+def regular_use_sweep(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Rank the candidates of all or some juveniles when 1, 2, 3, 5 or 7 dates make an individual a regular user."""
+    return _regular_use_sweep(Study(spark, input_dir, **options), individuals)
+
+
+def territory_confidence(
+    spark: SparkSession, input_dir: str, individuals: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Tell how clearly the territory of all or some juveniles won, so that close calls are reviewed first."""
+    study = Study(spark, input_dir, **options)
+    ranked = slice_tracks(study.table("ranked_candidates"), individuals)
+    return territories.territory_confidence(ranked, _regular_use_sweep(study, individuals))
