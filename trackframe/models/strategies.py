@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.sources.scratch import checkpoint, materialize
@@ -79,6 +80,30 @@ def movement_strategies(features: DataFrame, k: int = 4) -> Strategies:
     return Strategies(individuals, scaling, centres, iterations, min(starts).cost)
 
 
+def silhouettes(individuals: DataFrame) -> DataFrame:
+    """How well each individual fits its ``strategy``, and the ``next_strategy`` that fits it best after that.
+
+    The ``silhouette`` (Rousseeuw, 1987) sets its mean squared distance to the others of its group against that to the
+    next group. It is near 1 for a typical member and near 0 between two types; it is 0 for a group's only member, and
+    null if there is no other group. A mean squared distance follows from a group's centre and variance, so no pairs are
+    formed, and only one row for each group is sent around. ``individuals`` is read twice.
+    """
+    centre = listed(f"avg({name}) AS {name}" for name in SCORES)
+    scatter = " + ".join(f"var_pop({name})" for name in SCORES)
+    moments = f"struct(strategy, count(*) AS n, {scatter} AS scatter, {centre})"
+    groups = individuals.groupBy("strategy").agg(*named(moments=moments)).agg(F.collect_list("moments")).scalar()
+    gap = " + ".join(["g.scatter", *(f"pow({name} - g.{name}, 2)" for name in SCORES)])
+    return derive(
+        individuals.withColumn("groups", groups),
+        __gaps=f"transform(groups, g -> struct({gap} AS gap, g.strategy AS strategy, g.n AS n))",
+        __own="filter(__gaps, g -> g.strategy = strategy)[0]",
+        __next="array_min(filter(__gaps, g -> g.strategy != strategy))",
+        __within="try_divide(__own.gap * __own.n, __own.n - 1)",
+        next_strategy="__next.strategy",
+        silhouette="nvl2(__next, nvl(try_divide(__next.gap - __within, greatest(__next.gap, __within)), 0D), NULL)",
+    ).select("ind", "strategy", "next_strategy", "silhouette")
+
+
 def _standardised(feature: str, mean: float | None, deviation: float) -> str:
     return f"({feature} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions import geometry
-from trackframe.functions.expressions import derive, double, named
+from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.kernels.cover import covered_areas, in_bands, merge_unions, union_sides
 from trackframe.operators.areas import HABITAT_NAME
 from trackframe.operators.home_ranges import YEAR, central_fixes
@@ -37,6 +37,16 @@ MIN_RANGE_M2 = 1.0
 # A smaller share of a home range is rounding error.
 MIN_SHARE = 1e-7
 
+# So is a smaller departure of a ratio from 1, as that of a habitat which covers whole ranges.
+MIN_EFFECT = 1e-6
+
+# Student's t for a two-sided 95% interval, at 1 to 30 degrees of freedom. Beyond, it nears the normal value.
+T_95 = (
+    12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228, 2.201, 2.179, 2.160, 2.145, 2.131,
+    2.120, 2.110, 2.101, 2.093, 2.086, 2.080, 2.074, 2.069, 2.064, 2.060, 2.056, 2.052, 2.048, 2.045, 2.042,
+)
+Z_95 = 1.959964
+
 
 def habitat_selection(
     tracks: DataFrame, areas: DataFrame, age_cutoff: str = DEFAULTS.age_cutoff, tile_m: float = TILE_M
@@ -46,6 +56,48 @@ def habitat_selection(
     A habitat is the union of the usable areas of its name, so ground that it covers twice counts once. A ratio above
     1 shows preference; it is null where the range has none of the habitat.
     """
+    return use_and_availability(tracks, areas, age_cutoff, tile_m).drop("n_kept")
+
+
+def habitat_preference(selection: DataFrame) -> DataFrame:
+    """From :func:`use_and_availability`, the whole population's selection ratio for each habitat, with a 95% interval.
+
+    The ratio is that of all fixes in the habitat to all that its share of each range would lead one to expect (design
+    III of Manly et al., 2002). Neither the fixes nor the years of a bird are independent, so its standard error comes
+    from the differences between birds. Only ranges that have some of the habitat count. The ``verdict`` is
+    ``preferred`` or ``avoided`` if the interval excludes 1, and otherwise ``unclear``, as it is for a single bird.
+    """
+    above, below = double(1 + MIN_EFFECT), double(1 - MIN_EFFECT)
+    birds = selection.where("available_share > 0").groupBy("habitat", "ind").agg(
+        *named(used="sum(n_used)", expected="sum(n_kept * available_share)", excess="used - expected")
+    )
+    pooled = birds.groupBy("habitat").agg(
+        *named(n_individuals="count(*)", n_preferring=f"count_if(used > {above} * expected)"),
+        *named(n_used="sum(used)", n_expected="sum(expected)"),
+        *named(moments="struct(var_samp(excess) AS xx, covar_samp(excess, expected) AS xe, var_samp(expected) AS ee)"),
+    )
+    return derive(
+        pooled,
+        selection_ratio="n_used / n_expected",
+        __scatter="moments.xx - 2 * (selection_ratio - 1) * moments.xe + pow(selection_ratio - 1, 2) * moments.ee",
+        std_error="sqrt(n_individuals * abs(__scatter)) / n_expected",
+        __margin=f"{_t_95('(n_individuals - 1)')} * std_error",
+        ratio_low="if(__margin > selection_ratio, 0D, selection_ratio - __margin)",
+        ratio_high="selection_ratio + __margin",
+        verdict=f"if(ratio_low > {above}, 'preferred', if(ratio_high < {below}, 'avoided', 'unclear'))",
+    ).drop("moments")
+
+
+def _t_95(freedom: str) -> str:
+    """From the table, and beyond it by interpolating in the inverse of the degrees of freedom."""
+    beyond = f"{double(Z_95)} + {double((T_95[-1] - Z_95) * len(T_95))} / {freedom}"
+    return f"if({freedom} > {len(T_95)}, {beyond}, get(array({listed(map(double, T_95))}), int({freedom}) - 1))"
+
+
+def use_and_availability(
+    tracks: DataFrame, areas: DataFrame, age_cutoff: str = DEFAULTS.age_cutoff, tile_m: float = TILE_M
+) -> DataFrame:
+    """The rows of :func:`habitat_selection` with ``n_kept``, the number of fixes that make up each home range."""
     pair = [*YEAR, "habitat"]
     outlines = areas.where(geometry.is_usable("ring")).selectExpr(f"{HABITAT_NAME} AS habitat", "ring").distinct()
     outlines, fixes = materialize(outlines), materialize(central_fixes(tracks, age_cutoff=age_cutoff).where("kept"))
@@ -61,6 +113,7 @@ def habitat_selection(
         .fillna(0)
         .selectExpr(
             *pair,
+            "n_kept",
             "n_used",
             "n_used / n_kept AS used_share",
             f"if(covered_m2 / area_m2 < {double(MIN_SHARE)}, 0D, least(covered_m2 / area_m2, 1)) AS available_share",

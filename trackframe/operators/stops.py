@@ -4,11 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import DAY_US, MINUTE_US, floored
-from trackframe.functions.expressions import named
+from trackframe.functions.calendar import DAY_US, HOUR_US, MINUTE_US, floored, micros_between, utc_date
+from trackframe.functions.expressions import derive, named
+from trackframe.functions.projection import Projection, unproject
 from trackframe.kernels.anchors import mark_anchors
+from trackframe.operators.areas import HABITAT_NAME
 from trackframe.operators.clustering import dbscan
 from trackframe.operators.selections import in_phase, located
+from trackframe.operators.spatial import AreaIndex
 from trackframe.settings import DEFAULTS
 from trackframe.sources.scratch import materialize
 
@@ -41,3 +44,83 @@ def with_stop_sites(
     """Cluster the stops of all individuals together, and add ``site_no``: -1 for a stop at no recurring place."""
     clustered = dbscan(materialize(stops), eps, min_samples, order=["ind", "first_ts"])
     return clustered.selectExpr(*stops.columns, "c AS site_no")
+
+
+def stop_sites(stops: DataFrame, projection: Projection = DEFAULTS.projection) -> DataFrame:
+    """One row for each recurring place of :func:`with_stop_sites`: where it lies, and how much and by whom it is used.
+
+    Its position is the mean of its stops. ``main_user`` spent most time there, the first by name among equals.
+    ``main_share`` is that bird's part of the ``hours``: near 1 at a private place, and low at a communal one.
+    """
+    users = _timed(stops).where("site_no >= 0").groupBy("site_no", "ind").agg(
+        *named(n="count(*)", days="size(collect_set(date))", micros="sum(micros)", sum_x="sum(x)", sum_y="sum(y)"),
+        *named(since="min(date)", until="max(date)"),
+    )
+    sites = users.groupBy("site_no").agg(
+        *named(
+            n_stops="sum(n)",
+            n_individuals="count(*)",
+            n_bird_days="sum(days)",
+            hours=f"sum(micros) / {HOUR_US}",
+            first_date="min(since)",
+            last_date="max(until)",
+            main_user="min(struct(-micros, ind)).ind",
+            main_share="try_divide(max(micros), sum(micros))",
+            x="sum(sum_x) / sum(n)",
+            y="sum(sum_y) / sum(n)",
+        )
+    )
+    return unproject(sites, projection)
+
+
+def stop_revisits(stops: DataFrame) -> DataFrame:
+    """How faithful each individual is to each recurring place at which it stopped.
+
+    ``time_share`` is the place's part of all the bird's stopped time, one-off stops included. Tags report in spells,
+    so ``return_rate`` counts only real chances: it is the share of the bird's later dates with any stop on which it
+    came back, and null if it had none. The gaps between its dates at the place are in calendar days. A stop lasts
+    minutes, so the calendar bounds an individual's rows however dense its track is.
+    """
+    days = _timed(stops).groupBy("ind", "site_no", "date").agg(*named(n="count(*)", micros="sum(micros)"))
+    numbered = derive(
+        days,
+        n_later="dense_rank() OVER (PARTITION BY ind ORDER BY date DESC) - 1",
+        all_micros="sum(micros) OVER (PARTITION BY ind)",
+        gap_days="datediff(date, lag(date) OVER (PARTITION BY ind, site_no ORDER BY date))",
+    )
+    return numbered.where("site_no >= 0").groupBy("ind", "site_no").agg(
+        *named(
+            n_stops="sum(n)",
+            n_days="count(*)",
+            hours=f"sum(micros) / {HOUR_US}",
+            time_share="try_divide(sum(micros), max(all_micros))",
+            return_rate="try_divide(count(gap_days), max(n_later))",
+            median_gap_days="median(gap_days)",
+            longest_gap_days="max(gap_days)",
+        )
+    )
+
+
+def stop_site_habitats(stops: DataFrame, areas: DataFrame) -> DataFrame:
+    """The stops and hours of each recurring place by habitat, and each habitat's share of the place's time.
+
+    A stop counts once for each habitat with an outline around it, so the shares can add up to more than 1. One in no
+    outline is ``unmapped``: busy places of that kind are the next to visit in the field. ``stops`` is read thrice.
+    """
+    stop = ["ind", "ts"]
+    timed = _timed(stops).where("site_no >= 0")
+    outlines = AreaIndex(areas.selectExpr(f"{HABITAT_NAME} AS habitat", "ring"), any_of=True)
+    mapped = outlines.match(timed.select(*stop, "x", "y")).select(*stop, "habitat").distinct()
+    return (
+        timed.join(mapped, stop, "left")
+        .groupBy("site_no", *named(habitat="nvl(habitat, 'unmapped')"))
+        .agg(*named(n_stops="count(*)", micros="sum(micros)"))
+        .join(timed.groupBy("site_no").agg(*named(all_micros="sum(micros)")), "site_no")
+        .transform(derive, hours=f"micros / {HOUR_US}", time_share="try_divide(micros, all_micros)")
+        .drop("micros", "all_micros")
+    )
+
+
+def _timed(stops: DataFrame) -> DataFrame:
+    """Each stop with its start ``ts``, its UTC ``date`` and its length in ``micros``."""
+    return derive(stops, ts="first_ts", date=utc_date("first_ts"), micros=micros_between("first_ts", "last_ts"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.operators import areas, habitats, stops
 from trackframe.plans.study import Study
+from trackframe.sources.scratch import materialize
 
 
 def points_in_areas(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -51,8 +52,35 @@ def habitat_selection(spark: SparkSession, input_dir: str, **options) -> DataFra
     return habitats.habitat_selection(study.table("clean_tracks"), study.input("areas"), study.settings.age_cutoff)
 
 
-def daytime_stops(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Find where and how long each bird stops by day, and the feeding and resting places where stops recur."""
+def habitat_preference(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Tell which habitats the population as a whole prefers or avoids, and how sure that is."""
     study = Study(spark, input_dir, **options)
+    tables = study.table("clean_tracks"), study.input("areas")
+    return habitats.habitat_preference(habitats.use_and_availability(*tables, study.settings.age_cutoff))
+
+
+def _stops(study: Study) -> DataFrame:
     found = stops.daytime_stops(study.table("clean_tracks"))
     return stops.with_stop_sites(found, study.settings.cluster_dist_m, study.settings.cluster_min_days)
+
+
+def daytime_stops(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Find where and how long each bird stops by day, and the feeding and resting places where stops recur."""
+    return _stops(Study(spark, input_dir, **options))
+
+
+def stop_sites(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Catalogue the recurring feeding and resting places, and tell private ones from communal ones."""
+    study = Study(spark, input_dir, **options)
+    return stops.stop_sites(_stops(study), study.settings.projection)
+
+
+def stop_revisits(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Measure how often and how soon each bird returns to each of its feeding and resting places."""
+    return stops.stop_revisits(_stops(Study(spark, input_dir, **options)))
+
+
+def stop_site_habitats(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Tell in which habitats the feeding and resting places lie, and which of them nobody has outlined yet."""
+    study = Study(spark, input_dir, **options)
+    return stops.stop_site_habitats(materialize(_stops(study)), study.input("areas"))

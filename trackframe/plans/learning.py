@@ -92,6 +92,11 @@ def movement_strategies(spark: SparkSession, input_dir: str, **options) -> DataF
     return fitted.individuals
 
 
+def strategy_silhouettes(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Tell how typical each individual is of its movement type, and which other type it is closest to."""
+    return strategies.silhouettes(movement_strategies(spark, input_dir, **options))
+
+
 def smooth_tracks(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Estimate each located clean fix's true position and its uncertainty, with the receivers' error calibrated."""
     study = Study(spark, input_dir, **options)
