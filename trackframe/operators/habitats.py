@@ -101,7 +101,7 @@ def use_and_availability(
     pair = [*YEAR, "habitat"]
     outlines = areas.where(geometry.is_usable("ring")).selectExpr(f"{HABITAT_NAME} AS habitat", "ring").distinct()
     outlines, fixes = materialize(outlines), materialize(central_fixes(tracks, age_cutoff=age_cutoff).where("kept"))
-    hulls = materialize(aggregate_hulls(fixes.drop("ts"), YEAR, {"hull": "true"}, n_kept="count(*)"))
+    hulls = materialize(aggregate_hulls(fixes.drop("ts"), YEAR, {"hull": "true"}, large_groups=True, n_kept="count(*)"))
     ranges = derive(hulls, area_m2=geometry.area("hull")).where(f"area_m2 >= {double(MIN_RANGE_M2)}")
     used = AreaIndex(outlines, any_of=True).match(fixes).groupBy(pair).agg(*named(n_used="count(DISTINCT ts)"))
     names = outlines.agg(F.collect_set("habitat")).scalar()

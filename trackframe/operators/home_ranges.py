@@ -36,9 +36,8 @@ def central_fixes(tracks: DataFrame, percent: int = 95, age_cutoff: str = DEFAUL
 def home_range_polygons(tracks: DataFrame, percent: int = 95, age_cutoff: str = DEFAULTS.age_cutoff) -> DataFrame:
     """Per individual and year of life, the convex polygon around the ``percent`` of fixes nearest their median."""
     judged = central_fixes(tracks, percent, age_cutoff).drop("ts")
-    outlines = aggregate_hulls(
-        judged, YEAR, {"hull": "kept", "full_hull": "true"}, n_fixes="count(*)", n_kept="count_if(kept)"
-    )
+    hulls = {"hull": "kept", "full_hull": "true"}
+    outlines = aggregate_hulls(judged, YEAR, hulls, large_groups=True, n_fixes="count(*)", n_kept="count_if(kept)")
     return outlines.selectExpr(
         *YEAR, "n_fixes", "n_kept", f"{area('hull')} AS area_m2", f"{area('full_hull')} AS full_area_m2", "hull"
     )
