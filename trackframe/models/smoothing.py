@@ -8,19 +8,20 @@ A fix taken in flight is a stay of its own and remains as measured.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackframe.functions.calendar import hours_between
 from trackframe.functions.expressions import derive, double, listed, named
 from trackframe.functions.geometry import distance_to, is_finite
 from trackframe.kernels.stays import NO_EVIDENCE, block_effects, evidence_at_blocks, evidence_at_fixes
-from trackframe.operators.joins import balanced_join
+from trackframe.operators.joins import balanced_join, collect_hot_groups
 from trackframe.operators.loading import admit_fixes
 from trackframe.operators.selections import in_phase, located
-from trackframe.operators.sequences import with_neighbours, with_position
+from trackframe.operators.sequences import ALONG_TRACK, with_neighbours, with_position
 from trackframe.settings import DEFAULTS, Settings
 from trackframe.sources.scratch import materialize
+from trackframe.tuning import HOT_KEY_ROWS, grouped_on_all_cores
 
 # Tracks are filtered in blocks of this many fixes, which changes no estimate.
 BLOCK_FIXES = 65_536
@@ -37,6 +38,7 @@ DRIFT_M2_PER_H = 1.0
 UNKNOWN_HDOP = 2.0
 NOMINAL_ERROR_M = 4.0
 
+_OF_NEIGHBOURS = ("ts", "x", "y", "variance")
 _FILTERED = ("variance", "weight", "drift_back", "drift_on")
 _FORWARD = "transform(fixes, fix -> struct(fix.weight, fix.x, fix.y, fix.drift_on))"
 _BACKWARD = "transform(reverse(fixes), fix -> struct(fix.weight, fix.x, fix.y, fix.drift_back))"
@@ -67,26 +69,12 @@ def smooth_tracks(tracks: DataFrame, error_m: float, block_fixes: int = BLOCK_FI
     stay is left out if it contradicts the fix, as it does after a slow walk.
     """
     measured = derive(tracks, variance=f"pow({double(error_m)} * nvl(hdop, {double(UNKNOWN_HDOP)}), 2)")
-    linked = derive(
-        with_neighbours(measured, ["ts", "x", "y", "variance"], {"before": -1, "after": 1}),
-        drift_back=_drift("before"),
-        drift_on=_drift("after"),
-        # A stuck receiver repeats one reading, which is no further evidence.
-        weight="if(drift_back IS NOT NULL AND x = before.x AND y = before.y, 0, 1 / variance)",
-    )
-    blocks = materialize(
-        with_position(materialize(linked.drop("before", "after")))
-        .groupBy("ind", *named(block=f"position div {block_fixes}"))
-        .agg(*named(fixes=f"collect_list(struct(position, {listed(tracks.columns)}, {listed(_FILTERED)}))"))
-        .transform(derive, fixes="sort_array(fixes)")
-    )
-    at_fixes = F.arrow_udf(evidence_at_fixes, "array<array<double>>")
-    nothing = F.array(*map(F.lit, NO_EVIDENCE))
-    filtered = blocks.join(_evidence_across_blocks(blocks), ["ind", "block"], "left").select(
-        "fixes",
-        at_fixes(F.expr(_FORWARD), F.coalesce("earlier", nothing)).alias("earlier"),
-        F.reverse(at_fixes(F.expr(_BACKWARD), F.coalesce("later", nothing))).alias("later"),
-    )
+    long_ids = collect_hot_groups(tracks.groupBy("ind"), min(block_fixes, HOT_KEY_ROWS.of(tracks)))
+    if long_ids is None:
+        filtered = _filter_whole(measured, tracks.columns)
+    else:
+        short, long = (measured.join(F.broadcast(long_ids), "ind", how) for how in ("left_anti", "left_semi"))
+        filtered = _filter_whole(short, tracks.columns).union(_filter_in_blocks(long, tracks.columns, block_fixes))
     return derive(
         filtered.selectExpr("inline(arrays_zip(fixes, earlier, later))").select("fixes.*", "earlier", "later"),
         **_credited("earlier"),
@@ -99,6 +87,54 @@ def smooth_tracks(tracks: DataFrame, error_m: float, block_fixes: int = BLOCK_FI
     ).drop(*_FILTERED, "position", "earlier", "later")
 
 
+def _filter_whole(measured: DataFrame, columns: list[str]) -> DataFrame:
+    """Filter tracks that are one block each. They are shuffled once, and nothing is stored on the way."""
+    row = f"struct({listed(_OF_NEIGHBOURS)})"
+    numbered = derive(
+        grouped_on_all_cores(measured, ["ind"], measured),
+        before=f"lag({row}) OVER {ALONG_TRACK}",
+        after=f"lead({row}) OVER {ALONG_TRACK}",
+        position=f"row_number() OVER {ALONG_TRACK} - 1L",
+    )
+    return _with_evidence(_blocks(_linked(numbered).groupBy("ind"), columns))
+
+
+def _filter_in_blocks(measured: DataFrame, columns: list[str], block_fixes: int) -> DataFrame:
+    """Filter tracks of any length, each spread over many tasks."""
+    linked = materialize(_linked(with_neighbours(measured, _OF_NEIGHBOURS, {"before": -1, "after": 1})))
+    in_blocks = with_position(linked).groupBy("ind", *named(block=f"position div {block_fixes}"))
+    blocks = materialize(_blocks(in_blocks, columns))
+    return _with_evidence(blocks.join(_evidence_across_blocks(blocks), ["ind", "block"], "left"))
+
+
+def _linked(fixes: DataFrame) -> DataFrame:
+    """Replace the neighbours ``before`` and ``after`` by the drift towards them, and weigh each fix."""
+    return derive(
+        fixes,
+        drift_back=_drift("before"),
+        drift_on=_drift("after"),
+        # A stuck receiver repeats one reading, which is no further evidence.
+        weight="if(drift_back IS NOT NULL AND x = before.x AND y = before.y, 0, 1 / variance)",
+    ).drop("before", "after")
+
+
+def _blocks(groups: GroupedData, columns: list[str]) -> DataFrame:
+    fixes = f"collect_list(struct(position, {listed(columns)}, {listed(_FILTERED)}))"
+    return derive(groups.agg(*named(fixes=fixes)), fixes="sort_array(fixes)")
+
+
+def _with_evidence(blocks: DataFrame) -> DataFrame:
+    """What the ``earlier`` and ``later`` fixes tell each fix, starting from what they tell its block, if anything."""
+    at_fixes = F.arrow_udf(evidence_at_fixes, "array<array<double>>")
+    nothing = F.array(*map(F.lit, NO_EVIDENCE))
+    earlier, later = (F.coalesce(side, nothing) if side in blocks.columns else nothing for side in ("earlier", "later"))
+    return blocks.select(
+        "fixes",
+        at_fixes(F.expr(_FORWARD), earlier).alias("earlier"),
+        F.reverse(at_fixes(F.expr(_BACKWARD), later)).alias("later"),
+    )
+
+
 def _drift(other: str) -> str:
     """The variance that drift adds on the way to a neighbouring fix; null if that belongs to another stay."""
     hours = f"abs({hours_between('ts', f'{other}.ts')})"
