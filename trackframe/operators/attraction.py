@@ -23,24 +23,47 @@ def dyad_attraction(hourly: DataFrame, radius: float = TOGETHER_M) -> DataFrame:
     at most 31 days a side, and only pairs that met get any.
     """
     date = utc_date("hour_ts")
-    routines = located(hourly).groupBy(
-        "ind", *named(month=month_start(date), time=f"pmod(unix_micros(hour_ts), {DAY_US})")
+    dated = derive(located(hourly).where("hour_ts IS NOT NULL"), month=month_start(date))
+    routines = dated.repartition("ind", "month").groupBy(
+        "ind", "month", *named(time=f"pmod(unix_micros(hour_ts), {DAY_US})")
     ).agg(*named(days=f"bit_or(shiftleft(1L, day({date})))", places=f"collect_list(struct(day({date}) AS day, x, y))"))
-    routine = f"struct(days, places, {geometry.bounds('places')} AS box)"
-    routines = materialize(routines.selectExpr("ind", "month", "time", f"{routine} AS routine"))
+    # A month's routines travel as one row, and their bounding boxes are taken only once they have arrived.
+    by_time = "map_from_entries(collect_list(struct(time, struct(days, places))))"
+    months = materialize(routines.groupBy("ind", "month").agg(*named(routines=by_time)))
 
-    pairs = hourly_dyads(hourly, radius).groupBy(*PAIR).agg(*named(hours_together="count(*)"))
-    with_first = balanced_join(pairs, routines.toDF("ind_a", "month", "time", "a"), ["ind_a"], spread_by=["ind_b"])
+    pairs = materialize(hourly_dyads(hourly, radius).groupBy(*PAIR).agg(*named(hours_together="count(*)")))
+    with_first = balanced_join(
+        _common_months(pairs, dated), months.toDF("ind_a", "month", "a"), ["ind_a", "month"], spread_by=["ind_b"]
+    )
+    on_common_days = "struct(r.days AS days, filter(r.places, p -> getbit(common_days, p.day) = 1) AS places)"
+    trimmed = f"transform_values(map_filter(a, (t, r) -> r.days & common_days != 0), (t, r) -> {on_common_days})"
     with_both = balanced_join(
-        with_first, routines.toDF("ind_b", "month", "time", "b"), ["ind_b", "month", "time"], spread_by=["ind_a"]
+        derive(with_first, a=trimmed), months.toDF("ind_b", "month", "b"), ["ind_b", "month"], spread_by=["ind_a"]
+    )
+    side_by_side = "map_values(map_zip_with(a, b, (t, own, other) -> struct(own AS a, other AS b)))"
+    boxed = derive(
+        with_both.selectExpr(*pairs.columns, f"inline(filter({side_by_side}, r -> r.a.days & r.b.days != 0))"),
+        __a=geometry.bounds("a.places"),
+        __b=geometry.bounds("b.places"),
+        gap="greatest(__a.west - __b.east, __b.west - __a.east, __a.south - __b.north, __b.south - __a.north)",
     )
-    gap = """greatest(a.box.west - b.box.east, b.box.west - a.box.east,
-                      a.box.south - b.box.north, b.box.south - a.box.north)"""
-    moments = _shuffle_moments(with_both.where(f"a.days & b.days != 0 AND {gap} <= {double(radius)}"), radius)
+    moments = _shuffle_moments(boxed.where(f"gap <= {double(radius)}"), radius)
     chance = moments.groupBy(pairs.columns).agg(*named(expected_hours="sum(mean)", sd_hours="sqrt(sum(variance))"))
     return derive(chance, attraction="hours_together / expected_hours")
 
 
+def _common_months(pairs: DataFrame, dated: DataFrame) -> DataFrame:
+    """Each pair with every ``month`` in which both were located on the same dates, the bits of ``common_days``."""
+    days = f"bit_or(shiftleft(1L, day({utc_date('hour_ts')})))"
+    tracked = materialize(dated.groupBy("ind", "month").agg(*named(days=days)))
+    with_first = balanced_join(pairs, tracked.toDF("ind_a", "month", "days_a"), ["ind_a"], spread_by=["ind_b"])
+    with_both = balanced_join(
+        with_first, tracked.toDF("ind_b", "month", "days_b"), ["ind_b", "month"], spread_by=["ind_a"]
+    )
+    common = with_both.selectExpr(*pairs.columns, "month", "days_a & days_b AS common_days")
+    return materialize(common.where("common_days != 0"))
+
+
 def _shuffle_moments(routines: DataFrame, radius: float) -> DataFrame:
     """Add the ``mean`` and ``variance`` of the meetings between routines ``a`` and ``b`` on their ``n`` common days."""
 
