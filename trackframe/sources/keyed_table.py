@@ -59,16 +59,17 @@ class KeyedTable:
         """The rows as of a version, by default the newest. The bulk of them is not shuffled while changes are few.
 
         ``only`` selects rows by their key alone. It is applied before the versions are merged, which saves that work.
-        With ``periods``, no file of any other period is opened.
+        With ``periods``, no file of any other period is opened. A period that was written only once is never merged.
         """
         upto = self.version if version is None else version
         wanted = None if periods is None else {f"/_period={period}" for period in periods}
         histories = [folders for part, folders in self._histories(upto).items() if wanted is None or part in wanted]
-        rows = only(self._scan([folders[0] for folders in histories]))
-        if later := [folder for folders in histories for folder in folders[1:]]:
-            changes = only(self._scan(later))
-            newest = changes if max(map(len, histories)) == 2 else self._newest(changes)
-            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
+        rows = only(self._scan([folders[0] for folders in histories if len(folders) == 1]))
+        if revised := [folders for folders in histories if len(folders) > 1]:
+            first = only(self._scan([folders[0] for folders in revised]))
+            changes = only(self._scan([folder for folders in revised for folder in folders[1:]]))
+            newest = changes if max(map(len, revised)) == 2 else self._newest(changes)
+            rows = rows.unionByName(first.join(changes.select(self.key), self.key, "left_anti")).unionByName(newest)
         return rows.where("NOT _deleted").selectExpr(*self.columns)
 
     def changes(self, after: int) -> DataFrame:
