@@ -47,13 +47,18 @@ def covered_areas(ranges: pa.Table, habitats: pa.Table, side: float) -> pa.Table
     """For each counter-clockwise ``hull`` and each ``habitat`` of a tile, their common area there as ``covered_m2``.
 
     On a level line, two regions overlap by minus half the sum, over a side of each, of both signs times the distance
-    between the sides. That distance is linear in the height, so it integrates in closed form.
+    between the sides. That distance is linear in the height, so it integrates in closed form. Only hulls whose border
+    runs through the tile need that; the others have all of each habitat there, or none.
     """
     covered = np.zeros((len(habitats), len(ranges)))
     if covered.size:
-        edges, hull = _edges(ranges["hull"].combine_chunks(), *_corner(ranges, side))
+        hulls, corner = ranges["hull"].combine_chunks(), _corner(ranges, side)
+        (edges, hull), (holds, misses) = _edges(hulls, *corner), _hold_or_miss(hulls, *corner, side)
+        needed = ~(holds | misses)[hull] & (edges[:, 3] > 0) & (edges[:, 1] < side)
+        edges, hull = edges[needed], hull[needed]
         for totals, sides in zip(covered, habitats["sides"]):
             sides = sides.values.to_numpy().reshape(-1, 5)
+            totals[holds] = -np.sum(sides[:, 4] * (sides[:, 0] + sides[:, 2]) * (sides[:, 3] - sides[:, 1])) / 2
             for mine, theirs, low, high in _side_by_side(edges, sides):
                 start, end = (_x_at(edges[mine], level) - _x_at(sides[theirs], level) for level in (low, high))
                 span = np.maximum(np.abs(start) + np.abs(end), np.finfo(float).tiny)
@@ -65,6 +70,18 @@ def covered_areas(ranges: pa.Table, habitats: pa.Table, side: float) -> pa.Table
     return pairs.append_column("covered_m2", pa.array(covered[habitat, row]))
 
 
+def _hold_or_miss(hulls: pa.Array, west: float, south: float, side: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a tile lies on the inner side of all edges of each hull, and whether on the outer side of one."""
+    starts, sizes, x, y = unpack_points(hulls)
+    hull, here = expand(starts, sizes)
+    onward = starts[hull] + (here + 1 - starts[hull]) % sizes[hull]
+    dx, dy = x[onward] - x, y[onward] - y
+    at_centre = dx * (south + side / 2 - y) - dy * (west + side / 2 - x)
+    to_corner = (np.abs(dx) + np.abs(dy)) * side / 2
+    cut, beyond = (np.bincount(hull[at_centre < limit], minlength=len(sizes)) for limit in (to_corner, -to_corner))
+    return cut == 0, beyond > 0
+
+
 def _with_sides(rows: pa.Table, regions: list[np.ndarray]) -> pa.Table:
     flattened = pa.array([sides.ravel() for sides in regions], pa.list_(pa.float64()))
     return rows.take([0] * len(regions)).append_column("sides", flattened)
