@@ -91,7 +91,7 @@ def follow_clean_tracks(daily: KeyedTable, clean: KeyedTable, settings: Settings
         daily.upsert(clean.version, daily_range(clean.read(), settings.range_min_points))
     elif daily.version < clean.version:
         days = materialize(days_of(clean.changes(after=daily.version)))
-        fresh = daily_range(on_days(clean.read(), days), settings.range_min_points)
+        fresh = daily_range(clean.read(only=lambda fixes: on_days(fixes, days)), settings.range_min_points)
         daily.replace(clean.version, stale=daily.read().join(days, list(DAY), "left_semi"), fresh=fresh)
 
 

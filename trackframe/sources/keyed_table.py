@@ -87,12 +87,14 @@ class KeyedTable:
         if self.version == NO_VERSION:
             self.upsert(version, fresh)
             return
-        row = f"struct({listed(self.columns)})"
+        values = [name for name in self.columns if name not in self.key]
+        row = f"struct({listed(values)})"
         sides = stale.selectExpr(*self.key, f"{row} AS _old").join(
             fresh.selectExpr(*self.key, f"{row} AS _new"), self.key, "full"
         )
-        changed = sides.where("NOT _old <=> _new").selectExpr("nvl(_new, _old) AS _row", "_new IS NULL AS _deleted")
-        self._commit(version, changed.select("_row.*", "_deleted"))
+        changed = derive(sides.where("NOT _old <=> _new"), _row="nvl(_new, _old)", _deleted="_new IS NULL")
+        columns = (f"_row.{name}" if name in values else name for name in self.columns)
+        self._commit(version, changed.select(*columns, "_deleted"))
 
     def _commit(self, version: int, changes: DataFrame) -> None:
         if version <= self.version:
