@@ -14,6 +14,9 @@ TOGETHER_M = 25.0
 ENCOUNTER_MINUTES = 10
 LINK_MIN_DAYS = 3
 
+# Few birds are in one place at one time, so wide cells add few comparisons and spare most copies across their borders.
+MEETING_CELL_RADII = 16
+
 PAIR = ("ind_a", "ind_b")
 
 _HOUR_NO = f"(unix_micros(hour_ts) div {HOUR_US})"
@@ -23,7 +26,7 @@ def hourly_dyads(hourly: DataFrame, radius: float = TOGETHER_M) -> DataFrame:
     """The pairs of individuals within ``radius`` at the same hour, with the time between their actual fixes."""
     places = located(hourly).select("hour_ts", "ind", "fix_ts", "x", "y")
     return (
-        pairs_within(places, places, radius, on=["hour_ts"])
+        pairs_within(places, places, radius, on=["hour_ts"], cell_radii=MEETING_CELL_RADII)
         .where("a.ind < b.ind")
         .selectExpr(
             "a.ind AS ind_a",
@@ -52,7 +55,8 @@ def dyad_association(dyads: DataFrame, hourly: DataFrame) -> DataFrame:
         .groupBy("ind", *named(block=f"shiftright({_HOUR_NO}, 6)"))
         .agg(*named(mask=f"bit_or(shiftleft(1L, int({_HOUR_NO} & 63)))"))
     )
-    pairs = time_together(dyads)
+    # A balanced join reads its rows twice, which must not search for the meetings again.
+    pairs = materialize(time_together(dyads))
     with_first = balanced_join(pairs, masks.toDF("ind_a", "block", "mask_a"), ["ind_a"], spread_by=["ind_b"])
     with_both = balanced_join(
         with_first, masks.toDF("ind_b", "block", "mask_b"), ["ind_b", "block"], spread_by=["ind_a"]
@@ -107,7 +111,7 @@ def encounters(
         *fix, f"explode(sequence({first}, {last}, {period}L)) AS period"
     )
     pairs = (
-        pairs_within(everyone, probes, radius, on=["period"])
+        pairs_within(everyone, probes, radius, on=["period"], cell_radii=MEETING_CELL_RADII)
         .where(f"a.ind {'<' if among is None else '!='} b.ind AND abs({micros_between('a.ts', 'b.ts')}) <= {reach}")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "dist_m")
         .selectExpr("a.ind AS ind_a", "a.ts AS ts_a", "b.ind AS ind_b", "b.ts AS ts_b", "dist_m")
