@@ -11,7 +11,7 @@ from trackframe.functions.geometry import length, path_length
 from trackframe.kernels.lines import needed_vertices
 from trackframe.operators.joins import balanced_join
 from trackframe.operators.selections import located
-from trackframe.operators.sequences import with_position
+from trackframe.operators.sequences import numbered_tracks
 from trackframe.sources.scratch import materialize
 from trackframe.tuning import HOT_KEY_ROWS
 
@@ -23,16 +23,13 @@ STRETCH = ("ind", "a", "b")
 
 def track_pieces(tracks: DataFrame, steps: int = PIECE_STEPS, columns: Sequence[str] = ("x", "y")) -> DataFrame:
     """Cut each track into time-ordered arrays of 2 to ``steps + 1`` ``fixes``; neighbouring pieces share one."""
-    numbered = with_position(located(tracks).select("ind", "ts", *columns))
-    return (
-        derive(
-            numbered,
-            piece_no=f"explode(sequence(int(greatest(position - 1, 0) div {steps}), int(position div {steps})))",
-        )
-        .groupBy("ind", "piece_no")
-        .agg(*named(fixes=f"sort_array(collect_list(struct(ts, {listed(columns)})))"))
-        .where("size(fixes) > 1")
-    )
+    piece_no = f"explode(sequence(int(greatest(position - 1, 0) div {steps}), int(position div {steps})))"
+    fixes = named(fixes=f"sort_array(collect_list(struct(ts, {listed(columns)})))")
+
+    def cut(numbered: DataFrame) -> DataFrame:
+        return derive(numbered, piece_no=piece_no).groupBy("ind", "piece_no").agg(*fixes).where("size(fixes) > 1")
+
+    return numbered_tracks(located(tracks).select("ind", "ts", *columns)).transform(cut).united()
 
 
 def trajectories(tracks: DataFrame, piece_steps: int = PIECE_STEPS) -> DataFrame:

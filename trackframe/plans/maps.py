@@ -12,6 +12,7 @@ from trackframe.operators.sequences import with_position
 from trackframe.operators.trajectories import track_pieces
 from trackframe.plans.study import Study
 from trackframe.sources.layers import geojson_features, read_features, to_geojson, write_features
+from trackframe.tuning import PLAIN_LAYER_FIXES
 
 PROPERTIES = "ind string, feature_no bigint, label string"
 
@@ -28,6 +29,7 @@ def export_map_layers(
 
     Each feature has its individual, its number among that individual's features, and a label: the sun phase of a fix,
     the night of a roost, the rank of a candidate. The dates, both included, restrict all but the candidates.
+    A feature's text is mostly the same on every line, so an export of over ``PLAIN_LAYER_FIXES`` is written with gzip.
     """
     study = Study(spark, input_dir, **options)
     study.build(["night_roosts", "ranked_candidates"])
@@ -47,9 +49,9 @@ def export_map_layers(
         "roosts": _points(roosts, label="string(night)"),
         "candidates": to_geojson(candidates, study.settings.epsg),
     }
-    published = []
+    published, is_large = [], fixes.count() > PLAIN_LAYER_FIXES.of(fixes)
     for name, features in layers.items():
-        write_features(features, path := study.path(f"geojson/{name}"))
+        write_features(features, path := study.path(f"geojson/{name}"), gzip=is_large)
         stored = read_features(spark, path, StructType.fromDDL(PROPERTIES))
         published.append(stored.selectExpr(f"'{name}' AS layer_name", "*"))
     return reduce(DataFrame.union, published)
