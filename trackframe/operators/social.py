@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from trackframe.functions.calendar import HOUR_US, MINUTE_US, SECOND_US, floored, micros_between, utc_date
-from trackframe.functions.expressions import derive, named
+from trackframe.functions.calendar import HOUR_US, MINUTE_US, SECOND_US, micros_between, utc_date
+from trackframe.functions.expressions import derive, double, named
+from trackframe.functions.geometry import distance_between
 from trackframe.operators.graphs import connected_components
-from trackframe.operators.joins import balanced_join
+from trackframe.operators.joins import balanced_join, salted_self_join
 from trackframe.operators.selections import located
-from trackframe.operators.spatial import pairs_within
+from trackframe.operators.spatial import PAIRING_WEIGHT, pairs_within
 from trackframe.sources.scratch import materialize
 
 TOGETHER_M = 25.0
@@ -96,24 +97,30 @@ def social_groups(dyads: DataFrame, hourly: DataFrame, min_days: int = LINK_MIN_
 
 
 def encounters(
-    tracks: DataFrame, among: DataFrame | None = None, radius: float = TOGETHER_M, minutes: int = ENCOUNTER_MINUTES
+    tracks: DataFrame, among: str = "true", radius: float = TOGETHER_M, minutes: int = ENCOUNTER_MINUTES
 ) -> DataFrame:
     """The pairs of fixes of different individuals within ``radius`` metres and ``minutes`` of each other.
 
-    With ``among``, a part of ``tracks``, only the pairs that involve one of its fixes are found.
+    Only the pairs in which a fix meets the SQL condition ``among`` are found.
+
+    A fix is copied to the cells of space and time that it reaches eastwards, northwards and onwards. Two close fixes
+    so both reach the cell of their larger ``x``, ``y`` and ``ts``, which alone reports them.
     """
-    reach = minutes * MINUTE_US
-    period = 4 * reach
-    first, last = (floored(f"(unix_micros(ts) + {margin})", period) for margin in (-reach, reach))
-    fix = ("ind", "ts", "x", "y")
-    everyone = located(tracks).selectExpr(*fix, f"{floored('unix_micros(ts)', period)} AS period")
-    probes = located(tracks if among is None else among).selectExpr(
-        *fix, f"explode(sequence({first}, {last}, {period}L)) AS period"
-    )
-    pairs = (
-        pairs_within(everyone, probes, radius, on=["period"], cell_radii=MEETING_CELL_RADII)
-        .where(f"a.ind {'<' if among is None else '!='} b.ind AND abs({micros_between('a.ts', 'b.ts')}) <= {reach}")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "dist_m")
-        .selectExpr("a.ind AS ind_a", "a.ts AS ts_a", "b.ind AS ind_b", "b.ts AS ts_b", "dist_m")
+    reach, side = minutes * MINUTE_US, double(MEETING_CELL_RADII * radius)
+    across, along = f"floor(({{}}) / {side})".format, f"({{}}) div {4 * reach}".format
+    margin = double(radius * 1.000001)
+    axes = {"_col": (across, "x", margin), "_row": (across, "y", margin), "_period": (along, "us", reach)}
+    placed = located(tracks).selectExpr(f"struct(ind, unix_micros(ts) AS us, x, y, ({among}) AS is_wanted) AS fix")
+    for name, (cell, axis, ahead) in axes.items():
+        placed = derive(placed, **{name: f"explode(sequence({cell(f'fix.{axis}')}, {cell(f'fix.{axis} + {ahead}')}))"})
+    reports = (f"{name} = {cell(f'greatest(a.{axis}, b.{axis})')}" for name, (cell, axis, _) in axes.items())
+    return (
+        salted_self_join(placed, list(axes), "fix", spread_by=["fix.ind", "fix.us"], weight=PAIRING_WEIGHT)
+        .where(f"abs(a.us - b.us) <= {reach} AND a.ind < b.ind AND (a.is_wanted OR b.is_wanted)")
+        .where(" AND ".join(reports))
+        .selectExpr(
+            *("a.ind AS ind_a", "timestamp_micros(a.us) AS ts_a", "b.ind AS ind_b", "timestamp_micros(b.us) AS ts_b"),
+            f"{distance_between('a', 'b')} AS dist_m",
+        )
+        .where(f"dist_m <= {double(radius)}")
     )
-    return pairs if among is None else pairs.distinct()

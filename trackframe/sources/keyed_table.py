@@ -22,6 +22,7 @@ NO_VERSION = -1
 SNAPSHOT_EVERY = 16
 
 KeyFilter = Callable[[DataFrame], DataFrame]
+RowStep = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
@@ -54,12 +55,17 @@ class KeyedTable:
         return max(self._complete["changes"] | self._complete["snapshot"], default=NO_VERSION)
 
     def read(
-        self, version: int | None = None, only: KeyFilter = lambda rows: rows, periods: Collection | None = None
+        self,
+        version: int | None = None,
+        only: KeyFilter = lambda rows: rows,
+        periods: Collection | None = None,
+        with_version: bool = False,
     ) -> DataFrame:
         """The rows as of a version, by default the newest. The bulk of them is not shuffled while changes are few.
 
         ``only`` selects rows by their key alone. It is applied before the versions are merged, which saves that work.
         With ``periods``, no file of any other period is opened. A period that was written only once is never merged.
+        ``with_version`` adds the ``_version`` that last changed each row.
         """
         upto = self.version if version is None else version
         wanted = None if periods is None else {f"/_period={period}" for period in periods}
@@ -70,7 +76,7 @@ class KeyedTable:
             changes = only(self._scan([folder for folders in revised for folder in folders[1:]]))
             newest = changes if max(map(len, revised)) == 2 else self._newest(changes)
             rows = rows.unionByName(first.join(changes.select(self.key), self.key, "left_anti")).unionByName(newest)
-        return rows.where("NOT _deleted").selectExpr(*self.columns)
+        return rows.where("NOT _deleted").selectExpr(*self.columns, *(["_version"] if with_version else []))
 
     def changes(self, after: int) -> DataFrame:
         """The rows written by later versions than ``after``, each in its newest state, which may be ``_deleted``."""
@@ -78,9 +84,12 @@ class KeyedTable:
         changes = self._scan([self._folder("changes", each) + part for each in versions for part in versions[each]])
         return (changes if len(versions) <= 1 else self._newest(changes)).drop("_version")
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace rows as this version, unless the table has reached it already."""
-        self._commit(version, rows.selectExpr(*self.columns, "false AS _deleted"))
+    def upsert(self, version: int, rows: DataFrame, complete: RowStep | None = None) -> None:
+        """Insert or replace rows as this version, unless the table has reached it already.
+
+        ``complete`` adds the columns that follow from the others, once the rows have been shuffled to their files.
+        """
+        self._commit(version, derive(rows, _deleted="false"), complete)
 
     def replace(self, version: int, stale: DataFrame, fresh: DataFrame) -> None:
         """Put ``fresh`` in place of the stored rows ``stale``, writing only what differs or has vanished."""
@@ -96,23 +105,24 @@ class KeyedTable:
         columns = (f"_row.{name}" if name in values else name for name in self.columns)
         self._commit(version, changed.select(*columns, "_deleted"))
 
-    def _commit(self, version: int, changes: DataFrame) -> None:
+    def _commit(self, version: int, changes: DataFrame, complete: RowStep | None = None) -> None:
         if version <= self.version:
             return
-        self._write("changes", version, changes)
+        self._write("changes", version, derive(changes, _version=f"{version}L"), complete)
         folded = max(self._complete["snapshot"], default=NO_VERSION)
         if sum(number > folded for number in self._complete["changes"]) >= self._snapshot_every:
             # Deleted rows stay as such, so that a period which has lost all its rows still has its folder.
             changed = [folder for folders in self._histories(version).values() if folders[1:] for folder in folders]
             self._write("snapshot", version, self._newest(self._scan(changed)))
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows = derive(rows, _version=f"{version}L")
+    def _write(self, kind: str, version: int, rows: DataFrame, complete: RowStep | None = None) -> None:
+        folders = ["_period"] if self._period else []
         if self._period:
             rows = derive(rows, _period=self._period).hint("rebalance", "_period")
+        rows = (complete(rows) if complete else rows).selectExpr(*self.columns, "_deleted", "_version", *folders)
         # Rows in time order let the Parquet statistics skip the dates that a reader does not ask for.
         in_order = ["ts"] if "ts" in self.key else []
-        write_stage(rows, self._folder(kind, version), ["_period"] if self._period else [], in_order)
+        write_stage(rows, self._folder(kind, version), folders, in_order)
         self._register(kind, version)
 
     def _register(self, kind: str, version: int) -> None:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import ClassVar
 
@@ -47,7 +47,7 @@ class Vicinity:
     def years(self) -> set[int]:
         return {month.year for month in self.months}
 
-    def read(self, tracks: KeyedTable, version: int | None = None) -> DataFrame:
+    def read(self, tracks: KeyedTable, version: int | None = None, with_version: bool = False) -> DataFrame:
         """The stored fixes within a day of the dates. Other months stay closed, and other days are mostly skipped."""
         days = [(day - date(1970, 1, 1)).days for day in self.dates]
         widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
@@ -56,7 +56,7 @@ class Vicinity:
             f"ts >= timestamp_micros({(first - 1) * DAY_US}) AND ts < timestamp_micros({(last + 2) * DAY_US})"
             for first, last in zip(ends[::2], ends[1::2], strict=True)
         )
-        return tracks.read(version, periods=self.months).where(" OR ".join(ranges) or "false")
+        return tracks.read(version, periods=self.months, with_version=with_version).where(" OR ".join(ranges) or "false")
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ class FixFeed:
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Upsert one micro-batch and update the views. Tables that have this batch already are left alone."""
         if self.tracks.version < batch_no:
-            self.tracks.upsert(batch_no, featurize(self._winners(batch), self.settings.projection))
+            self.tracks.upsert(batch_no, self._winners(batch), partial(featurize, projection=self.settings.projection))
         self.update_views()
 
     def update_views(self) -> None:

@@ -1,9 +1,12 @@
 """Backfilling live tables from an archive of fixes, in the order in which the fixes were received."""
 
 import math
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from trackframe.functions.expressions import double, listed
 from trackframe.sources.files import Files
 from trackframe.sources.schemas import FIX_VALUES
 from trackframe.sources.tables import write_stage
@@ -15,6 +18,8 @@ BATCHES = 3
 # Cutting a batch into smaller files than this to occupy more cores does not pay.
 MIN_FILE_BYTES = 2**19
 
+_ARRIVAL = "nvl(unix_micros(nvl(received_at, ts)), 0)"
+
 
 def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES, name: str = "backfill") -> None:
     """Put all fixes into a feed's inbox, unchanged, and stream them in batches of about equal size.
@@ -24,8 +29,7 @@ def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES, name: str
     files, backfill = Files(feed.spark), f"{feed.inbox}/{name}"
     is_new = not files.exists(f"{backfill}/_SUCCESS")
     if is_new:
-        in_order = fixes.repartitionByRange(n_batches * _files_per_batch(fixes, n_batches), "received_at", "ts")
-        write_stage(in_order.selectExpr(*FIX_VALUES), backfill)
+        write_stage(in_batches(fixes, n_batches).selectExpr(*FIX_VALUES), backfill)
     parts = [f"{backfill}/{part}" for part in files.names_in(backfill) if part.startswith("part-")]
     if is_new:
         # A file stream takes files in the order of their modification times.
@@ -33,6 +37,22 @@ def replay(fixes: DataFrame, feed: FixFeed, n_batches: int = BATCHES, name: str
     feed.start(max_files_per_batch=math.ceil(len(parts) / n_batches)).awaitTermination()
 
 
+def in_batches(fixes: DataFrame, n_batches: int = BATCHES) -> DataFrame:
+    """All fixes, in partitions that follow each other batch by batch.
+
+    A large archive is read once for each batch, which moves nothing. One that is too small to occupy the cores that
+    way, or whose times of arrival are too alike to cut it, is shuffled.
+    """
+    if n_batches > 1 and estimated_bytes(fixes) > TASK_BYTES.of(fixes) / 4:
+        shares = listed(double(number / n_batches) for number in range(n_batches))
+        starts = fixes.selectExpr(f"percentile_approx({_ARRIVAL}, array({shares}), 100)").first()[0] or []
+        if len(set(starts)) == n_batches:
+            between = (f"{_ARRIVAL} >= {start} AND {_ARRIVAL} < {end}" for start, end in pairwise(starts[1:]))
+            batches = [f"{_ARRIVAL} < {starts[1]}", *between, f"{_ARRIVAL} >= {starts[-1]}"]
+            return reduce(DataFrame.union, map(fixes.where, batches))
+    return fixes.repartitionByRange(n_batches * _files_per_batch(fixes, n_batches), "received_at", "ts")
+
+
 def _files_per_batch(fixes: DataFrame, n_batches: int) -> int:
     size, cores = estimated_bytes(fixes) / n_batches, fixes.sparkSession.sparkContext.defaultParallelism
     return math.ceil(max(size / TASK_BYTES.of(fixes), min(size / MIN_FILE_BYTES, cores), 1))

@@ -231,6 +231,6 @@ class Encounters(View):
         stored = self.table.read(periods=arrivals.nearby.months)
         ends = stored.selectExpr("*", "stack(2, ind_a, ts_a, ind_b, ts_b) AS (ind, ts)")
         stale = ends.join(arrivals.changed.select(FIX), FIX, "left_semi").drop(*FIX).distinct()
-        around = arrivals.nearby.read(arrivals.tracks)
-        fresh = encounters(around, among=None if arrivals.is_first else arrivals.changed)
+        around = arrivals.nearby.read(arrivals.tracks, with_version=True)
+        fresh = encounters(around, among=f"_version > {arrivals.seen}")
         self.table.replace(arrivals.version, stale, fresh)
